@@ -1,0 +1,272 @@
+"""Watching the event stream: activity, rising alerts, swarms and late reports.
+
+No monitor sets a watermark: events are reported days late, and all of them must count.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stratalake.functions.times import DAY_MS, HOUR_MS, day_of, from_epoch_ms
+from stratalake.operators.runs import distinct_values
+from stratalake.operators.sessions import merge_spans
+from stratalake.plans.quakes.events import ALERT_LEVELS, ARRIVAL_ORDER, typed_features
+from stratalake.runtime import materialize, run_together
+from stratalake.sources.lake import Lake
+from stratalake.sources.tables import Table
+from stratalake.sources.versioned import VersionedTable
+from stratalake.streaming.quake_loads import replay_features
+from stratalake.streaming.replay import DELIVERIES, Writers
+from stratalake.streaming.state import (
+    append_batch,
+    batch_stamp,
+    first_arrivals,
+    for_each_batch,
+    track_first_rows,
+)
+
+STRONG_MAGNITUDE = 5
+SWARM_MIN_EVENTS = 3
+
+WINDOW_COUNTS = {
+    "window_start": "date",
+    "window_end": "date",
+    "alert": "string",
+    "events": "bigint",
+    "strong_events": "bigint",
+    "max_magnitude": "double",
+}
+NOTICES = {
+    "event_id": "string",
+    "alert": "string",
+    "previous_alert": "string",
+    "run_date": "date",
+    "feature_seq": "bigint",
+    "magnitude": "double",
+}
+SESSIONS = {
+    "region": "string",
+    "started_ms": "bigint",
+    "ended_ms": "bigint",
+    "events": "bigint",
+    "max_magnitude": "double",
+}
+FIRST_REPORTS = {
+    "event_id": "string",
+    "run_date": "date",
+    "time": "timestamp_ntz",
+    "dt": "date",
+    "late_by_ms": "bigint",
+}
+
+
+def _first_reports(features: DataFrame, required: list[str], optional: list[str]) -> DataFrame:
+    """Each event once, by its first row that has the ``required`` columns."""
+    rows = typed_features(features).select("event_id", *ARRIVAL_ORDER, *required, *optional)
+    return first_arrivals(rows.dropna(subset=["event_id", *required]), ["event_id"], ARRIVAL_ORDER)
+
+
+def window_counts(lake: Lake) -> VersionedTable:
+    """Events per sliding window and alert, partitioned by the month in which the window starts."""
+    return lake.versioned("gold/sliding_activity", {**WINDOW_COUNTS, "month": "date"}, "month")
+
+
+def count_batch(lake: Lake, events: DataFrame, batch_id: int, days: int = 30) -> None:
+    """Add new events to their windows. They are totalled per day before the days are fanned out."""
+    table, key = window_counts(lake), ["window_start", "window_end", "month", "alert"]
+    starts = F.sequence(F.date_sub("dt", days - 1), F.col("dt"))
+    added = materialize(
+        events.groupBy("dt", "alert")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(F.col("magnitude") >= STRONG_MAGNITUDE).alias("strong_events"),
+            F.max("magnitude").alias("max_magnitude"),
+        )
+        .withColumn("window_start", F.explode(starts))
+        .withColumn("window_end", F.date_add("window_start", days))
+        .withColumn("month", F.trunc("window_start", "month"))
+        .drop("dt")
+    )
+    if table.has_batch(batch_id):
+        return
+    stored = table.read_partitions(distinct_values(added, "month"))
+    totals = (
+        stored.unionByName(added)
+        .groupBy(*key)
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("strong_events").alias("strong_events"),
+            F.max("max_magnitude").alias("max_magnitude"),
+        )
+    )
+    table.commit(totals, batch_id=batch_id)
+
+
+def sliding_activity_job(lake: Lake, features: DataFrame, days: int = 30) -> Writers:
+    """Count each event, as first reported, in the windows of ``days`` days that start at midnight."""
+    events = _first_reports(features, ["dt"], ["alert", "magnitude"])
+    return {"sliding_activity": for_each_batch(events, partial(count_batch, lake, days=days))}
+
+
+def notices(lake: Lake) -> Table:
+    """One row for each time that an event's alert rose to a new height."""
+    return lake.table("gold/alert_notices", {**NOTICES, "batch_id": "bigint"}, "batch_id")
+
+
+def escalation_job(lake: Lake, features: DataFrame) -> Writers:
+    """Append a notice when an event first reaches a level above green and all its earlier ones.
+
+    An event's state is its first report at each of the four levels. That is enough to tell which
+    of them set a record, and unlike a list of reports it can be merged before the shuffle.
+    """
+    report = F.struct(*ARRIVAL_ORDER, "magnitude", "batch")
+    firsts = (
+        typed_features(features)
+        .where(F.col("event_id").isNotNull() & F.col("alert").isin(*ALERT_LEVELS))
+        .withColumn("batch", batch_stamp())
+        .groupBy("event_id")
+        .agg(*(F.min(F.when(F.col("alert") == level, report)).alias(level) for level in ALERT_LEVELS))
+    )
+
+    def notice(level: str) -> Column:
+        first, rank = F.col(level), ALERT_LEVELS.index(level)
+        earlier = (F.when(F.col(other) < first, other) for other in reversed(ALERT_LEVELS))
+        highest_earlier = F.coalesce(*earlier)
+        is_record = highest_earlier.isNull() | highest_earlier.isin(*ALERT_LEVELS[:rank])
+        fields = F.struct(
+            F.lit(level).alias("alert"),
+            highest_earlier.alias("previous_alert"),
+            *(first[name].alias(name) for name in (*ARRIVAL_ORDER, "magnitude")),
+        )
+        return F.when(is_record & (first["batch"] == F.col("batch")), fields)
+
+    due = firsts.withColumn("batch", batch_stamp()).select(
+        "event_id", F.inline(F.array_compact(F.array(*map(notice, ALERT_LEVELS[1:]))))
+    )
+    return {"alert_notices": for_each_batch(due, partial(append_batch, notices(lake)))}
+
+
+def sessions(lake: Lake) -> VersionedTable:
+    """All sessions of all regions, even of one event, partitioned by the month in which they end."""
+    return lake.versioned("silver/region_sessions", {**SESSIONS, "month": "date"}, "month")
+
+
+def merge_session_batch(lake: Lake, events: DataFrame, batch_id: int, max_pause_ms: int) -> None:
+    """Merge new events into the stored sessions that end late enough to take them in."""
+    table, events = sessions(lake), materialize(events)
+    earliest = F.trunc(day_of(F.min("time_ms") - max_pause_ms), "month")
+    (from_month,) = events.agg(earliest).first()
+    if from_month is None or table.has_batch(batch_id):
+        return
+    months = [month for month in table.version().folders if month >= from_month.isoformat()]
+    spans = events.select("region", "time_ms", "time_ms", F.lit(1), "magnitude").toDF(*SESSIONS)
+    merged = merge_spans(
+        table.read_partitions(months).drop("month").unionByName(spans),
+        "region",
+        max_pause_ms,
+        F.sum("events").alias("events"),
+        F.max("max_magnitude").alias("max_magnitude"),
+    )
+    month = F.trunc(day_of(F.col("ended_ms")), "month")
+    table.commit(merged.withColumn("month", month), replacing=months, batch_id=batch_id)
+
+
+def session_job(lake: Lake, features: DataFrame, max_pause_ms: int = 6 * HOUR_MS) -> Writers:
+    """Group each region's events into sessions; a late event may join two sessions into one."""
+    events = _first_reports(features, ["region", "time_ms"], ["magnitude"])
+    sink = partial(merge_session_batch, lake, max_pause_ms=max_pause_ms)
+    return {"region_sessions": for_each_batch(events, sink)}
+
+
+def first_report_table(lake: Lake, timeliness: str) -> Table:
+    """The 'late' or the 'timely' first reports of events."""
+    columns = {**FIRST_REPORTS, "batch_id": "bigint"}
+    return lake.table(f"silver/{timeliness}_events", columns, "batch_id")
+
+
+def route_batch(lake: Lake, tracked: DataFrame, batch_id: int, grace_ms: int) -> None:
+    """Store the batch's news of each run's newest time, and judge its first reports by them."""
+    tracked = materialize(tracked)
+    clock_columns = {"clock_of": "date", "newest_ms": "bigint", "batch_id": "bigint"}
+    clocks = lake.table("progress/run_clocks", clock_columns, "batch_id")
+    append_batch(clocks, tracked.where(F.col("clock_of").isNotNull()), batch_id)
+
+    # One row per run date: the calendar bounds both the window and the broadcast.
+    earlier_runs = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        clocks.read()
+        .groupBy(F.col("clock_of").alias("run_date"))
+        .agg(F.max("newest_ms").alias("newest_ms"))
+        .select("run_date", F.max("newest_ms").over(earlier_runs).alias("mark_ms"))
+    )
+    reports = (
+        tracked.where(F.col("is_new") & F.col("event_id").isNotNull())
+        .join(F.broadcast(marks), "run_date")
+        .withColumn("late_by_ms", F.col("mark_ms") - F.col("time_ms"))
+        .withColumns({"time": from_epoch_ms("time_ms"), "dt": day_of(F.col("time_ms"))})
+    )
+    is_late = (F.col("late_by_ms") > grace_ms).eqNullSafe(True)
+    routes = {"late": reports.where(is_late), "timely": reports.where(~is_late)}
+    run_together(
+        lake.spark,
+        (
+            partial(append_batch, first_report_table(lake, name), rows, batch_id)
+            for name, rows in routes.items()
+        ),
+    )
+
+
+def lateness_job(lake: Lake, features: DataFrame, grace_ms: int = DAY_MS) -> Writers:
+    """Divert first reports of events that happened over ``grace_ms`` before earlier runs' newest.
+
+    The mark moves with runs and not with micro-batches, as a watermark would. So each row updates
+    two entries of the state: its event's first report, and the clock of its run.
+    """
+    entries = F.stack(F.lit(2), "event_id", F.lit(None), F.lit(None), "run_date")
+    rows = (
+        typed_features(features)
+        .where(F.col("time_ms").isNotNull())
+        .select(*ARRIVAL_ORDER, "time_ms", entries.alias("event_id", "clock_of"))
+    )
+    newest = F.max("time_ms").alias("newest_ms")
+    tracked = track_first_rows(rows, ["event_id", "clock_of"], ARRIVAL_ORDER, newest)
+    return {"late_events": for_each_batch(tracked, partial(route_batch, lake, grace_ms=grace_ms))}
+
+
+def stream_sliding_activity(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Count streaming events by alert level in 30-day windows that advance daily."""
+    lake = replay_features(spark, data_dir, sliding_activity_job, deliveries)
+    return window_counts(lake).read().drop("month")
+
+
+def stream_alert_escalations(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Notify whenever an event's alert rises above every level that it had before."""
+    lake = replay_features(spark, data_dir, escalation_job, deliveries)
+    return notices(lake).read().drop("batch_id")
+
+
+def stream_swarm_sessions(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Detect swarms in the event stream: three or more events in a region without a long pause."""
+    stored = sessions(replay_features(spark, data_dir, session_job, deliveries)).read()
+    return stored.where(F.col("events") >= SWARM_MIN_EVENTS).select(
+        "region",
+        from_epoch_ms("started_ms").alias("started"),
+        from_epoch_ms("ended_ms").alias("ended"),
+        "events",
+        "max_magnitude",
+    )
+
+
+def stream_late_events(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Divert events first reported long after they happened, so that their days can be reloaded."""
+    lake = replay_features(spark, data_dir, lateness_job, deliveries)
+    return first_report_table(lake, "late").read().drop("batch_id")
