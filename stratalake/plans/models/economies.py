@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import array_median
@@ -88,19 +88,19 @@ def peer_groups(observations: DataFrame, groups: int = 4, starts: int = 3) -> Da
         .where(last["year"] > first["year"])
         .select("country_code", "last.log_income", "last.log_population", growth.alias("growth"))
     )
-    moments = countries.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
-    if not any(spread for _, spread in moments):
+    # k-means cannot form more groups than there are distinct points.
+    groups = countries.select(*PROFILE).distinct().limit(groups).count()
+    if groups < 2:
         return countries.withColumn("cluster", F.lit(0))
 
-    def standardized(name: str, mean: float, spread: float) -> Column:
-        return (F.col(name) - mean) / spread if spread else F.lit(0.0)
-
-    scaled = F.array(*(standardized(name, *moment) for name, moment in zip(PROFILE, moments)))
-    points = countries.withColumn("features", array_to_vector(scaled))
-    models = run_together(
-        points.sparkSession,
-        (partial(KMeans(k=groups, seed=seed, maxIter=50, tol=0.02).fit, points) for seed in range(starts)),
-    )
+    moments = countries.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in PROFILE))
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(PROFILE, moments.first())
+    ]
+    points = countries.withColumn("features", array_to_vector(F.array(*scaled)))
+    attempts = (KMeans(k=groups, seed=seed, maxIter=50, tol=0.02) for seed in range(starts))
+    models = run_together(points.sparkSession, (partial(each.fit, points) for each in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     incomes = [centre[0] for centre in best.clusterCenters()]
     poorest_first = F.lit(sorted(range(len(incomes)), key=incomes.__getitem__))

@@ -73,7 +73,7 @@ def suggest_alerts(features: DataFrame, train_before: datetime = TRAIN_BEFORE) -
     return scored.select(
         "event_id",
         F.when(level.isNotNull(), alert).alias("actual_alert"),
-        F.element_at(F.lit(list(ALERT_LEVELS)), likeliest).alias("predicted_alert"),
+        F.get(F.lit(list(ALERT_LEVELS)), likeliest - 1).alias("predicted_alert"),
     )
 
 

@@ -87,14 +87,14 @@ def frequent_places(
             F.expr(f"approx_top_k_accumulate(place, {counters})").alias("sketch"),
             F.count("*").alias("features"),
         )
+        # Grouped by a constant, because combining fails in a task that gets no sketch at all.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("features").alias("total_features"),
         )
     )
-    estimates = F.when(
-        F.col("total_features") > 0, F.expr(f"approx_top_k_estimate(sketch, {at_most})")
-    )
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {at_most})")
     return merged.select(
         F.inline(estimates).alias("place", "approx_features"), "total_features"
     ).where(F.col("approx_features") >= min_share * F.col("total_features"))

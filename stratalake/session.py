@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more distinct stages than the default cache holds, and an isolated session would
+    # compile each of them again for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
