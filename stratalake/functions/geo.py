@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
-# A struct column with a field for each axis, or those fields by name.
-Point = Column | Mapping[str, Column]
+# The coordinate on each axis.
+Point = Mapping[str, Column]
 
 
 def split_coordinates(coordinates: Column) -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column
@@ -28,6 +29,16 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return finite(F.try_divide(numerator, denominator))
 
 
+def json_literal(value: list, kind: str = "array<double>") -> Column:
+    """Nested lists of numbers as one constant; ``lit`` would build an expression for each item."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def array_median(numbers: Column) -> Column:
     """The exact median of a short array without nulls; null if the array is empty."""
     ordered, size = F.sort_array(numbers), F.size(numbers)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -62,3 +63,13 @@ def format_surrogate(number: Column, prefix: str, width: int) -> Column:
 def parse_surrogate(surrogate: Column, prefix: str) -> Column:
     """The number in an ID. IDs must be compared by it: as text, ``ALT-99`` follows ``ALT-100``."""
     return F.substr(surrogate, F.lit(len(prefix) + 1)).cast("bigint")
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a string literal of Spark SQL, in which ``${name}`` is not substituted."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted identifier, so that dots and spaces in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"

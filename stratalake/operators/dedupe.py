@@ -11,28 +11,28 @@ from stratalake.operators.ordered import scan_groups
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *aggregates: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
     """The whole row with the least ``order`` for each key, plus any aggregates over the key."""
-    return _pick_per_key(F.min_by, rows, key, order, aggregates)
+    return _pick_per_key(F.min, rows, key, order, aggregates)
 
 
 def last_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *aggregates: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
     """The whole row with the greatest ``order`` for each key, nulls being lowest."""
-    return _pick_per_key(F.max_by, rows, key, order, aggregates)
+    return _pick_per_key(F.max, rows, key, order, aggregates)
 
 
 def _pick_per_key(
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    rest = [name for name in rows.columns if name not in key]
-    picked = pick(F.struct(*rest), F.struct(*order)).alias("_picked")
+    rest = [name for name in rows.columns if name not in (*key, *order)]
+    picked = pick(F.struct(*order, *rest)).alias("_picked")
     return rows.groupBy(*key).agg(picked, *aggregates).select("*", "_picked.*").drop("_picked")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +52,6 @@ def _merge_within_tasks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     """For each chunk of edges, its nodes with the least node of their ``piece`` of that chunk."""
 
     def merge(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         def pieces(chunk):
             ends = pa.concat_arrays([batch[end] for end in ("left", "right") for batch in chunk])
             nodes = pc.unique(ends).sort()
@@ -80,24 +79,30 @@ def _merge_within_tasks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     return edges.mapInArrow(merge, f"node {node_type}, piece {node_type}")
 
 
-def forest_roots(links: DataFrame) -> DataFrame:
-    """For two-column links from a node to its only parent: each ``node``, ``root`` and ``depth``.
+def forest_roots(nodes: DataFrame) -> DataFrame:
+    """For two columns, each ``node`` and its ``parent`` or null: add its ``root`` and ``depth``.
 
-    By pointer doubling: in each pass, a node jumps to where its ancestor has jumped so far. Leaves,
+    By pointer jumping: in each pass, a node moves on to where its ancestor has got so far. Leaves,
     usually the bulk of a forest, sit the passes out and take a single jump at the end.
     """
-    links = links.toDF("node", "root").withColumns({"depth": F.lit(1), "arrived": F.lit(False)})
-
-    def jump(nodes: DataFrame, ancestors: DataFrame) -> DataFrame:
-        onward = ancestors.toDF("root", "next_root", "next_depth", "next_arrived")
-        return lookup(nodes, onward, "root").select(
+    has_parent = F.col("parent").isNotNull()
+    nodes = materialize(nodes.toDF("node", "parent")).withColumns(
+        {"root": F.coalesce("parent", "node"), "depth": has_parent.cast("int"), "done": ~has_parent}
+    )
+
+    def jump(climbers: DataFrame, ancestors: DataFrame) -> DataFrame:
+        onward = ancestors.drop("parent").toDF("root", "next_root", "next_depth", "next_done")
+        return lookup(climbers, onward, "root").select(
             "node",
+            "parent",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-            F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
+            F.coalesce("next_done", F.lit(True)).alias("done"),
         )
 
-    inner = materialize(links.join(links.select(F.col("root").alias("node")), "node", "left_semi"))
-    while not inner.where(~F.col("arrived")).isEmpty():
-        inner = materialize(jump(inner, inner))
-    return jump(links, inner).drop("arrived")
+    children = nodes.where(has_parent)
+    inner = children.join(children.select(F.col("parent").alias("node")).distinct(), "node")
+    inner = materialize(inner)
+    while not inner.where(~F.col("done")).isEmpty():
+        inner = materialize(jump(jump(inner, inner), inner))
+    return jump(nodes, inner).drop("done")

@@ -38,7 +38,7 @@ def salted_join(
     partners: DataFrame,
     on: Sequence[str],
     where: Column,
-    spread_by: Column,
+    spread_by: str,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The pairs of a row and a partner that share the key ``on`` and meet ``where``.

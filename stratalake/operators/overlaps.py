@@ -37,7 +37,7 @@ def shared_slots(
     others = points.join(crowded, [item, *slot], "left_anti")
 
     ordered = F.col(first) < F.col(second)
-    met = materialize(salted_join(side(others, "_a"), side(others, "_b"), slot, ordered, F.col(first)))
+    met = materialize(salted_join(side(others, "_a"), side(others, "_b"), slot, ordered, first))
     pairs = met.select(first, second).distinct()
     crowded_for_first = pairs.join(side(crowded, "_a"), first).join(side(points, "_b"), [second, *slot])
     crowded_for_second = pairs.join(side(crowded, "_b"), second).join(

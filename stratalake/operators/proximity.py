@@ -1,10 +1,10 @@
 """Searches for events that follow one another closely in space and time.
 
-Events have an ``event_id``, ``longitude``, ``latitude``, ``time_ms`` and ``magnitude``. Shocks are
-events that also have a reach, ``reach_km`` and ``reach_ms``. Each event lies in one bucket of a
-space-time grid and each shock is copied to the buckets within its reach, so every search is an
-equi-join. A dense swarm can still fill one bucket, so each search has its own exact way to avoid
-comparing all of a bucket's pairs.
+Events have an ``event_id``, ``longitude``, ``latitude``, ``time_ms`` and ``magnitude``, and have
+been through ``index_events``. Shocks are events that also have a reach, ``reach_km`` and
+``reach_ms``. Each event lies in one bucket of a space-time grid and each shock is copied to the
+buckets within its reach, so every search is an equi-join. A dense swarm can still fill one bucket,
+so each search has its own exact way to avoid comparing all of a bucket's pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from stratalake.functions.geo import (
     AXES,
     EARTH_RADIUS_KM,
     Point,
+    distance_km,
     km_to_squared_chord,
     squared_chord,
     unit_vector,
@@ -28,13 +29,17 @@ from stratalake.operators.dedupe import top_per_group
 from stratalake.operators.joins import lookup, salted_join
 from stratalake.runtime import materialize
 
-BUCKET = ("grid_row", "grid_column", "grid_slice")
-BOX_AXES = (*AXES, "time_ms")
+SPACE_TIME = (*AXES, "time_ms")
 
 # Widens a shock's cover so that floating-point error cannot hide a bucket at its very edge.
 COVER_MARGIN_KM = 0.001
-SHORTLIST_SIZES = (32, 1000)
-MIN_EVENTS_PER_BOX = 16
+SHORTLIST_SIZES = (128, 1000)
+MIN_EVENTS_PER_BOX = 8
+
+
+def index_events(events: DataFrame) -> DataFrame:
+    """Checkpoint events with their unit vector and a number ``key``, cheaper to join than an id."""
+    return materialize(events.withColumns({**unit_vector(), "key": F.monotonically_increasing_id()}))
 
 
 @dataclass(frozen=True)
@@ -48,41 +53,36 @@ class Grid:
     slice_ms: float
 
     def place(self, events: DataFrame) -> DataFrame:
-        """Each event, as the struct ``event``, in its bucket."""
+        """Each event with its ``bucket``."""
         row = self._row(F.col("latitude"))
         columns = self._columns_in(row)
-        return events.withColumns(unit_vector()).select(
-            row.alias("grid_row"),
-            F.pmod(self._column(F.col("longitude"), columns), columns).alias("grid_column"),
-            self._slice(F.col("time_ms")).alias("grid_slice"),
-            F.struct(*_payload(events), *AXES).alias("event"),
-        )
+        column = F.pmod(self._column(F.col("longitude"), columns), columns)
+        return events.withColumn("bucket", F.xxhash64(row, column, self._slice(F.col("time_ms"))))
 
     def spread(self, shocks: DataFrame) -> DataFrame:
-        """Each shock, as the struct ``shock``, once in every bucket that it may reach."""
+        """Each shock once in every ``bucket`` that it may reach, its columns prefixed ``shock_``."""
         longitude, latitude, time = F.col("longitude"), F.col("latitude"), F.col("time_ms")
         angle = (F.col("reach_km") + COVER_MARGIN_KM) / EARTH_RADIUS_KM
-        south, north = latitude - F.degrees(angle), latitude + F.degrees(angle)
+        south = F.greatest(latitude - F.degrees(angle), F.lit(-90.0))
+        north = F.least(latitude + F.degrees(angle), F.lit(90.0))
         widest = F.asin(F.least(F.sin(angle) / F.cos(F.radians(latitude)), F.lit(1.0)))
         half_width = F.when((south > -90) & (north < 90), F.degrees(widest)).otherwise(180.0)
-        rows = F.sequence(
-            self._row(F.greatest(south, F.lit(-90.0))), self._row(F.least(north, F.lit(90.0)))
-        )
-        columns = self._columns_in(F.col("grid_row"))
+        columns = F.col("columns")
         west = self._column(longitude - F.col("half_width"), columns)
         east = F.least(self._column(longitude + F.col("half_width"), columns), west + columns - 1)
         slices = F.sequence(self._slice(time), self._slice(time + F.col("reach_ms")))
-        reach = {"half_width": half_width, "reach_chord": km_to_squared_chord(F.col("reach_km"))}
         return (
-            shocks.withColumns({**unit_vector(), **reach})
-            .withColumn("grid_row", F.explode(rows))
-            .withColumn("unwrapped", F.explode(F.sequence(west, east)))
-            .select(
-                "grid_row",
-                F.pmod("unwrapped", columns).alias("grid_column"),
-                F.explode(slices).alias("grid_slice"),
-                F.struct(*_payload(shocks), *AXES, "reach_chord").alias("shock"),
+            shocks.select(
+                "*",
+                half_width.alias("half_width"),
+                km_to_squared_chord(F.col("reach_km")).alias("reach_chord"),
+                F.explode(F.sequence(self._row(south), self._row(north))).alias("row"),
             )
+            .withColumn("columns", self._columns_in(F.col("row")))
+            .withColumn("column", F.explode(F.sequence(west, east)))
+            .withColumn("slice", F.explode(slices))
+            .withColumn("bucket", F.xxhash64("row", F.pmod("column", columns), "slice"))
+            .selectExpr("bucket", "reach_chord", *(f"{x} AS shock_{x}" for x in shocks.columns))
         )
 
     def _row(self, latitude: Column) -> Column:
@@ -100,43 +100,34 @@ class Grid:
         return F.floor(time_ms / self.slice_ms)
 
 
-def _payload(events: DataFrame) -> list[str]:
-    return [name for name in events.columns if name not in ("longitude", "latitude", "reach_km")]
-
-
-def _within_reach(event: Point, shock: Column) -> Column:
-    delay = event["time_ms"] - shock["time_ms"]
-    return (delay <= shock["reach_ms"]) & (squared_chord(event, shock) <= shock["reach_chord"])
-
-
-def _follows(event: Column, shock: Column) -> Column:
-    return (event["time_ms"] > shock["time_ms"]) & _within_reach(event, shock)
-
-
 def close_pairs(events: DataFrame, km: float, ms: int, unlike: str) -> DataFrame:
     """Each pair of events at most ``km`` and ``ms`` apart that differ in the column ``unlike``.
 
-    A pair comes once, as the structs ``shock`` (the earlier) and ``event``. An event is only sent
-    to the other values of ``unlike`` in a bucket, so a burst from one source is never paired up.
+    A pair comes once, as ``earlier_id`` and ``later_id`` with ``gap_ms`` and ``distance_km``. An
+    event is only sent to the other values of ``unlike`` that occur in a bucket, so a burst from one
+    source is never paired up.
     """
-    grid, event, shock = Grid(4 * km, 4 * max(ms, 1)), F.col("event"), F.col("shock")
-    events = materialize(events)
-    placed = grid.place(events).withColumn("source", event[unlike])
+    grid = Grid(8 * km, 4 * max(ms, 1))
+    placed = grid.place(events)
     spread = grid.spread(events.withColumns({"reach_km": F.lit(km), "reach_ms": F.lit(ms)}))
-    sources = placed.select(*BUCKET, "source").distinct()
-    probes = lookup(spread, sources, BUCKET, "inner", shock[unlike] != F.col("source"))
-
-    time, earlier_time = event["time_ms"], shock["time_ms"]
-    is_tied = (time == earlier_time) & (event["event_id"] > shock["event_id"])
-    is_close = ((time > earlier_time) | is_tied) & _within_reach(event, shock)
-    pairs = salted_join(placed, probes, [*BUCKET, "source"], is_close, event["event_id"])
-    return pairs.select("shock", "event")
+    sources = placed.select("bucket", unlike).distinct()
+    probes = lookup(spread, sources, "bucket", "inner", F.col(f"shock_{unlike}") != F.col(unlike))
+
+    gap = F.col("time_ms") - F.col("shock_time_ms")
+    is_later = (gap > 0) | ((gap == 0) & (F.col("event_id") > F.col("shock_event_id")))
+    is_close = is_later & _within_reach(_point())
+    return salted_join(placed, probes, ["bucket", unlike], is_close, "key").select(
+        F.col("shock_event_id").alias("earlier_id"),
+        F.col("event_id").alias("later_id"),
+        gap.alias("gap_ms"),
+        distance_km(_point(), _point("shock_")).alias("distance_km"),
+    )
 
 
 def strongest_trigger(
     events: DataFrame, shocks: DataFrame, grid: Grid, stronger_only: bool = False
 ) -> DataFrame:
-    """The events with ``trigger_id``: the strongest earlier shock that reaches them, or null.
+    """The ``key`` of each event that an earlier shock reaches, and the strongest's ``shock_key``.
 
     Ties go to the latest shock and then the least id. With ``stronger_only``, a shock must also
     exceed the event's own magnitude.
@@ -145,122 +136,115 @@ def strongest_trigger(
     if the list held all that could matter. The denser a swarm, the surer the hit, so few events go
     on to a longer list, and fewer still to a comparison with all remaining shocks.
     """
-    event, shock = F.col("event"), F.col("shock")
-    preference = [-shock["magnitude"], -shock["time_ms"], shock["event_id"]]
+    preference = [-F.col("shock_magnitude"), -F.col("shock_time_ms"), F.col("shock_event_id")]
+    qualifies = F.col("shock_magnitude") > F.col("magnitude") if stronger_only else F.lit(True)
+    follows, place = _follows(), F.col("place")
 
-    def is_strong_enough(candidate: Column) -> Column:
-        return candidate["magnitude"] > event["magnitude"] if stronger_only else F.lit(True)
-
-    def triggers(candidate: Column) -> Column:
-        return is_strong_enough(candidate) & _follows(event, candidate)
-
-    pending, candidates, settled = grid.place(events), grid.spread(shocks), []
+    pending, candidates, found = grid.place(events), grid.spread(shocks), []
     for size in SHORTLIST_SIZES:
-        best_first = F.sort_array(F.collect_list(F.struct("place", "shock")))["shock"]
-        shortlists = (
-            top_per_group(candidates, BUCKET, preference, size, "place")
-            .groupBy(*BUCKET)
-            .agg(best_first.alias("shortlist"))
-        )
-        last = F.get("shortlist", size - 1)
+        shortlists = top_per_group(candidates, ["bucket"], preference, size, "place")
+        # An event that only matches the end of a full list comes out with a null shock.
         tried = materialize(
-            lookup(pending, shortlists, BUCKET).select(
-                *pending.columns,
-                F.get(F.filter("shortlist", triggers), 0)["event_id"].alias("trigger_id"),
-                (last.isNotNull() & is_strong_enough(last)).eqNullSafe(True).alias("has_more"),
-            )
+            salted_join(pending, shortlists, ["bucket"], qualifies & (follows | (place == size)), "key")
+            .groupBy("key")
+            .agg(F.min_by("shock_key", F.when(follows, place)).alias("shock_key"))
         )
-        is_open = F.col("trigger_id").isNull() & F.col("has_more")
-        settled.append(tried.where(~is_open).select("event.*", "trigger_id"))
-        pending = tried.where(is_open).select(*pending.columns)
-        if pending.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        extents = pending.groupBy(*BUCKET).agg(*_extent())
-        candidates = lookup(candidates, extents, BUCKET, "left_semi", _touches_box(shock))
-
-    rest = (
-        salted_join(pending, candidates, BUCKET, triggers(shock), event["event_id"])
-        .groupBy(event["event_id"].alias("event_id"))
-        .agg(F.min_by(shock["event_id"], F.struct(*preference)).alias("trigger_id"))
-    )
-    settled.append(pending.select("event.*").join(rest, "event_id", "left"))
-    return reduce(DataFrame.unionByName, settled)
+        found.append(tried.where(F.col("shock_key").isNotNull()))
+        undecided = tried.where(F.col("shock_key").isNull())
+        if undecided.isEmpty():
+            break
+        pending = materialize(pending.join(undecided, "key", "left_semi"))
+        extents = pending.groupBy("bucket").agg(*_extent())
+        candidates = lookup(candidates, extents, "bucket", "left_semi", _touches_box())
+    else:
+        found.append(
+            salted_join(pending, candidates, ["bucket"], qualifies & follows, "key")
+            .groupBy("key")
+            .agg(F.min_by("shock_key", F.struct(*preference)).alias("shock_key"))
+        )
+    return reduce(DataFrame.unionByName, found)
 
 
 def count_followers(events: DataFrame, shocks: DataFrame, grid: Grid) -> DataFrame:
-    """Per shock that has any: its ``followers``, their ``max_magnitude`` and their ``first_ms``.
+    """Per ``shock_key`` that has any: ``followers``, their ``max_magnitude`` and ``first_ms``.
 
     Each bucket's events are totalled in boxes, the finer the more events it has. A box wholly
     within a shock's reach counts by its totals and one wholly outside is skipped, so only the
     events of boxes on the edge of the reach are compared one by one.
     """
-    event, shock, box = F.col("event"), F.col("shock"), [*BUCKET, "box"]
-    placed, spread = grid.place(events), grid.spread(shocks)
-
-    steps = F.ceil(F.pow(F.count("*") / MIN_EVENTS_PER_BOX, 0.25))
-    buckets = placed.groupBy(*BUCKET).agg(steps.alias("steps"), *_extent())
+    placed, spread, box = grid.place(events), materialize(grid.spread(shocks)), ["bucket", "box"]
+    reached = placed.join(spread, "bucket", "left_semi")
+    steps = F.pow(F.count("*") / MIN_EVENTS_PER_BOX, 0.25).alias("steps")
+    event, low, high = _point(), _point("low_"), _point("high_")
     position = (
-        F.floor(
-            F.try_divide(event[axis] - F.col("low")[axis], F.col("high")[axis] - F.col("low")[axis])
-            * (F.col("steps") - 1e-9)
-        )
-        for axis in BOX_AXES
+        F.floor(F.try_divide(event[axis] - low[axis], high[axis] - low[axis]) * F.col("steps"))
+        for axis in SPACE_TIME
     )
-    reached = buckets.join(spread, list(BUCKET), "left_semi")
     boxed = materialize(
-        lookup(placed, reached, BUCKET, "inner").select(
-            *placed.columns, F.xxhash64(*position).alias("box")
+        lookup(placed, reached.groupBy("bucket").agg(steps, *_extent()), "bucket", "inner").select(
+            "bucket", F.xxhash64(*position).alias("box"), "key", *SPACE_TIME, "magnitude"
         )
     )
-    totals = [F.count("*").alias("followers"), F.max(event["magnitude"]).alias("max_magnitude")]
-    boxes = boxed.groupBy(*box).agg(*totals, *_extent())
-
+    totals = [F.count("*").alias("followers"), F.max("magnitude").alias("max_magnitude")]
     merged = [
         F.sum("followers").alias("followers"),
         F.max("max_magnitude").alias("max_magnitude"),
         F.min("first_ms").alias("first_ms"),
     ]
-    # All boxes within reach fall into one row with a null box; each box on the edge keeps its own.
+    boxes = boxed.groupBy(*box).agg(*totals, F.min("time_ms").alias("first_ms"), *_extent())
+
+    # A shock's boxes within reach fall into one row with a null box; those on the edge keep theirs.
     touched = materialize(
-        salted_join(spread, boxes, BUCKET, _touches_box(shock), shock["event_id"])
-        .withColumn("first_ms", F.col("low.time_ms"))
-        .groupBy("shock", *BUCKET, F.when(~_contains_box(shock), F.col("box")).alias("box"))
+        salted_join(spread, boxes, ["bucket"], _touches_box(), "shock_key", rows_per_salt=500)
+        .groupBy("shock_key", "bucket", F.when(~_contains_box(), F.col("box")).alias("box"))
         .agg(*merged)
     )
-    on_edge = touched.where(F.col("box").isNotNull()).select("shock", *box)
+    on_edge = touched.where(F.col("box").isNotNull()).join(spread, ["shock_key", "bucket"])
     compared = (
-        salted_join(on_edge, boxed, box, _follows(event, shock), shock["event_id"])
-        .groupBy("shock")
-        .agg(*totals, F.min(event["time_ms"]).alias("first_ms"))
+        salted_join(boxed, on_edge, box, _follows(), "key", rows_per_salt=500)
+        .groupBy("shock_key")
+        .agg(*totals, F.min("time_ms").alias("first_ms"))
     )
-    parts = touched.where(F.col("box").isNull()).drop(*box).unionByName(compared)
-    return parts.groupBy(shock["event_id"].alias("event_id")).agg(*merged)
+    within = touched.where(F.col("box").isNull()).drop(*box)
+    return within.unionByName(compared).groupBy("shock_key").agg(*merged)
+
+
+def _point(prefix: str = "") -> Point:
+    return {axis: F.col(prefix + axis) for axis in SPACE_TIME}
+
+
+def _within_reach(point: Point) -> Column:
+    """Whether a point is neither too late nor too far for the row's shock."""
+    shock = _point("shock_")
+    in_time = point["time_ms"] - shock["time_ms"] <= F.col("shock_reach_ms")
+    return in_time & (squared_chord(point, shock) <= F.col("reach_chord"))
+
+
+def _follows() -> Column:
+    """Whether the row's event comes after its shock and within that shock's reach."""
+    return (F.col("time_ms") > F.col("shock_time_ms")) & _within_reach(_point())
 
 
 def _extent() -> list[Column]:
-    """Aggregates: the corners ``low`` and ``high`` of the smallest box that holds the events."""
-    return [
-        F.struct(*(bound(f"event.{axis}").alias(axis) for axis in BOX_AXES)).alias(corner)
-        for corner, bound in (("low", F.min), ("high", F.max))
-    ]
+    """Aggregates: the ``low_`` and ``high_`` corner of the smallest box that holds the events."""
+    corners = (("low_", F.min), ("high_", F.max))
+    return [bound(axis).alias(corner + axis) for corner, bound in corners for axis in SPACE_TIME]
 
 
-def _touches_box(shock: Column) -> Column:
-    """Whether an event in the row's box might follow the shock."""
-    low, high = F.col("low"), F.col("high")
+def _touches_box() -> Column:
+    """Whether an event in the row's box might follow the row's shock."""
+    shock, low, high = _point("shock_"), _point("low_"), _point("high_")
     nearest = {axis: F.least(F.greatest(shock[axis], low[axis]), high[axis]) for axis in AXES}
-    is_near = _within_reach({**nearest, "time_ms": low["time_ms"]}, shock)
-    return (high["time_ms"] > shock["time_ms"]) & is_near
+    return (high["time_ms"] > shock["time_ms"]) & _within_reach({**low, **nearest})
 
 
-def _contains_box(shock: Column) -> Column:
-    """Whether every event in the row's box follows the shock."""
-    low, high = F.col("low"), F.col("high")
-    farthest = {
-        axis: F.when(shock[axis] - low[axis] > high[axis] - shock[axis], low[axis]).otherwise(
-            high[axis]
-        )
-        for axis in AXES
-    }
-    is_near = _within_reach({**farthest, "time_ms": high["time_ms"]}, shock)
-    return (low["time_ms"] > shock["time_ms"]) & is_near
+def _contains_box() -> Column:
+    """Whether every event in the row's box follows the row's shock."""
+    shock, low, high = _point("shock_"), _point("low_"), _point("high_")
+
+    def farther_side(axis: str) -> Column:
+        is_low = shock[axis] - low[axis] > high[axis] - shock[axis]
+        return F.when(is_low, low[axis]).otherwise(high[axis])
+
+    farthest = {axis: farther_side(axis) for axis in AXES}
+    return (low["time_ms"] > shock["time_ms"]) & _within_reach({**high, **farthest})

@@ -109,10 +109,11 @@ def refresh_descriptions(lake: Lake, catalog: DataFrame) -> DataFrame:
     entries = typed_catalog(catalog).select(
         "indicator_code",
         "entry_seq",
+        (-F.unix_date("run_date")).alias("age"),
         F.col("run_date").alias("listed_on"),
         F.struct(*INDICATOR_TEXTS).alias("listed"),
     )
-    newest = first_per_key(entries, ["indicator_code"], [-F.unix_date("listed_on"), "entry_seq"])
+    newest = first_per_key(entries, ["indicator_code"], ["age", "entry_seq"])
     stored, listed = F.struct(*INDICATOR_TEXTS), F.col("listed")
     action = (
         F.when(listed.isNull(), "not_listed").when(listed == stored, "unchanged").otherwise("updated")

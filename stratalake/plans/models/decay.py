@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalake.functions.numbers import array_sum, json_literal
 from stratalake.functions.times import DAY_MS
 from stratalake.operators.ordered import scan_groups
 from stratalake.plans.quakes.events import current_events
@@ -57,7 +58,7 @@ def decay_by_region(
             F.sum(F.when(~is_strong, F.log1p(days / OMORI_C_DAYS))).alias("observed"),
             F.log1p(horizon / OMORI_C_DAYS).alias("horizon"),
         )
-        .withColumn("expected", F.transform(F.lit(TRIAL_PS), _expected_sum))
+        .withColumn("expected", F.transform(json_literal(TRIAL_PS), _expected_sum))
     )
     regions = shocks.groupBy("region").agg(
         F.sum("delays").alias("delays"),
@@ -79,14 +80,11 @@ def _expected_sum(p: Column) -> Column:
 
 def _solve(curve: Column, observed: Column) -> Column:
     """By bisection, the p at which the falling ``curve`` meets ``observed``, or the nearer limit."""
-    weights, trials = F.lit(BARYCENTRIC_WEIGHTS), F.lit(TRIAL_PS)
-
-    def total(terms: Column) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    weights, trials = json_literal(BARYCENTRIC_WEIGHTS), json_literal(TRIAL_PS)
 
     def step(p: Column, halvings: Column) -> Column:
         pulls = F.zip_with(weights, trials, lambda weight, trial: weight / (p - trial))
-        expected = total(F.zip_with(pulls, curve, lambda pull, value: pull * value)) / total(pulls)
+        expected = array_sum(F.zip_with(pulls, curve, lambda pull, y: pull * y)) / array_sum(pulls)
         return p + F.signum(expected - observed) * (HIGHEST_P - LOWEST_P) / F.pow(2.0, halvings)
 
     middle = F.lit((LOWEST_P + HIGHEST_P) / 2)

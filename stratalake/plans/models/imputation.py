@@ -7,7 +7,6 @@ come from one pass that sums cross products per fold.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import count
 
@@ -15,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalake.functions.numbers import array_sum, json_literal
+from stratalake.operators.statistics import sum_over_batches
 from stratalake.plans.indicators.figures import COUNTRY_YEAR, economies
 from stratalake.plans.indicators.mart import PANEL_METRICS
 from stratalake.runtime import materialize
@@ -51,12 +52,10 @@ def impute(observations: DataFrame, target: str) -> DataFrame:
     for value, limits in zip(plausible[FOLDS:], deciles[FOLDS:]):
         if limits:
             inputs += [F.coalesce(value - limits[1], F.lit(0.0)), value.isNull().cast("double")]
-    panel = panel.withColumns({"inputs": F.array(*inputs), "targets": F.array(*plausible[:FOLDS])})
 
-    models = _fit_models(panel.where(actual.isNotNull()), len(inputs))
-    weights = F.from_json(F.lit(json.dumps(models)), "array<array<double>>")[fold]
-    terms = F.zip_with("inputs", weights, lambda value, weight: value * weight)
-    estimate = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    models = _fit_models(panel.where(actual.isNotNull()).select(*plausible[:FOLDS], *inputs))
+    weights = json_literal(models, "array<array<double>>")[fold]
+    estimate = array_sum(F.zip_with(F.array(*inputs), weights, lambda x, weight: x * weight))
     return panel.select(*COUNTRY_YEAR, "actual", estimate.alias("estimate"))
 
 
@@ -87,36 +86,24 @@ def _within_fences(value: Column, deciles: Sequence[float] | None) -> Column:
     return F.when(value.between(low - margin, high + margin), value)
 
 
-def _fit_models(training: DataFrame, size: int) -> list[list[float] | None]:
-    """Each fold's least-squares weights, or None if the other folds have nothing to learn from."""
+def _fit_models(training: DataFrame) -> list[list[float] | None]:
+    """Each fold's least-squares weights, or None if the other folds have nothing to learn from.
 
-    def cross_products(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        sums = np.zeros((FOLDS, size, size + 1))
-        for batch in batches:
-            inputs, targets = (
-                column.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                for column in batch.columns
-            )
-            for model, target in enumerate(targets.T):
-                used = np.column_stack([inputs, target])[~np.isnan(target)]
-                sums[model] += used[:, :-1].T @ used
-        yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["cell", "product"])
+    ``training`` has the target as each model may see it, and then the inputs.
+    """
+    size = len(training.columns) - FOLDS
 
-    products = training.select("inputs", "targets").mapInArrow(
-        cross_products, "cell bigint, product double"
-    )
-    sums = np.zeros((FOLDS, size, size + 1))
-    for cell, total in products.groupBy("cell").sum("product").collect():
-        sums.flat[cell] = total
+    def cross_products(batch: np.ndarray) -> np.ndarray:
+        targets, inputs = batch[:, :FOLDS], batch[:, FOLDS:]
+        seen = [np.column_stack([inputs, target])[~np.isnan(target)] for target in targets.T]
+        return np.stack([rows[:, :-1].T @ rows for rows in seen])
 
     def solve(gram: np.ndarray, moments: np.ndarray) -> list[float] | None:
         rows = gram[0, 0]
         penalty = np.diag([0.0] + [RIDGE * rows] * (size - 1))
         return np.linalg.solve(gram + penalty, moments).tolist() if rows else None
 
+    sums = sum_over_batches(training, cross_products, (FOLDS, size, size + 1))
     return [solve(model[:, :-1], model[:, -1]) for model in sums]
 
 

@@ -7,24 +7,25 @@ A cell's expected events on a day are the sum of
 * a contribution from every recent event in or next to the cell, which depends on that event's
   magnitude band and age and on which of the two it is.
 
-The contributions are free parameters, as in Marsan and Lengliné (2008), fitted by expectation
-maximization of the Poisson likelihood. Events are counted per cell and day first, so the grid and
-the calendar bound all later work, however dense a swarm is.
+The contributions are free parameters, as in Marsan and Lengliné (2008), fitted by maximum
+Poisson likelihood. Events are counted per cell and day first, so the grid and the calendar bound
+all later work, however dense a swarm is.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratalake.functions.geo import map_cell, wrap_cell_x
+from stratalake.functions.numbers import json_literal
 from stratalake.functions.times import EPOCH, day_number
 from stratalake.operators.joins import lookup
+from stratalake.operators.statistics import sum_over_batches
 from stratalake.plans.quakes.events import located_events
 from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
@@ -38,8 +39,8 @@ MEMORY_DAYS = AGE_BANDS[-1]
 AGE_BAND_OF = np.searchsorted(AGE_BANDS, np.arange(1, MEMORY_DAYS + 1))
 KERNEL_SHAPE = (len(MAGNITUDE_BANDS) + 1, 2, len(AGE_BANDS))
 
-MAX_ITERATIONS = 50
-MIN_GAIN_PER_EVENT = 1e-4
+MAX_PASSES = 30
+MIN_GAIN_PER_EVENT = 1e-5
 
 
 @dataclass(frozen=True)
@@ -92,14 +93,8 @@ def fit_triggering(counts: DataFrame, cell_degrees: float) -> TriggerModel:
     all_cell_days = np.prod(_grid_shape(cell_degrees)) * len(observed)
     exposed = np.maximum([all_cell_days, active.count(), *reach.ravel()], 1)
 
-    credit = events.sum() * np.array([0.2, 0.6, *np.full(reach.size, 0.2 / reach.size)])
-    likelihood = -np.inf
-    for _ in range(MAX_ITERATIONS):
-        before = likelihood
-        credit, likelihood = _attribute_events(active, credit / exposed)
-        if likelihood - before < MIN_GAIN_PER_EVENT * events.sum():
-            break
-    floor, background, *kernel = credit / exposed
+    first_guess = events.sum() * np.array([0.05, 0.45, *np.full(reach.size, 0.5 / reach.size)])
+    floor, background, *kernel = _likeliest_shares(active, exposed, first_guess) / exposed
     kernel = np.reshape(kernel, KERNEL_SHAPE)
     return TriggerModel(float(floor), float(background), kernel, events / events.sum(), len(observed))
 
@@ -109,10 +104,6 @@ def _grid_shape(cell_degrees: float) -> tuple[int, int]:
     return int(360 / cell_degrees), int(90 // cell_degrees - -90 // cell_degrees) + 1
 
 
-def _doubles(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(values.ravel().tolist())), "array<double>")
-
-
 def _neighbourhood(counts: DataFrame, cell_degrees: float) -> DataFrame:
     """Counts as seen from their own cell and the eight next to it; ``source`` tells band and which."""
     steps = F.explode(F.sequence(F.lit(-1), F.lit(1)))
@@ -131,11 +122,7 @@ def _neighbourhood(counts: DataFrame, cell_degrees: float) -> DataFrame:
 
 
 def _exposures(counts: DataFrame, cell_degrees: float, observed_days: int) -> DataFrame:
-    """Each active cell and day with its ``events`` and the amount of each cause acting on it."""
-
-    def cause(number: Column, amount: Column) -> Column:
-        return F.struct(number.cast("int").alias("cause"), amount.alias("amount"))
-
+    """For each active cell and day: its ``events``, then the amount of each cause acting on it."""
     other_days = F.count("*").over(Window.partitionBy(*CELL)) - 1
     targets = (
         counts.groupBy(*CELL, "day")
@@ -148,33 +135,54 @@ def _exposures(counts: DataFrame, cell_degrees: float, observed_days: int) -> Da
         "period", F.explode(F.sequence(period, period + 1))
     )
     age = F.col("day") - F.col("source_day")
-    number = 2 + F.col("source") * len(AGE_BANDS) + F.get(_doubles(AGE_BAND_OF), age - 1)
-    steady = F.array(cause(F.lit(0), F.lit(1.0)), cause(F.lit(1), F.col("activity")))
-    triggers = F.collect_list(F.when(age.isNotNull(), cause(number, F.col("amount"))))
+    age_band = F.get(json_literal(AGE_BAND_OF.tolist(), "array<int>"), age - 1)
+    triggers = [f"trigger_{number}" for number in range(np.prod(KERNEL_SHAPE))]
     return (
         lookup(targets, sources, [*CELL, "period"], where=age.between(1, MEMORY_DAYS))
-        .groupBy(*targets.columns)
-        .agg(F.concat(steady, triggers).alias("causes"))
-        .select("events", "causes")
+        .withColumn("cause", F.col("source") * len(AGE_BANDS) + age_band)
+        .groupBy(*CELL, "day", "events", "activity")
+        .agg(*(F.expr(f"sum(if(cause = {n}, amount, 0)) AS {name}") for n, name in enumerate(triggers)))
+        .select("events", F.lit(1.0).alias("floor"), "activity", *triggers)
     )
 
 
-def _attribute_events(active: DataFrame, rates: np.ndarray) -> tuple[np.ndarray, float]:
-    """Share all events out among their causes by ``rates``; also give the sum of their log rates."""
-    rate_of = _doubles(rates)
-    total = F.aggregate("causes", F.lit(0.0), lambda rate, x: rate + x["amount"] * rate_of[x["cause"]])
-    share = F.col("events") * F.col("amount") * rate_of[F.col("cause")] / F.col("rate")
-    sums = (
-        active.withColumn("rate", total)
-        .select("events", "rate", F.inline("causes"))
-        .groupBy("cause")
-        .agg(F.sum(share), F.sum(share * F.log("rate")))
-        .collect()
-    )
-    credit = np.zeros_like(rates)
-    for cause, events, _ in sums:
-        credit[cause] = events
-    return credit, sum(log_rates for _, _, log_rates in sums)
+def _likeliest_shares(active: DataFrame, exposed: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How many events each cause explains, by Newton's method with one pass over the rows per step."""
+    size = len(shares)
+
+    def evaluate(trial: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def terms(batch: np.ndarray) -> np.ndarray:
+            events, causes = batch[:, 0], batch[:, 1:] / exposed
+            rates = causes @ trial
+            relative = causes / rates[:, None]
+            curvature = relative.T @ (events[:, None] * relative)
+            return np.concatenate([[events @ np.log(rates)], events @ relative, curvature.ravel()])
+
+        sums = sum_over_batches(active, terms, (1 + size + size * size,))
+        return sums[0] - trial.sum(), sums[1 : 1 + size] - 1, sums[1 + size :].reshape(size, size)
+
+    best, trial = -np.inf, shares
+    for _ in range(MAX_PASSES):
+        likelihood, slope, curvature = evaluate(trial)
+        if likelihood < best:
+            trial = (trial + shares) / 2
+            continue
+        best, shares = likelihood, trial
+        step = _newton_step(slope, curvature, lowest=-0.95 * shares)
+        trial = shares + step
+        if slope @ step < MIN_GAIN_PER_EVENT * shares.sum():
+            return trial
+    return shares
+
+
+def _newton_step(slope: np.ndarray, curvature: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """The best step for a quadratic with that slope and curvature, at least ``lowest`` everywhere."""
+    step = lowest.copy()
+    for _ in range(200):
+        for cause in np.flatnonzero(curvature.diagonal()):
+            change = (slope[cause] - curvature[cause] @ step) / curvature[cause, cause]
+            step[cause] = max(step[cause] + change, lowest[cause])
+    return step
 
 
 def forecast_cells(
@@ -198,7 +206,7 @@ def forecast_cells(
     triggered = (
         _neighbourhood(counts.where(F.col("day") > today - MEMORY_DAYS), cell_degrees)
         .groupBy(*CELL)
-        .agg(F.sum(F.col("amount") * _doubles(offspring)[position]).alias("triggered_events"))
+        .agg(F.sum(F.col("amount") * json_literal(offspring.ravel().tolist())[position]).alias("triggered_events"))
     )
     active_days = counts.groupBy(*CELL).agg(F.count_distinct("day").alias("active_days"))
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from stratalake.functions.times import DAY_MS, from_epoch_ms
 from stratalake.operators.graphs import forest_roots
 from stratalake.operators.joins import lookup
-from stratalake.operators.proximity import Grid, count_followers, strongest_trigger
+from stratalake.operators.proximity import Grid, count_followers, index_events, strongest_trigger
 from stratalake.plans.quakes.events import PLAUSIBLE_MAGNITUDES, located_events
 from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
 
 
 def _timed_epicentres(features: DataFrame) -> DataFrame:
-    return located_events(features, "time_ms", "magnitude").dropna(subset="time_ms")
+    return index_events(located_events(features, "time_ms", "magnitude").dropna(subset="time_ms"))
 
 
 def _shocks(events: DataFrame, from_magnitude: float, km: Column, days: Column) -> DataFrame:
@@ -27,10 +27,10 @@ def count_aftershocks(
     features: DataFrame, from_magnitude: float = 6, km: float = 100, days: float = 7
 ) -> DataFrame:
     """For each strong shock: how many events follow it nearby, the strongest and the first."""
-    events = materialize(_timed_epicentres(features))
+    events = _timed_epicentres(features)
     shocks = _shocks(events, from_magnitude, F.lit(km), F.lit(days))
     followers = count_followers(events, shocks, Grid(2 * km, days * DAY_MS))
-    return shocks.join(followers, "event_id", "left").select(
+    return shocks.join(followers, F.col("key") == F.col("shock_key"), "left").select(
         "event_id",
         "magnitude",
         F.coalesce("followers", F.lit(0)).alias("aftershocks"),
@@ -45,14 +45,15 @@ def decluster(features: DataFrame, from_magnitude: float = 5) -> DataFrame:
     The windows are those of Gardner and Knopoff (1974): 40 km and five months at magnitude 5.
     """
     magnitude = F.col("magnitude")
-    events = materialize(_timed_epicentres(features).where(magnitude.between(*PLAUSIBLE_MAGNITUDES)))
+    events = _timed_epicentres(features).where(magnitude.between(*PLAUSIBLE_MAGNITUDES))
     km, days = F.pow(10.0, 0.1238 * magnitude + 0.983), F.pow(10.0, 0.5409 * magnitude - 0.547)
     shocks = _shocks(events, from_magnitude, km, days)
-    return strongest_trigger(events, shocks, Grid(80, 365 * DAY_MS), stronger_only=True).select(
+    triggers = strongest_trigger(events, shocks, Grid(80, 365 * DAY_MS), stronger_only=True)
+    return events.join(triggers, "key", "left").select(
         "event_id",
         "magnitude",
         from_epoch_ms("time_ms").alias("time"),
-        F.col("trigger_id").isNotNull().alias("dependent"),
+        F.col("shock_key").isNotNull().alias("dependent"),
     )
 
 
@@ -60,22 +61,15 @@ def family_trees(
     features: DataFrame, from_magnitude: float = 5, km: float = 50, days: float = 3
 ) -> DataFrame:
     """Each event's parent, the strongest shock shortly before and near it, and its family's root."""
-    events = materialize(_timed_epicentres(features))
+    events = _timed_epicentres(features)
     shocks = _shocks(events, from_magnitude, F.lit(km), F.lit(days))
-    parents = strongest_trigger(events, shocks, Grid(2 * km, days * DAY_MS)).select(
-        "event_id", F.col("trigger_id").alias("parent_id")
-    )
-    lineage = forest_roots(parents.dropna()).toDF("event_id", "root_id", "generation")
-    descendants = lineage.groupBy("root_id").agg(F.count("*").alias("descendants"))
-    rooted = parents.join(lineage, "event_id", "left").withColumn(
-        "root_id", F.coalesce("root_id", "event_id")
-    )
-    return lookup(rooted, descendants, "root_id").select(
-        "event_id",
-        "parent_id",
-        "root_id",
-        F.coalesce("generation", F.lit(0)).alias("generation"),
-        (F.coalesce("descendants", F.lit(0)) + 1).alias("family_size"),
+    triggers = strongest_trigger(events, shocks, Grid(2 * km, days * DAY_MS))
+    shock_ids = shocks.select(F.col("key").alias("shock_key"), F.col("event_id").alias("parent_id"))
+    parents = lookup(events.join(triggers, "key", "left"), shock_ids, "shock_key")
+    lineage = materialize(forest_roots(parents.select("event_id", "parent_id")))
+    sizes = lineage.groupBy("root").count()
+    return lookup(lineage, sizes, "root").toDF(
+        "event_id", "parent_id", "root_id", "generation", "family_size"
     )
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalake.functions.geo import distance_km, map_cell, wrap_cell_x
+from stratalake.functions.geo import map_cell, wrap_cell_x
 from stratalake.operators.graphs import connected_components
 from stratalake.operators.joins import lookup
-from stratalake.operators.proximity import close_pairs
+from stratalake.operators.proximity import close_pairs, index_events
 from stratalake.plans.quakes.events import located_events
 from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
@@ -19,13 +19,12 @@ FORWARD_STEPS = ((0, 0), (1, 0), (-1, 1), (0, 1), (1, 1))
 
 def duplicate_reports(features: DataFrame, km: float = 100, seconds: int = 16) -> DataFrame:
     """The pairs of events from different networks that are close enough to be one shock."""
-    events = located_events(features, "time_ms", "net").dropna()
-    first, second = F.col("shock"), F.col("event")
+    events = index_events(located_events(features, "time_ms", "net").dropna())
     return close_pairs(events, km, 1000 * seconds, unlike="net").select(
-        F.least(first["event_id"], second["event_id"]).alias("id_a"),
-        F.greatest(first["event_id"], second["event_id"]).alias("id_b"),
-        (second["time_ms"] - first["time_ms"]).alias("gap_ms"),
-        distance_km(first, second).alias("distance_km"),
+        F.least("earlier_id", "later_id").alias("id_a"),
+        F.greatest("earlier_id", "later_id").alias("id_b"),
+        "gap_ms",
+        "distance_km",
     )
 
 

@@ -6,7 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratalake.sources.catalog import refresh_tables, register_tables, sql_text
+from stratalake.functions.text import sql_text
+from stratalake.sources.catalog import refresh_tables, register_tables
 from stratalake.sources.lake import Lake
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from stratalake.functions.text import sql_name, sql_text
 from stratalake.sources.tables import Table, ddl
 
 
@@ -17,7 +18,7 @@ def register_tables(tables: Mapping[str, Table], database: str | None = None) ->
             # Dropping an external table forgets its definition and leaves its files alone.
             spark.sql(f"DROP TABLE {qualified}")
         table.folder.create()
-        partitioning = ", ".join(map(_quote, table.partition_by))
+        partitioning = ", ".join(map(sql_name, table.partition_by))
         spark.sql(
             f"CREATE TABLE {qualified} ({ddl(table.columns)}) USING {table.format}"
             + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
@@ -35,14 +36,5 @@ def refresh_tables(tables: Mapping[str, Table], database: str | None = None) ->
         catalog.refreshTable(qualified)
 
 
-def sql_text(text: str) -> str:
-    """``text`` as a string literal of Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _qualify(name: str, database: str | None) -> str:
-    return f"{_quote(database)}.{_quote(name)}" if database else _quote(name)
+    return f"{sql_name(database)}.{sql_name(name)}" if database else sql_name(name)

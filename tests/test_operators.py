@@ -102,7 +102,7 @@ def test_lookup_splits_a_hot_key_even_against_grouped_entries(spark, configure):
 
 def test_salted_join_spreads_a_hot_key_and_loses_no_pair(grouped):
     partners, matches = grouped.toDF("g", "other", "w"), F.col("v") == F.col("w")
-    salted = joins.salted_join(grouped, partners, ["g"], matches, F.col("position"), rows_per_salt=20)
+    salted = joins.salted_join(grouped, partners, ["g"], matches, "position", rows_per_salt=20)
     assert_rows(salted, rows_of(grouped.join(partners, "g").where(matches)))
     tasks = salted.withColumn("task", F.spark_partition_id()).where("g = 'hot'")
     assert tasks.select("task").distinct().count() > 4
@@ -122,17 +122,17 @@ def test_components_of_chains_hubs_and_loners(spark, configure, draw, edges_per_
 
 
 def test_roots_of_a_deep_forest(spark, draw):
-    parents = {node: node - 1 for node in range(1, 70)}
+    parents = {0: None, 99: None, 100: None, **{node: node - 1 for node in range(1, 70)}}
     parents.update({node: draw.choice([100, node - 1, node - 1, 5]) for node in range(101, 200)})
 
     def climb(node: int) -> tuple[int, int]:
         depth = 0
-        while node in parents:
+        while parents[node] is not None:
             node, depth = parents[node], depth + 1
         return node, depth
 
     roots = graphs.forest_roots(frame(spark, "node int, parent int", parents.items()))
-    assert_rows(roots, [(node, *climb(node)) for node in parents])
+    assert_rows(roots, [(node, parents[node], *climb(node)) for node in parents])
 
 
 def test_shared_slots_are_complete_for_every_frequent_pair(spark, draw):

@@ -56,7 +56,12 @@ def follows(event: Event, shock: Event) -> bool:
 
 @pytest.fixture
 def events(spark, many_tasks):
-    return frame(spark, COLUMNS, EVENTS)
+    return proximity.index_events(frame(spark, COLUMNS, EVENTS))
+
+
+@pytest.fixture
+def keys(events) -> dict[str, int]:
+    return dict(events.select("event_id", "key").collect())
 
 
 @pytest.fixture
@@ -68,7 +73,7 @@ def shocks(events):
 def test_close_pairs(events):
     pairs = proximity.close_pairs(events, km=80, ms=10, unlike="net")
     expected = [
-        (a.event_id, b.event_id)
+        (a.event_id, b.event_id, b.time_ms - a.time_ms, haversine_km(a, b))
         for a in EVENTS
         for b in EVENTS
         if (a.time_ms, a.event_id) < (b.time_ms, b.event_id)
@@ -76,11 +81,11 @@ def test_close_pairs(events):
         and a.net != b.net
         and haversine_km(a, b) <= 80
     ]
-    assert_rows(pairs.select("shock.event_id", "event.event_id").toDF("a", "b"), expected)
+    assert_rows(pairs, expected)
 
 
 @pytest.mark.parametrize("stronger_only", [False, True])
-def test_strongest_trigger_is_exact_beyond_the_shortlists(events, shocks, monkeypatch, stronger_only):
+def test_triggers_are_exact_beyond_the_shortlists(events, shocks, keys, monkeypatch, stronger_only):
     monkeypatch.setattr(proximity, "SHORTLIST_SIZES", (2, 8))
 
     def trigger(event: Event) -> str | None:
@@ -93,14 +98,14 @@ def test_strongest_trigger_is_exact_beyond_the_shortlists(events, shocks, monkey
         return min(candidates)[2] if candidates else None
 
     found = proximity.strongest_trigger(events, shocks, GRID, stronger_only)
-    assert_rows(found.select("event_id", "trigger_id"), [(e.event_id, trigger(e)) for e in EVENTS])
+    assert_rows(found, [(keys[e.event_id], keys[trigger(e)]) for e in EVENTS if trigger(e)])
 
 
-def test_count_followers(events, shocks):
+def test_count_followers(events, shocks, keys):
     expected = []
     for shock in SHOCKS:
         if followers := [event for event in EVENTS if follows(event, shock)]:
             strongest = max((event.magnitude for event in followers if event.magnitude), default=None)
             first = min(event.time_ms for event in followers)
-            expected.append((shock.event_id, len(followers), strongest, first))
+            expected.append((keys[shock.event_id], len(followers), strongest, first))
     assert_rows(proximity.count_followers(events, shocks, GRID), expected)
