@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 10_000
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Short, checkpointed ``rows``, marked for broadcast only if a count shows that they are few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def lookup(
     rows: DataFrame,
     entries: DataFrame,

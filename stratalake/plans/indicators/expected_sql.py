@@ -108,6 +108,19 @@ judged AS (
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
 
+RELEASABLE_OBSERVATIONS = f"""
+WITH {OBSERVATIONS},
+countries AS (
+    SELECT country_code, min(run_date) AS since FROM observations WHERE dataset = 'gdp' GROUP BY 1
+),
+indicators AS (SELECT id AS indicator_code, min(run_date) AS since FROM indicator_catalog GROUP BY 1)
+SELECT obs_seq, run_date, country_code, indicator_code, year, value,
+       greatest(countries.since, indicators.since) AS known_from
+FROM observations JOIN countries USING (country_code) JOIN indicators USING (indicator_code)
+WHERE dataset IN ('gdp', 'population') AND NOT isnan(value) AND year IS NOT NULL
+  AND known_from > run_date
+"""
+
 PIVOT_CHOSEN_INDICATORS = f"""
 WITH {FIGURES},
 wide AS (

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.operators.runs import of_runs
 from stratalake.plans.indicators import mart, star
+from stratalake.runtime import run_together
 from stratalake.sources import bronze, records
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
@@ -32,12 +34,16 @@ def run_indicator_job(
     responses = responses.where(F.col("dataset").isin(*OBSERVATION_DATASETS, CATALOG_DATASET))
     bronze.land_responses(lake, responses if run_dates is None else of_runs(responses, run_dates))
 
-    set_aside = records.quarantine_documents(lake)
-    observations = records.parse_observations(
-        bronze.read_documents(lake, OBSERVATION_DATASETS, run_dates), set_aside
-    )
-    catalog = records.parse_catalog(
-        bronze.read_documents(lake, [CATALOG_DATASET], run_dates), set_aside
+    def read(kind: str, parse: Callable, *datasets: str) -> DataFrame:
+        documents = bronze.read_documents(lake, datasets, run_dates)
+        return parse(documents, records.quarantine_documents(lake, kind))
+
+    observations, catalog = run_together(
+        lake.spark,
+        [
+            partial(read, "observation", records.parse_observations, *OBSERVATION_DATASETS),
+            partial(read, "catalog", records.parse_catalog, CATALOG_DATASET),
+        ],
     )
     star.load_dimensions(lake, observations, catalog, RECORD_ORDER, RECORD_ORDER)
     star.load_facts(lake, observations, RECORD_ORDER)

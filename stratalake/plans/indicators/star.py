@@ -28,6 +28,8 @@ from stratalake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+UNMATCHED_REASONS = ("unknown_country", "unknown_indicator")
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -41,7 +43,7 @@ class Screening:
     @property
     def unmatched(self) -> int:
         """How many records were dropped because a dimension lacks their code."""
-        return self.rejected.get("unknown_country", 0) + self.rejected.get("unknown_indicator", 0)
+        return sum(self.rejected.get(reason, 0) for reason in UNMATCHED_REASONS)
 
 
 def load_dimensions(
@@ -160,13 +162,3 @@ def load_indicator_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark).restore(data_dir, *INDICATOR_DIMENSIONS, "fact_indicator")
     load_facts(lake, read_input(spark, data_dir, "indicator_observations"))
     return lake.fact_indicator.read().drop("fact_seq")
-
-
-def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every GDP or population record that a load into an empty lake drops, with the reason."""
-    lake, observations = Lake.scratch(spark), read_input(spark, data_dir, "indicator_observations")
-    load_dimensions(lake, observations, read_input(spark, data_dir, "indicator_catalog"))
-    rejects = screen_records(lake, observations).quarantine.read()
-    return typed_observations(rejects).select(
-        "obs_seq", "run_date", "dataset", "country_code", "indicator_code", "period", "reason"
-    )

@@ -51,7 +51,7 @@ def read_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed GeoJSON documents into typed rows that know their document and position."""
     lake = lake_with_landed(spark, data_dir, EVENT_DATASET)
     documents = bronze.read_documents(lake, [EVENT_DATASET])
-    features = records.parse_features(documents, records.quarantine_documents(lake))
+    features = records.parse_features(documents, records.quarantine_documents(lake, "event"))
     return typed_features(features, clean=None).select(
         "run_date",
         "feed_id",
@@ -69,7 +69,8 @@ def read_observation_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed GDP and population envelopes into one typed table."""
     lake = lake_with_landed(spark, data_dir, *OBSERVATION_DATASETS)
     documents = bronze.read_documents(lake, OBSERVATION_DATASETS)
-    observations = records.parse_observations(documents, records.quarantine_documents(lake))
+    set_aside = records.quarantine_documents(lake, "observation")
+    observations = records.parse_observations(documents, set_aside)
     return typed_observations(observations).select(
         *DOCUMENT_KEY,
         "pos",

@@ -17,7 +17,7 @@ from stratalake.functions.documents import (
 )
 from stratalake.operators.dedupe import last_per_key
 from stratalake.runtime import materialize
-from stratalake.sources.bronze import DOCUMENT_KEY, FETCH_ORDER, has_failed, response_fault
+from stratalake.sources.bronze import DOCUMENT_KEY, FETCH_ORDER, has_failed, is_good
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
 from stratalake.sources.schemas import CATALOG_DATASET
@@ -79,7 +79,7 @@ def _gaps(records: Column, fields: Sequence[str]) -> Column:
 def validate_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     """Judge the documents that ``responses`` would land, and quarantine the unusable ones."""
     is_unusable = F.col("verdict").isin("no_records", "field_missing")
-    judged = judge_documents(responses.where(response_fault().isNull()))
+    judged = judge_documents(responses.where(is_good()))
     # Judging comes first so that only the bodies bound for quarantine are shuffled.
     judged = judged.withColumn("body", F.when(is_unusable, F.col("body")))
     verdicts = materialize(last_per_key(judged, DOCUMENT_KEY, FETCH_ORDER))
@@ -89,16 +89,15 @@ def validate_responses(lake: Lake, responses: DataFrame) -> DataFrame:
 
 def page_completeness(responses: DataFrame) -> DataFrame:
     """Per dataset, run and feed: what arrived, what the headers declare, and the pages to refetch."""
-    contents = F.struct(record_count().alias("records"), document_header().alias("header"))
-    is_good = F.col("is_good")
-    summaries = responses.withColumn("is_good", response_fault().isNull()).withColumn(
-        "contents", F.when(is_good, contents)
+    contents = F.struct(
+        *FETCH_ORDER, record_count().alias("records"), document_header().alias("header")
     )
+    summaries = responses.withColumn("contents", F.when(is_good(), contents))
     pages = materialize(
         summaries.groupBy(*DOCUMENT_KEY).agg(
             F.count("*").alias("responses"),
             F.count_if(has_failed()).alias("failures"),
-            F.max_by("contents", F.when(is_good, F.struct(*FETCH_ORDER))).alias("landed"),
+            F.max("contents").alias("landed"),
         )
     )
     is_usable = F.col("landed.records").isNotNull()

@@ -7,7 +7,7 @@ A cell's expected events on a day are the sum of
 * a contribution from every recent event in or next to the cell, which depends on that event's
   magnitude band and age and on which of the two it is.
 
-The contributions are free parameters, as in Marsan and Lengliné (2008), fitted by maximum
+The contributions are free parameters, as in Marsan and Lengline (2008), fitted by maximum
 Poisson likelihood. Events are counted per cell and day first, so the grid and the calendar bound
 all later work, however dense a swarm is.
 """
@@ -136,14 +136,18 @@ def _exposures(counts: DataFrame, cell_degrees: float, observed_days: int) -> Da
     )
     age = F.col("day") - F.col("source_day")
     age_band = F.get(json_literal(AGE_BAND_OF.tolist(), "array<int>"), age - 1)
-    triggers = [f"trigger_{number}" for number in range(np.prod(KERNEL_SHAPE))]
-    return (
-        lookup(targets, sources, [*CELL, "period"], where=age.between(1, MEMORY_DAYS))
-        .withColumn("cause", F.col("source") * len(AGE_BANDS) + age_band)
-        .groupBy(*CELL, "day", "events", "activity")
-        .agg(*(F.expr(f"sum(if(cause = {n}, amount, 0)) AS {name}") for n, name in enumerate(triggers)))
-        .select("events", F.lit(1.0).alias("floor"), "activity", *triggers)
+    cause = (F.col("source") * len(AGE_BANDS) + age_band).alias("cause")
+    amounts = F.map_from_entries(F.collect_list(F.struct("cause", "amount"))).alias("amounts")
+    triggered = (
+        lookup(targets, sources, [*CELL, "period"], "inner", age.between(1, MEMORY_DAYS))
+        .groupBy(*CELL, "day", cause)
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy(*CELL, "day")
+        .agg(amounts)
     )
+    triggers = (f"coalesce(amounts[{number}], 0)" for number in range(np.prod(KERNEL_SHAPE)))
+    exposures = targets.join(triggered, [*CELL, "day"], "left")
+    return exposures.selectExpr("events", "1 AS floor", "activity", *triggers)
 
 
 def _likeliest_shares(active: DataFrame, exposed: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -38,6 +38,16 @@ SELECT magnitude, time, updated, tsunami, sig, longitude, latitude, depth, place
 FROM facts WHERE time BETWEEN '2024-01-11 12:00:00' AND '2024-02-10 12:00:00'
 """
 
+RECONCILE_QUAKE_LAYERS = f"""
+WITH {LANDED_FEATURES}
+SELECT time::DATE AS dt, run_date, count(*) AS expected_facts,
+       count(*) FILTER (time BETWEEN '2024-01-11 12:00:00' AND '2024-02-10 12:00:00')
+           AS expected_in_mart,
+       expected_facts AS facts, expected_in_mart AS in_mart, true AS in_balance
+FROM landed_features WHERE time IS NOT NULL GROUP BY 1, 2
+QUALIFY run_date = max(run_date) OVER (PARTITION BY dt)
+"""
+
 LOAD_QUAKE_DIMENSIONS = f"""
 WITH {QUAKE_MEMBERS}
 SELECT 'place' AS dimension, member_id, member,

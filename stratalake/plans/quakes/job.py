@@ -36,7 +36,7 @@ def run_quake_job(
     bronze.land_responses(lake, responses if run_dates is None else of_runs(responses, run_dates))
 
     documents = bronze.read_documents(lake, [EVENT_DATASET], run_dates)
-    features = records.parse_features(documents, records.quarantine_documents(lake))
+    features = records.parse_features(documents, records.quarantine_documents(lake, "event"))
     features = cleanse(features, min_magnitude, event_types)
     star.load_dimensions(lake, features, records.RECORD_ORDER)
     star.load_facts(lake, features)

@@ -12,6 +12,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stratalake-")
     if not context.getCheckpointDir():
@@ -38,7 +44,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # All later work on a checkpoint has as many tasks as it has partitions, however costly it is.
+    with default_settings(rows.sparkSession, {MIN_TASK_SIZE: "128k"}):
+        return rows.checkpoint()
 
 
 @contextmanager

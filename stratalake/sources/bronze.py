@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stratalake.functions.documents import is_valid_json
 from stratalake.functions.times import from_epoch_ms
 from stratalake.operators.dedupe import last_per_key
-from stratalake.runtime import run_together
+from stratalake.operators.joins import broadcast_if_few
+from stratalake.runtime import materialize, run_together
 from stratalake.sources import schemas
 from stratalake.sources.lake import Lake
 from stratalake.sources.tables import Table
@@ -31,15 +32,18 @@ def has_failed() -> Column:
     return ~F.col("status").eqNullSafe(200)
 
 
-def response_fault() -> Column:
-    """Why a response cannot be landed: 'failed' or 'malformed'; null for a good one."""
-    return F.when(has_failed(), "failed").when(~is_valid_json(F.col("body")), "malformed")
+def is_good() -> Column:
+    """Whether the response succeeded and its body is valid JSON."""
+    return ~has_failed() & is_valid_json(F.col("body"))
 
 
 def landed_documents(responses: DataFrame) -> DataFrame:
     """The last good response for each document; a later failure never displaces a good one."""
-    good = responses.where(response_fault().isNull()).select(*schemas.DOCUMENTS)
-    return last_per_key(good, DOCUMENT_KEY, FETCH_ORDER)
+    return _last_fetches(responses.where(is_good()))
+
+
+def _last_fetches(good: DataFrame) -> DataFrame:
+    return last_per_key(good.select(*schemas.DOCUMENTS), DOCUMENT_KEY, FETCH_ORDER)
 
 
 def land_responses(lake: Lake, responses: DataFrame) -> None:
@@ -48,11 +52,18 @@ def land_responses(lake: Lake, responses: DataFrame) -> None:
     A response replaces only the earlier fetch of its own document, so responses may be landed in
     any order, in any portions and more than once.
     """
-    rejected = responses.withColumn("outcome", response_fault()).dropna(subset="outcome")
+    # Parsing dominates the cost, so it is done once and only the ids of the malformed are kept.
+    malformed = responses.where(~has_failed() & ~is_valid_json(F.col("body")))
+    faults = materialize(malformed.select("response_id", F.lit("malformed").alias("outcome")))
+    judged = responses.join(broadcast_if_few(faults), "response_id", "left").withColumn(
+        "outcome", F.when(has_failed(), "failed").otherwise(F.col("outcome"))
+    )
+    landed = _last_fetches(judged.where(F.col("outcome").isNull()))
+    rejected = judged.where(F.col("outcome").isNotNull())
     run_together(
         lake.spark,
         [
-            partial(_merge, lake.documents, landed_documents(responses), responses, DOCUMENT_KEY),
+            partial(_merge, lake.documents, landed, responses, DOCUMENT_KEY),
             partial(_merge, lake.rejected_responses, rejected, responses, ["response_id"]),
         ],
     )
@@ -94,19 +105,21 @@ def select_snapshot(lake: Lake, dataset: str, run_date: date | None = None) -> D
 
 
 def read_snapshot_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """An archive with one JSON file per run, such as ``gdp_2024-01-31.json``, as responses to land.
+    """An archive with one JSON file per document, as responses to land.
 
-    The run date is the last date in the file's name, and the fetch time is the file's last change.
+    A file's name holds its run date and perhaps its page, as in ``gdp_2024-01-31_page2.json``. The
+    time of its last change counts as the time of fetching.
     """
     name, changed = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
     stamp = F.regexp_extract(name, r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    page = F.regexp_extract(name, r"page[-_]?([0-9]+)", 1)
     undated = F.raise_error(F.concat(F.lit("No run date in the file name "), name))
     return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(
         F.xxhash64("_metadata.file_path", changed).alias("response_id"),
         F.lit(dataset).alias("dataset"),
         F.coalesce(stamp.try_cast("date"), undated).alias("run_date"),
         F.lit(1).cast("bigint").alias("feed_id"),
-        F.lit(1).alias("page"),
+        F.coalesce(page.try_cast("int"), F.lit(1)).alias("page"),
         from_epoch_ms(F.unix_millis(changed)).alias("fetched_at"),
         F.col("value").alias("body"),
         F.lit(200).alias("status"),

@@ -30,9 +30,9 @@ CATALOG_RECORD = "struct<id:string, name:string, sourceNote:string, sourceOrgani
 SetAside = Callable[[DataFrame], object]
 
 
-def quarantine_documents(lake: Lake) -> SetAside:
-    """Sets documents without a record array aside in the lake, by dataset and run date."""
-    return lambda unusable: lake.quarantine("documents", unusable, "dataset", "run_date")
+def quarantine_documents(lake: Lake, kind: str) -> SetAside:
+    """Sets documents without a record array aside, in a table for that kind of document."""
+    return lambda unusable: lake.quarantine(f"{kind}_documents", unusable, "dataset", "run_date")
 
 
 def parse_features(documents: DataFrame, set_aside: SetAside | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalake.runtime import default_settings
+from stratalake.runtime import MIN_TASK_SIZE, default_settings
 from stratalake.sources.storage import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,10 +22,6 @@ SAFETY_COPIES = "_rewrites"
 # JSON drops microseconds unless told otherwise.
 FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, "parquet": {}}
 
-# Creating a file takes the same time however little it holds, so many small partitions must not
-# be coalesced into one task.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A mapping from column names to types as a schema string."""
@@ -188,5 +184,8 @@ class Table:
         options = {"partitionOverwriteMode": overwrite_mode, **FORMAT_OPTIONS[self.format]}
         if rows_per_file:
             options["maxRecordsPerFile"] = rows_per_file
-        with default_settings(rows.sparkSession, WRITE_SETTINGS if self.partition_by else {}):
+        # Creating a file takes the same time however little it holds, so many small partitions
+        # must not be coalesced into one task.
+        task_size = "1k" if self.partition_by else "128k"
+        with default_settings(rows.sparkSession, {MIN_TASK_SIZE: task_size}):
             rows.write.save(self.path, self.format, mode, list(self.partition_by), **options)

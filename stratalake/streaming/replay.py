@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stratalake.runtime import default_settings
+from stratalake.runtime import default_settings, is_local
 from stratalake.sources.lake import Lake
 from stratalake.sources.storage import Folder
 from stratalake.sources.tables import ddl
@@ -22,6 +22,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # The queries of a streaming job, by the name of their checkpoint.
@@ -31,9 +32,12 @@ Job = Callable[[Lake, DataFrame], Writers]
 
 def run_available(lake: Lake, writers: Writers) -> None:
     """Start a job from its checkpoints in the lake, process all that has arrived, and stop."""
-    queries = []
+    settings, queries = dict(STATE_SETTINGS), []
+    if is_local(lake.spark):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(lake.spark.sparkContext.defaultParallelism)
     try:
-        with default_settings(lake.spark, STATE_SETTINGS):
+        with default_settings(lake.spark, settings):
             for name, writer in writers.items():
                 writer = writer.option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
                 queries.append(writer.trigger(availableNow=True).start())

@@ -49,9 +49,9 @@ def test_snapshot_is_the_latest_unless_a_landed_date_is_given(spark, lake):
 def test_documents_without_records_are_quarantined(spark, lake):
     bodies = [[feature("a")], [], '{"features": null}']
     sent = responses(spark, [response("earthquake", body, page=n) for n, body in enumerate(bodies)])
-    parsed = records.parse_features(bronze.landed_documents(sent), records.quarantine_documents(lake))
+    parsed = records.parse_features(bronze.landed_documents(sent), records.quarantine_documents(lake, "event"))
     assert_rows(parsed.select("page", "pos", "id"), [(0, 0, "a")])
-    set_aside = spark.read.parquet(f"{lake.root}/quarantine/documents")
+    set_aside = spark.read.parquet(f"{lake.root}/quarantine/event_documents")
     assert_rows(set_aside.select("page", "body"), [(2, bodies[2])])
 
 

@@ -8,10 +8,10 @@ import pytest
 
 from stratalake import cli
 from stratalake.functions.times import TrailingWindow
-from stratalake.plans.quakes import mart, places, revisions, star
+from stratalake.plans.quakes import mart, places, reconciliation, revisions, star
 from stratalake.plans.quakes.job import run_quake_job
 from stratalake.sources import schemas
-from tests.builders import RUN, data_files, document, feature, features, frame, ms, response, responses
+from tests.builders import RUN, document, feature, features, frame, ms, response, responses
 from tests.comparison import assert_rows, rows_of
 
 EARLIER = date(2024, 1, 30)
@@ -90,6 +90,13 @@ def test_cleansing_is_applied_on_request(lake, sent):
     assert_rows(published.read().select("magnitude"), [(6.0,), (5.4,)])
 
 
+def test_reconciliation_finds_a_day_that_an_older_run_overwrote(lake, sent):
+    run_quake_job(lake, sent, WINDOW, [RUN])
+    published = run_quake_job(lake, sent, WINDOW, [EARLIER])
+    days = reconciliation.reconcile(lake, published.read(), WINDOW)
+    assert_rows(days.where("NOT in_balance"), [(date(2024, 1, 20), RUN, 1, 1, 2, 2, False)])
+
+
 def test_command_line_loads_snapshot_files_and_answers_sql(spark, lake, tmp_path, capsys):
     for run, snapshot in SNAPSHOTS.items():
         (tmp_path / f"events_{run}.json").write_text(document("earthquake", snapshot, indent=1))
