@@ -41,7 +41,9 @@ def _is_query(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [
+        name for name, given in signature.parameters.items() if given.default is given.empty
+    ]
     return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
 
 
@@ -146,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     quakes.add_argument("--min-magnitude", type=float, help="default: keep all")
     quakes.add_argument("--event-type", action="append", help="repeatable; default: keep all")
 
-    indicators = command("indicators", _indicators, "load indicators and publish their mart", loading)
+    indicators = command(
+        "indicators", _indicators, "load indicators and publish their mart", loading
+    )
     indicators.add_argument("--keep-absent-metrics", action="store_true", help="keep all columns")
 
     compaction = command("compact", _compact, "compact the daily event facts", on_lake)

@@ -30,8 +30,8 @@ def closest_within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
 def _patterns(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Each text whole, and cut at every gap; unless its length alone rules out all ``others``."""
     text, length = F.col("text"), F.length("text")
-    lengths = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
-    possible = lookup(rows.withColumn("length", length), lengths, "length", "left_semi")
+    lengths = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    possible = lookup(rows.withColumn("length", length), lengths.distinct(), "length", "left_semi")
 
     # Gap 2i is empty and lies after i characters, gap 2i + 1 is character i, and -1 is no gap.
     gap = F.col("gap")

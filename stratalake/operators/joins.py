@@ -13,7 +13,7 @@ MAX_SALTED_KEYS = 10_000
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Short, checkpointed ``rows``, marked for broadcast only if a count shows that they are few."""
+    """Short, checkpointed ``rows``, marked for broadcast only if a count shows them to be few."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 

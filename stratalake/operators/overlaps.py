@@ -39,8 +39,7 @@ def shared_slots(
     ordered = F.col(first) < F.col(second)
     met = materialize(salted_join(side(others, "_a"), side(others, "_b"), slot, ordered, first))
     pairs = met.select(first, second).distinct()
-    crowded_for_first = pairs.join(side(crowded, "_a"), first).join(side(points, "_b"), [second, *slot])
-    crowded_for_second = pairs.join(side(crowded, "_b"), second).join(
-        side(others, "_a"), [first, *slot]
-    )
-    return met.unionByName(crowded_for_first).unionByName(crowded_for_second).drop(*slot)
+    # A slot that either item set aside is looked up in the other, and found just once.
+    of_first = pairs.join(side(crowded, "_a"), first).join(side(points, "_b"), [second, *slot])
+    of_second = pairs.join(side(crowded, "_b"), second).join(side(others, "_a"), [first, *slot])
+    return met.unionByName(of_first).unionByName(of_second).drop(*slot)

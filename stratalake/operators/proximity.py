@@ -39,7 +39,9 @@ MIN_EVENTS_PER_BOX = 8
 
 def index_events(events: DataFrame) -> DataFrame:
     """Checkpoint events with their unit vector and a number ``key``, cheaper to join than an id."""
-    return materialize(events.withColumns({**unit_vector(), "key": F.monotonically_increasing_id()}))
+    return materialize(
+        events.withColumns({**unit_vector(), "key": F.monotonically_increasing_id()})
+    )
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class Grid:
         return events.withColumn("bucket", F.xxhash64(row, column, self._slice(F.col("time_ms"))))
 
     def spread(self, shocks: DataFrame) -> DataFrame:
-        """Each shock once in every ``bucket`` that it may reach, its columns prefixed ``shock_``."""
+        """Each shock in every ``bucket`` that it may reach, its columns prefixed ``shock_``."""
         longitude, latitude, time = F.col("longitude"), F.col("latitude"), F.col("time_ms")
         angle = (F.col("reach_km") + COVER_MARGIN_KM) / EARTH_RADIUS_KM
         south = F.greatest(latitude - F.degrees(angle), F.lit(-90.0))
@@ -144,8 +146,9 @@ def strongest_trigger(
     for size in SHORTLIST_SIZES:
         shortlists = top_per_group(candidates, ["bucket"], preference, size, "place")
         # An event that only matches the end of a full list comes out with a null shock.
+        matches = qualifies & (follows | (place == size))
         tried = materialize(
-            salted_join(pending, shortlists, ["bucket"], qualifies & (follows | (place == size)), "key")
+            salted_join(pending, shortlists, ["bucket"], matches, "key")
             .groupBy("key")
             .agg(F.min_by("shock_key", F.when(follows, place)).alias("shock_key"))
         )

@@ -18,7 +18,9 @@ def _comparable(name: str) -> str:
 MATCH_REGIONS_TO_COUNTRIES = f"""
 WITH {FEATURES}, {OBSERVATIONS}, {_COUNTRY_NAMES},
 regions AS (SELECT DISTINCT region, {_comparable("region")} AS a FROM features WHERE region <> ''),
-countries AS (SELECT *, {_comparable("string_split(country_name, ',')[1]")} AS b FROM country_names),
+countries AS (
+    SELECT *, {_comparable("string_split(country_name, ',')[1]")} AS b FROM country_names
+),
 near AS MATERIALIZED (SELECT * FROM regions JOIN countries ON levenshtein(a, b) <= 4),
 matches AS (
     SELECT region, country_code, country_name, (a <> b)::INT AS edits
@@ -33,7 +35,8 @@ SELECT region, country_code, country_name, edits FROM regions LEFT JOIN matches
 COUNTRY_QUAKE_EXPOSURE = f"""
 WITH {EVENTS}, {FIGURES}, {_COUNTRY_NAMES},
 latest AS (
-    SELECT * FROM panel WHERE population > 0 QUALIFY year = max(year) OVER (PARTITION BY country_code)
+    SELECT * FROM panel WHERE population > 0
+    QUALIFY year = max(year) OVER (PARTITION BY country_code)
 ),
 exposed AS (
     SELECT country_code, country_name, year, population, gdp_per_capita,

@@ -25,7 +25,9 @@ GROUP BY iso3_code, country_name, year
 
 INDICATOR_LAKE_END_TO_END = f"""
 WITH {LANDED_OBSERVATIONS},
-sent AS (SELECT *, struct_pack(run_date, dataset, feed_id, page, pos) AS sent_at FROM landed_observations),
+sent AS (
+    SELECT *, struct_pack(run_date, dataset, feed_id, page, pos) AS sent_at FROM landed_observations
+),
 entries AS (
     SELECT item->>'$.id' AS id, struct_pack(run_date, feed_id, page, pos) AS sent_at
     FROM landed_records WHERE dataset = 'indicator_metadata'
@@ -85,7 +87,8 @@ loaded AS (
 )
 SELECT * FROM loaded
 UNION ALL
-SELECT country_id, indicator_id, value, year FROM stored_indicator_facts ANTI JOIN loaded USING (year)
+SELECT country_id, indicator_id, value, year
+FROM stored_indicator_facts ANTI JOIN loaded USING (year)
 """
 
 QUARANTINE_OBSERVATIONS = f"""
@@ -113,7 +116,9 @@ WITH {OBSERVATIONS},
 countries AS (
     SELECT country_code, min(run_date) AS since FROM observations WHERE dataset = 'gdp' GROUP BY 1
 ),
-indicators AS (SELECT id AS indicator_code, min(run_date) AS since FROM indicator_catalog GROUP BY 1)
+indicators AS (
+    SELECT id AS indicator_code, min(run_date) AS since FROM indicator_catalog GROUP BY 1
+)
 SELECT obs_seq, run_date, country_code, indicator_code, year, value,
        greatest(countries.since, indicators.since) AS known_from
 FROM observations JOIN countries USING (country_code) JOIN indicators USING (indicator_code)

@@ -96,7 +96,9 @@ def merge_country_history(lake: Lake, observations: DataFrame) -> None:
     records = typed_observations(observations).where(
         (F.col("dataset") == GDP_DATASET) & F.col("country_code").isNotNull()
     )
-    sightings = first_per_key(records.select(*key, *COUNTRY_ATTRIBUTES, "obs_seq"), key, ["obs_seq"])
+    sightings = first_per_key(
+        records.select(*key, *COUNTRY_ATTRIBUTES, "obs_seq"), key, ["obs_seq"]
+    )
     merge_history(country_history_table(lake), sightings, "country_code", COUNTRY_ATTRIBUTES)
 
 
@@ -116,7 +118,9 @@ def refresh_descriptions(lake: Lake, catalog: DataFrame) -> DataFrame:
     newest = first_per_key(entries, ["indicator_code"], ["age", "entry_seq"])
     stored, listed = F.struct(*INDICATOR_TEXTS), F.col("listed")
     action = (
-        F.when(listed.isNull(), "not_listed").when(listed == stored, "unchanged").otherwise("updated")
+        F.when(listed.isNull(), "not_listed")
+        .when(listed == stored, "unchanged")
+        .otherwise("updated")
     )
     texts = {name: F.coalesce(listed, stored)[name] for name in INDICATOR_TEXTS}
     members = lake.dim_indicator.read().join(newest, "indicator_code", "left")

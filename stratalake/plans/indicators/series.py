@@ -14,7 +14,7 @@ MAD_TO_SIGMA = 1.4826
 
 
 def coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per indicator that is listed or has figures: its countries, years and how full that grid is."""
+    """Per listed or reported indicator: its countries, years and how full that grid is."""
     listed = (
         typed_catalog(catalog)
         .where(F.col("indicator_code").isNotNull())

@@ -70,7 +70,9 @@ def load_dimensions(
     )
 
 
-def judge_records(observations: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
+def judge_records(
+    observations: DataFrame, countries: DataFrame, indicators: DataFrame
+) -> DataFrame:
     """The GDP and population records with their IDs, and the ``reason`` if one gives no fact.
 
     A code only counts from the run that brought it. So loading many runs at once, or an old run

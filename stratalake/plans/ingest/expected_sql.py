@@ -32,7 +32,8 @@ WITH {LANDED},
 checked AS (
     SELECT *, CASE dataset
         WHEN 'earthquake' THEN
-            ['$.properties.mag', '$.properties.place', '$.properties.time', '$.geometry.coordinates']
+            ['$.properties.mag', '$.properties.place', '$.properties.time',
+             '$.geometry.coordinates']
         WHEN 'indicator_metadata' THEN ['$.id', '$.name']
         ELSE ['$.country.id', '$.indicator.id', '$.date', '$.value'] END AS needed
     FROM landed_records
@@ -82,7 +83,8 @@ WITH RECURSIVE {LANDED},
 fields AS (
     SELECT dataset, run_date, feed_id, page, pos, NULL::VARCHAR AS path, item FROM landed_records
     UNION ALL
-    SELECT dataset, run_date, feed_id, page, pos, concat_ws('.', fields.path, child.key), child.value
+    SELECT dataset, run_date, feed_id, page, pos,
+           concat_ws('.', fields.path, child.key), child.value
     FROM fields, json_each(item) child
     WHERE json_type(item) = 'OBJECT'
 ),

@@ -41,7 +41,7 @@ def lake_with_landed(spark: SparkSession, data_dir: str, *datasets: str) -> Lake
 
 
 def land_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all responses, and tell for each whether it was landed, replaced, failed or malformed."""
+    """Land all responses, and tell which were landed, replaced, failed or malformed."""
     lake, responses = Lake.scratch(spark), read_input(spark, data_dir, "feed_responses")
     bronze.land_responses(lake, responses)
     return landing_report(lake, responses)

@@ -88,7 +88,7 @@ def validate_responses(lake: Lake, responses: DataFrame) -> DataFrame:
 
 
 def page_completeness(responses: DataFrame) -> DataFrame:
-    """Per dataset, run and feed: what arrived, what the headers declare, and the pages to refetch."""
+    """Per dataset, run and feed: what arrived, what was declared, and the pages to refetch."""
     contents = F.struct(
         *FETCH_ORDER, record_count().alias("records"), document_header().alias("header")
     )
@@ -110,7 +110,7 @@ def page_completeness(responses: DataFrame) -> DataFrame:
         F.max(F.when(is_usable, F.col("landed.header.total"))).alias("declared_records"),
     )
     none_missing = F.when(F.col("declared_pages").isNotNull(), F.array().cast("array<int>"))
-    complete = (F.array_size("missing_pages") == 0) & (F.col("records") == F.col("declared_records"))
+    complete = F.expr("array_size(missing_pages) = 0 AND records = declared_records")
     return (
         feeds.join(_missing_pages(feeds, pages.where(is_usable)), list(FEED_KEY), "left")
         .withColumn("missing_pages", F.coalesce("missing_pages", none_missing))
@@ -130,7 +130,9 @@ def _missing_pages(feeds: DataFrame, usable: DataFrame) -> DataFrame:
     arrived = usable.groupBy(*FEED_KEY, chunk_start.alias("chunk_start")).agg(
         F.collect_list("page").alias("arrived")
     )
-    chunk = F.sequence("chunk_start", F.least(F.col("chunk_start") + PAGES_PER_CHUNK - 1, last_page))
+    chunk = F.sequence(
+        "chunk_start", F.least(F.col("chunk_start") + PAGES_PER_CHUNK - 1, last_page)
+    )
     missing = F.coalesce(F.array_except(chunk, "arrived"), chunk)
     return (
         expected.join(arrived, [*FEED_KEY, "chunk_start"], "left")

@@ -39,7 +39,9 @@ def decay_by_region(
     """
     is_strong, days = F.col("is_strong"), F.col("days")
     events = current_events(features, "region", "time_ms", "magnitude").select(
-        "region", "time_ms", (F.col("magnitude") >= from_magnitude).eqNullSafe(True).alias("is_strong")
+        "region",
+        "time_ms",
+        (F.col("magnitude") >= from_magnitude).eqNullSafe(True).alias("is_strong"),
     )
     # At equal times strong events sort last, so the others only see strictly earlier ones.
     timeline = scan_groups(
@@ -79,7 +81,7 @@ def _expected_sum(p: Column) -> Column:
 
 
 def _solve(curve: Column, observed: Column) -> Column:
-    """By bisection, the p at which the falling ``curve`` meets ``observed``, or the nearer limit."""
+    """By bisection, the p at which the falling ``curve`` comes closest to ``observed``."""
     weights, trials = json_literal(BARYCENTRIC_WEIGHTS), json_literal(TRIAL_PS)
 
     def step(p: Column, halvings: Column) -> Column:

@@ -70,7 +70,7 @@ def gdp_forecasts(
 
 
 def peer_groups(observations: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
-    """Each country's income, size and growth, and its ``cluster`` by k-means on those, standardized.
+    """Each country's income, size and growth, and its ``cluster`` by k-means on their z-scores.
 
     The best of several starts is kept, and clusters are numbered from the poorest upward.
     """

@@ -1,4 +1,4 @@
-"""Classifiers that learn from past events and fill in what new events lack: alert level and type."""
+"""Classifiers that learn from past events to fill in the alert level and type of new ones."""
 
 from __future__ import annotations
 
@@ -27,11 +27,13 @@ DEFAULT_DEPTH_KM = 10.0
 def _class_probabilities(
     events: DataFrame, inputs: Sequence[Column], label: Column, classes: int, train_before: datetime
 ) -> DataFrame:
-    """The events from ``train_before`` on, with the ``probabilities`` of a forest grown on earlier ones.
+    """The events from ``train_before`` on, with class ``probabilities`` learned from earlier ones.
 
     ``label`` numbers the classes from 0. Without any labelled event, the probabilities are null.
     """
-    vector = array_to_vector(F.array(*(F.coalesce(x.cast("double"), F.lit(MISSING)) for x in inputs)))
+    vector = array_to_vector(
+        F.array(*(F.coalesce(x.cast("double"), F.lit(MISSING)) for x in inputs))
+    )
     nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     rows = materialize(events).withColumn("features", vector)
     is_past = F.col("time_ms") < to_epoch_ms(train_before)
@@ -41,7 +43,12 @@ def _class_probabilities(
     if training.isEmpty():
         return rows.where(~is_past).withColumn("probabilities", F.lit(None).cast("array<double>"))
     forest = RandomForestClassifier(
-        numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=3, featureSubsetStrategy="0.6", seed=1
+        numTrees=12,
+        maxDepth=7,
+        maxBins=64,
+        minInstancesPerNode=3,
+        featureSubsetStrategy="0.6",
+        seed=1,
     )
     scored = forest.fit(training).transform(rows.where(~is_past))
     return scored.withColumn("probabilities", vector_to_array("probability"))
@@ -102,5 +109,5 @@ def predict_alert_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_non_earthquakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to tell blasts and other sources from earthquakes, so untyped events can be cleansed."""
+    """Learn to tell blasts and other sources from earthquakes, to cleanse untyped events too."""
     return score_other_sources(read_input(spark, data_dir, "quake_features"))

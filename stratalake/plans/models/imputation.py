@@ -110,5 +110,5 @@ def _fit_models(training: DataFrame) -> list[list[float] | None]:
 def impute_missing_indicator(
     spark: SparkSession, data_dir: str, target: str = PANEL_METRICS["life_years"]
 ) -> DataFrame:
-    """Estimate an indicator, life expectancy by default, for the countries and years that lack it."""
+    """Estimate an indicator, life expectancy by default, where countries and years lack it."""
     return impute(read_input(spark, data_dir, "indicator_observations"), target)

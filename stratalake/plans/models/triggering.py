@@ -54,7 +54,7 @@ class TriggerModel:
     observed_days: int
 
     def family_sizes(self, days: int) -> np.ndarray:
-        """For an event on each of ``days`` days: itself plus its expected descendants by the end."""
+        """For an event on each of ``days`` days: itself and its expected descendants in them."""
         per_age = (self.band_shares @ (self.kernel[:, 0] + 8 * self.kernel[:, 1]))[AGE_BAND_OF]
         sizes = np.ones(days)
         for day in reversed(range(days)):
@@ -65,7 +65,9 @@ class TriggerModel:
 
 def cell_days(features: DataFrame, cell_degrees: float) -> DataFrame:
     """The number of ``events`` per map cell, ``day`` number and magnitude ``band``."""
-    band = sum((F.col("magnitude") >= limit).eqNullSafe(True).cast("int") for limit in MAGNITUDE_BANDS)
+    band = sum(
+        (F.col("magnitude") >= limit).eqNullSafe(True).cast("int") for limit in MAGNITUDE_BANDS
+    )
     return (
         located_events(features, "time_ms", "magnitude")
         .dropna(subset="time_ms")
@@ -96,7 +98,9 @@ def fit_triggering(counts: DataFrame, cell_degrees: float) -> TriggerModel:
     first_guess = events.sum() * np.array([0.05, 0.45, *np.full(reach.size, 0.5 / reach.size)])
     floor, background, *kernel = _likeliest_shares(active, exposed, first_guess) / exposed
     kernel = np.reshape(kernel, KERNEL_SHAPE)
-    return TriggerModel(float(floor), float(background), kernel, events / events.sum(), len(observed))
+    return TriggerModel(
+        float(floor), float(background), kernel, events / events.sum(), len(observed)
+    )
 
 
 def _grid_shape(cell_degrees: float) -> tuple[int, int]:
@@ -105,7 +109,7 @@ def _grid_shape(cell_degrees: float) -> tuple[int, int]:
 
 
 def _neighbourhood(counts: DataFrame, cell_degrees: float) -> DataFrame:
-    """Counts as seen from their own cell and the eight next to it; ``source`` tells band and which."""
+    """Counts as seen from their own cell and the eight next to it, by kind of ``source``."""
     steps = F.explode(F.sequence(F.lit(-1), F.lit(1)))
     east, north = F.col("east"), F.col("north")
     return (
@@ -151,7 +155,7 @@ def _exposures(counts: DataFrame, cell_degrees: float, observed_days: int) -> Da
 
 
 def _likeliest_shares(active: DataFrame, exposed: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """How many events each cause explains, by Newton's method with one pass over the rows per step."""
+    """How many events each cause explains, by Newton's method with one pass per step."""
     size = len(shares)
 
     def evaluate(trial: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -180,7 +184,7 @@ def _likeliest_shares(active: DataFrame, exposed: np.ndarray, shares: np.ndarray
 
 
 def _newton_step(slope: np.ndarray, curvature: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-    """The best step for a quadratic with that slope and curvature, at least ``lowest`` everywhere."""
+    """The best step for a quadratic with that slope and curvature, nowhere below ``lowest``."""
     step = lowest.copy()
     for _ in range(200):
         for cause in np.flatnonzero(curvature.diagonal()):
@@ -205,12 +209,15 @@ def forecast_cells(
 
     families = model.family_sizes(days)
     by_age = np.pad(model.kernel[..., AGE_BAND_OF], [(0, 0), (0, 0), (0, days)])
-    offspring = np.stack([by_age[..., age : age + days] @ families for age in range(MEMORY_DAYS)], -1)
+    offspring = np.stack(
+        [by_age[..., age : age + days] @ families for age in range(MEMORY_DAYS)], -1
+    )
     position = F.col("source") * MEMORY_DAYS + today - F.col("source_day")
+    per_event = json_literal(offspring.ravel().tolist())[position]
     triggered = (
         _neighbourhood(counts.where(F.col("day") > today - MEMORY_DAYS), cell_degrees)
         .groupBy(*CELL)
-        .agg(F.sum(F.col("amount") * json_literal(offspring.ravel().tolist())[position]).alias("triggered_events"))
+        .agg(F.sum(F.col("amount") * per_event).alias("triggered_events"))
     )
     active_days = counts.groupBy(*CELL).agg(F.count_distinct("day").alias("active_days"))
 

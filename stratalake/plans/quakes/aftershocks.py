@@ -60,7 +60,7 @@ def decluster(features: DataFrame, from_magnitude: float = 5) -> DataFrame:
 def family_trees(
     features: DataFrame, from_magnitude: float = 5, km: float = 50, days: float = 3
 ) -> DataFrame:
-    """Each event's parent, the strongest shock shortly before and near it, and its family's root."""
+    """Each event's parent, the strongest shock shortly before and near it, and its root."""
     events = _timed_epicentres(features)
     shocks = _shocks(events, from_magnitude, F.lit(km), F.lit(days))
     triggers = strongest_trigger(events, shocks, Grid(2 * km, days * DAY_MS))

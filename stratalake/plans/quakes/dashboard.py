@@ -53,7 +53,9 @@ def category_shares(facts: DataFrame, alerts: DataFrame, types: DataFrame) -> Da
         .when(magnitude < 7, "6-7")
         .when(magnitude >= 7, "7+")
     )
-    combinations = materialize(facts.groupBy("alert_id", "type_id", band.alias("magnitude")).count())
+    combinations = materialize(
+        facts.groupBy("alert_id", "type_id", band.alias("magnitude")).count()
+    )
     total = combinations.agg(F.sum("count")).scalar()
     return (
         combinations.join(alerts.select("alert_id", "alert"), "alert_id", "left")

@@ -99,7 +99,8 @@ WITH {EVENTS}
 SELECT event_id, magnitude, time, updated, tsunami, sig, longitude, latitude, depth, place, alert,
        type, first_run, last_run
 FROM newest JOIN (
-    SELECT event_id, min(run_date) AS first_run, max(run_date) AS last_run FROM features GROUP BY ALL
+    SELECT event_id, min(run_date) AS first_run, max(run_date) AS last_run
+    FROM features GROUP BY ALL
 ) USING (event_id)
 """
 
@@ -329,7 +330,9 @@ WHERE a.event_id = least(a.event_id, b.event_id) AND a.net <> b.net AND distance
 DECLUSTER_EVENTS = f"""
 WITH {EVENTS},
 used AS (SELECT * FROM located WHERE time IS NOT NULL AND magnitude BETWEEN -5 AND 10),
-shocks AS (SELECT *, floor(latitude / 2) + unnest([-1, 0, 1]) AS belt FROM used WHERE magnitude >= 5)
+shocks AS (
+    SELECT *, floor(latitude / 2) + unnest([-1, 0, 1]) AS belt FROM used WHERE magnitude >= 5
+)
 SELECT event_id, magnitude, time, event_id IN (
     SELECT e.event_id FROM used e JOIN shocks s ON floor(e.latitude / 2) = belt
     WHERE s.magnitude > e.magnitude AND s.time < e.time
@@ -341,7 +344,9 @@ FROM used
 
 AFTERSHOCK_FAMILY_TREES = f"""
 WITH RECURSIVE {EVENTS},
-shocks AS (SELECT *, floor(latitude) + unnest([-1, 0, 1]) AS belt FROM located WHERE magnitude >= 5),
+shocks AS (
+    SELECT *, floor(latitude) + unnest([-1, 0, 1]) AS belt FROM located WHERE magnitude >= 5
+),
 parents AS MATERIALIZED (
     SELECT e.event_id, s.event_id AS parent_id
     FROM located e JOIN shocks s ON floor(e.latitude) = belt

@@ -47,7 +47,7 @@ def alias_groups(features: DataFrame) -> DataFrame:
 
 
 def active_zones(features: DataFrame, cell_degrees: float = 0.25, min_events: int = 3) -> DataFrame:
-    """Each map cell with ``min_events`` events, and the zone of such touching cells that it is in."""
+    """Each map cell with ``min_events`` events, and its zone of such touching cells."""
     cell_x, cell_y = F.col("cell_x"), F.col("cell_y")
 
     def cell_number(east: int = 0, north: int = 0) -> Column:

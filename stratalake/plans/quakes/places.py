@@ -40,7 +40,7 @@ def describe_places(features: DataFrame) -> DataFrame:
 
 
 def place_survivors(places: DataFrame, facts: DataFrame) -> DataFrame:
-    """For each place, the oldest member that differs from it only in case, spacing or Unicode form."""
+    """For each place, the oldest member that differs only in case, spacing or Unicode form."""
     uses = facts.groupBy("place_id").agg(F.count("*").alias("facts"))
     members = materialize(
         places.select("place_id", squeeze(fold(F.col("place"))).alias("spelling"))

@@ -36,7 +36,8 @@ def reconcile(lake: Lake, mart: DataFrame, window: TrailingWindow) -> DataFrame:
         .select("dt", "last.*")
     )
     facts = lake.fact_earthquake.read().groupBy("dt").agg(F.count("*").alias("facts"))
-    in_mart = mart.groupBy(F.col("time").cast("date").alias("dt")).agg(F.count("*").alias("in_mart"))
+    mart_day = F.col("time").cast("date").alias("dt")
+    in_mart = mart.groupBy(mart_day).agg(F.count("*").alias("in_mart"))
     in_balance = F.expr("facts = expected_facts AND in_mart = expected_in_mart")
     days = expected.join(facts, "dt", "full").join(in_mart, "dt", "full")
     return days.fillna(0).withColumn("in_balance", in_balance)

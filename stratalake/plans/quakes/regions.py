@@ -1,4 +1,4 @@
-"""Seismicity by region. One region may hold a third of all events, so none is sorted in one task."""
+"""Seismicity by region. One region may hold most events, so none is sorted in one task."""
 
 from __future__ import annotations
 

@@ -42,7 +42,9 @@ def merge_events(lake: Lake, features: DataFrame) -> None:
 
     def newest(versions: DataFrame) -> DataFrame:
         runs = F.struct(F.min("first_run").alias("first"), F.max("last_run").alias("last"))
-        merged = last_per_key(versions, ["event_id"], ["updated", "feature_seq"], runs.alias("runs"))
+        merged = last_per_key(
+            versions, ["event_id"], ["updated", "feature_seq"], runs.alias("runs")
+        )
         spans = {"first_run": F.col("runs.first"), "last_run": F.col("runs.last")}
         return merged.withColumns(spans).select(*CURRENT_EVENTS)
 
@@ -115,7 +117,7 @@ def revision_history(features: DataFrame) -> DataFrame:
 
 
 def upsert_current_events(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
-    """Merge overlapping snapshots, in several loads, into a table of each event's newest version."""
+    """Merge overlapping snapshots, in several loads, into each event's newest version."""
     lake = Lake.scratch(spark)
     for features in in_loads(read_input(spark, data_dir, "quake_features"), loads):
         merge_events(lake, features)

@@ -68,7 +68,9 @@ def extended(stored: str, sightings: str, prefix: str, width: int) -> str:
 NOTHING_STORED = "SELECT '', '' WHERE false"
 
 LANDED = """
-parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM feed_responses),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM feed_responses
+),
 landed AS (
     SELECT *,
            CASE WHEN dataset = 'earthquake' THEN document->'$.metadata' ELSE document->'$[0]' END

@@ -28,7 +28,7 @@ class Star:
 
 
 def load_star(lake: Lake, star: Star, batch: DataFrame) -> Table:
-    """Extend the dimensions by a batch, swap its keys for IDs and replace the partitions it touches.
+    """Extend the dimensions by a batch, swap its keys for IDs and replace its partitions.
 
     All columns but the dimensions' keys and attributes become the facts' measures. A row without
     a partition value adds its keys but gives no fact.

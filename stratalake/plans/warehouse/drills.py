@@ -1,6 +1,6 @@
 """Recovery drills: stop a backfill at an awkward moment and restart it from the lake alone.
 
-They show, on real data and real storage, that a restarted backfill ends where an unbroken one would.
+They show, on real data and storage, that a restarted backfill ends where an unbroken one would.
 """
 
 from __future__ import annotations

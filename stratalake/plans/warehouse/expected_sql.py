@@ -35,7 +35,8 @@ loaded AS (
 )
 SELECT * FROM loaded
 UNION ALL
-SELECT country_id, indicator_id, value, year FROM stored_indicator_facts ANTI JOIN loaded USING (year)
+SELECT country_id, indicator_id, value, year
+FROM stored_indicator_facts ANTI JOIN loaded USING (year)
 """
 
 LOAD_STAR_FROM_ANY_TABLE = f"""
@@ -68,7 +69,8 @@ UNION ALL SELECT 'dim_type', '', count(*) FROM stored_types
 UNION ALL SELECT 'dim_country', '', count(*) FROM stored_countries
 UNION ALL SELECT 'dim_indicator', '', count(*) FROM stored_indicators
 UNION ALL SELECT 'fact_earthquake', 'dt=' || dt, count(*) FROM stored_quake_facts GROUP BY dt
-UNION ALL SELECT 'fact_indicator', 'year=' || year, count(*) FROM stored_indicator_facts GROUP BY year
+UNION ALL SELECT 'fact_indicator', 'year=' || year, count(*)
+FROM stored_indicator_facts GROUP BY year
 """
 
 STAR_INTEGRITY_AUDIT = " UNION ALL ".join(

@@ -15,7 +15,9 @@ def register_lake(lake: Lake, database: str | None = None) -> None:
     """Register both star schemas and every published mart, in the current database by default."""
     if database:
         location = sql_text(f"{lake.root}/catalog")
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {location}", [database])
+        lake.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {location}", [database]
+        )
     register_tables({**lake.star_tables, **lake.published_tables()}, database)
 
 

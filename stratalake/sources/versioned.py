@@ -55,8 +55,10 @@ class VersionedTable:
         """Whether that micro-batch has been applied, as when a stream replays it on restart."""
         return batch_id <= self.version().batch_id
 
-    def commit(self, rows: DataFrame, replacing: Iterable = (), batch_id: int | None = None) -> None:
-        """Replace every partition in which ``rows`` has a row, and drop the rest of ``replacing``."""
+    def commit(
+        self, rows: DataFrame, replacing: Iterable = (), batch_id: int | None = None
+    ) -> None:
+        """Replace each partition that occurs in ``rows``, and drop the rest of ``replacing``."""
         current = self.version()
         name = f"update={uuid.uuid4().hex}"
         update = Table(self.spark, f"{self.path}/{name}", self.columns, (self.partition_by,))

@@ -72,7 +72,8 @@ paused AS (
     SELECT *, time_ms - lag(time_ms) OVER (PARTITION BY region ORDER BY time) AS pause FROM firsts
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 6 * 3600000) OVER (PARTITION BY region ORDER BY time) AS swarm
+    SELECT *, count(*) FILTER (pause > 6 * 3600000) OVER (PARTITION BY region ORDER BY time)
+        AS swarm
     FROM paused
 )
 SELECT region, min(time) AS started, max(time) AS ended, count(*) AS events,
@@ -82,7 +83,9 @@ FROM numbered GROUP BY region, swarm HAVING count(*) >= 3
 
 STREAM_LATE_EVENTS = f"""
 WITH {FEATURES},
-firsts AS (SELECT * FROM features WHERE event_id IS NOT NULL AND time IS NOT NULL {_FIRST_OF_EVENT}),
+firsts AS (
+    SELECT * FROM features WHERE event_id IS NOT NULL AND time IS NOT NULL {_FIRST_OF_EVENT}
+),
 judged AS (
     SELECT event_id, run_date, time, dt,
            (SELECT max(time_ms) FROM features f WHERE f.run_date < firsts.run_date) - time_ms

@@ -79,7 +79,7 @@ def _is_paired() -> Column:
 
 
 def _write_pairs(lake: Lake, rows: DataFrame) -> None:
-    """Append under the version of the open runs that ``rows`` came from, so a retry replaces them."""
+    """Append under the version of the open runs that ``rows`` came from, so a retry is harmless."""
     pairing = (
         F.when(_is_paired(), "both")
         .when(F.col("gdp_usd").isNotNull(), "gdp_only")
@@ -134,7 +134,9 @@ def pairing_job(lake: Lake, gdp: DataFrame, population: DataFrame) -> Writers:
     return {"gdp_population_pairs": for_each_batch(records, partial(pair_batch, lake))}
 
 
-def stream_macro_mart(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_macro_mart(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep GDP, population and GDP per capita current as records and revisions stream in."""
     lake, observations = Lake.scratch(spark), read_input(spark, data_dir, "indicator_observations")
     Replay(lake, "observations", observations, OBSERVATION_ORDER, deliveries).feed(macro_mart_job)
@@ -151,7 +153,9 @@ def stream_pair_gdp_population(
         rows = observations.where(F.col("dataset") == dataset)
         return Replay(lake, dataset, rows, OBSERVATION_ORDER, deliveries)
 
-    gdp, population = run_together(spark, (partial(replay_of, name) for name in OBSERVATION_DATASETS))
+    gdp, population = run_together(
+        spark, (partial(replay_of, name) for name in OBSERVATION_DATASETS)
+    )
     writers = pairing_job(lake, gdp.stream(), population.stream())
     # GDP runs one delivery ahead of population.
     arrived = [gdp.deliver() or population.deliver()]

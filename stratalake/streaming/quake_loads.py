@@ -64,7 +64,9 @@ def load_document_batch(lake: Lake, documents: DataFrame, batch_id: int) -> None
     stored = table.read_partitions(distinct_values(events, "dt")).join(
         features.select(*SOURCE_DOCUMENT).distinct(), list(SOURCE_DOCUMENT), "left_anti"
     )
-    table.rewrite_partitions(last_load_per_partition(stored.unionByName(incoming), "dt", "run_date"))
+    table.rewrite_partitions(
+        last_load_per_partition(stored.unionByName(incoming), "dt", "run_date")
+    )
 
 
 def silver_job(lake: Lake, documents: DataFrame) -> Writers:
@@ -81,7 +83,7 @@ def live_mart(lake: Lake) -> VersionedTable:
 def live_mart_job(lake: Lake, features: DataFrame, window: TrailingWindow) -> Writers:
     """Keep each event's newest version in the mart for as long as its time is in the window.
 
-    The stream's state remembers events outside the window too, so a stale copy cannot bring one back.
+    The state remembers events outside the window too, so a stale copy cannot bring one back.
     """
     inside = window.contains(F.col("time"))
     return {
@@ -114,7 +116,7 @@ def replay_features(spark: SparkSession, data_dir: str, job: Job, deliveries: in
 def stream_quake_files_to_silver(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Load event documents into dimensions and daily facts as they arrive, as the batch job would."""
+    """Load event documents into dimensions and daily facts as they arrive, like the batch job."""
     lake = lake_with_landed(spark, data_dir, EVENT_DATASET)
     documents = lake.documents.read()
     Replay(lake, "documents", documents, list(SOURCE_DOCUMENT), deliveries, "json").feed(silver_job)

@@ -106,7 +106,7 @@ def count_batch(lake: Lake, events: DataFrame, batch_id: int, days: int = 30) ->
 
 
 def sliding_activity_job(lake: Lake, features: DataFrame, days: int = 30) -> Writers:
-    """Count each event, as first reported, in the windows of ``days`` days that start at midnight."""
+    """Count each event, as first reported, in all ``days``-day windows that start at midnight."""
     events = _first_reports(features, ["dt"], ["alert", "magnitude"])
     return {"sliding_activity": for_each_batch(events, partial(count_batch, lake, days=days))}
 
@@ -123,12 +123,13 @@ def escalation_job(lake: Lake, features: DataFrame) -> Writers:
     of them set a record, and unlike a list of reports it can be merged before the shuffle.
     """
     report = F.struct(*ARRIVAL_ORDER, "magnitude", "batch")
+    at_level = {level: F.when(F.col("alert") == level, report) for level in ALERT_LEVELS}
     firsts = (
         typed_features(features)
         .where(F.col("event_id").isNotNull() & F.col("alert").isin(*ALERT_LEVELS))
         .withColumn("batch", batch_stamp())
         .groupBy("event_id")
-        .agg(*(F.min(F.when(F.col("alert") == level, report)).alias(level) for level in ALERT_LEVELS))
+        .agg(*(F.min(at_level[level]).alias(level) for level in ALERT_LEVELS))
     )
 
     def notice(level: str) -> Column:
@@ -150,7 +151,7 @@ def escalation_job(lake: Lake, features: DataFrame) -> Writers:
 
 
 def sessions(lake: Lake) -> VersionedTable:
-    """All sessions of all regions, even of one event, partitioned by the month in which they end."""
+    """All sessions, even those of one event, partitioned by the month in which they end."""
     return lake.versioned("silver/region_sessions", {**SESSIONS, "month": "date"}, "month")
 
 
@@ -266,7 +267,9 @@ def stream_swarm_sessions(
     )
 
 
-def stream_late_events(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_late_events(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Divert events first reported long after they happened, so that their days can be reloaded."""
     lake = replay_features(spark, data_dir, lateness_job, deliveries)
     return first_report_table(lake, "late").read().drop("batch_id")

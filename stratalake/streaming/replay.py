@@ -67,7 +67,9 @@ class Replay:
         outbox = lake.table(f"outbox/{name}", columns, "delivery", format=format)
         numbered = rows.withColumn("delivery", _delivery_number(rows, order, deliveries))
         outbox.append(numbered, keep_layout=True)
-        self._waiting = sorted((int(number), path) for (number,), path in outbox.partitions().items())
+        self._waiting = sorted(
+            (int(number), path) for (number,), path in outbox.partitions().items()
+        )
 
     def stream(self) -> DataFrame:
         """The inbox as a stream with the table's declared schema."""
@@ -83,7 +85,7 @@ class Replay:
         return True
 
     def feed(self, job: Job) -> None:
-        """Run a job over all deliveries, stopping and restarting it from its checkpoints for each."""
+        """Run a job over all deliveries, restarting it from its checkpoints for each."""
         writers = job(self._lake, self.stream())
         while self.deliver():
             run_available(self._lake, writers)

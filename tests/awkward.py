@@ -34,7 +34,7 @@ MOMENTS = [
     "2024-02-10T12:00",
 ]
 OFFSETS_MS = [0, 0, 1, -1, 16_000, 16_001, 6 * HOUR_MS, 6 * HOUR_MS + 1, DAY_MS, 3 * DAY_MS]
-SITES = [(10.0, 20.0)] * 3 + [(180.0, -5.0), (-180.0, -5.0), (0.0, 0.0), (33.0, 90.0), (-140.0, 89.75)]
+SITES = [(10, 20)] * 3 + [(180, -5), (-180, -5), (0, 0), (33, 90), (-140, 89.75)]
 PLACES = [
     *["12 km NNE of Town, Avalon"] * 6,
     "12 KM NNE OF TOWN,  AVALON ",
@@ -122,7 +122,9 @@ class AwkwardTables:
             "stored_places": members("PLC-", PLACES, lambda place: place[-3:]),
             "stored_alerts": members("ALT-", ALERTS[1:]),
             "stored_types": [],
-            "stored_countries": members("CNT-", COUNTRIES, COUNTRIES.get, lambda code: code[:1] or None),
+            "stored_countries": members(
+                "CNT-", COUNTRIES, COUNTRIES.get, lambda code: code[:1] or None
+            ),
             "stored_indicators": members("IND-", CODES, self.text, self.text, self.text),
             "stored_quake_facts": [self.quake_fact() for _ in range(150)] * 2,
             "stored_indicator_facts": self.numbered("fact_seq", self.indicator_fact, 300),
@@ -130,7 +132,9 @@ class AwkwardTables:
         }
 
     def numbered(self, column: str, draw, rows: int) -> list[dict]:
-        return [{column: number, **draw()} for number in self.random.sample(range(-99, 10**12), rows)]
+        return [
+            {column: number, **draw()} for number in self.random.sample(range(-99, 10**12), rows)
+        ]
 
     def mostly(self, value, *rare):
         return value if self.random.random() < 0.9 else self.pick([None, *rare])
@@ -140,7 +144,8 @@ class AwkwardTables:
 
     def feature(self, odd_numbers: list[float]) -> dict:
         def name() -> str:
-            return self.pick(["a", "B", "\N{VOLCANO}", "\N{FULLWIDTH TILDE}"]) + str(self.pick(range(150)))
+            initial = self.pick(["a", "B", "\N{VOLCANO}", "\N{FULLWIDTH TILDE}"])
+            return f"{initial}{self.pick(range(150))}"
 
         longitude, latitude = self.pick(SITES)
         coordinates = [
@@ -150,9 +155,13 @@ class AwkwardTables:
             1.0,
         ]
         properties = {
-            "mag": self.mostly(self.pick([-5.0, 2.5, 4.99, 5.0, 5.5, 6.0, 7.0]), 10.0, 11.0, *odd_numbers),
+            "mag": self.mostly(
+                self.pick([-5.0, 2.5, 4.99, 5.0, 5.5, 6.0, 7.0]), 10.0, 11.0, *odd_numbers
+            ),
             "place": self.pick(PLACES),
-            "time": self.mostly(max(ms(self.pick(MOMENTS)) + self.pick(OFFSETS_MS), ms(MOMENTS[0]))),
+            "time": self.mostly(
+                max(ms(self.pick(MOMENTS)) + self.pick(OFFSETS_MS), ms(MOMENTS[0]))
+            ),
             "updated": self.mostly(ms(self.pick(MOMENTS[-3:])), -1),
             "alert": self.pick(ALERTS),
             "tsunami": self.pick([0, 1, None]),
@@ -176,7 +185,9 @@ class AwkwardTables:
             "run_date": self.pick(RUNS),
             "dataset": self.pick([dataset] * 6 + ["gdp", "population"]),
             "indicator": self.mostly({"id": code}, {"id": f"RARE.{self.pick(range(5))}"}),
-            "country": self.mostly({"id": country, "value": self.mostly(COUNTRIES[country], "New")}),
+            "country": self.mostly(
+                {"id": country, "value": self.mostly(COUNTRIES[country], "New")}
+            ),
             "countryiso3code": self.mostly("ISO", ""),
             "date": self.pick(PERIODS),
             "value": 5.0 if code == "X`1" else self.mostly(value, 0.0, -3.0, 1e5, *odd_numbers),
@@ -218,7 +229,9 @@ class AwkwardTables:
 
     def quake_fact(self) -> dict:
         day = self.pick(["06-01", "07-09", "07-16", "07-20", "08-08", "08-15"])
-        time = datetime.fromisoformat(f"2023-{day}T12:00") + timedelta(microseconds=self.pick([-1, 0, 1]))
+        time = datetime.fromisoformat(f"2023-{day}T12:00") + timedelta(
+            microseconds=self.pick([-1, 0, 1])
+        )
         return {
             "dt": time.date(),
             "time": time,
@@ -241,7 +254,9 @@ class AwkwardTables:
         moment = self.pick(["2024-01-02", "2024-01-15", "2024-01-15T12:00", "2024-01-20"])
         return {
             "event_id": self.pick(range(30)),
-            "ts": self.mostly(datetime.fromisoformat(moment) - timedelta(microseconds=self.pick([0, 1]))),
+            "ts": self.mostly(
+                datetime.fromisoformat(moment) - timedelta(microseconds=self.pick([0, 1]))
+            ),
             "user_id": self.mostly(self.pick(range(-5, 90))),
             "value": self.mostly(1.5, math.nan),
         }

@@ -22,7 +22,9 @@ RUN = date(2024, 1, 31)
 
 def arrow_table(columns: str | Mapping[str, str], rows: Iterable) -> pa.Table:
     """Rows, as tuples or dictionaries, under a Spark schema."""
-    schema = to_arrow_schema(StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns)))
+    schema = to_arrow_schema(
+        StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns))
+    )
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
 

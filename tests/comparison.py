@@ -61,6 +61,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert that both have the same column names, types and rows."""
-    described = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    described = [
+        [(field.name, field.type) for field in table.schema] for table in (actual, expected)
+    ]
     assert described[0] == described[1], described
     assert_rows(actual, rows_of(expected))

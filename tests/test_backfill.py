@@ -44,7 +44,9 @@ def test_a_restart_after_two_failures_skips_finished_work(lake):
 def test_the_drill_stops_between_the_stages_of_the_middle_run(lake):
     calls = []
     stages = recording_stages(calls)
-    stop_and_restart(progress_table(lake, "job"), stages, RUNS, lambda _: calls.append(("stop", [])))
+    stop_and_restart(
+        progress_table(lake, "job"), stages, RUNS, lambda _: calls.append(("stop", []))
+    )
     assert calls == [
         ("dimensions", [1]),
         ("facts", [1]),

@@ -27,19 +27,25 @@ def test_a_rerun_replaces_only_its_own_documents(spark, lake):
         bronze.land_responses(lake, landing)
     landed = lake.documents.read().select("run_date", "page", "body")
     assert_rows(landed, [(RUN, 1, "4"), (RUN, 2, "[\r\n2 ]"), (EARLIER, 1, "3")])
-    assert_rows(lake.rejected_responses.read().select("response_id", "outcome"), [(11, "malformed")])
+    assert_rows(
+        lake.rejected_responses.read().select("response_id", "outcome"), [(11, "malformed")]
+    )
 
 
 def test_fetch_times_keep_their_microseconds(spark, lake):
     for body, microsecond, response_id in (("1", 2, 1), ("2", 1, 2)):
-        fetched = {**response("gdp", body), "fetched_at": datetime(2024, 1, 31, 0, 0, 0, microsecond)}
+        fetched = {
+            **response("gdp", body), "fetched_at": datetime(2024, 1, 31, 0, 0, 0, microsecond)
+        }
         bronze.land_responses(lake, responses(spark, [fetched], response_id))
     assert_rows(lake.documents.read().select("body"), [("1",)])
 
 
 def test_snapshot_is_the_latest_unless_a_landed_date_is_given(spark, lake):
     assert bronze.select_snapshot(lake, "gdp").isEmpty()
-    bronze.land_responses(lake, responses(spark, [response("gdp", "1", EARLIER), response("gdp", "2")]))
+    bronze.land_responses(
+        lake, responses(spark, [response("gdp", "1", EARLIER), response("gdp", "2")])
+    )
     assert_rows(bronze.select_snapshot(lake, "gdp").select("body"), [("2",)])
     assert_rows(bronze.select_snapshot(lake, "gdp", EARLIER).select("body"), [("1",)])
     with pytest.raises(FileNotFoundError, match="2020-01-01"):
@@ -49,7 +55,9 @@ def test_snapshot_is_the_latest_unless_a_landed_date_is_given(spark, lake):
 def test_documents_without_records_are_quarantined(spark, lake):
     bodies = [[feature("a")], [], '{"features": null}']
     sent = responses(spark, [response("earthquake", body, page=n) for n, body in enumerate(bodies)])
-    parsed = records.parse_features(bronze.landed_documents(sent), records.quarantine_documents(lake, "event"))
+    parsed = records.parse_features(
+        bronze.landed_documents(sent), records.quarantine_documents(lake, "event")
+    )
     assert_rows(parsed.select("page", "pos", "id"), [(0, 0, "a")])
     set_aside = spark.read.parquet(f"{lake.root}/quarantine/event_documents")
     assert_rows(set_aside.select("page", "body"), [(2, bodies[2])])
@@ -64,7 +72,10 @@ def test_validation_quarantines_unusable_documents_with_their_verdict(spark, lak
         [("ok", 2, 1), ("empty", 0, 0), ("field_missing", 1, 1), ("no_records", None, None)],
     )
     set_aside = spark.read.parquet(f"{lake.root}/quarantine/invalid_documents")
-    assert_rows(set_aside.select("verdict", "body"), [("field_missing", sent[2]["body"]), ("no_records", "[{}]")])
+    assert_rows(
+        set_aside.select("verdict", "body"),
+        [("field_missing", sent[2]["body"]), ("no_records", "[{}]")],
+    )
 
 
 def test_missing_pages_of_a_feed_longer_than_one_chunk(spark):
@@ -77,7 +88,11 @@ def test_missing_pages_of_a_feed_longer_than_one_chunk(spark):
 
 def test_exported_lines_parse_to_the_records_that_were_sent(spark, lake):
     sent = [
-        {"a": None, "A": {"deep": [1, None, {"x": 0.1}], "": {}}, "text": 'line\n"two" \N{VOLCANO}'},
+        {
+            "a": None,
+            "A": {"deep": [1, None, {"x": 0.1}], "": {}},
+            "text": 'line\n"two" \N{VOLCANO}',
+        },
         {"big": 12345678901234567890123, "tiny": 1e-300, "long": 0.30000000000000004, "on": True},
         {},
         {},

@@ -18,7 +18,7 @@ QUERIES = find_queries()
 def expected_sql(name: str) -> str | None:
     """The SQL that stands beside a query's code, if there is any."""
     module = f"{QUERIES[name].__module__.rpartition('.')[0]}.expected_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if find_spec(module) else None
+    return find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,9 @@ def results(request, spark, folders):
     def run(name: str, tables: str):
         return QUERIES[name](spark, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -47,18 +47,23 @@ def test_region_is_the_text_after_the_last_comma(spark):
 
 
 def test_only_four_ascii_digits_are_a_year(spark):
-    periods = ["2020", "0007", "2020Q1", "2020\n", " 2020", "+202", "\N{FULLWIDTH DIGIT TWO}020", ""]
+    periods = [
+        "2020", "0007", "2020Q1", "2020\n", " 2020", "+202", "\N{FULLWIDTH DIGIT TWO}020", ""
+    ]
     assert evaluate(spark, text.year_of, "string", periods) == [2020, 7, *[None] * 6]
 
 
 def test_ids_are_padded_but_never_cut(spark):
     ids = evaluate(spark, lambda n: text.format_surrogate(n, "1%-", 4), "bigint", [7, 9999, 10000])
     assert ids == ["1%-0007", "1%-9999", "1%-10000"]
-    assert evaluate(spark, lambda x: text.parse_surrogate(x, "1%-"), "string", ids) == [7, 9999, 10000]
+    parsed = evaluate(spark, lambda x: text.parse_surrogate(x, "1%-"), "string", ids)
+    assert parsed == [7, 9999, 10000]
 
 
 def test_unmapped_and_null_codes_take_the_default(spark):
-    mapped = evaluate(spark, lambda x: text.map_values(x, {"a": "A"}, "other"), "string", ["a", "b", None])
+    mapped = evaluate(
+        spark, lambda x: text.map_values(x, {"a": "A"}, "other"), "string", ["a", "b", None]
+    )
     assert mapped == ["A", "other", "other"]
 
 
@@ -85,7 +90,8 @@ def test_epoch_milliseconds_are_utc_also_before_1970(spark):
         datetime(2024, 1, 1, 11, 59, 59, 999000),
         None,
     ]
-    assert evaluate(spark, times.day_of, "bigint", [-1, 0]) == [date(1969, 12, 31), date(1970, 1, 1)]
+    days = evaluate(spark, times.day_of, "bigint", [-1, 0])
+    assert days == [date(1969, 12, 31), date(1970, 1, 1)]
 
 
 def test_trailing_window_touches_one_more_day_than_it_is_long():
@@ -98,7 +104,9 @@ def test_trailing_window_touches_one_more_day_than_it_is_long():
 def test_distance_crosses_longitude_180_and_the_pole(spark):
     points = frame(spark, "longitude double, latitude double", [(179, 0), (-179, 0), (0, 89)])
     antimeridian = {"x": F.lit(-1.0), "y": F.lit(0.0), "z": F.lit(0.0)}
-    distances = [km for (km,) in points.select(geo.distance_km(geo.unit_vector(), antimeridian)).collect()]
+    distances = [
+        km for (km,) in points.select(geo.distance_km(geo.unit_vector(), antimeridian)).collect()
+    ]
     assert distances == pytest.approx([6371 * math.radians(degrees) for degrees in (1, 1, 91)])
 
 
@@ -110,7 +118,9 @@ def test_json_validity_of_known_traps(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from([*'[]{},:" \\1-.', '"a"', "null"]), max_size=7), min_size=80))
+@given(
+    st.lists(st.lists(st.sampled_from([*'[]{},:" \\1-.', '"a"', "null"]), max_size=7), min_size=80)
+)
 def test_json_validity_agrees_with_python(spark, pieces):
     bodies = ["".join(tokens) for tokens in pieces]
     assert evaluate(spark, documents.is_valid_json, "string", bodies) == list(map(is_json, bodies))

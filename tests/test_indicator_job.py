@@ -43,7 +43,9 @@ def catalog(spark, entries, run_date=RUN):
 
 def stored_rows(path: str, *columns: str) -> list[tuple]:
     """A folder's rows in the order of its files."""
-    tables = (pq.read_table(file, columns=list(columns) or None) for file in sorted(data_files(path)))
+    tables = (
+        pq.read_table(file, columns=list(columns) or None) for file in sorted(data_files(path))
+    )
     return [tuple(row.values()) for table in tables for row in table.to_pylist()]
 
 
@@ -62,7 +64,9 @@ def test_from_responses_to_a_sorted_mart_twice(spark, lake):
             ("CNT-004", "ZZ", "No Iso", None),
         ],
     )
-    year = stored_rows(f"{lake.fact_indicator.path}/year=2021", "country_id", "indicator_id", "value")
+    year = stored_rows(
+        f"{lake.fact_indicator.path}/year=2021", "country_id", "indicator_id", "value"
+    )
     assert year == [
         ("CNT-001", "IND-001", 0.0),
         ("CNT-001", "IND-002", 50.0),
@@ -105,8 +109,16 @@ def test_mart_omits_absent_metrics_and_needs_facts(spark, lake):
 
 
 def test_full_panel_has_a_column_for_every_code_or_fails(spark, configure):
-    sent = [("A", "a.b", 1.0), ("A", "A.B", 2.0), ("A", "A.B", 3.0), ("B", "`", 0.0), ("B", "none", None)]
-    records = observations(spark, [observation(country, code, 2020, v) for country, code, v in sent])
+    sent = [
+        ("A", "a.b", 1.0),
+        ("A", "A.B", 2.0),
+        ("A", "A.B", 3.0),
+        ("B", "`", 0.0),
+        ("B", "none", None),
+    ]
+    records = observations(
+        spark, [observation(country, code, 2020, v) for country, code, v in sent]
+    )
     panel = mart.full_panel(records)
     assert panel.columns == ["country_code", "year", "a_b", "code", "a_b_2"]
     assert_rows(panel, [("A", 2020, 3.0, None, 1.0), ("B", 2020, None, 0.0, None)])
@@ -127,7 +139,9 @@ def test_history_run_by_run_with_a_replay(spark, lake):
 
 
 def test_a_second_refresh_writes_nothing(spark, lake):
-    lake.dim_indicator.append(frame(spark, schemas.INDICATOR.columns, [("IND-007", GDP, "Old", "")]))
+    lake.dim_indicator.append(
+        frame(spark, schemas.INDICATOR.columns, [("IND-007", GDP, "Old", "")])
+    )
     entries = catalog(spark, CATALOG)
     assert_rows(revisions.refresh_descriptions(lake, entries), [("IND-007", "updated", RUN)])
     files = data_files(lake.dim_indicator.path)

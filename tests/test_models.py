@@ -59,14 +59,18 @@ def test_decay_exponent_maximizes_the_likelihood(spark):
         "flat": [27 * DAY_MS - n for n in range(10)],
         "few": [*range(1, 10), -2 * DAY_MS, 28 * DAY_MS],
     }
+
+    def magnitude(position: int) -> float | None:
+        return 6.0 if position < len(shocks) else draw.choice([5.9, None, math.inf])
+
     rows = [
-        feature(f"{region}{n}", place=f"A,{region}", time=time, mag=magnitude)
+        feature(f"{region}{n}", place=f"A,{region}", time=time, mag=magnitude(n))
         for region, times in regions.items()
-        for n, (time, magnitude) in enumerate(
-            [*((time, 6.0) for time in shocks), *((t, draw.choice([5.9, None, math.inf])) for t in times)]
-        )
+        for n, time in enumerate(shocks + times)
     ]
-    fitted = {region: fit for region, *fit in decay.decay_by_region(features(spark, rows)).collect()}
+    fitted = {
+        region: fit for region, *fit in decay.decay_by_region(features(spark, rows)).collect()
+    }
     assert fitted.keys() == regions.keys() - {"few"}
     for region, fit in fitted.items():
         assert fit == pytest.approx(likeliest_p(regions[region], shocks), abs=1e-6)
@@ -112,12 +116,16 @@ def test_untyped_and_bare_events_are_scored_without_any_training(spark):
 
 def test_gdp_forecasts_beat_the_last_known_figure(spark, data_dir):
     rows = economies.forecast_gdp(spark, data_dir).toPandas().dropna()
-    error, naive = (np.log(rows[name] / rows.actual).abs().median() for name in ("forecast", "baseline"))
+    error, naive = (
+        np.log(rows[name] / rows.actual).abs().median() for name in ("forecast", "baseline")
+    )
     assert len(rows) >= 100 and error <= 0.7 * naive
 
 
 def test_gdp_forecast_ignores_gaps_wrong_units_and_the_future(spark):
-    history = {year: 1.05 ** (year - 2000) for year in range(2000, 2021) if year not in (2004, 2018)}
+    history = {
+        year: 1.05 ** (year - 2000) for year in range(2000, 2021) if year not in (2004, 2018)
+    }
     history.update({2010: 1e-3, 2020: 1000 * history[2020], 2021: 77.0, 2022: -1.0})
     rows = [observation("A", GDP, year, value) for year, value in history.items()]
     rows += [observation("short", GDP, year, 1.0) for year in range(2012, 2024)]
@@ -184,7 +192,9 @@ def test_triggering_forecast_beats_steady_rates_on_a_held_out_week(spark, data_d
     def per_cell(rows):
         return rows.groupby(cell).events.sum().reindex(forecast.index, fill_value=0)
 
-    past, actual = counts[counts.day <= today], per_cell(counts[counts.day.between(today + 1, today + 7)])
+    past, actual = counts[counts.day <= today], per_cell(
+        counts[counts.day.between(today + 1, today + 7)]
+    )
     steady = 7 * per_cell(past) / past.day.nunique() + forecast.min()
     scores = [(actual * np.log(rates) - rates).sum() for rates in (forecast, steady)]
     assert len(forecast) == 360 * 181 and forecast.index.is_unique
@@ -197,7 +207,8 @@ def test_a_fresh_shock_raises_the_forecast_across_longitude_180(spark):
         latitude = 3.0 * shock
         rows.append(feature(f"shock{shock}", (179.5, latitude), time=day * DAY_MS, mag=7.5))
         rows += [
-            feature(f"after{shock}-{n}", (180.0, latitude), time=(day + 1) * DAY_MS) for n in range(16)
+            feature(f"after{shock}-{n}", (180.0, latitude), time=(day + 1) * DAY_MS)
+            for n in range(16)
         ]
     forecast = triggering.forecast_cells(features(spark, rows), EPOCH.date() + timedelta(119))
     beyond = forecast.where((F.col("cell_x") == -180) & F.col("cell_y").isin(30, 60))

@@ -36,7 +36,9 @@ def grouped(spark, draw):
 
 
 def test_first_and_last_rows_are_taken_whole(spark):
-    rows = frame(spark, "k string, n int, a string", [("x", 2, "late"), ("x", None, "unset"), ("x", 3, None)])
+    rows = frame(
+        spark, "k string, n int, a string", [("x", 2, "late"), ("x", None, "unset"), ("x", 3, None)]
+    )
     assert_rows(dedupe.first_per_key(rows, ["k"], ["n"]), [("x", None, "unset")])
     assert_rows(dedupe.last_per_key(rows, ["k"], ["n"]), [("x", 3, None)])
 
@@ -94,7 +96,9 @@ def test_lookup_splits_a_hot_key_even_against_grouped_entries(spark, configure):
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v"
+    )
     joined = joins.lookup(rows, rows.groupBy("k").count(), "k").agg(F.sum("count"), F.max("v"))
     assert joined.collect()[0][0] == 20_000**2 + 40_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
@@ -138,10 +142,9 @@ def test_roots_of_a_deep_forest(spark, draw):
 def test_shared_slots_are_complete_for_every_frequent_pair(spark, draw):
     held = {item: {0, 1, *draw.sample(range(25), draw.randint(1, 15))} for item in range(30)}
     points = [(item, slot, 100 * item + slot) for item in held for slot in held[item]]
-    found = rows_of(
-        overlaps.shared_slots(frame(spark, "item int, slot int, v int", points), ["slot"], "item", "v", 5)
-        .select("item_a", "item_b", "v_a", "v_b")
-    )
+    rows = frame(spark, "item int, slot int, v int", points)
+    shared = overlaps.shared_slots(rows, ["slot"], "item", "v", min_shared=5)
+    found = rows_of(shared.select("item_a", "item_b", "v_a", "v_b"))
     pairs = {row[:2] for row in found}
     frequent = {(a, b) for a, b in combinations(held, 2) if len(held[a] & held[b]) >= 5}
     assert frequent <= pairs < set(combinations(held, 2))
@@ -162,7 +165,9 @@ def edit_distance(first: str, second: str) -> int:
 def test_closest_entry_within_one_edit(spark, draw):
     words = ["".join(word) for size in range(5) for word in product("ab\N{VOLCANO}", repeat=size)]
     entries = list(enumerate(["", *draw.sample(words, 6) * 2]))
-    closest = [(word, *min((edit_distance(word, text), n) for n, text in entries)) for word in words]
+    closest = [
+        (word, *min((edit_distance(word, text), n) for n, text in entries)) for word in words
+    ]
     matches = fuzzy.closest_within_one_edit(
         frame(spark, "text string", zip(words * 2)), frame(spark, "entry int, text string", entries)
     )
@@ -171,7 +176,11 @@ def test_closest_entry_within_one_edit(spark, draw):
 
 def test_spans_merge_across_pauses_up_to_the_limit(spark):
     spans = [(-21, -21), (-11, -11), (0, 0), (0, 0), (9, 70), (30, 30), (80, 80), (91, 91)]
-    rows = frame(spark, "k string, started_ms long, ended_ms long, n long", [("a", *span, 1) for span in spans])
+    rows = frame(
+        spark,
+        "k string, started_ms long, ended_ms long, n long",
+        [("a", *span, 1) for span in spans],
+    )
     merged = sessions.merge_spans(rows, "k", 10, F.sum("n").alias("n"))
     assert_rows(merged, [("a", -21, -11, 2), ("a", 0, 80, 5), ("a", 91, 91, 1)])
 

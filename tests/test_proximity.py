@@ -14,19 +14,24 @@ from tests.builders import frame
 from tests.comparison import assert_rows
 
 Event = namedtuple("Event", "event_id longitude latitude time_ms magnitude net")
-COLUMNS = "event_id string, longitude double, latitude double, time_ms long, magnitude double, net int"
+COLUMNS = (
+    "event_id string, longitude double, latitude double, time_ms long, magnitude double, net int"
+)
 GRID = proximity.Grid(cell_km=90, slice_ms=300)
 
 
 def scatter() -> list[Event]:
-    """Swarms on both poles, across longitude 180 and at high latitude, and many copies of one spot."""
+    """Swarms on both poles, across longitude 180 and at high latitude, and one crowded spot."""
     draw, events = random.Random(3), []
     for number in range(700):
         longitude, latitude = draw.choice(
             [
                 (draw.uniform(-180, 180), draw.uniform(89, 90)),
                 (draw.uniform(-180, 180), draw.choice([-90, -89.6])),
-                (draw.choice([-1, 1]) * draw.choice([180, draw.uniform(179, 180)]), draw.uniform(-1, 1)),
+                (
+                    draw.choice([-1, 1]) * draw.choice([180, draw.uniform(179, 180)]),
+                    draw.uniform(-1, 1),
+                ),
                 (draw.uniform(20, 30), draw.uniform(79, 81)),
                 (7.0, 7.0),
                 (7.0, 7.0),
@@ -105,7 +110,9 @@ def test_count_followers(events, shocks, keys):
     expected = []
     for shock in SHOCKS:
         if followers := [event for event in EVENTS if follows(event, shock)]:
-            strongest = max((event.magnitude for event in followers if event.magnitude), default=None)
+            strongest = max(
+                (event.magnitude for event in followers if event.magnitude), default=None
+            )
             first = min(event.time_ms for event in followers)
             expected.append((keys[shock.event_id], len(followers), strongest, first))
     assert_rows(proximity.count_followers(events, shocks, GRID), expected)

@@ -41,7 +41,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
         rows.append(feature("e", (0.0, 0.0, depth), mag=magnitude, net=net))
     rows += [feature("e", (0.0, 0.0, math.inf), mag=math.nan, net=net) for net in ("one", "none")]
     estimates = sketches.network_quantiles(features(spark, rows)).collect()
-    assert {(row.net, row.measure): row.n for row in estimates} == {k: len(v) for k, v in values.items()}
+    counts = {group: len(held) for group, held in values.items()}
+    assert {(row.net, row.measure): row.n for row in estimates} == counts
     for row in estimates:
         held = values[row.net, row.measure]
         for name, share in sketches.QUANTILES.items():
@@ -52,9 +53,12 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
 
 def test_frequent_places_among_more_places_than_the_sketch_holds(spark):
     place = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1500 = 1 THEN ''
-               WHEN id % 6000 IN (2, 2000, 4000) THEN 'on the limit' WHEN id % 3600 = 5 THEN 'too rare'
+               WHEN id % 6000 IN (2, 2000, 4000) THEN 'on the limit'
+               WHEN id % 3600 = 5 THEN 'too rare'
                ELSE string(id) END"""
-    feed = spark.range(601_000).selectExpr(f"struct(if(id < 600000, {place}, NULL) AS place) AS properties")
+    feed = spark.range(601_000).selectExpr(
+        f"struct(if(id < 600000, {place}, NULL) AS place) AS properties"
+    )
     found = sketches.frequent_places(feed).collect()
     assert {row.total_features for row in found} == {600_000}
     expected = {"hot": 200_000, "": 400, "on the limit": 300}

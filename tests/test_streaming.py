@@ -61,7 +61,11 @@ def test_deliveries_follow_the_order_and_hold_every_row(spark, lake):
     source, arrived = replay.Replay(lake, "rows", rows, ["run", "seq"], deliveries=4), []
 
     def collecting(_, stream):
-        return {"rows": stream.writeStream.foreachBatch(lambda b, _: arrived.append(sorted(b.collect())))}
+        return {
+            "rows": stream.writeStream.foreachBatch(
+                lambda b, _: arrived.append(sorted(b.collect()))
+            )
+        }
 
     source.feed(collecting)
     assert len(arrived) == 4 and sum(arrived, []) == sorted(rows.collect())

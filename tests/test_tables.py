@@ -30,7 +30,9 @@ def table(spark, lake) -> Table:
 
 
 def failing(rows):
-    return rows.withColumn("v", F.when(F.col("v") == 2, F.raise_error("lost")).otherwise(F.col("v")))
+    return rows.withColumn(
+        "v", F.when(F.col("v") == 2, F.raise_error("lost")).otherwise(F.col("v"))
+    )
 
 
 def test_missing_table_reads_as_empty_with_its_types(lake):
@@ -54,7 +56,9 @@ def test_reading_partitions_lists_only_their_files(table):
 
 def test_a_hot_partition_is_written_by_many_tasks(spark, table, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    table.replace(spark.range(40_000, numPartitions=8).selectExpr("xxhash64(id) v", "least(id, 1) p"))
+    table.replace(
+        spark.range(40_000, numPartitions=8).selectExpr("xxhash64(id) v", "least(id, 1) p")
+    )
     assert len(data_files(f"{table.path}/p=0")) == 1 < len(data_files(f"{table.path}/p=1"))
 
 
@@ -70,7 +74,9 @@ def test_compaction_sorts_splits_and_drops_repeats(spark, table):
     for _ in range(2):
         table.append(frame(spark, COLUMNS, [(7 * n % 25, 2) for n in range(25)]))
     compact(table, "v", rows_per_file=10)
-    files = [pq.read_table(path)["v"].to_pylist() for path in sorted(data_files(f"{table.path}/p=2"))]
+    files = [
+        pq.read_table(path)["v"].to_pylist() for path in sorted(data_files(f"{table.path}/p=2"))
+    ]
     assert sum(files, []) == list(range(25)) and max(map(len, files)) == 10
     assert not data_files(f"{table.path}/_rewrites")
 
@@ -134,9 +140,13 @@ def test_registration_never_drops_a_managed_table(spark, table):
 
 
 def test_dimension_continues_after_the_greatest_number_and_never_changes(spark, lake):
-    members, stored = lake.table("dim", LEVEL.columns), [("LVL-99", "a", "old"), ("LVL-100", "b", None)]
+    members, stored = lake.table("dim", LEVEL.columns), [
+        ("LVL-99", "a", "old"), ("LVL-100", "b", None)
+    ]
     members.append(frame(spark, LEVEL.columns, stored))
-    seen = [("z", "second", 5), ("a", "renamed", 0), ("", "blank", 4), ("z", None, 2), (None, "x", 1)]
+    seen = [
+        ("z", "second", 5), ("a", "renamed", 0), ("", "blank", 4), ("z", None, 2), (None, "x", 1)
+    ]
     sightings = frame(spark, "level string, note string, arrival int", seen)
     extend_dimension(members, sightings, LEVEL)
     files = data_files(members.path)
