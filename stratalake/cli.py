@@ -17,7 +17,7 @@ from stratalake import plans, streaming
 from stratalake.functions.times import TrailingWindow
 from stratalake.plans.indicators.job import run_indicator_job
 from stratalake.plans.quakes.job import run_quake_job
-from stratalake.plans.warehouse.compaction import ROWS_PER_FILE, compact
+from stratalake.plans.warehouse.compaction import FILE_BYTES, compact
 from stratalake.plans.warehouse.registration import register_lake
 from stratalake.session import build_session
 from stratalake.sources.bronze import read_snapshot_files
@@ -78,7 +78,7 @@ def _indicators(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    compact(Lake(spark, options.root).fact_earthquake, "time", options.rows_per_file, options.day)
+    compact(Lake(spark, options.root).fact_earthquake, "time", options.file_bytes, options.day)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     indicators.add_argument("--keep-absent-metrics", action="store_true", help="keep all columns")
 
     compaction = command("compact", _compact, "compact the daily event facts", on_lake)
-    compaction.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    compaction.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="target file size")
     compaction.add_argument(
         "--day", type=date.fromisoformat, action="append", help="repeatable; default: all"
     )

@@ -47,7 +47,7 @@ def document_records(record_type: str) -> Column:
 
 def record_count() -> Column:
     """How many records the row's ``body`` holds; null without a record array."""
-    return F.array_size(document_records("variant"))
+    return F.array_size(document_records("struct<id:string>"))
 
 
 def document_header() -> Column:

@@ -31,8 +31,8 @@ def _pick_per_key(
     order: Sequence[str],
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*key, *order)]
-    picked = pick(F.struct(*order, *rest)).alias("_picked")
+    fields = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in key]
+    picked = pick(F.struct(*fields)).alias("_picked")
     return rows.groupBy(*key).agg(picked, *aggregates).select("*", "_picked.*").drop("_picked")
 
 

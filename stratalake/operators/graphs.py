@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         components = lookup(earlier, components.toDF("component", "merged"), "component").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
-    return components
+    return materialize(components) if passes else components
 
 
 def _merge_within_tasks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:

@@ -176,15 +176,15 @@ def count_followers(events: DataFrame, shocks: DataFrame, grid: Grid) -> DataFra
     events of boxes on the edge of the reach are compared one by one.
     """
     placed, spread, box = grid.place(events), materialize(grid.spread(shocks)), ["bucket", "box"]
-    reached = placed.join(spread, "bucket", "left_semi")
     steps = F.pow(F.count("*") / MIN_EVENTS_PER_BOX, 0.25).alias("steps")
+    reached = placed.groupBy("bucket").agg(steps, *_extent()).join(spread, "bucket", "left_semi")
     event, low, high = _point(), _point("low_"), _point("high_")
     position = (
         F.floor(F.try_divide(event[axis] - low[axis], high[axis] - low[axis]) * F.col("steps"))
         for axis in SPACE_TIME
     )
     boxed = materialize(
-        lookup(placed, reached.groupBy("bucket").agg(steps, *_extent()), "bucket", "inner").select(
+        lookup(placed, reached, "bucket", "inner").select(
             "bucket", F.xxhash64(*position).alias("box"), "key", *SPACE_TIME, "magnitude"
         )
     )

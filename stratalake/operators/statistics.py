@@ -1,4 +1,4 @@
-"""Sums of small matrices over all rows, which is all that fitting a linear model needs."""
+"""Support for fitting models: sums of small matrices over all rows, and repeatable layouts."""
 
 from __future__ import annotations
 
@@ -30,3 +30,13 @@ def sum_over_batches(
     for cell, total in cells.collect():
         result.flat[cell] = total
     return result
+
+
+def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` partitioned and sorted by a unique key alone.
+
+    Bagging and approximate quantiles depend on where each row sits. After this, they give the same
+    result for the same rows, whatever else the input held and however it was split.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)

@@ -73,7 +73,8 @@ def filled_series(observations: DataFrame) -> DataFrame:
     following = F.lead(F.struct("year", "value")).over(Window.partitionBy(*SERIES).orderBy("year"))
     span = F.coalesce(F.col("next.year") - F.col("year"), F.lit(1))
     step, known = F.col("step"), F.col("value")
-    between = known * (1 - step / span) + F.col("next.value") * (step / span)
+    # Halving is exact, and keeps the difference of two huge figures from overflowing.
+    between = 2 * (known / 2 + (F.col("next.value") / 2 - known / 2) / span * step)
     return (
         figures(observations)
         .withColumn("next", following)

@@ -39,6 +39,7 @@ def decay_by_region(
     """
     is_strong, days = F.col("is_strong"), F.col("days")
     events = current_events(features, "region", "time_ms", "magnitude").select(
+        "event_id",
         "region",
         "time_ms",
         (F.col("magnitude") >= from_magnitude).eqNullSafe(True).alias("is_strong"),
@@ -47,7 +48,7 @@ def decay_by_region(
     timeline = scan_groups(
         events.dropna(),
         ["region"],
-        ["time_ms", "is_strong"],
+        ["time_ms", "is_strong", "event_id"],
         previous={"shock_ms": F.when(is_strong, F.col("time_ms"))},
     )
     horizon = F.coalesce(F.min(F.when(is_strong, days)), F.lit(max_days))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import array_median
-from stratalake.plans.indicators.figures import GDP, economies, figure_panel
+from stratalake.plans.indicators.figures import GDP, economies, figure_panel, gdp_per_capita
 from stratalake.runtime import materialize, run_together
 from stratalake.sources.inputs import read_input
 
@@ -74,9 +74,10 @@ def peer_groups(observations: DataFrame, groups: int = 4, starts: int = 3) -> Da
 
     The best of several starts is kept, and clusters are numbered from the poorest upward.
     """
+    log_income = F.coalesce(F.log(gdp_per_capita()), F.log("gdp_usd") - F.log("population"))
     profile = F.struct(
         "year",
-        (F.log("gdp_usd") - F.log("population")).alias("log_income"),
+        log_income.alias("log_income"),
         F.log("population").alias("log_population"),
     )
     first, last = F.col("first"), F.col("last")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratalake.functions.text import map_values, strip
 from stratalake.functions.times import DAY_MS, to_epoch_ms
+from stratalake.operators.statistics import in_fixed_layout
 from stratalake.plans.quakes.events import ALERT_LEVELS, current_events
 from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
@@ -31,15 +32,10 @@ def _class_probabilities(
 
     ``label`` numbers the classes from 0. Without any labelled event, the probabilities are null.
     """
-    vector = array_to_vector(
-        F.array(*(F.coalesce(x.cast("double"), F.lit(MISSING)) for x in inputs))
-    )
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    rows = materialize(events).withColumn("features", vector)
+    vector = F.array(*(F.coalesce(value.cast("double"), F.lit(MISSING)) for value in inputs))
+    rows = materialize(events).withColumn("features", array_to_vector(vector))
     is_past = F.col("time_ms") < to_epoch_ms(train_before)
-    training = rows.where(is_past & label.isNotNull()).select(
-        "features", label.cast("double").alias("label", metadata=nominal)
-    )
+    training = rows.where(is_past & label.isNotNull())
     if training.isEmpty():
         return rows.where(~is_past).withColumn("probabilities", F.lit(None).cast("array<double>"))
     forest = RandomForestClassifier(
@@ -50,7 +46,11 @@ def _class_probabilities(
         featureSubsetStrategy="0.6",
         seed=1,
     )
-    scored = forest.fit(training).transform(rows.where(~is_past))
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    examples = in_fixed_layout(training, "event_id").select(
+        "features", label.cast("double").alias("label", metadata=nominal)
+    )
+    scored = forest.fit(examples).transform(rows.where(~is_past))
     return scored.withColumn("probabilities", vector_to_array("probability"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import array_sum, json_literal
-from stratalake.operators.statistics import sum_over_batches
+from stratalake.operators.statistics import in_fixed_layout, sum_over_batches
 from stratalake.plans.indicators.figures import COUNTRY_YEAR, economies
 from stratalake.plans.indicators.mart import PANEL_METRICS
 from stratalake.runtime import materialize
@@ -34,11 +34,10 @@ def impute(observations: DataFrame, target: str) -> DataFrame:
     There is a row for each country and year with positive GDP and population.
     """
     predictors = _predictors(target)
-    panel = materialize(
-        economies(observations, {**PANEL_METRICS, "actual": target}).select(
-            *COUNTRY_YEAR, "actual", F.array(*predictors).alias("raw")
-        )
+    panel = economies(observations, {**PANEL_METRICS, "actual": target}).select(
+        *COUNTRY_YEAR, "actual", F.array(*predictors).alias("raw")
     )
+    panel = materialize(in_fixed_layout(panel, *COUNTRY_YEAR))
     panel = panel.withColumn("fold", _fold(panel))
     fold, actual = F.col("fold"), F.col("actual")
 

@@ -78,6 +78,7 @@ def frequent_places(
     levels, so that no task has to merge them all.
     """
     counters = math.ceil(FREQUENT_ITEMS_ERROR / max_error)
+    lowest_share = min_share - max_error / 2
     at_most = math.ceil(1 / (min_share - max_error))
     merged = (
         features.select("properties.place")
@@ -97,7 +98,7 @@ def frequent_places(
     estimates = F.expr(f"approx_top_k_estimate(sketch, {at_most})")
     return merged.select(
         F.inline(estimates).alias("place", "approx_features"), "total_features"
-    ).where(F.col("approx_features") >= min_share * F.col("total_features"))
+    ).where(F.col("approx_features") >= lowest_share * F.col("total_features"))
 
 
 def approx_trailing_distincts(spark: SparkSession, data_dir: str) -> DataFrame:

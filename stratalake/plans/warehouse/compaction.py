@@ -11,29 +11,29 @@ from stratalake.runtime import materialize
 from stratalake.sources.lake import Lake
 from stratalake.sources.tables import Table
 
-ROWS_PER_FILE = 4_000_000
+FILE_BYTES = 128 * 2**20
 
 
 def compact(
-    table: Table, order_by: str, rows_per_file: int = ROWS_PER_FILE, only: Iterable | None = None
+    table: Table, order_by: str, file_bytes: int = FILE_BYTES, only: Iterable | None = None
 ) -> None:
     """Rewrite partitions in place, without repeated rows, in few files sorted by ``order_by``.
 
     Rows are spread over tasks by range, so a busy partition becomes several consecutive files of
-    at most ``rows_per_file`` rows. A stop loses no rows; see ``Table.rewrite_partitions``.
+    up to about ``file_bytes``. A stop loses no rows; see ``Table.rewrite_partitions``.
     """
     table.recover()
     rows = table.read() if only is None else table.read_partitions(only)
-    table.rewrite_partitions(rows.distinct(), [order_by], rows_per_file)
+    table.rewrite_partitions(rows.distinct(), [order_by], file_bytes)
 
 
 def compact_fact_partitions(
-    spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
     """Compact each day of the stored event facts, and compare it before and after."""
     facts = Lake.scratch(spark).restore(data_dir, "fact_earthquake").fact_earthquake
     before = materialize(facts.read().groupBy("dt").agg(F.count("*").alias("rows_before")))
-    compact(facts, "time", rows_per_file)
+    compact(facts, "time", file_bytes)
     after = (
         facts.read()
         .groupBy("dt")

@@ -6,18 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratalake.functions.text import sql_text
+from stratalake.functions.text import sql_name, sql_text
 from stratalake.sources.catalog import refresh_tables, register_tables
 from stratalake.sources.lake import Lake
+from stratalake.sources.storage import Folder
 
 
 def register_lake(lake: Lake, database: str | None = None) -> None:
     """Register both star schemas and every published mart, in the current database by default."""
     if database:
-        location = sql_text(f"{lake.root}/catalog")
-        lake.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {location}", [database]
-        )
+        name, location = sql_name(database), Folder(lake.spark, f"{lake.root}/catalog").address
+        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
     register_tables({**lake.star_tables, **lake.published_tables()}, database)
 
 
@@ -29,7 +28,7 @@ def row_counts(lake: Lake, database: str) -> DataFrame:
         grouping = f"GROUP BY {', '.join(partition_by)}" if partition_by else ""
         return (
             f"SELECT '{name}' AS table_name, concat_ws('/', {pairs}) AS partition_name,"
-            f" count(*) AS row_count FROM `{database}`.{name} {grouping}"
+            f" count(*) AS row_count FROM {sql_name(database)}.{name} {grouping}"
         )
 
     selects = (counts(name, table.partition_by) for name, table in lake.star_tables.items())

@@ -39,11 +39,8 @@ def is_good() -> Column:
 
 def landed_documents(responses: DataFrame) -> DataFrame:
     """The last good response for each document; a later failure never displaces a good one."""
-    return _last_fetches(responses.where(is_good()))
-
-
-def _last_fetches(good: DataFrame) -> DataFrame:
-    return last_per_key(good.select(*schemas.DOCUMENTS), DOCUMENT_KEY, FETCH_ORDER)
+    good = responses.where(is_good()).select(*schemas.DOCUMENTS)
+    return last_per_key(good, DOCUMENT_KEY, FETCH_ORDER)
 
 
 def land_responses(lake: Lake, responses: DataFrame) -> None:
@@ -58,27 +55,31 @@ def land_responses(lake: Lake, responses: DataFrame) -> None:
     judged = responses.join(broadcast_if_few(faults), "response_id", "left").withColumn(
         "outcome", F.when(has_failed(), "failed").otherwise(F.col("outcome"))
     )
-    landed = _last_fetches(judged.where(F.col("outcome").isNull()))
-    rejected = judged.where(F.col("outcome").isNotNull())
+    is_rejected = F.col("outcome").isNotNull()
     run_together(
         lake.spark,
         [
-            partial(_merge, lake.documents, landed, responses, DOCUMENT_KEY),
-            partial(_merge, lake.rejected_responses, rejected, responses, ["response_id"]),
+            partial(_merge, lake.documents, judged.where(~is_rejected), DOCUMENT_KEY),
+            partial(_merge, lake.rejected_responses, judged.where(is_rejected), ["response_id"]),
         ],
     )
 
 
-def _merge(table: Table, rows: DataFrame, responses: DataFrame, key: Sequence[str]) -> None:
-    """Write ``rows``, keeping the last fetch per ``key`` if their runs were landed before."""
+def _merge(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Keep the last fetch per ``key``, rewriting only the runs in which one of ``rows`` is that."""
     table.recover()
-    if table.exists():
-        runs = responses.select(*table.partition_by).distinct().collect()
-        stored = table.read_partitions(runs)
-        if stored.inputFiles():
-            table.rewrite_partitions(last_per_key(stored.unionByName(rows), key, FETCH_ORDER))
-            return
-    table.replace_partitions(rows)
+    rows, run = rows.select(*table.columns), list(table.partition_by)
+    stored = table.read_partitions(rows.select(run).distinct().collect() if table.exists() else [])
+    if not stored.inputFiles():
+        table.replace_partitions(last_per_key(rows, key, FETCH_ORDER))
+        return
+
+    fetches = stored.withColumn("stored", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+    winners = last_per_key(fetches.drop("body"), key, [*FETCH_ORDER, "stored"])
+    changed = materialize(winners.where(F.col("stored").isNull()).select(run).distinct())
+    if not changed.isEmpty():
+        of_changed_runs = fetches.join(broadcast_if_few(changed), run, "left_semi")
+        table.rewrite_partitions(last_per_key(of_changed_runs, key, FETCH_ORDER))
 
 
 def landed_run_dates(lake: Lake, datasets: Iterable[str]) -> list[date]:

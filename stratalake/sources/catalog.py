@@ -22,7 +22,7 @@ def register_tables(tables: Mapping[str, Table], database: str | None = None) ->
         spark.sql(
             f"CREATE TABLE {qualified} ({ddl(table.columns)}) USING {table.format}"
             + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
-            + f" LOCATION {sql_text(table.path)}"
+            + f" LOCATION {sql_text(table.folder.address)}"
         )
     refresh_tables(tables, database)
 

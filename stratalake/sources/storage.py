@@ -20,6 +20,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._location.getFileSystem(settings)
 
+    @property
+    def address(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def child(self, name: str) -> Folder:
         """The folder of that name inside this one."""
         return Folder(self.spark, f"{self.path}/{name}")
@@ -38,6 +43,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def move_to(self, path: str) -> None:
         """Rename the folder to a path that is still free."""
         self._rename(self._location, self._as_path(path))

@@ -5,6 +5,7 @@ Like every table without transactions, these need a single writer at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -119,19 +120,24 @@ class Table:
         self._write(rows, "overwrite", "dynamic", keep_layout)
 
     def rewrite_partitions(
-        self, rows: DataFrame, order_by: Sequence[str] = (), rows_per_file: int | None = None
+        self, rows: DataFrame, order_by: Sequence[str] = (), file_bytes: int | None = None
     ) -> None:
         """Replace partitions by rows that were computed from those very partitions.
 
         Spark swaps a partition in two moves, and such rows could not be computed again after a
         stop between them. So a safety copy is written first, from which ``recover`` restores
-        what is missing.
+        what is missing. The copy also tells how many rows make a file of about ``file_bytes``.
         """
         with self.folder.child(SAFETY_COPIES).workspace() as workspace:
             copy = Table(self.spark, f"{workspace.path}/rows", self.columns)
             copy.append(rows)
             workspace.publish_text("complete", "")
-            saved = copy.read().orderBy(*self.partition_by, *order_by) if order_by else copy.read()
+            saved, rows_per_file = copy.read(), None
+            if file_bytes:
+                rows_per_file = math.ceil(file_bytes * saved.count() / copy.folder.size())
+            if order_by:
+                # The hash lets rows that tie in the order spread over several tasks.
+                saved = saved.orderBy(*self.partition_by, *order_by, F.xxhash64(*self.columns))
             self._write(saved, "overwrite", "dynamic", bool(order_by), rows_per_file)
 
     def recover(self) -> None:

@@ -23,8 +23,11 @@ def test_a_rerun_replaces_only_its_own_documents(spark, lake):
     )
     # The cut-off body is made up for the test.
     rerun = [response("gdp", "4", hour=5), response("gdp", "[5", page=2, hour=5)]
-    for landing in (first, responses(spark, rerun, first_id=10), first):
+    files = []
+    for landing in (first, *[responses(spark, rerun, first_id=10)] * 2, first):
         bronze.land_responses(lake, landing)
+        files.append(data_files(lake.root))
+    assert len(files[0] & files[1]) == 1 and files[1] == files[2] == files[3]
     landed = lake.documents.read().select("run_date", "page", "body")
     assert_rows(landed, [(RUN, 1, "4"), (RUN, 2, "[\r\n2 ]"), (EARLIER, 1, "3")])
     assert_rows(

@@ -97,6 +97,17 @@ def test_alerts_come_from_past_labels_alone(spark, past_alert, predicted):
     assert_rows(suggested, [("new", "red", predicted), ("bare", None, predicted)])
 
 
+def test_new_labels_and_partitioning_do_not_move_any_score(spark, data_dir):
+    events = read_input(spark, data_dir, "quake_features")
+    kind = F.when(F.col("properties.time") >= NEW, "blast").otherwise(F.col("properties.type"))
+    relabelled = events.withColumn("properties", F.col("properties").withField("type", kind))
+    before, after = (
+        event_labels.score_other_sources(rows).drop("is_other")
+        for rows in (events, relabelled.repartition(5))
+    )
+    assert_rows(after, rows_of(before))
+
+
 def test_held_out_blasts_outscore_earthquakes(spark, data_dir):
     scored = event_labels.classify_non_earthquakes(spark, data_dir).toPandas()
     assert scored.score.between(0, 1).all()

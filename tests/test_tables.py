@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -71,13 +73,13 @@ def test_corrupt_files_fail_unless_ignored(table):
 
 
 def test_compaction_sorts_splits_and_drops_repeats(spark, table):
+    values = random.Random(1).sample(range(2**62), 10_000)
     for _ in range(2):
-        table.append(frame(spark, COLUMNS, [(7 * n % 25, 2) for n in range(25)]))
-    compact(table, "v", rows_per_file=10)
-    files = [
-        pq.read_table(path)["v"].to_pylist() for path in sorted(data_files(f"{table.path}/p=2"))
-    ]
-    assert sum(files, []) == list(range(25)) and max(map(len, files)) == 10
+        table.append(frame(spark, COLUMNS, [(value, 3) for value in values]))
+    compact(table, "v", file_bytes=30_000)
+    files = sorted(data_files(f"{table.path}/p=3"))
+    assert [v for path in files for v in pq.read_table(path)["v"].to_pylist()] == sorted(values)
+    assert max(path.stat().st_size for path in files) <= 1.1 * 30_000
     assert not data_files(f"{table.path}/_rewrites")
 
 
@@ -123,7 +125,7 @@ def test_versioned_commits_are_atomic_and_can_empty_a_partition(spark, lake):
 
 
 def test_registered_tables_see_later_partitions_after_a_refresh(spark, table):
-    tables = {"registered": table}
+    tables = {"registered": replace(table, path=os.path.relpath(table.path))}
     catalog.register_tables(tables)
     catalog.register_tables(tables)
     table.replace_partitions(frame(spark, COLUMNS, [(5, 2), (6, 3)]))
