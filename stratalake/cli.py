@@ -91,9 +91,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(find_queries()[options.name](spark, options.data_dir), options)
 
 
-def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.responses:
         return spark.read.schema(ddl(RESPONSES)).parquet(options.responses)
+    if not options.snapshots:
+        return None
     archives = (read_snapshot_files(spark, path, dataset) for dataset, path in options.snapshots)
     return reduce(DataFrame.unionByName, archives)
 
@@ -115,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     on_lake.add_argument("root", help="the folder of the lake")
 
     loading = argparse.ArgumentParser(add_help=False, parents=[on_lake])
-    source = loading.add_mutually_exclusive_group(required=True)
+    source = loading.add_mutually_exclusive_group()
     source.add_argument("--responses", metavar="PATH", help="a Parquet table of source responses")
     source.add_argument(
         "--snapshots",

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from stratalake.functions.text import format_surrogate, parse_surrogate
 from stratalake.operators.dedupe import first_per_key
 from stratalake.operators.ordered import number_rows
-from stratalake.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -52,13 +51,3 @@ def new_members(members: DataFrame, sightings: DataFrame, dimension: Dimension)
     numbered = number_rows(unseen, order, "_number", greatest_number(members, dimension))
     member_id = format_surrogate(F.col("_number"), dimension.prefix, dimension.width)
     return numbered.withColumn(dimension.id_column, member_id).select(*dimension.columns)
-
-
-def extend_dimension(table: Table, sightings: DataFrame, dimension: Dimension) -> None:
-    """Append the new members to the dimension's table; write nothing if there are none.
-
-    Stored files are never rewritten, so repeating a load, finished or not, is harmless.
-    """
-    added = new_members(table.read(), sightings, dimension)
-    if not table.exists() or not added.isEmpty():
-        table.append(added)

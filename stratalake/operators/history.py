@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalake.operators.runs import distinct_values
-from stratalake.runtime import materialize
-from stratalake.sources.versioned import VersionedTable
-
 
 def state_versions(sightings: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
     """One row per stretch of consecutive runs in which a key's ``state`` stays the same.
@@ -34,27 +30,3 @@ def state_versions(sightings: DataFrame, key: str, state: Sequence[str]) -> Data
             F.lead("run_date").over(by_run).alias("valid_to"),
         )
     )
-
-
-def merge_history(
-    table: VersionedTable, sightings: DataFrame, key: str, state: Sequence[str]
-) -> None:
-    """Continue a history table, partitioned by ``valid_to``, with the sightings of later runs.
-
-    A change closes the key's open version and opens the next. Versions that earlier runs closed are
-    neither read nor rewritten, and merging a run again changes nothing.
-    """
-    sightings = materialize(sightings)
-    touched = [None, *distinct_values(sightings, "run_date")]
-    stored = table.read_partitions(touched)
-    is_open = F.col("valid_to").isNull()
-
-    opened = stored.where(is_open).select(key, "version", *state, "valid_from")
-    later = (
-        sightings.join(opened.select(key, "valid_from"), key, "left")
-        .where(F.col("valid_from").isNull() | (F.col("run_date") > F.col("valid_from")))
-        .select(key, *state, "run_date")
-    )
-    known = opened.withColumnRenamed("valid_from", "run_date")
-    continued = state_versions(known.unionByName(later, allowMissingColumns=True), key, state)
-    table.commit(continued.unionByName(stored.where(~is_open)), replacing=touched)

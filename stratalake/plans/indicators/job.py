@@ -7,9 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stratalake.operators.runs import of_runs
 from stratalake.plans.indicators import mart, star
 from stratalake.runtime import run_together
 from stratalake.sources import bronze, records
@@ -22,17 +20,17 @@ from stratalake.sources.tables import Table
 
 def run_indicator_job(
     lake: Lake,
-    responses: DataFrame,
+    responses: DataFrame | None,
     run_dates: Sequence[date] | None = None,
     keep_absent_metrics: bool = False,
 ) -> Table:
     """Land the indicator responses of ``run_dates`` (all by default), load them and publish.
 
-    Stages share data only through the lake, and each can be repeated, so the way to recover from a
-    failure is to run the job again.
+    Without ``responses``, what bronze already holds is loaded. Stages share data only through the
+    lake and each can be repeated, so the way to recover from a failure is to run the job again.
     """
-    responses = responses.where(F.col("dataset").isin(*OBSERVATION_DATASETS, CATALOG_DATASET))
-    bronze.land_responses(lake, responses if run_dates is None else of_runs(responses, run_dates))
+    if responses is not None:
+        bronze.land_responses(lake, responses, [*OBSERVATION_DATASETS, CATALOG_DATASET], run_dates)
 
     def read(kind: str, parse: Callable, *datasets: str) -> DataFrame:
         documents = bronze.read_documents(lake, datasets, run_dates)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import safe_ratio
 from stratalake.operators.dedupe import first_per_key
-from stratalake.operators.history import merge_history
 from stratalake.operators.runs import distinct_values, in_loads
 from stratalake.plans.indicators.figures import (
     COUNTRY_YEAR,
@@ -22,6 +21,7 @@ from stratalake.plans.indicators.figures import (
 from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
+from stratalake.sources.merges import merge_history
 from stratalake.sources.schemas import GDP_DATASET
 from stratalake.sources.versioned import VersionedTable
 

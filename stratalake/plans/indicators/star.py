@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import nan_to_null
-from stratalake.operators.dimensions import extend_dimension
 from stratalake.operators.joins import lookup
 from stratalake.operators.runs import last_load_per_partition
 from stratalake.plans.indicators.figures import (
@@ -23,6 +22,7 @@ from stratalake.plans.indicators.figures import (
 from stratalake.runtime import materialize, run_together
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import INDICATOR_DIMENSIONS, Lake
+from stratalake.sources.merges import extend_dimension
 from stratalake.sources.schemas import COUNTRY, GDP_DATASET, INDICATOR, OBSERVATION_DATASETS
 from stratalake.sources.tables import Table
 

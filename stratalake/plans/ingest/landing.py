@@ -35,8 +35,7 @@ def landing_report(lake: Lake, responses: DataFrame) -> DataFrame:
 def lake_with_landed(spark: SparkSession, data_dir: str, *datasets: str) -> Lake:
     """A scratch lake in whose bronze layer the responses of some datasets have been landed."""
     lake = Lake.scratch(spark)
-    responses = read_input(spark, data_dir, "feed_responses")
-    bronze.land_responses(lake, responses.where(F.col("dataset").isin(*datasets)))
+    bronze.land_responses(lake, read_input(spark, data_dir, "feed_responses"), datasets)
     return lake
 
 

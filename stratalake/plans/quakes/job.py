@@ -6,11 +6,9 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratalake.functions.documents import EVENT_DATASET
 from stratalake.functions.times import TrailingWindow
-from stratalake.operators.runs import of_runs
 from stratalake.plans.quakes import mart, star
 from stratalake.plans.quakes.cleansing import cleanse
 from stratalake.sources import bronze, records
@@ -21,7 +19,7 @@ from stratalake.sources.tables import Table
 
 def run_quake_job(
     lake: Lake,
-    responses: DataFrame,
+    responses: DataFrame | None,
     window: TrailingWindow,
     run_dates: Sequence[date] | None = None,
     min_magnitude: float | None = None,
@@ -29,11 +27,11 @@ def run_quake_job(
 ) -> Table:
     """Land the event responses of ``run_dates`` (all by default), load them and publish the mart.
 
-    Stages share data only through the lake, and each can be repeated, so the way to recover from a
-    failure is to run the job again.
+    Without ``responses``, what bronze already holds is loaded. Stages share data only through the
+    lake and each can be repeated, so the way to recover from a failure is to run the job again.
     """
-    responses = responses.where(F.col("dataset") == EVENT_DATASET)
-    bronze.land_responses(lake, responses if run_dates is None else of_runs(responses, run_dates))
+    if responses is not None:
+        bronze.land_responses(lake, responses, [EVENT_DATASET], run_dates)
 
     documents = bronze.read_documents(lake, [EVENT_DATASET], run_dates)
     features = records.parse_features(documents, records.quarantine_documents(lake, "event"))

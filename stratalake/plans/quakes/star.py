@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import nan_to_null
-from stratalake.operators.dimensions import extend_dimension
 from stratalake.operators.joins import lookup
 from stratalake.operators.runs import last_load_per_partition
 from stratalake.plans.quakes.events import ARRIVAL_ORDER, typed_features
@@ -17,6 +16,7 @@ from stratalake.runtime import run_together
 from stratalake.sources import schemas
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import QUAKE_DIMENSIONS, Lake
+from stratalake.sources.merges import extend_dimension
 from stratalake.sources.tables import Table
 
 # Each label of an event and the dimension that stands in for it.

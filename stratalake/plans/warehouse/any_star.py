@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.times import timestamp_literal
-from stratalake.operators.dimensions import Dimension, extend_dimension
+from stratalake.operators.dimensions import Dimension
 from stratalake.operators.joins import lookup
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
+from stratalake.sources.merges import extend_dimension
 from stratalake.sources.tables import Table
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from stratalake.operators.runs import of_runs
 from stratalake.plans.indicators import star as indicator_star
+from stratalake.plans.indicators.figures import CATALOG_ORDER, OBSERVATION_ORDER
 from stratalake.plans.quakes import star as quake_star
+from stratalake.plans.quakes.events import ARRIVAL_ORDER
 from stratalake.sources.lake import Lake
 from stratalake.sources.tables import Table
 
@@ -59,19 +61,25 @@ def run_backfill(
             )
 
 
-def quake_stages(lake: Lake, features: DataFrame) -> Stages:
+def quake_stages(lake: Lake, features: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Stages:
     """The stages that load event features: dimensions, then the facts that use them."""
     return {
-        "dimensions": lambda runs: quake_star.load_dimensions(lake, of_runs(features, runs)),
+        "dimensions": lambda runs: quake_star.load_dimensions(lake, of_runs(features, runs), order),
         "facts": lambda runs: quake_star.load_facts(lake, of_runs(features, runs)),
     }
 
 
-def indicator_stages(lake: Lake, observations: DataFrame, catalog: DataFrame) -> Stages:
+def indicator_stages(
+    lake: Lake,
+    observations: DataFrame,
+    catalog: DataFrame,
+    order: Sequence[str] = OBSERVATION_ORDER,
+    catalog_order: Sequence[str] = CATALOG_ORDER,
+) -> Stages:
     """The stages that load indicator records: dimensions, then the facts that use them."""
     return {
         "dimensions": lambda runs: indicator_star.load_dimensions(
-            lake, of_runs(observations, runs), of_runs(catalog, runs)
+            lake, of_runs(observations, runs), of_runs(catalog, runs), order, catalog_order
         ),
-        "facts": lambda runs: indicator_star.load_facts(lake, of_runs(observations, runs)),
+        "facts": lambda runs: indicator_star.load_facts(lake, of_runs(observations, runs), order),
     }

@@ -1,11 +1,6 @@
 """What the warehouse jobs return, stated in DuckDB SQL."""
 
-from stratalake.plans.sql_fragments import (
-    INDICATOR_MEMBERS,
-    QUAKE_MEMBERS,
-    extended,
-    not_nan,
-)
+from stratalake.plans.sql_fragments import INDICATOR_MEMBERS, QUAKE_MEMBERS, extended, not_nan
 
 RESUME_QUAKE_LOAD_AFTER_STOP = f"""
 WITH {QUAKE_MEMBERS}

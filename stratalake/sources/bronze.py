@@ -18,6 +18,7 @@ from stratalake.functions.documents import is_valid_json
 from stratalake.functions.times import from_epoch_ms
 from stratalake.operators.dedupe import last_per_key
 from stratalake.operators.joins import broadcast_if_few
+from stratalake.operators.runs import of_runs
 from stratalake.runtime import materialize, run_together
 from stratalake.sources import schemas
 from stratalake.sources.lake import Lake
@@ -43,12 +44,22 @@ def landed_documents(responses: DataFrame) -> DataFrame:
     return last_per_key(good, DOCUMENT_KEY, FETCH_ORDER)
 
 
-def land_responses(lake: Lake, responses: DataFrame) -> None:
+def land_responses(
+    lake: Lake,
+    responses: DataFrame,
+    datasets: Sequence[str] | None = None,
+    run_dates: Sequence[date] | None = None,
+) -> None:
     """Merge good responses into bronze, and the others into the table of rejected responses.
 
     A response replaces only the earlier fetch of its own document, so responses may be landed in
-    any order, in any portions and more than once.
+    any order, in any portions and more than once. ``datasets`` and ``run_dates`` pick a portion.
     """
+    if datasets is not None:
+        responses = responses.where(F.col("dataset").isin(list(datasets)))
+    if run_dates is not None:
+        responses = of_runs(responses, run_dates)
+
     # Parsing dominates the cost, so it is done once and only the ids of the malformed are kept.
     malformed = responses.where(~has_failed() & ~is_valid_json(F.col("body")))
     faults = materialize(malformed.select("response_id", F.lit("malformed").alias("outcome")))

@@ -22,11 +22,12 @@ from stratalake.plans.indicators.figures import (
 from stratalake.runtime import materialize, run_together
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
+from stratalake.sources.merges import upsert
 from stratalake.sources.schemas import OBSERVATION_DATASETS
 from stratalake.sources.tables import Table
 from stratalake.sources.versioned import VersionedTable
 from stratalake.streaming.replay import DELIVERIES, Replay, Writers, run_available
-from stratalake.streaming.state import append_batch, for_each_batch, upsert
+from stratalake.streaming.state import append_batch, for_each_batch
 
 MACRO_VALUES = {
     "country_code": "string",

@@ -18,13 +18,14 @@ from stratalake.plans.ingest.landing import lake_with_landed
 from stratalake.plans.quakes import star
 from stratalake.plans.quakes.events import ARRIVAL_ORDER, current_events, typed_features
 from stratalake.sources import records
-from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
+from stratalake.sources.merges import upsert
 from stratalake.sources.schemas import QUAKE_FACTS, QUAKE_MART
 from stratalake.sources.tables import Table
 from stratalake.sources.versioned import VersionedTable
-from stratalake.streaming.replay import DELIVERIES, Job, Replay, Writers
-from stratalake.streaming.state import append_batch, first_arrivals, for_each_batch, upsert
+from stratalake.streaming.features import replay_features
+from stratalake.streaming.replay import DELIVERIES, Replay, Writers
+from stratalake.streaming.state import append_batch, first_arrivals, for_each_batch
 
 SOURCE_DOCUMENT = {"run_date": "date", "feed_id": "bigint", "page": "int"}
 EVENT_VERSIONS = {
@@ -106,13 +107,6 @@ def version_log_job(lake: Lake, features: DataFrame) -> Writers:
     return {"event_versions": for_each_batch(versions, partial(append_batch, version_log(lake)))}
 
 
-def replay_features(spark: SparkSession, data_dir: str, job: Job, deliveries: int) -> Lake:
-    """A scratch lake in which ``job`` has processed all event features, in order of arrival."""
-    lake, features = Lake.scratch(spark), read_input(spark, data_dir, "quake_features")
-    Replay(lake, "features", features, ARRIVAL_ORDER, deliveries).feed(job)
-    return lake
-
-
 def stream_quake_files_to_silver(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:

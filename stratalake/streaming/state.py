@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stratalake.operators.dedupe import first_per_key
-from stratalake.operators.runs import distinct_values
-from stratalake.runtime import materialize
 from stratalake.sources.tables import Table
-from stratalake.sources.versioned import VersionedTable
 
 
 def batch_stamp() -> Column:
@@ -46,19 +43,3 @@ def for_each_batch(stream: DataFrame, sink: Callable[[DataFrame, int], None]) ->
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add a batch to a table partitioned by ``batch_id``; a replayed batch replaces itself."""
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), keep_layout=True)
-
-
-def upsert(
-    table: VersionedTable, changed: DataFrame, key: Sequence[str], keep: Column | None = None
-) -> None:
-    """Insert or update the rows of ``changed`` by key; those that fail ``keep`` leave the table."""
-    changed = materialize(changed.select(*table.columns))
-    entering = changed if keep is None else changed.where(keep)
-    if table.partition_by in key:
-        affected = changed
-    else:
-        affected = table.read().join(changed, list(key), "left_semi").unionByName(entering)
-    partitions = distinct_values(affected, table.partition_by)
-    if partitions:
-        staying = table.read_partitions(partitions).join(changed, list(key), "left_anti")
-        table.commit(staying.unionByName(entering), replacing=partitions)

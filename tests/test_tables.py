@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalake import runtime
-from stratalake.operators.dimensions import Dimension, extend_dimension
+from stratalake.operators.dimensions import Dimension
 from stratalake.plans.warehouse.compaction import compact
 from stratalake.sources import catalog
+from stratalake.sources.merges import extend_dimension
 from stratalake.sources.tables import Table
 from tests.builders import data_files, frame
 from tests.comparison import assert_rows
