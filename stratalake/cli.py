@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratalake import plans, streaming
 from stratalake.functions.times import TrailingWindow
 from stratalake.plans.indicators.job import run_indicator_job
+from stratalake.plans.ingest.extraction import extract_inputs
 from stratalake.plans.quakes.job import run_quake_job
 from stratalake.plans.warehouse.compaction import FILE_BYTES, compact
 from stratalake.plans.warehouse.registration import register_lake
@@ -81,6 +82,10 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact(Lake(spark, options.root).fact_earthquake, "time", options.file_bytes, options.day)
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    extract_inputs(Lake(spark, options.root), options.data_dir)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     register_lake(Lake(spark, options.root), options.database)
     spark.catalog.setCurrentDatabase(options.database)
@@ -161,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
         "--day", type=date.fromisoformat, action="append", help="repeatable; default: all"
     )
 
+    extract = command("extract", _extract, "write the lake as input tables for queries", on_lake)
+    extract.add_argument("data_dir", help="a new folder")
+
     sql = command("sql", _sql, "run SQL on the lake's tables", on_lake, answering)
     sql.add_argument("statement")
     sql.add_argument("--database", default="stratalake", help="where to register the tables")

@@ -26,11 +26,11 @@ def lookup(
 ) -> DataFrame:
     """Give each row the columns of the entry with its key that also meets ``where``.
 
-    Nothing is broadcast on trust: adaptive execution broadcasts ``entries`` if it measures them as
-    small, and otherwise shuffles both sides and splits a hot key's rows over many tasks. It can
-    only split a join whose sides both have a shuffle of their own. Comparing null-safely ensures
-    that, even for entries that were just grouped by the key, and it lets a null key find an entry
-    with a null key.
+    No broadcast is forced: Spark broadcasts ``entries`` only while their size is under the
+    session's threshold. Beyond it both sides are shuffled, and adaptive execution splits a hot
+    key's rows over many tasks. It can only split a join whose sides both have a shuffle of their
+    own. Comparing null-safely ensures that, even for entries that were just grouped by the key,
+    and it lets a null key find an entry with a null key.
     """
     renamed = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(entry_key)) for key, entry_key in renamed.items()]
@@ -68,5 +68,6 @@ def salted_join(
     copied = lookup(partners, crowded, on).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    pairs = dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"])
+    # Size estimates overlook the copies, so they must not be trusted with a broadcast.
+    pairs = dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*on, "_salt"])
     return pairs.where(where).drop("_salt")

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import midpoint
-from stratalake.operators.joins import lookup
+from stratalake.operators.joins import broadcast_if_few, lookup
 from stratalake.runtime import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
+MAX_WINDOW_ROWS = 500_000
+
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``rows`` with their ``_block`` and their ``_offset`` in it.
@@ -114,6 +116,38 @@ def rank_values(
     return ranks.withColumn("first_rank", F.col("last_rank") - taken + 1)
 
 
+def with_mean_ranks(
+    rows: DataFrame,
+    group: Sequence[str],
+    ranks: Mapping[str, str],
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``ranks`` (new name to non-null column) within each group; ties share their mean rank.
+
+    Groups that a count shows to fit one task are ranked by windows, all columns in one shuffle.
+    Larger ones are ranked across the cluster by ``rank_values``.
+    """
+    rows = materialize(rows)
+    sizes = rows.groupBy(*group).count()
+    large = broadcast_if_few(materialize(sizes.where(F.col("count") > max_window_rows)))
+
+    def mean_rank(value: str) -> Column:
+        ascending = Window.partitionBy(*group).orderBy(value)
+        return (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
+
+    in_small = lookup(rows, large, group, "left_anti")
+    in_small = in_small.withColumns({name: mean_rank(value) for name, value in ranks.items()})
+    if large.isEmpty():
+        return in_small
+
+    in_large = ranked = lookup(rows, large, group, "left_semi")
+    for name, value in ranks.items():
+        middle = ((F.col("first_rank") + F.col("last_rank")) / 2).alias(name)
+        by_value = rank_values(in_large, group, value).select(*group, value, middle)
+        ranked = lookup(ranked, by_value, [*group, value])
+    return in_small.unionByName(ranked)
+
+
 def value_at_rank(value: str, rank: Column) -> Column:
     """An aggregate over ``rank_values``: the group's value at that rank."""
     return F.max(F.when(rank.between(F.col("first_rank"), F.col("last_rank")), F.col(value)))

@@ -35,6 +35,7 @@ SPACE_TIME = (*AXES, "time_ms")
 COVER_MARGIN_KM = 0.001
 SHORTLIST_SIZES = (128, 1000)
 MIN_EVENTS_PER_BOX = 8
+SHOCKS_PER_SALT = 1000
 
 
 def index_events(events: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def count_followers(events: DataFrame, shocks: DataFrame, grid: Grid) -> DataFra
     )
     boxed = materialize(
         lookup(placed, reached, "bucket", "inner").select(
-            "bucket", F.xxhash64(*position).alias("box"), "key", *SPACE_TIME, "magnitude"
+            "bucket", F.xxhash64(*position).alias("box"), *SPACE_TIME, "magnitude"
         )
     )
     totals = [F.count("*").alias("followers"), F.max("magnitude").alias("max_magnitude")]
@@ -198,13 +199,13 @@ def count_followers(events: DataFrame, shocks: DataFrame, grid: Grid) -> DataFra
 
     # A shock's boxes within reach fall into one row with a null box; those on the edge keep theirs.
     touched = materialize(
-        salted_join(spread, boxes, ["bucket"], _touches_box(), "shock_key", rows_per_salt=500)
+        salted_join(spread, boxes, ["bucket"], _touches_box(), "shock_key", SHOCKS_PER_SALT)
         .groupBy("shock_key", "bucket", F.when(~_contains_box(), F.col("box")).alias("box"))
         .agg(*merged)
     )
     on_edge = touched.where(F.col("box").isNotNull()).join(spread, ["shock_key", "bucket"])
     compared = (
-        salted_join(boxed, on_edge, box, _follows(), "key", rows_per_salt=500)
+        salted_join(on_edge, boxed, box, _follows(), "shock_key", SHOCKS_PER_SALT)
         .groupBy("shock_key")
         .agg(*totals, F.min("time_ms").alias("first_ms"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratalake.operators.joins import lookup
-from stratalake.operators.ordered import rank_values, scan_groups
+from stratalake.operators.ordered import rank_values, scan_groups, with_mean_ranks
 from stratalake.operators.overlaps import shared_slots
 from stratalake.plans.indicators.figures import COUNTRY_YEAR, economies, figures, gdp_per_capita
 from stratalake.runtime import materialize
@@ -58,19 +58,9 @@ def correlations(observations: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Pearson and Spearman correlations of indicators that share ``min_pairs`` country-years."""
     pair = ["code_a", "code_b"]
     points = figures(observations).withColumnRenamed("indicator_code", "code")
-    shared = materialize(shared_slots(points, COUNTRY_YEAR, "code", "value", min_pairs))
-
-    sides = shared.unpivot(pair, ["value_a", "value_b"], "side", "value")
-    mean_rank = (F.col("first_rank") + F.col("last_rank")) / 2
-    ranks = materialize(
-        rank_values(sides, [*pair, "side"], "value").select(
-            *pair, "side", "value", mean_rank.alias("rank")
-        )
-    )
-    for value, rank in (("value_a", "rank_a"), ("value_b", "rank_b")):
-        of_side = ranks.where(F.col("side") == value).drop("side")
-        shared = lookup(shared, of_side.toDF(*pair, value, rank), [*pair, value])
-    measured = shared.groupBy(*pair).agg(
+    shared = shared_slots(points, COUNTRY_YEAR, "code", "value", min_pairs)
+    ranked = with_mean_ranks(shared, pair, {"rank_a": "value_a", "rank_b": "value_b"})
+    measured = ranked.groupBy(*pair).agg(
         F.count("*").alias("pairs"),
         _correlation("value_a", "value_b").alias("pearson"),
         _correlation("rank_a", "rank_b").alias("spearman"),

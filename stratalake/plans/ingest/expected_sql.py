@@ -17,6 +17,16 @@ READ_EVENT_DOCUMENTS = f"WITH {LANDED_FEATURES} SELECT * FROM landed_features"
 
 READ_OBSERVATION_ENVELOPES = f"WITH {LANDED_OBSERVATIONS} SELECT * FROM landed_observations"
 
+CURRENT_EVENTS_FROM_BRONZE = f"""
+WITH {LANDED_FEATURES}
+SELECT event_id, run_date, magnitude, time, updated, tsunami, sig, longitude, latitude, depth,
+       place, coalesce(alert, 'unknown') AS alert, type
+FROM landed_features WHERE event_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY event_id ORDER BY updated DESC NULLS LAST, (run_date, feed_id, page, pos) DESC
+) = 1
+"""
+
 READ_CATALOG_SNAPSHOT = f"""
 WITH {LANDED}
 SELECT run_date, feed_id, page, pos,

@@ -139,11 +139,13 @@ def _exposures(counts: DataFrame, cell_degrees: float, observed_days: int) -> Da
         "period", F.explode(F.sequence(period, period + 1))
     )
     age = F.col("day") - F.col("source_day")
+    is_recent = age.between(1, MEMORY_DAYS)
     age_band = F.get(json_literal(AGE_BAND_OF.tolist(), "array<int>"), age - 1)
     cause = (F.col("source") * len(AGE_BANDS) + age_band).alias("cause")
     amounts = F.map_from_entries(F.collect_list(F.struct("cause", "amount"))).alias("amounts")
+    # Each count has become 18 sources, which size estimates overlook; hence no broadcast.
     triggered = (
-        lookup(targets, sources, [*CELL, "period"], "inner", age.between(1, MEMORY_DAYS))
+        lookup(targets, sources.hint("merge"), [*CELL, "period"], "inner", is_recent)
         .groupBy(*CELL, "day", cause)
         .agg(F.sum("amount").alias("amount"))
         .groupBy(*CELL, "day")

@@ -71,13 +71,21 @@ def category_shares(facts: DataFrame, alerts: DataFrame, types: DataFrame) -> Da
 def drill_down_totals(features: DataFrame) -> DataFrame:
     """Totals for every subset of region, month and alert; ``rolled_up`` has a bit for each omitted.
 
-    Events are totalled per place first, so that the cube multiplies those rows and not the events.
+    A place lies in one region, so distinct places add up across regions. Only month and alert are
+    therefore rolled up per place, and regions afterwards, on far fewer rows.
     """
     events = current_events(features, "dt", "place", "alert", "tsunami", "magnitude")
     per_place = (
         events.dropna(subset="dt")
-        .groupBy("place", F.trunc("dt", "month").alias("month"), "alert")
+        .withColumn("month", F.trunc("dt", "month"))
+        .groupingSets(
+            [["place", "month", "alert"], ["place", "month"], ["place", "alert"], ["place"]],
+            "place",
+            "month",
+            "alert",
+        )
         .agg(
+            F.grouping_id().alias("omitted"),
             F.count("*").alias("events"),
             F.count_if(F.col("tsunami") == 1).alias("tsunami_events"),
             F.count("magnitude").alias("measured"),
@@ -85,19 +93,20 @@ def drill_down_totals(features: DataFrame) -> DataFrame:
             F.max("magnitude").alias("max_magnitude"),
         )
     )
+    kept = ["omitted", "month", "alert"]
     totals = (
         per_place.withColumn("region", region_of(F.col("place")))
-        .cube("region", "month", "alert")
+        .groupingSets([["region", *kept], kept], "region", *kept)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+            (4 * F.grouping("region") + F.col("omitted")).cast("int").alias("rolled_up"),
             F.sum("events").alias("events"),
             F.sum("tsunami_events").alias("tsunami_events"),
-            F.count_distinct("place").alias("places"),
+            F.count("place").alias("places"),
             F.try_divide(F.sum("magnitude_sum"), F.sum("measured")).alias("mean_magnitude"),
             F.max("max_magnitude").alias("max_magnitude"),
         )
     )
-    return totals.select("rolled_up", *totals.drop("rolled_up").columns)
+    return totals.select("rolled_up", *totals.drop("rolled_up", "omitted").columns)
 
 
 def heat_map(features: DataFrame, zoom_levels: Sequence[float] = ZOOM_LEVELS) -> DataFrame:

@@ -30,11 +30,14 @@ def duplicate_reports(features: DataFrame, km: float = 100, seconds: int = 16) -
 
 def alias_groups(features: DataFrame) -> DataFrame:
     """Every id that the feed mentions, with the least id of all that are linked to it."""
-    mentioned = F.coalesce(F.split("properties.ids", ","), F.array())
-    names = F.array_remove(F.array_compact(F.array_prepend(mentioned, F.col("id"))), "")
+    own, mentioned = (F.coalesce(name, F.lit("")) for name in ("id", "properties.ids"))
+    names = F.array_remove(F.concat(F.array(own), F.split(mentioned, ",")), "")
     # Linking a row's names to its least one connects them all without pairing them.
     links = materialize(
-        features.select("id", F.array_min(names).alias("least"), F.explode(names).alias("alias"))
+        features.withColumn("names", names)
+        .withColumn("least", F.array_min("names"))
+        .withColumn("alias", F.explode_outer("names"))
+        .dropna(subset="alias")
         .groupBy("alias", "least")
         .agg(F.bool_or(F.col("alias").eqNullSafe(F.col("id"))).alias("reported"))
     )

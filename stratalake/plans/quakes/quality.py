@@ -10,6 +10,7 @@ from stratalake.functions.text import strip
 from stratalake.functions.times import MINUTE_MS
 from stratalake.operators.ordered import exact_percentile, rank_values
 from stratalake.plans.quakes.events import ALERT_LEVELS, VERSION_ORDER, typed_features
+from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
 
 
@@ -39,7 +40,7 @@ def quality_report(features: DataFrame) -> DataFrame:
 def overwrite_losses(features: DataFrame) -> DataFrame:
     """Per day, the snapshot that wins it and how many of its events no winning snapshot holds."""
     rows = typed_features(features).where(F.col("time_ms").isNotNull())
-    days = (
+    days = materialize(
         rows.groupBy("dt", "run_date")
         .count()
         .groupBy("dt")

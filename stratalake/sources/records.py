@@ -17,7 +17,8 @@ from stratalake.sources import schemas
 from stratalake.sources.lake import Lake
 from stratalake.sources.tables import ddl
 
-RECORD_ORDER = ("run_date", "dataset", "feed_id", "page", "pos")
+DOCUMENT_ORDER = ("run_date", "dataset", "feed_id", "page")
+RECORD_ORDER = (*DOCUMENT_ORDER, "pos")
 
 # Coordinates are not always an array, so they are typed only after parsing.
 FEATURE_RECORD = (

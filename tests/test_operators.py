@@ -91,6 +91,18 @@ def test_exact_median_and_percentile(grouped):
     assert_rows(quantiles, [*expected, ("empty", None, None)])
 
 
+def test_mean_ranks_are_the_same_in_small_and_large_groups(grouped):
+    rows = rows_of(grouped.dropna(subset="v"))
+
+    def mean_rank(row: tuple, column: int) -> float:
+        others = [other[column] for other in rows if other[0] == row[0]]
+        return sum(x < row[column] for x in others) + (others.count(row[column]) + 1) / 2
+
+    ranks = {"position_rank": "position", "v_rank": "v"}
+    ranked = ordered.with_mean_ranks(grouped.dropna(subset="v"), ["g"], ranks, max_window_rows=75)
+    assert_rows(ranked, [(*row, mean_rank(row, 1), mean_rank(row, 2)) for row in rows])
+
+
 def test_lookup_splits_a_hot_key_even_against_grouped_entries(spark, configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.shuffle.partitions", 32)

@@ -10,7 +10,7 @@ from stratalake import cli
 from stratalake.functions.times import TrailingWindow
 from stratalake.plans.quakes import mart, places, reconciliation, revisions, star
 from stratalake.plans.quakes.job import run_quake_job
-from stratalake.sources import schemas
+from stratalake.sources import bronze, schemas
 from tests.builders import RUN, document, feature, features, frame, ms, response, responses
 from tests.comparison import assert_rows, rows_of
 
@@ -109,6 +109,18 @@ def test_command_line_loads_snapshot_files_and_answers_sql(spark, lake, tmp_path
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(6, 7.0)])
 
 
+def test_reports_run_on_tables_extracted_from_a_lake(spark, lake, sent, tmp_path):
+    bronze.land_responses(lake, sent)
+    cli.main(["quakes", lake.root, "--as-of", "2024-01-31"])
+    cli.main(["extract", lake.root, f"{tmp_path}/inputs"])
+    extracted = spark.read.parquet(f"{tmp_path}/inputs/quake_features.parquet")
+    magnitudes = [row.properties.mag for row in extracted.orderBy("feature_seq").collect()]
+    assert magnitudes == [5.1, 6.0, 5.5, 5.2, 5.3, 5.4, 7.0, 5.0, 5.6]
+    cli.main(["query", "regional_summary", f"{tmp_path}/inputs", "--output", f"{tmp_path}/out"])
+    summary = spark.read.parquet(f"{tmp_path}/out").select("country", "events")
+    assert_rows(summary, [("Tonga", 2), (RIDGE, 1), ("Alaska", 2), (None, 1)])
+
+
 def test_mart_needs_facts_on_its_days_but_may_be_empty(spark, lake):
     star.load_facts(lake, features(spark, [quake(5.0, TONGA, "2023-12-31T23:59")]))
     with pytest.raises(ValueError, match="no event facts from 2024-01-01"):
