@@ -123,6 +123,7 @@ def refresh_descriptions(lake: Lake, catalog: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     texts = {name: F.coalesce(listed, stored)[name] for name in INDICATOR_TEXTS}
+    lake.dim_indicator.recover()
     members = lake.dim_indicator.read().join(newest, "indicator_code", "left")
     refreshed = materialize(members.withColumns({"action": action, **texts}))
     if not refreshed.where(F.col("action") == "updated").isEmpty():

@@ -6,6 +6,7 @@ splittable however small and many the documents are.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -24,6 +25,8 @@ from stratalake.sources import schemas
 from stratalake.sources.lake import Lake
 from stratalake.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 DOCUMENT_KEY = tuple(schemas.DOCUMENT_KEY)
 FETCH_ORDER = ("fetched_at", "response_id")
 
@@ -104,7 +107,10 @@ def read_documents(
     lake: Lake, datasets: Sequence[str], run_dates: Iterable[date] | None = None
 ) -> DataFrame:
     """The landed documents of some datasets and run dates; of all run dates by default."""
-    days = landed_run_dates(lake, datasets) if run_dates is None else run_dates
+    landed = set(landed_run_dates(lake, datasets))
+    days = landed if run_dates is None else set(run_dates)
+    for day in sorted(days - landed):
+        logger.warning("Bronze holds no %s documents for %s", " or ".join(datasets), day)
     return lake.documents.read_partitions(product(datasets, days))
 
 

@@ -61,15 +61,15 @@ class Lake:
         return {name: getattr(self, name) for name in STORED_AS}
 
     def restore(self, data_dir: str, *names: str) -> Lake:
-        """Fill the named silver tables with their stored contents from a folder of input tables."""
-        tables = self.star_tables
-        run_together(
-            self.spark,
-            (
-                partial(tables[name].replace, read_input(self.spark, data_dir, STORED_AS[name]))
-                for name in names
-            ),
-        )
+        """Fill empty silver tables with their stored contents from a folder of input tables."""
+
+        def fill(name: str) -> None:
+            table = self.star_tables[name]
+            if table.folder.names():
+                raise FileExistsError(f"{table.path} is not empty")
+            table.append(read_input(self.spark, data_dir, STORED_AS[name]))
+
+        run_together(self.spark, (partial(fill, name) for name in names))
         return self
 
     def table(

@@ -20,6 +20,7 @@ def extend_dimension(table: Table, sightings: DataFrame, dimension: Dimension) -
 
     Stored files are never rewritten, so repeating a load, finished or not, is harmless.
     """
+    table.recover()
     added = new_members(table.read(), sightings, dimension)
     if not table.exists() or not added.isEmpty():
         table.append(added)

@@ -16,7 +16,7 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._as_path(self.path)
+        self._location = self._as_path(f"{self.path}/")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._location.getFileSystem(settings)
 

@@ -8,16 +8,21 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalake.functions.text import sql_name
+from stratalake.operators.joins import lookup
 from stratalake.runtime import MIN_TASK_SIZE, default_settings
 from stratalake.sources.storage import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Folders inside a table, hidden from readers, for writes that a stop must not leave half done.
+PENDING_APPENDS = "_appends"
 SAFETY_COPIES = "_rewrites"
 
 # JSON drops microseconds unless told otherwise.
@@ -26,7 +31,7 @@ FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A mapping from column names to types as a schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{sql_name(name)} {kind}" for name, kind in columns.items())
 
 
 def partition_text(value: object) -> str:
@@ -67,7 +72,10 @@ class Table:
 
     def read(self, ignore_corrupt_files: bool = False) -> DataFrame:
         """All rows; none if the table does not exist yet."""
-        return self.read_folders([self.path] if self.exists() else [], ignore_corrupt_files)
+        if self.exists():
+            return self.read_folders([self.path], ignore_corrupt_files)
+        previous = self._swapped_out()
+        return previous.read(ignore_corrupt_files) if previous else self.read_folders([])
 
     def partitions(self) -> dict[tuple[str, ...], str]:
         """The folder of every partition, by the partition's values as text."""
@@ -96,8 +104,8 @@ class Table:
     def read_folders(self, paths: Sequence[str], ignore_corrupt_files: bool = False) -> DataFrame:
         """The rows under some of the table's folders, as one scan."""
         if not paths:
-            nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in self.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).where(F.lit(False))
+            nulls = (f"NULL AS {sql_name(name)}" for name in self.columns)
+            return self._declared(self.spark.range(0).selectExpr(*nulls)).limit(0)
         reader = self.spark.read.format(self.format).schema(ddl(self.columns))
         reader = reader.options(basePath=self.path, mode="FAILFAST", **FORMAT_OPTIONS[self.format])
         reader = reader.option("ignoreCorruptFiles", ignore_corrupt_files)
@@ -111,6 +119,13 @@ class Table:
         """Add rows and leave all stored files as they are."""
         self._write(rows, "append", "static", keep_layout)
 
+    def append_whole(self, rows: DataFrame) -> None:
+        """Append to an unpartitioned table so that, after ``recover``, it has all rows or none."""
+        with self.folder.child(PENDING_APPENDS).workspace() as workspace:
+            replace(self, path=f"{workspace.path}/rows").append(rows)
+            workspace.publish_text("complete", "")
+            self._take_files(workspace.child("rows"))
+
     def replace(self, rows: DataFrame, keep_layout: bool = False) -> None:
         """Replace the whole table by rows that come from other tables."""
         self._write(rows, "overwrite", "static", keep_layout)
@@ -141,40 +156,55 @@ class Table:
             self._write(saved, "overwrite", "dynamic", bool(order_by), rows_per_file)
 
     def recover(self) -> None:
-        """Restore the partitions that a stopped ``rewrite_partitions`` left missing."""
-        copies = self.folder.child(SAFETY_COPIES)
-        for workspace in map(copies.child, copies.names()):
-            names = workspace.names()
-            if "complete" in names and "recovered" not in names:
-                saved = Table(self.spark, f"{workspace.path}/rows", self.columns).read()
-                present = self.read().select(*self.partition_by).distinct()
-                self.replace_partitions(saved.join(present, list(self.partition_by), "left_anti"))
-                workspace.publish_text("recovered", "")
+        """Mend what a stopped ``swap_in``, ``append_whole`` or ``rewrite_partitions`` left."""
+        if not self.exists() and (previous := self._swapped_out()):
+            previous.folder.move_to(self.path)
+        repairs = {PENDING_APPENDS: self._take_files, SAFETY_COPIES: self._restore_missing}
+        for kind, repair in repairs.items():
+            leftovers = self.folder.child(kind)
+            for workspace in map(leftovers.child, leftovers.names()):
+                names = workspace.names()
+                if "complete" in names and "recovered" not in names:
+                    repair(workspace.child("rows"))
+                    workspace.publish_text("recovered", "")
 
     def swap_in(self, rows: DataFrame) -> str:
         """Replace the whole table by rows that were computed from it.
 
         The new files are complete before the old ones are touched, so a failure leaves the table
-        as it was. The old files are kept beside the table; their path is returned.
+        readable as it was. The old files are kept beside the table; their path is returned.
         """
         stamp = uuid.uuid4().hex
-        draft = Table(
-            self.spark, f"{self.path}.next-{stamp}", self.columns, self.partition_by, self.format
-        )
-        previous = Folder(self.spark, f"{self.path}.previous-{stamp}")
+        draft = replace(self, path=f"{self.path}.next-{stamp}")
         draft.append(rows)
-        self.folder.move_to(previous.path)
-        try:
-            draft.folder.move_to(self.path)
-        except BaseException:
-            previous.move_to(self.path)
-            raise
-        return previous.path
+        self.folder.move_to(f"{self.path}.previous-{stamp}")
+        draft.folder.move_to(self.path)
+        return f"{self.path}.previous-{stamp}"
+
+    def _take_files(self, written: Folder) -> None:
+        for name in written.names():
+            if name.startswith("part-"):
+                written.child(name).move_to(f"{self.path}/{name}")
+
+    def _restore_missing(self, copy: Folder) -> None:
+        saved = Table(self.spark, copy.path, self.columns).read()
+        present = self.read().select(*self.partition_by).distinct()
+        self.replace_partitions(lookup(saved, present, self.partition_by, "left_anti"))
+
+    def _swapped_out(self) -> Table | None:
+        """The old table, if a ``swap_in`` moved it aside and stopped before its draft took over."""
+        parent, _, name = self.folder.address.rpartition("/")
+        siblings = Folder(self.spark, parent).names()
+        for sibling in siblings:
+            stamp = sibling.removeprefix(f"{name}.previous-")
+            if f"{name}.next-{stamp}" in siblings:
+                return replace(self, path=f"{parent}/{sibling}")
+        return None
 
     def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
-        )
+        quoted = {sql_name(name): kind for name, kind in self.columns.items()}
+        casts = (f"cast({name} AS {kind}) AS {name}" for name, kind in quoted.items())
+        return rows.selectExpr(*casts)
 
     def _write(
         self,

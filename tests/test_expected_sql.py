@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import importlib
-from concurrent.futures import ThreadPoolExecutor
 from importlib.util import find_spec
 
 import pytest
@@ -11,6 +10,7 @@ import pytest
 from stratalake.cli import find_queries
 from tests.awkward import AwkwardTables, write_tables
 from tests.comparison import assert_same_table, run_sql
+from tests.concurrency import start_selected
 
 QUERIES = find_queries()
 
@@ -29,17 +29,10 @@ def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """Starts the selected queries a few at a time; on tables this small they mostly wait."""
-
     def run(name: str, tables: str):
         return QUERIES[name](spark, folders[tables]).toArrow()
 
-    cases = [
-        item.callspec.params for item in request.session.items if "results" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from start_selected(request, run, "name", "tables")
 
 
 @pytest.mark.parametrize("tables", ["given", "awkward"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from contextlib import suppress
 from datetime import date
 
@@ -14,6 +15,7 @@ from stratalake.streaming import expected_sql, indicators, replay
 from tests.awkward import AwkwardTables, write_tables
 from tests.builders import frame
 from tests.comparison import assert_rows, assert_same_table, run_sql
+from tests.concurrency import start_selected
 
 STREAMS = {name: query for name, query in find_queries().items() if name.startswith("stream_")}
 
@@ -23,17 +25,19 @@ def data_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=2).tables())
 
 
-@pytest.fixture
-def batches(monkeypatch, configure) -> list[int]:
-    """The ids of the batches run. Batch 1 crashes once, after its writes and before its commit."""
-    configure("spark.sql.shuffle.partitions", 2)
-    seen, for_each_batch, run_available = [], DataStreamWriter.foreachBatch, replay.run_available
+@pytest.fixture(scope="class")
+def crashed_runs(request, spark, data_dir):
+    """Each stream's batch ids and result, if batch 1 crashes once between its writes and commit."""
+    for_each_batch, run_available = DataStreamWriter.foreachBatch, replay.run_available
+    current = threading.local()
 
     def crashing(writer, sink):
+        batches = current.batches
+
         def write_then_crash(rows, batch_id):
             sink(rows, batch_id)
-            seen.append(batch_id)
-            if seen == [0, 1]:
+            batches.append(batch_id)
+            if batches == [0, 1]:
                 raise OSError("the process is gone")
 
         return for_each_batch(writer, write_then_crash)
@@ -43,17 +47,23 @@ def batches(monkeypatch, configure) -> list[int]:
             return run_available(lake, writers)
         run_available(lake, writers)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing)
-    for module in (replay, indicators):
-        monkeypatch.setattr(module, "run_available", restarting)
-    return seen
+    def run(name: str):
+        current.batches = []
+        return current.batches, STREAMS[name](spark, data_dir, deliveries=4).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
+        for module in (replay, indicators):
+            patch.setattr(module, "run_available", restarting)
+        yield from start_selected(request, run, "name")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_replayed_batch_neither_loses_nor_repeats_rows(spark, data_dir, batches, name):
-    result = STREAMS[name](spark, data_dir, deliveries=4).toArrow()
-    assert batches[:5] == [0, 1, 1, 2, 3]
-    assert_same_table(result, run_sql(getattr(expected_sql, name.upper()), data_dir))
+class TestCrashBeforeCommit:
+    @pytest.mark.parametrize("name", STREAMS)
+    def test_the_replayed_batch_neither_loses_nor_repeats_rows(self, name, crashed_runs, data_dir):
+        batches, result = crashed_runs[(name,)].result()
+        assert batches[:5] == [0, 1, 1, 2, 3]
+        assert_same_table(result, run_sql(getattr(expected_sql, name.upper()), data_dir))
 
 
 def test_deliveries_follow_the_order_and_hold_every_row(spark, lake):

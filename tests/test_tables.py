@@ -17,6 +17,7 @@ from stratalake.operators.dimensions import Dimension
 from stratalake.plans.warehouse.compaction import compact
 from stratalake.sources import catalog
 from stratalake.sources.merges import extend_dimension
+from stratalake.sources.storage import Folder
 from stratalake.sources.tables import Table
 from tests.builders import data_files, frame
 from tests.comparison import assert_rows
@@ -158,6 +159,49 @@ def test_dimension_continues_after_the_greatest_number_and_never_changes(spark,
     assert data_files(members.path) == files
 
 
+def test_a_stop_in_the_middle_of_a_swap_never_restarts_the_numbering(spark, lake, monkeypatch):
+    members, stored = lake.table("dim", LEVEL.columns), [("LVL-07", "a", "old")]
+    members.append(frame(spark, LEVEL.columns, stored))
+    move = Folder.move_to
+
+    def stop_before_the_second_move(folder, path):
+        if path == members.path:
+            raise KeyboardInterrupt
+        move(folder, path)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move_to", stop_before_the_second_move)
+        members.swap_in(members.read().withColumn("note", F.lit("new")))
+    assert_rows(members.read(), stored)
+    sightings = frame(spark, "level string, note string, arrival int", [("b", None, 1)])
+    extend_dimension(members, sightings, LEVEL)
+    assert_rows(members.read(), [*stored, ("LVL-08", "b", None)])
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_stop_in_the_middle_of_an_append_leaves_no_gaps(spark, lake, monkeypatch):
+    members, move = lake.table("dim", LEVEL.columns), Folder.move_to
+    sightings = spark.range(1, 81).selectExpr("string(id) level", "'' note", "id arrival")
+
+    def lose_the_first_file_and_stop(folder, path):
+        if "part-00000" not in path:
+            move(folder, path)
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move_to", lose_the_first_file_and_stop)
+        extend_dimension(members, sightings, LEVEL)
+    assert 0 < members.read().count() < 80
+    extend_dimension(members, sightings, LEVEL)
+    assert_rows(members.read(), [(f"LVL-{n:02d}", str(n), "") for n in range(1, 81)])
+
+
+def test_restoring_never_overwrites_a_table(lake, data_root):
+    lake.restore(str(data_root / "sf0.001"), "dim_alert")
+    with pytest.raises(FileExistsError):
+        lake.restore(str(data_root / "sf0.001"), "dim_alert")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
