@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from stratalake.functions.geo import map_cell, wrap_cell_x
 from stratalake.functions.numbers import json_literal
 from stratalake.functions.times import EPOCH, day_number
 from stratalake.operators.joins import lookup
-from stratalake.operators.statistics import sum_over_batches
+from stratalake.operators.poisson import fit_additive_rates
 from stratalake.plans.quakes.events import located_events
 from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
@@ -38,9 +39,7 @@ AGE_BANDS = (1, 3, 7, 28)
 MEMORY_DAYS = AGE_BANDS[-1]
 AGE_BAND_OF = np.searchsorted(AGE_BANDS, np.arange(1, MEMORY_DAYS + 1))
 KERNEL_SHAPE = (len(MAGNITUDE_BANDS) + 1, 2, len(AGE_BANDS))
-
-MAX_PASSES = 30
-MIN_GAIN_PER_EVENT = 1e-5
+NEXT_CELLS = 8
 
 
 @dataclass(frozen=True)
@@ -55,13 +54,19 @@ class TriggerModel:
 
     def family_sizes(self, days: int) -> np.ndarray:
         """For an event on each of ``days`` days: itself and its expected descendants in them."""
-        per_age = (self.band_shares @ (self.kernel[:, 0] + 8 * self.kernel[:, 1]))[AGE_BAND_OF]
+        all_cells = self.kernel[:, 0] + NEXT_CELLS * self.kernel[:, 1]
+        per_age = (self.band_shares @ all_cells)[AGE_BAND_OF]
         sizes = np.ones(days)
         for day in reversed(range(days)):
             later = sizes[day + 1 : day + 1 + MEMORY_DAYS]
             sizes[day] += per_age[: len(later)] @ later
         return sizes
 
+    def descendants(self, days: int) -> np.ndarray:
+        """What a known event leads to in the next ``days``, by band, same or next cell, and age."""
+        per_day = np.pad(self.kernel[..., AGE_BAND_OF], [(0, 0), (0, 0), (0, days - 1)])
+        return sliding_window_view(per_day, days, axis=-1) @ self.family_sizes(days)
+
 
 def cell_days(features: DataFrame, cell_degrees: float) -> DataFrame:
     """The number of ``events`` per map cell, ``day`` number and magnitude ``band``."""
@@ -86,7 +91,7 @@ def fit_triggering(counts: DataFrame, cell_degrees: float) -> TriggerModel:
         events[band] += number
         for age, age_band in enumerate(AGE_BAND_OF, start=1):
             if day + age in observed:
-                reach[band, :, age_band] += (number, 8 * number)
+                reach[band, :, age_band] += (number, NEXT_CELLS * number)
     if not observed:
         return TriggerModel(0.0, 0.0, reach, events, 1)
 
@@ -96,11 +101,9 @@ def fit_triggering(counts: DataFrame, cell_degrees: float) -> TriggerModel:
     exposed = np.maximum([all_cell_days, active.count(), *reach.ravel()], 1)
 
     first_guess = events.sum() * np.array([0.05, 0.45, *np.full(reach.size, 0.5 / reach.size)])
-    floor, background, *kernel = _likeliest_shares(active, exposed, first_guess) / exposed
-    kernel = np.reshape(kernel, KERNEL_SHAPE)
-    return TriggerModel(
-        float(floor), float(background), kernel, events / events.sum(), len(observed)
-    )
+    rates = fit_additive_rates(active, exposed, first_guess)
+    (floor, background), kernel = rates[:2].tolist(), rates[2:].reshape(KERNEL_SHAPE)
+    return TriggerModel(floor, background, kernel, events / events.sum(), len(observed))
 
 
 def _grid_shape(cell_degrees: float) -> tuple[int, int]:
@@ -108,6 +111,14 @@ def _grid_shape(cell_degrees: float) -> tuple[int, int]:
     return int(360 / cell_degrees), int(90 // cell_degrees - -90 // cell_degrees) + 1
 
 
+def _all_cells(spark: SparkSession, cell_degrees: float) -> DataFrame:
+    columns, rows = _grid_shape(cell_degrees)
+    return spark.range(columns * rows).select(
+        (F.col("id") % columns - columns // 2).cast("int").alias("cell_x"),
+        (F.floor(F.col("id") / columns) + int(-90 // cell_degrees)).cast("int").alias("cell_y"),
+    )
+
+
 def _neighbourhood(counts: DataFrame, cell_degrees: float) -> DataFrame:
     """Counts as seen from their own cell and the eight next to it, by kind of ``source``."""
     steps = F.explode(F.sequence(F.lit(-1), F.lit(1)))
@@ -156,45 +167,6 @@ def _exposures(counts: DataFrame, cell_degrees: float, observed_days: int) -> Da
     return exposures.selectExpr("events", "1 AS floor", "activity", *triggers)
 
 
-def _likeliest_shares(active: DataFrame, exposed: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """How many events each cause explains, by Newton's method with one pass per step."""
-    size = len(shares)
-
-    def evaluate(trial: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        def terms(batch: np.ndarray) -> np.ndarray:
-            events, causes = batch[:, 0], batch[:, 1:] / exposed
-            rates = causes @ trial
-            relative = causes / rates[:, None]
-            curvature = relative.T @ (events[:, None] * relative)
-            return np.concatenate([[events @ np.log(rates)], events @ relative, curvature.ravel()])
-
-        sums = sum_over_batches(active, terms, (1 + size + size * size,))
-        return sums[0] - trial.sum(), sums[1 : 1 + size] - 1, sums[1 + size :].reshape(size, size)
-
-    best, trial = -np.inf, shares
-    for _ in range(MAX_PASSES):
-        likelihood, slope, curvature = evaluate(trial)
-        if likelihood < best:
-            trial = (trial + shares) / 2
-            continue
-        best, shares = likelihood, trial
-        step = _newton_step(slope, curvature, lowest=-0.95 * shares)
-        trial = shares + step
-        if slope @ step < MIN_GAIN_PER_EVENT * shares.sum():
-            return trial
-    return shares
-
-
-def _newton_step(slope: np.ndarray, curvature: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-    """The best step for a quadratic with that slope and curvature, nowhere below ``lowest``."""
-    step = lowest.copy()
-    for _ in range(200):
-        for cause in np.flatnonzero(curvature.diagonal()):
-            change = (slope[cause] - curvature[cause] @ step) / curvature[cause, cause]
-            step[cause] = max(step[cause] + change, lowest[cause])
-    return step
-
-
 def forecast_cells(
     features: DataFrame, as_of: date | None = None, days: int = 7, cell_degrees: float = 1.0
 ) -> DataFrame:
@@ -209,13 +181,8 @@ def forecast_cells(
     counts = materialize(cell_days(features, cell_degrees).where(F.col("day") <= today))
     model = fit_triggering(counts, cell_degrees)
 
-    families = model.family_sizes(days)
-    by_age = np.pad(model.kernel[..., AGE_BAND_OF], [(0, 0), (0, 0), (0, days)])
-    offspring = np.stack(
-        [by_age[..., age : age + days] @ families for age in range(MEMORY_DAYS)], -1
-    )
     position = F.col("source") * MEMORY_DAYS + today - F.col("source_day")
-    per_event = json_literal(offspring.ravel().tolist())[position]
+    per_event = json_literal(model.descendants(days).ravel().tolist())[position]
     triggered = (
         _neighbourhood(counts.where(F.col("day") > today - MEMORY_DAYS), cell_degrees)
         .groupBy(*CELL)
@@ -223,21 +190,17 @@ def forecast_cells(
     )
     active_days = counts.groupBy(*CELL).agg(F.count_distinct("day").alias("active_days"))
 
-    columns, rows = _grid_shape(cell_degrees)
-    grid = features.sparkSession.range(columns * rows).select(
-        (F.col("id") % columns - columns // 2).cast("int").alias("cell_x"),
-        (F.floor(F.col("id") / columns) + int(-90 // cell_degrees)).cast("int").alias("cell_y"),
-    )
     daily_rate = model.floor + model.background * F.col("active_days") / model.observed_days
     return (
-        grid.join(active_days, list(CELL), "left")
+        _all_cells(features.sparkSession, cell_degrees)
+        .join(active_days, list(CELL), "left")
         .join(triggered, list(CELL), "left")
         .fillna(0)
         .select(
             *CELL,
             F.lit(as_of + timedelta(days=1)).alias("first_day"),
             F.lit(as_of + timedelta(days=days)).alias("last_day"),
-            (daily_rate * float(families.sum())).alias("background_events"),
+            (daily_rate * float(model.family_sizes(days).sum())).alias("background_events"),
             "triggered_events",
         )
         .withColumn("expected_events", F.col("background_events") + F.col("triggered_events"))

@@ -23,7 +23,7 @@ def extend_dimension(table: Table, sightings: DataFrame, dimension: Dimension) -
     table.recover()
     added = new_members(table.read(), sightings, dimension)
     if not table.exists() or not added.isEmpty():
-        table.append(added)
+        table.append_whole(added)
 
 
 def merge_history(

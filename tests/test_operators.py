@@ -8,11 +8,22 @@ import statistics
 from collections import defaultdict
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stratalake.operators import dedupe, fuzzy, graphs, joins, ordered, overlaps, reshape, sessions
+from stratalake.operators import (
+    dedupe,
+    fuzzy,
+    graphs,
+    joins,
+    ordered,
+    overlaps,
+    poisson,
+    reshape,
+    sessions,
+)
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 
@@ -164,6 +175,17 @@ def test_shared_slots_are_complete_for_every_frequent_pair(spark, draw):
     assert sorted(found) == sorted(whole)
 
 
+def test_additive_poisson_fit_recovers_its_rates(spark):
+    random_numbers = np.random.default_rng(1)
+    causes = random_numbers.exponential(size=(20_000, 4)) * [1, 1, 1, 0]
+    rates = [0.5, 0.0, 2.0, 0.0]
+    events = random_numbers.poisson(causes @ rates)
+    with_events = np.column_stack([events, causes])[events > 0].tolist()
+    rows = frame(spark, "n double, a double, b double, c double, d double", with_events)
+    fitted = poisson.fit_additive_rates(rows, np.maximum(causes.sum(0), 1), np.full(4, 1e4))
+    assert fitted == pytest.approx(rates, abs=0.03)
+
+
 def edit_distance(first: str, second: str) -> int:
     if not first or not second:
         return len(first + second)
