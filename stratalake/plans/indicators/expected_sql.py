@@ -111,6 +111,12 @@ judged AS (
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
 
+MISSING_CODE_REPORT = f"""
+SELECT reason, if(reason = 'unknown_country', country_code, indicator_code) AS code,
+       count(*) AS records, min(run_date) AS first_run, max(run_date) AS last_run
+FROM ({QUARANTINE_OBSERVATIONS}) WHERE reason LIKE 'unknown%' GROUP BY 1, 2
+"""
+
 RELEASABLE_OBSERVATIONS = f"""
 WITH {OBSERVATIONS},
 countries AS (

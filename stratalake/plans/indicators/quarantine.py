@@ -1,4 +1,4 @@
-"""The records that the fact load drops, and those of them that could be loaded by now."""
+"""The records that the fact load drops: all of them, the codes they lack, and what has changed."""
 
 from __future__ import annotations
 
@@ -14,8 +14,7 @@ from stratalake.sources.lake import Lake
 
 def releasable(lake: Lake, rejects: DataFrame) -> DataFrame:
     """The rejects that only lacked a code which has since arrived, on the run ``known_from``."""
-    waiting = typed_observations(rejects.where(F.col("reason").isin(*star.UNMATCHED_REASONS)))
-    waiting = waiting.withColumn("known_from", F.col("run_date"))
+    waiting = _unmatched(rejects).withColumn("known_from", F.col("run_date"))
     for table, key in ((lake.dim_country, "country_code"), (lake.dim_indicator, "indicator_code")):
         known = lookup(waiting, table.read().select(key, "first_run"), key, "inner")
         later = F.greatest("known_from", "first_run")
@@ -23,6 +22,25 @@ def releasable(lake: Lake, rejects: DataFrame) -> DataFrame:
     return waiting
 
 
+def missing_codes(rejects: DataFrame) -> DataFrame:
+    """Per reason and code that a dimension lacked: the figures that this cost, and when."""
+    is_country = F.col("reason") == "unknown_country"
+    code = F.when(is_country, F.col("country_code")).otherwise(F.col("indicator_code"))
+    return (
+        _unmatched(rejects)
+        .groupBy("reason", code.alias("code"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("run_date").alias("first_run"),
+            F.max("run_date").alias("last_run"),
+        )
+    )
+
+
+def _unmatched(rejects: DataFrame) -> DataFrame:
+    return typed_observations(rejects.where(F.col("reason").isin(*star.UNMATCHED_REASONS)))
+
+
 def _screen_into(lake: Lake, data_dir: str) -> DataFrame:
     observations = read_input(lake.spark, data_dir, "indicator_observations")
     star.load_dimensions(lake, observations, read_input(lake.spark, data_dir, "indicator_catalog"))
@@ -42,3 +60,8 @@ def releasable_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return releasable(lake, _screen_into(lake, data_dir)).select(
         "obs_seq", "run_date", "country_code", "indicator_code", "year", "value", "known_from"
     )
+
+
+def missing_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which unknown countries and indicators cost the most figures, and in which runs."""
+    return missing_codes(_screen_into(Lake.scratch(spark), data_dir))
