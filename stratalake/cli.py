@@ -18,10 +18,11 @@ from stratalake.functions.times import TrailingWindow
 from stratalake.plans.indicators.job import run_indicator_job
 from stratalake.plans.ingest.extraction import extract_inputs
 from stratalake.plans.quakes.job import run_quake_job
+from stratalake.plans.warehouse.backfill import backfill_lake
 from stratalake.plans.warehouse.compaction import FILE_BYTES, compact
 from stratalake.plans.warehouse.registration import register_lake
 from stratalake.session import build_session
-from stratalake.sources.bronze import read_snapshot_files
+from stratalake.sources.bronze import land_responses, read_snapshot_files
 from stratalake.sources.lake import Lake
 from stratalake.sources.schemas import RESPONSES
 from stratalake.sources.tables import ddl
@@ -78,6 +79,13 @@ def _indicators(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Published {mart.read().count()} rows to {mart.path}")
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake, responses = Lake(spark, options.root), _responses(spark, options)
+    if responses is not None:
+        land_responses(lake, responses)
+    backfill_lake(lake, options.runs_per_step, options.retry_delay)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact(Lake(spark, options.root).fact_earthquake, "time", options.file_bytes, options.day)
 
@@ -121,8 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False)
     on_lake.add_argument("root", help="the folder of the lake")
 
-    loading = argparse.ArgumentParser(add_help=False, parents=[on_lake])
-    source = loading.add_mutually_exclusive_group()
+    landing = argparse.ArgumentParser(add_help=False, parents=[on_lake])
+    source = landing.add_mutually_exclusive_group()
     source.add_argument("--responses", metavar="PATH", help="a Parquet table of source responses")
     source.add_argument(
         "--snapshots",
@@ -131,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("DATASET", "PATH"),
         help="a folder of JSON files with the run date in their names; repeatable",
     )
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[landing])
     loading.add_argument(
         "--run-date", type=date.fromisoformat, action="append", help="repeatable; default: all"
     )
@@ -160,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     indicators.add_argument("--keep-absent-metrics", action="store_true", help="keep all columns")
 
+    backfill = command("backfill", _backfill, "load all runs, resuming after any stop", landing)
+    backfill.add_argument("--runs-per-step", type=int, default=30, help="runs loaded in one pass")
+    backfill.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS")
+
     compaction = command("compact", _compact, "compact the daily event facts", on_lake)
     compaction.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="target file size")
     compaction.add_argument(

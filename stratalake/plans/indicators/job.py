@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -18,6 +18,18 @@ from stratalake.sources.schemas import CATALOG_DATASET, OBSERVATION_DATASETS
 from stratalake.sources.tables import Table
 
 
+def read_observations(lake: Lake, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """The records of those runs in bronze, parsed once; unusable documents are set aside."""
+    documents = bronze.read_documents(lake, OBSERVATION_DATASETS, run_dates)
+    return records.parse_observations(documents, records.quarantine_documents(lake, "observation"))
+
+
+def read_catalog(lake: Lake, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """The catalog entries of those runs, likewise."""
+    documents = bronze.read_documents(lake, [CATALOG_DATASET], run_dates)
+    return records.parse_catalog(documents, records.quarantine_documents(lake, "catalog"))
+
+
 def run_indicator_job(
     lake: Lake,
     responses: DataFrame | None,
@@ -32,16 +44,8 @@ def run_indicator_job(
     if responses is not None:
         bronze.land_responses(lake, responses, [*OBSERVATION_DATASETS, CATALOG_DATASET], run_dates)
 
-    def read(kind: str, parse: Callable, *datasets: str) -> DataFrame:
-        documents = bronze.read_documents(lake, datasets, run_dates)
-        return parse(documents, records.quarantine_documents(lake, kind))
-
     observations, catalog = run_together(
-        lake.spark,
-        [
-            partial(read, "observation", records.parse_observations, *OBSERVATION_DATASETS),
-            partial(read, "catalog", records.parse_catalog, CATALOG_DATASET),
-        ],
+        lake.spark, (partial(read, lake, run_dates) for read in (read_observations, read_catalog))
     )
     star.load_dimensions(lake, observations, catalog, RECORD_ORDER, RECORD_ORDER)
     star.load_facts(lake, observations, RECORD_ORDER)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from stratalake.functions.documents import EVENT_DATASET, record_count
 from stratalake.plans.indicators.figures import typed_catalog, typed_observations
+from stratalake.plans.indicators.job import read_observations
 from stratalake.plans.quakes.events import typed_features
+from stratalake.plans.quakes.job import read_features
 from stratalake.sources import bronze, records
 from stratalake.sources.bronze import DOCUMENT_KEY
 from stratalake.sources.inputs import read_input
@@ -48,9 +50,7 @@ def land_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed GeoJSON documents into typed rows that know their document and position."""
-    lake = lake_with_landed(spark, data_dir, EVENT_DATASET)
-    documents = bronze.read_documents(lake, [EVENT_DATASET])
-    features = records.parse_features(documents, records.quarantine_documents(lake, "event"))
+    features = read_features(lake_with_landed(spark, data_dir, EVENT_DATASET))
     return typed_features(features, clean=None).select(
         "run_date",
         "feed_id",
@@ -66,10 +66,7 @@ def read_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_observation_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed GDP and population envelopes into one typed table."""
-    lake = lake_with_landed(spark, data_dir, *OBSERVATION_DATASETS)
-    documents = bronze.read_documents(lake, OBSERVATION_DATASETS)
-    set_aside = records.quarantine_documents(lake, "observation")
-    observations = records.parse_observations(documents, set_aside)
+    observations = read_observations(lake_with_landed(spark, data_dir, *OBSERVATION_DATASETS))
     return typed_observations(observations).select(
         *DOCUMENT_KEY,
         "pos",

@@ -17,6 +17,12 @@ from stratalake.sources.lake import Lake
 from stratalake.sources.tables import Table
 
 
+def read_features(lake: Lake, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """The features of those runs in bronze, parsed once; unusable documents are set aside."""
+    documents = bronze.read_documents(lake, [EVENT_DATASET], run_dates)
+    return records.parse_features(documents, records.quarantine_documents(lake, "event"))
+
+
 def run_quake_job(
     lake: Lake,
     responses: DataFrame | None,
@@ -33,9 +39,7 @@ def run_quake_job(
     if responses is not None:
         bronze.land_responses(lake, responses, [EVENT_DATASET], run_dates)
 
-    documents = bronze.read_documents(lake, [EVENT_DATASET], run_dates)
-    features = records.parse_features(documents, records.quarantine_documents(lake, "event"))
-    features = cleanse(features, min_magnitude, event_types)
+    features = cleanse(read_features(lake, run_dates), min_magnitude, event_types)
     star.load_dimensions(lake, features, records.RECORD_ORDER)
     star.load_facts(lake, features)
     return mart.publish_mart(lake, window)

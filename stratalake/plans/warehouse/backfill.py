@@ -6,16 +6,21 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalake.operators.runs import of_runs
+from stratalake.functions.documents import EVENT_DATASET
 from stratalake.plans.indicators import star as indicator_star
-from stratalake.plans.indicators.figures import CATALOG_ORDER, OBSERVATION_ORDER
+from stratalake.plans.indicators.job import read_catalog, read_observations
 from stratalake.plans.quakes import star as quake_star
-from stratalake.plans.quakes.events import ARRIVAL_ORDER
+from stratalake.plans.quakes.job import read_features
+from stratalake.sources.bronze import landed_run_dates
 from stratalake.sources.lake import Lake
+from stratalake.sources.records import RECORD_ORDER
+from stratalake.sources.schemas import CATALOG_DATASET, OBSERVATION_DATASETS
 from stratalake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -23,6 +28,7 @@ logger = logging.getLogger(__name__)
 PROGRESS = {"run_date": "date", "stage": "string", "finished_at": "timestamp"}
 
 RunDates = Sequence[date]
+Reader = Callable[[RunDates], DataFrame]
 Stages = Mapping[str, Callable[[RunDates], object]]
 
 
@@ -61,25 +67,40 @@ def run_backfill(
             )
 
 
-def quake_stages(lake: Lake, features: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Stages:
+def quake_stages(lake: Lake, features: Reader, order: Sequence[str]) -> Stages:
     """The stages that load event features: dimensions, then the facts that use them."""
     return {
-        "dimensions": lambda runs: quake_star.load_dimensions(lake, of_runs(features, runs), order),
-        "facts": lambda runs: quake_star.load_facts(lake, of_runs(features, runs)),
+        "dimensions": lambda runs: quake_star.load_dimensions(lake, features(runs), order),
+        "facts": lambda runs: quake_star.load_facts(lake, features(runs)),
     }
 
 
 def indicator_stages(
     lake: Lake,
-    observations: DataFrame,
-    catalog: DataFrame,
-    order: Sequence[str] = OBSERVATION_ORDER,
-    catalog_order: Sequence[str] = CATALOG_ORDER,
+    observations: Reader,
+    catalog: Reader,
+    order: Sequence[str],
+    catalog_order: Sequence[str],
 ) -> Stages:
     """The stages that load indicator records: dimensions, then the facts that use them."""
     return {
         "dimensions": lambda runs: indicator_star.load_dimensions(
-            lake, of_runs(observations, runs), of_runs(catalog, runs), order, catalog_order
+            lake, observations(runs), catalog(runs), order, catalog_order
         ),
-        "facts": lambda runs: indicator_star.load_facts(lake, of_runs(observations, runs), order),
+        "facts": lambda runs: indicator_star.load_facts(lake, observations(runs), order),
     }
+
+
+def backfill_lake(lake: Lake, runs_per_step: int, retry_delay_seconds: float = 0) -> None:
+    """Load both star schemas with every run in bronze that no earlier backfill has finished."""
+    features, observations, catalog = (
+        partial(read, lake) for read in (read_features, read_observations, read_catalog)
+    )
+    quakes = quake_stages(lake, features, RECORD_ORDER)
+    indicators = indicator_stages(lake, observations, catalog, RECORD_ORDER, RECORD_ORDER)
+    for job, stages, datasets in (
+        ("quakes", quakes, [EVENT_DATASET]),
+        ("indicators", indicators, [*OBSERVATION_DATASETS, CATALOG_DATASET]),
+    ):
+        steps = batched(landed_run_dates(lake, datasets), runs_per_step)
+        run_backfill(progress_table(lake, job), stages, steps, retry_delay_seconds)

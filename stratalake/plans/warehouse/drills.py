@@ -7,12 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.operators.runs import distinct_values, of_runs
 from stratalake.plans.indicators import star as indicator_star
+from stratalake.plans.indicators.figures import CATALOG_ORDER, OBSERVATION_ORDER
+from stratalake.plans.quakes.events import ARRIVAL_ORDER
 from stratalake.plans.warehouse.backfill import (
     RunDates,
     Stages,
@@ -59,7 +62,7 @@ def resume_quake_load_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     features = read_input(spark, data_dir, "quake_features")
     stop_and_restart(
         progress_table(lake, "quakes"),
-        quake_stages(lake, features),
+        quake_stages(lake, partial(of_runs, features), ARRIVAL_ORDER),
         distinct_values(features, "run_date"),
     )
     facts = lake.fact_earthquake.read()
@@ -77,9 +80,10 @@ def resume_indicator_load_after_stop(spark: SparkSession, data_dir: str) -> Data
         years = distinct_values(records, "year")
         indicator_star.write_years(lake, records.where(F.col("year").isin(years[::2])))
 
+    readers = partial(of_runs, observations), partial(of_runs, catalog)
     stop_and_restart(
         progress_table(lake, "indicators"),
-        indicator_stages(lake, observations, catalog),
+        indicator_stages(lake, *readers, OBSERVATION_ORDER, CATALOG_ORDER),
         distinct_values(observations.unionByName(catalog, allowMissingColumns=True), "run_date"),
         before_stop=write_half_of_the_years,
     )

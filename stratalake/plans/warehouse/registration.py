@@ -13,11 +13,16 @@ from stratalake.sources.storage import Folder
 
 
 def register_lake(lake: Lake, database: str | None = None) -> None:
-    """Register both star schemas and every published mart, in the current database by default."""
+    """Register both star schemas and every published mart, in the current database by default.
+
+    Marts that are kept current by commits become temporary views of their present version.
+    """
     if database:
         name, location = sql_name(database), Folder(lake.spark, f"{lake.root}/catalog").address
         lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
     register_tables({**lake.star_tables, **lake.published_tables()}, database)
+    for name, table in lake.live_tables().items():
+        table.read().createOrReplaceTempView(sql_name(name))
 
 
 def row_counts(lake: Lake, database: str) -> DataFrame:

@@ -98,6 +98,14 @@ class Lake:
             if any(entry.endswith(".parquet") for entry in gold.child(name).names())
         }
 
+    def live_tables(self) -> dict[str, VersionedTable]:
+        """The gold tables that are kept current by commits, by name."""
+        gold = Folder(self.spark, f"{self.root}/gold")
+        found = {
+            name: VersionedTable.find(self.spark, gold.child(name).path) for name in gold.names()
+        }
+        return {name: table for name, table in found.items() if table}
+
     def quarantine(self, name: str, rows: DataFrame, *partition_by: str) -> Table:
         """Set ``rows`` aside for inspection; a rerun replaces the partitions it wrote before."""
         table = self.table(f"quarantine/{name}", dict(rows.dtypes), *partition_by)

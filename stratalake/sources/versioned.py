@@ -20,11 +20,13 @@ from stratalake.sources.tables import Table, partition_text
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: each partition's folder, and the last micro-batch applied."""
+    """One state of a table: each partition's folder, the last micro-batch applied, its schema."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int = -1
+    columns: dict[str, str] = field(default_factory=dict)
+    partition_by: str = ""
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,12 @@ class VersionedTable:
     columns: Mapping[str, str]
     partition_by: str
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> VersionedTable | None:
+        """The versioned table at ``path`` with the schema of its last commit, if there is one."""
+        version = cls(spark, path, {}, "").version()
+        return cls(spark, path, version.columns, version.partition_by) if version.number else None
+
     def version(self) -> Version:
         """The current version; number 0 if nothing has been committed."""
         versions = self._versions()
@@ -69,7 +77,9 @@ class VersionedTable:
         for (key,), path in update.partitions().items():
             folders[key] = path.removeprefix(f"{self.path}/")
         applied = current.batch_id if batch_id is None else batch_id
-        version = Version(current.number + 1, folders, applied)
+        version = Version(
+            current.number + 1, folders, applied, dict(self.columns), self.partition_by
+        )
         self._versions().publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def superseded_folders(self) -> list[str]:

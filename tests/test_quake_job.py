@@ -10,8 +10,19 @@ from stratalake import cli
 from stratalake.functions.times import TrailingWindow
 from stratalake.plans.quakes import mart, places, reconciliation, revisions, star
 from stratalake.plans.quakes.job import run_quake_job
+from stratalake.plans.warehouse.registration import register_lake
 from stratalake.sources import bronze, schemas
-from tests.builders import RUN, document, feature, features, frame, ms, response, responses
+from tests.builders import (
+    RUN,
+    data_files,
+    document,
+    feature,
+    features,
+    frame,
+    ms,
+    response,
+    responses,
+)
 from tests.comparison import assert_rows, rows_of
 
 EARLIER = date(2024, 1, 30)
@@ -121,6 +132,26 @@ def test_reports_run_on_tables_extracted_from_a_lake(spark, lake, sent, tmp_path
     assert_rows(summary, [("Tonga", 2), (RIDGE, 1), ("Alaska", 2), (None, 1)])
 
 
+def test_a_backfill_from_bronze_only_loads_runs_that_are_new(lake, sent):
+    bronze.land_responses(lake, sent, run_dates=[EARLIER])
+    cli.main(["backfill", lake.root])
+    first_day = data_files(f"{lake.fact_earthquake.path}/dt=2024-01-01")
+    bronze.land_responses(lake, sent)
+    cli.main(["backfill", lake.root, "--runs-per-step", "1"])
+    magnitudes = lake.fact_earthquake.read().select("magnitude")
+    assert_rows(magnitudes, zip([5.1, 6.0, 5.5, 5.4, 7.0, 5.0]))
+    assert data_files(f"{lake.fact_earthquake.path}/dt=2024-01-01") == first_day
+
+
+def test_sql_sees_the_present_version_of_the_daily_mart(spark, lake):
+    star.load_facts(lake, features(spark, SNAPSHOTS[EARLIER]))
+    later = TrailingWindow(datetime(2024, 2, 18))
+    mart.publish_daily_mart(lake, WINDOW)
+    mart.slide_daily_mart(lake, WINDOW, later)
+    register_lake(lake, "sliding")
+    assert_rows(spark.sql("SELECT magnitude FROM dm_earthquake_daily"), [(5.2,), (5.3,)])
+
+
 def test_mart_needs_facts_on_its_days_but_may_be_empty(spark, lake):
     star.load_facts(lake, features(spark, [quake(5.0, TONGA, "2023-12-31T23:59")]))
     with pytest.raises(ValueError, match="no event facts from 2024-01-01"):
