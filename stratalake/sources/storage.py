@@ -59,12 +59,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all; fail if the name is taken."""
         draft = self._as_path(f"{self.path}/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(draft, self._as_path(f"{self.path}/{name}"))

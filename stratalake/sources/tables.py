@@ -123,7 +123,7 @@ class Table:
         """Append to an unpartitioned table so that, after ``recover``, it has all rows or none."""
         with self.folder.child(PENDING_APPENDS).workspace() as workspace:
             replace(self, path=f"{workspace.path}/rows").append(rows)
-            workspace.publish_text("complete", "")
+            workspace.publish("complete", b"")
             self._take_files(workspace.child("rows"))
 
     def replace(self, rows: DataFrame, keep_layout: bool = False) -> None:
@@ -146,7 +146,7 @@ class Table:
         with self.folder.child(SAFETY_COPIES).workspace() as workspace:
             copy = Table(self.spark, f"{workspace.path}/rows", self.columns)
             copy.append(rows)
-            workspace.publish_text("complete", "")
+            workspace.publish("complete", b"")
             saved, rows_per_file = copy.read(), None
             if file_bytes:
                 rows_per_file = math.ceil(file_bytes * saved.count() / copy.folder.size())
@@ -166,7 +166,7 @@ class Table:
                 names = workspace.names()
                 if "complete" in names and "recovered" not in names:
                     repair(workspace.child("rows"))
-                    workspace.publish_text("recovered", "")
+                    workspace.publish("recovered", b"")
 
     def swap_in(self, rows: DataFrame) -> str:
         """Replace the whole table by rows that were computed from it.

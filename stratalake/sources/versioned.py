@@ -80,7 +80,8 @@ class VersionedTable:
         version = Version(
             current.number + 1, folders, applied, dict(self.columns), self.partition_by
         )
-        self._versions().publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        listing = json.dumps(asdict(version)).encode()
+        self._versions().publish(f"{version.number:010d}.json", listing)
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that the current version no longer uses, for a retention policy."""
