@@ -1,8 +1,8 @@
 """Finding personal data in one text: an automaton finds anchors, and parsers grow them into spans.
 
 A parser gets the text, its anchor's start and end, and the floor before which it may not begin. It
-returns the start and end of what it read and whether that is valid. Its next anchor is the first
-after that end, so a failed candidate is never retried in part and the work stays linear.
+returns the start and end of what it read, if anything, and whether that is valid. Its next anchor
+is the first after that end, so a failed candidate is never retried and the work stays linear.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ SECRET = ALPHANUMERIC | set("._~+/=!@#$%^&*-")
 AFTER_CUE = frozenset(" \t:=#.\"'")
 MAX_CUE_GAP = 6
 
-Reading = tuple[int, int, bool]
+Reading = tuple[int, int, bool] | None
 
 
 class Span(NamedTuple):
@@ -82,7 +82,7 @@ def _dialled_end(text: str, start: int) -> int:
 def _email(text: str, start: int, end: int, floor: int) -> Reading:
     first, labels = _backward(text, start, MAILBOX, floor), _groups(text, end, HOST_LABEL, ".")
     if first == start or len(labels) < 2:
-        return start, end, False
+        return None
     return first, _end_of(labels, end), True
 
 
@@ -111,7 +111,7 @@ def _phone(text: str, start: int, end: int, floor: int) -> Reading:
 
 def _local_phone(text: str, start: int, end: int, floor: int) -> Reading:
     if (value := _value_start(text, start, end)) is None:
-        return start, end, False
+        return None
     end = _dialled_end(text, value)
     return value, end, 7 <= _digits_in(text[value:end]) <= 15
 
@@ -144,20 +144,20 @@ def _iban(text: str, start: int, end: int, floor: int) -> Reading:
             if int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
                 return value, _end_of(groups, value), True
         groups.pop()
-    return start, end, False
+    return None
 
 
 def _account(text: str, start: int, end: int, floor: int) -> Reading:
-    if (value := _value_start(text, start, end)) is None:
-        return start, end, False
-    groups = _groups(text, value, DIGITS, " -")
+    value = _value_start(text, start, end)
+    if value is None or not (groups := _groups(text, value, DIGITS, " -")):
+        return None
     return value, _end_of(groups, value), 6 <= len("".join(groups)) <= 20
 
 
 def _secret(text: str, start: int, end: int, floor: int) -> Reading:
     value = _value_start(text, start, end)
     if value is None or not set(text[end:value]) & set(":="):
-        return start, end, False
+        return None
     secret = text[value : _forward(text, value, SECRET)].rstrip(".")
     return value, value + len(secret), len(secret) >= 8 and _digits_in(secret) > 0
 
@@ -202,8 +202,8 @@ def find_spans(text: str) -> list[Span]:
     for last, (length, parsers) in _automaton().iter(text):
         anchor = last + 1 - length
         for kind, parser in parsers:
-            if anchor >= floors[kind]:
-                start, floors[kind], valid = parser(text, anchor, last + 1, floors[kind])
+            if anchor >= floors[kind] and (read := parser(text, anchor, last + 1, floors[kind])):
+                start, floors[kind], valid = read
                 if valid:
                     spans.append(Span(kind, start, floors[kind]))
     return sorted(spans, key=lambda span: (span.start, KIND_ORDER[span.kind]))
