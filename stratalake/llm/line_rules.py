@@ -72,16 +72,17 @@ def clean_lines(
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     distinct_lines = F.array_distinct("lines")
-    measured = parts.select(
-        "doc_id",
+    measures = F.struct(
         F.size("words").cast("long").alias("n_words"),
         _characters("words").alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(distinct_lines)).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).alias("n_repeat_words"),
+        _once(F.col("words"), _repeated_words).alias("n_repeat_words"),
         "lines",
         F.filter(distinct_lines, lambda line: line_fault(line).isNull()).alias("good_lines"),
     )
+    # No filter is pushed below a generator, so one on the verdict does not measure a second time.
+    measured = parts.select("doc_id", F.inline(F.array(measures)))
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     enough_left = 100 * _characters("good_lines") >= (100 - max_lost_percent) * _characters("lines")
