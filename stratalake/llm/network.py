@@ -9,29 +9,39 @@ import numpy as np
 STEPS = 3000
 BATCH_ROWS = 128
 LEARNING_RATE = 0.01
-WEIGHT_DECAY = 0.003
+WEIGHT_DECAY = 0.0001
 TEMPERATURES = np.geomspace(0.1, 10, 201)
 
 
 @dataclass(frozen=True)
 class Network:
-    """Standardized inputs, one layer of rectified units, and one logit."""
+    """Standardized and compressed inputs, one layer of rectified units, and one logit."""
 
     centre: np.ndarray
     spread: np.ndarray
+    emphasis: np.ndarray | float
     weights: tuple[np.ndarray, ...]
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network:
-        """Minimize the log loss with Adam, repeatably. Without rows, every probability is a half."""
+    def fit(
+        cls,
+        inputs: np.ndarray,
+        labels: np.ndarray,
+        hidden_units: int,
+        emphasis: np.ndarray | float = 1.0,
+    ) -> Network:
+        """Minimize the log loss with Adam, repeatably. Without rows, every probability is a half.
+
+        An input of less ``emphasis`` needs more evidence before the network relies on it.
+        """
         random, width = np.random.default_rng(0), inputs.shape[1]
         first = random.normal(0, np.sqrt(1 / width), (width, hidden_units))
         weights = (first, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1))
         if not len(labels):
-            return cls(np.zeros(width), np.ones(width), weights)
+            return cls(np.zeros(width), np.ones(width), emphasis, weights)
 
-        network = cls(inputs.mean(axis=0), inputs.std(axis=0) + 1e-3, weights)
+        network = cls(inputs.mean(axis=0), inputs.std(axis=0) + 1e-3, emphasis, weights)
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
         for step in range(1, STEPS + 1):
             rows = random.integers(len(labels), size=BATCH_ROWS)
@@ -62,7 +72,7 @@ class Network:
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first, first_bias, second, second_bias = self.weights
-        scaled = (inputs - self.centre) / self.spread
+        scaled = np.arcsinh((inputs - self.centre) / self.spread) * self.emphasis
         hidden = np.maximum(scaled @ first + first_bias, 0)
         return scaled, hidden, hidden @ second + second_bias
 

@@ -1,6 +1,6 @@
 """A quality classifier on word vectors that random indexing learns from the corpus itself.
 
-Each token has a fixed sparse random index vector. A token's word vector is the sum of the index
+Each token has a fixed sparse random index vector. A token's context vector is the sum of the index
 vectors of its neighbours, over all its occurrences, so tokens used alike get similar vectors.
 """
 
@@ -21,6 +21,8 @@ from stratalake.sources.inputs import read_input
 
 # An index vector has this many entries of +1 and as many of -1.
 INDEX_PAIRS = 2
+OWN_VECTORS = 1024
+DISTANCES = (1, 2)
 CALIBRATION_SHARE = 0.2
 TOKENS_PER_STEP = 1 << 13
 KEEP_FROM = 0.3
@@ -28,7 +30,7 @@ KEEP_FROM = 0.3
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A unit vector for each entry of a vocabulary."""
+    """A context vector of unit length for each entry of a vocabulary."""
 
     vocabulary: Vocabulary
     vectors: np.ndarray
@@ -40,9 +42,7 @@ class WordVectors:
         size, names = len(vocabulary), [f"d{number}" for number in range(dimensions)]
 
         def accumulate(batches):
-            slots = mix(np.arange(1, 4 * INDEX_PAIRS * size + 1, dtype=np.uint64) * GOLDEN)
-            slots = (slots % np.uint64(dimensions)).astype(np.int64).reshape(2, -1, size)
-            sums = np.zeros(size * dimensions, np.int64)
+            slots, sums = _index_slots(size, dimensions), np.zeros(size * dimensions, np.int64)
             for piece in text_pieces(batches):
                 tokens, bounds = vocabulary.encode(piece["text"])
                 inner = np.flatnonzero(~_opens_text(bounds))
@@ -63,18 +63,35 @@ class WordVectors:
         return cls(vocabulary, vectors.astype(np.float32))
 
     def pool(self, column: pa.Array) -> np.ndarray:
-        """For each text, its mean vector and the mean similarity of neighbours; zeros if empty."""
-        tokens, bounds = self.vocabulary.encode(column)
-        pooled = np.zeros((len(column), self.vectors.shape[1] + 1))
+        """For each text, its mean context vector and how alike its tokens are at short distances.
+
+        For likeness, each token's own index vector is added. So rare tokens, which share their
+        contexts, still differ, and a text that repeats itself stands out. An empty one gives zeros.
+        """
+        tokens, bounds, hashes = self.vocabulary.encode_with_hashes(column)
+        dimensions, own = self.vectors.shape[1], (hashes % np.uint64(OWN_VECTORS)).astype(np.int64)
+        own_vectors = np.zeros((OWN_VECTORS, dimensions), np.float32)
+        for number, slot in enumerate(_index_slots(OWN_VECTORS, dimensions)[0]):
+            own_vectors[np.arange(OWN_VECTORS), slot] += (-1) ** number / np.sqrt(2 * INDEX_PAIRS)
+
+        pooled = np.zeros((len(column), dimensions + len(DISTANCES)))
         for row, start, end in zip(pooled, bounds[:-1].tolist(), bounds[1:].tolist()):
             for first in range(start, end, TOKENS_PER_STEP):
-                vectors = self.vectors.take(tokens[first : min(first + TOKENS_PER_STEP + 1, end)], 0)
-                row[:-1] += vectors[:TOKENS_PER_STEP].sum(axis=0)
-                row[-1] += np.vdot(vectors[:-1], vectors[1:])
-        lengths = np.diff(bounds)[:, None]
-        pooled[:, :-1] /= np.maximum(lengths, 1)
-        pooled[:, -1:] /= np.maximum(lengths - 1, 1)
-        return pooled
+                part = slice(first, min(first + TOKENS_PER_STEP + max(DISTANCES), end))
+                vectors = self.vectors.take(tokens[part], 0)
+                row[:dimensions] += vectors[:TOKENS_PER_STEP].sum(axis=0)
+                vectors += own_vectors.take(own[part], 0)
+                for place, distance in enumerate(DISTANCES, dimensions):
+                    later = vectors[distance : TOKENS_PER_STEP + distance]
+                    row[place] += np.vdot(vectors[: len(later)], later)
+        terms = np.diff(bounds)[:, None] - np.array([0] * dimensions + list(DISTANCES))
+        return pooled / np.maximum(terms, 1)
+
+
+def _index_slots(size: int, dimensions: int) -> np.ndarray:
+    """Where index vectors are not zero: by side, by entry, with alternating signs, and by token."""
+    draws = mix(np.arange(1, 4 * INDEX_PAIRS * size + 1, dtype=np.uint64) * GOLDEN)
+    return (draws % np.uint64(dimensions)).astype(np.int64).reshape(2, -1, size)
 
 
 def _opens_text(bounds: np.ndarray) -> np.ndarray:
@@ -124,9 +141,12 @@ class QualityModel:
 
         table = map_texts(examples, describe, "draw long, label long, inputs array<double>")
         table = table.toArrow().sort_by("draw")
-        inputs = lists_of(table["inputs"].combine_chunks())[0].reshape(-1, words.vectors.shape[1] + 1)
+        # The whole mean vector weighs as much as one likeness, so that few labels do not overfit it.
+        dimensions = words.vectors.shape[1]
+        emphasis = np.array([dimensions**-0.5] * dimensions + [1.0] * len(DISTANCES))
+        inputs = lists_of(table["inputs"].combine_chunks())[0].reshape(-1, len(emphasis))
         targets, aside = table["label"].to_numpy(), int(CALIBRATION_SHARE * len(table))
-        network = Network.fit(inputs[aside:], targets[aside:], hidden_units)
+        network = Network.fit(inputs[aside:], targets[aside:], hidden_units, emphasis)
         return cls(words, network.calibrated(inputs[:aside], targets[:aside]))
 
     def score(self, docs: DataFrame) -> DataFrame:

@@ -43,13 +43,18 @@ class Vocabulary:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the tokens of all texts, and their bounds."""
+        return self.encode_with_hashes(column)[:2]
+
+    def encode_with_hashes(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``encode``, and each token's hash, which tells rare tokens apart too."""
         words = Texts.of(column).words(TOKEN_BYTES)
-        known = pc.index_in(words.hashes(), pa.array(self.hashes)).fill_null(-1).to_numpy()
+        hashes = words.hashes()
+        known = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
         numbers = known.astype(np.int64) + SHAPES
         rare, data = np.flatnonzero(known < 0), np.frombuffer(words.data, np.uint8)
         first, last = (SHAPE_OF_BYTE[data[at]] for at in (words.starts[rare], words.ends[rare] - 1))
         numbers[rare] = first * (len(SHAPE_PATTERNS) + 1) + last
-        return numbers, words.bounds
+        return numbers, words.bounds, hashes
 
 
 def _count(piece: pa.RecordBatch) -> pa.RecordBatch:
