@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratalake.operators.dedupe import top_per_group
-from stratalake.operators.joins import lookup, salted_join
+from stratalake.operators.joins import broadcast_if_few, lookup, salted_join
 from stratalake.runtime import materialize
 
 
 def shared_slots(
     points: DataFrame, slot: Sequence[str], item: str, value: str, min_shared: int
 ) -> DataFrame:
-    """Both values in every slot that two items share, for all pairs that may share ``min_shared``.
+    """Both values in every slot that two items share, for the pairs that share ``min_shared``.
 
     ``points`` has one row per item and slot. The result has ``item`` and ``value`` twice, with the
-    suffixes ``_a`` (the lesser item) and ``_b``. A pair comes with all its slots or not at all, and
-    can only be absent if it shares fewer than ``min_shared``.
+    suffixes ``_a`` (the lesser item) and ``_b``. Pairs are counted first, so only their counts
+    are stored here, and the result has no row of a pair that shares too few slots.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item sets aside its
     ``min_shared - 1`` most crowded slots. Items that share enough must still meet in another one,
@@ -34,12 +34,21 @@ def shared_slots(
     sized = lookup(points, points.groupBy(*slot).agg(F.count("*").alias("_items")), slot)
     crowded = top_per_group(sized, [item], [F.desc("_items"), *slot], min_shared - 1, "_place")
     crowded = materialize(crowded.select(*points.columns))
-    others = points.join(crowded, [item, *slot], "left_anti")
-
-    ordered = F.col(first) < F.col(second)
-    met = materialize(salted_join(side(others, "_a"), side(others, "_b"), slot, ordered, first))
-    pairs = met.select(first, second).distinct()
-    # A slot that either item set aside is looked up in the other, and found just once.
-    of_first = pairs.join(side(crowded, "_a"), first).join(side(points, "_b"), [second, *slot])
-    of_second = pairs.join(side(crowded, "_b"), second).join(side(others, "_a"), [first, *slot])
-    return met.unionByName(of_first).unionByName(of_second).drop(*slot)
+    others = materialize(points.join(crowded, [item, *slot], "left_anti"))
+
+    pair, ordered = [first, second], F.col(first) < F.col(second)
+    met = salted_join(side(others, "_a"), side(others, "_b"), slot, ordered, first)
+
+    def set_aside(pairs: DataFrame) -> DataFrame:
+        # A slot that either item set aside is looked up in the other, and found just once.
+        of_first = pairs.join(side(crowded, "_a"), first).join(side(points, "_b"), [second, *slot])
+        of_second = pairs.join(side(crowded, "_b"), second).join(side(others, "_a"), [first, *slot])
+        return of_first.unionByName(of_second)
+
+    counts = materialize(met.groupBy(*pair).count())
+    enough = F.col("count") >= min_shared
+    further = set_aside(counts.where(~enough)).groupBy(*pair)
+    further = further.agg((F.max("count") + F.count("*")).alias("count"))
+    qualifying = materialize(counts.unionByName(further).where(enough).drop("count"))
+    shared = met.join(broadcast_if_few(qualifying), pair, "left_semi")
+    return shared.unionByName(set_aside(qualifying)).drop(*slot)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stratalake.operators.statistics import sum_over_batches
 
-MAX_PASSES = 30
+MAX_PASSES = 500
 MIN_GAIN_PER_EVENT = 1e-5
 COORDINATE_SWEEPS = 200
 
@@ -21,6 +21,7 @@ def fit_additive_rates(rows: DataFrame, exposed: np.ndarray, shares: np.ndarray)
     ``rows`` has a count of events and then the amount of each cause. Rows without events may be
     left out: they only matter through ``exposed``, each cause's total amount over all rows.
     ``shares`` guesses how many events each cause explains. Every step is one pass over the rows.
+    A fit that does not converge is an error, never a result.
     """
     best, trial = -np.inf, shares
     for _ in range(MAX_PASSES):
@@ -33,7 +34,7 @@ def fit_additive_rates(rows: DataFrame, exposed: np.ndarray, shares: np.ndarray)
         trial = shares + step
         if slope @ step < MIN_GAIN_PER_EVENT * shares.sum():
             return trial / exposed
-    return shares / exposed
+    raise ArithmeticError(f"The rates did not converge in {MAX_PASSES} passes")
 
 
 def _log_likelihood(

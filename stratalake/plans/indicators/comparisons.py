@@ -60,12 +60,11 @@ def correlations(observations: DataFrame, min_pairs: int = 10) -> DataFrame:
     points = figures(observations).withColumnRenamed("indicator_code", "code")
     shared = shared_slots(points, COUNTRY_YEAR, "code", "value", min_pairs)
     ranked = with_mean_ranks(shared, pair, {"rank_a": "value_a", "rank_b": "value_b"})
-    measured = ranked.groupBy(*pair).agg(
+    return ranked.groupBy(*pair).agg(
         F.count("*").alias("pairs"),
         _correlation("value_a", "value_b").alias("pearson"),
         _correlation("rank_a", "rank_b").alias("spearman"),
     )
-    return measured.where(F.col("pairs") >= min_pairs)
 
 
 def _correlation(first: str, second: str) -> Column:

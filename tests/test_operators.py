@@ -170,12 +170,12 @@ def test_shared_slots_are_complete_for_every_frequent_pair(spark, draw):
     found = rows_of(shared.select("item_a", "item_b", "v_a", "v_b"))
     pairs = {row[:2] for row in found}
     frequent = {(a, b) for a, b in combinations(held, 2) if len(held[a] & held[b]) >= 5}
-    assert frequent <= pairs < set(combinations(held, 2))
+    assert frequent == pairs < set(combinations(held, 2))
     whole = [(a, b, 100 * a + slot, 100 * b + slot) for a, b in pairs for slot in held[a] & held[b]]
     assert sorted(found) == sorted(whole)
 
 
-def test_additive_poisson_fit_recovers_its_rates(spark):
+def test_additive_poisson_fit_recovers_its_rates_or_fails(spark, monkeypatch):
     random_numbers = np.random.default_rng(1)
     causes = random_numbers.exponential(size=(20_000, 4)) * [1, 1, 1, 0]
     rates = [0.5, 0.0, 2.0, 0.0]
@@ -184,6 +184,9 @@ def test_additive_poisson_fit_recovers_its_rates(spark):
     rows = frame(spark, "n double, a double, b double, c double, d double", with_events)
     fitted = poisson.fit_additive_rates(rows, np.maximum(causes.sum(0), 1), np.full(4, 1e4))
     assert fitted == pytest.approx(rates, abs=0.03)
+    monkeypatch.setattr(poisson, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        poisson.fit_additive_rates(rows, np.maximum(causes.sum(0), 1), np.full(4, 1e4))
 
 
 def edit_distance(first: str, second: str) -> int:
