@@ -33,7 +33,8 @@ SPACE_TIME = (*AXES, "time_ms")
 
 # Widens a shock's cover so that floating-point error cannot hide a bucket at its very edge.
 COVER_MARGIN_KM = 0.001
-SHORTLIST_SIZES = (128, 1000)
+SHORTLIST_SIZE = 256
+PARTS_PER_AXIS = 3
 MIN_EVENTS_PER_BOX = 8
 SHOCKS_PER_SALT = 1000
 
@@ -135,19 +136,20 @@ def strongest_trigger(
     Ties go to the latest shock and then the least id. With ``stronger_only``, a shock must also
     exceed the event's own magnitude.
 
-    An event first tries a shortlist of its bucket's best shocks. A hit is final, and so is a miss
-    if the list held all that could matter. The denser a swarm, the surer the hit, so few events go
-    on to a longer list, and fewer still to a comparison with all remaining shocks.
+    An event only ever tries a shortlist of its bucket's best shocks. A hit is final, and so is a
+    miss if the list held all that could matter. The buckets of the other events are split, and each
+    part gets a shortlist of the shocks that touch it. A part that has shrunk to a point always
+    hits.
     """
     preference = [-F.col("shock_magnitude"), -F.col("shock_time_ms"), F.col("shock_event_id")]
     qualifies = F.col("shock_magnitude") > F.col("magnitude") if stronger_only else F.lit(True)
     follows, place = _follows(), F.col("place")
 
     pending, candidates, found = grid.place(events), grid.spread(shocks), []
-    for size in SHORTLIST_SIZES:
-        shortlists = top_per_group(candidates, ["bucket"], preference, size, "place")
+    while True:
+        shortlists = top_per_group(candidates, ["bucket"], preference, SHORTLIST_SIZE, "place")
         # An event that only matches the end of a full list comes out with a null shock.
-        matches = qualifies & (follows | (place == size))
+        matches = qualifies & (follows | (place == SHORTLIST_SIZE))
         tried = materialize(
             salted_join(pending, shortlists, ["bucket"], matches, "key")
             .groupBy("key")
@@ -156,17 +158,20 @@ def strongest_trigger(
         found.append(tried.where(F.col("shock_key").isNotNull()))
         undecided = tried.where(F.col("shock_key").isNull())
         if undecided.isEmpty():
-            break
-        pending = materialize(pending.join(undecided, "key", "left_semi"))
+            return reduce(DataFrame.unionByName, found)
+
+        pending = pending.join(undecided, "key", "left_semi")
         extents = pending.groupBy("bucket").agg(*_extent())
-        candidates = lookup(candidates, extents, "bucket", "left_semi", _touches_box())
-    else:
-        found.append(
-            salted_join(pending, candidates, ["bucket"], qualifies & follows, "key")
-            .groupBy("key")
-            .agg(F.min_by("shock_key", F.struct(*preference)).alias("shock_key"))
+        part = F.xxhash64("bucket", *_position(F.lit(PARTS_PER_AXIS))).alias("part")
+        split = materialize(lookup(pending, extents, "bucket").select(*pending.columns, part))
+        weakest = F.min("magnitude").alias("magnitude")
+        parts = split.groupBy("bucket", "part").agg(weakest, *_extent())
+        touching = salted_join(
+            candidates, parts, ["bucket"], qualifies & _touches_box(), "shock_key", SHOCKS_PER_SALT
         )
-    return reduce(DataFrame.unionByName, found)
+        touching = touching.withColumn("bucket", F.col("part"))
+        candidates = materialize(touching.select(candidates.columns))
+        pending = split.withColumn("bucket", F.col("part")).drop("part")
 
 
 def count_followers(events: DataFrame, shocks: DataFrame, grid: Grid) -> DataFrame:
@@ -179,11 +184,7 @@ def count_followers(events: DataFrame, shocks: DataFrame, grid: Grid) -> DataFra
     placed, spread, box = grid.place(events), materialize(grid.spread(shocks)), ["bucket", "box"]
     steps = F.pow(F.count("*") / MIN_EVENTS_PER_BOX, 0.25).alias("steps")
     reached = placed.groupBy("bucket").agg(steps, *_extent()).join(spread, "bucket", "left_semi")
-    event, low, high = _point(), _point("low_"), _point("high_")
-    position = (
-        F.floor(F.try_divide(event[axis] - low[axis], high[axis] - low[axis]) * F.col("steps"))
-        for axis in SPACE_TIME
-    )
+    position = _position(F.col("steps"))
     boxed = materialize(
         lookup(placed, reached, "bucket", "inner").select(
             "bucket", F.xxhash64(*position).alias("box"), *SPACE_TIME, "magnitude"
@@ -217,6 +218,13 @@ def _point(prefix: str = "") -> Point:
     return {axis: F.col(prefix + axis) for axis in SPACE_TIME}
 
 
+def _position(steps: Column) -> list[Column]:
+    """On each axis, in which of that many steps across the row's box the row's event lies."""
+    event, low, high = _point(), _point("low_"), _point("high_")
+    shares = (F.try_divide(event[axis] - low[axis], high[axis] - low[axis]) for axis in SPACE_TIME)
+    return [F.least(F.floor(share * steps), F.ceil(steps) - 1) for share in shares]
+
+
 def _within_reach(point: Point) -> Column:
     """Whether a point is neither too late nor too far for the row's shock."""
     shock = _point("shock_")

@@ -91,7 +91,7 @@ def test_close_pairs(events):
 
 @pytest.mark.parametrize("stronger_only", [False, True])
 def test_triggers_are_exact_beyond_the_shortlists(events, shocks, keys, monkeypatch, stronger_only):
-    monkeypatch.setattr(proximity, "SHORTLIST_SIZES", (2, 8))
+    monkeypatch.setattr(proximity, "SHORTLIST_SIZE", 2)
 
     def trigger(event: Event) -> str | None:
         candidates = [
