@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.times import HOUR_MS, day_of, from_epoch_ms
+from stratalake.operators.runs import distinct_values
 from stratalake.operators.sessions import merge_spans
 from stratalake.runtime import materialize
 from stratalake.sources.lake import Lake
@@ -32,13 +34,22 @@ def sessions(lake: Lake) -> VersionedTable:
 
 
 def merge_session_batch(lake: Lake, events: DataFrame, batch_id: int, max_pause_ms: int) -> None:
-    """Merge new events into the stored sessions that end late enough to take them in."""
+    """Merge new events into the stored sessions, rewriting only the months that they touch."""
     table, events = sessions(lake), materialize(events)
-    earliest = F.trunc(day_of(F.min("time_ms") - max_pause_ms), "month")
-    (from_month,) = events.agg(earliest).first()
-    if from_month is None or table.has_batch(batch_id):
+    own_months = distinct_values(events.select(_month("time_ms")), "month")
+    if not own_months or table.has_batch(batch_id):
         return
-    months = [month for month in table.version().folders if month >= from_month.isoformat()]
+
+    def slot(time_ms: Column) -> Column:
+        return F.floor(time_ms / max_pause_ms)
+
+    earliest = (own_months[0] - timedelta(days=1, milliseconds=max_pause_ms)).replace(day=1)
+    later = table.read_partitions(key for key in table.version().folders if key >= str(earliest))
+    # A session that can take an event in reaches that event's slot of time, in the same region.
+    reach = F.sequence(slot(F.col("started_ms")) - 1, slot(F.col("ended_ms")) + 1)
+    occupied = events.select("region", slot(F.col("time_ms")).alias("slot")).distinct()
+    touched = later.withColumn("slot", F.explode(reach)).join(occupied, ["region", "slot"], "semi")
+    months = {*own_months, *distinct_values(touched, "month")}
     spans = events.select("region", "time_ms", "time_ms", F.lit(1), "magnitude").toDF(*SESSIONS)
     merged = merge_spans(
         table.read_partitions(months).drop("month").unionByName(spans),
@@ -47,8 +58,11 @@ def merge_session_batch(lake: Lake, events: DataFrame, batch_id: int, max_pause_
         F.sum("events").alias("events"),
         F.max("max_magnitude").alias("max_magnitude"),
     )
-    month = F.trunc(day_of(F.col("ended_ms")), "month")
-    table.commit(merged.withColumn("month", month), replacing=months, batch_id=batch_id)
+    table.commit(merged.select("*", _month("ended_ms")), replacing=months, batch_id=batch_id)
+
+
+def _month(time_ms: str) -> Column:
+    return F.trunc(day_of(F.col(time_ms)), "month").alias("month")
 
 
 def session_job(lake: Lake, features: DataFrame, max_pause_ms: int = 6 * HOUR_MS) -> Writers:
