@@ -72,6 +72,12 @@ def figures(observations: DataFrame) -> DataFrame:
     return usable_records(observations).groupBy(*SERIES, "year").agg(latest)
 
 
+def sparse_panel(observations: DataFrame) -> DataFrame:
+    """One row per country and year, with a map of all its ``figures`` by indicator code."""
+    by_code = F.map_from_entries(F.collect_list(F.struct("indicator_code", "value")))
+    return figures(observations).groupBy(*COUNTRY_YEAR).agg(by_code.alias("figures"))
+
+
 def latest_values(metrics: Mapping[str, str]) -> list[Column]:
     """Aggregates over usable records: for each metric, the last value sent."""
     arrival = F.struct(*OBSERVATION_ORDER)
@@ -86,9 +92,9 @@ def figure_panel(observations: DataFrame, metrics: Mapping[str, str] = MACRO_MET
     return records_of(observations, metrics).groupBy(*COUNTRY_YEAR).agg(*latest_values(metrics))
 
 
-def economies(observations: DataFrame, metrics: Mapping[str, str] | None = None) -> DataFrame:
-    """The country-years with positive GDP and population, with any further ``metrics``."""
-    panel = figure_panel(observations, {**MACRO_METRICS, **(metrics or {})})
+def economies(observations: DataFrame) -> DataFrame:
+    """The country-years with positive GDP and population."""
+    panel = figure_panel(observations)
     return panel.where((F.col("gdp_usd") > 0) & (F.col("population") > 0))
 
 

@@ -16,28 +16,29 @@ from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import array_sum, json_literal
 from stratalake.operators.statistics import in_fixed_layout, sum_over_batches
-from stratalake.plans.indicators.figures import COUNTRY_YEAR, economies
+from stratalake.plans.indicators.figures import COUNTRY_YEAR, GDP, POPULATION, sparse_panel
 from stratalake.plans.indicators.mart import PANEL_METRICS
 from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
 
 FOLDS = 5
+MIN_COVERAGE = 0.05
 
 # A value further beyond the outer deciles than this many times their distance is in the wrong unit.
 FENCE_WIDTH = 2.0
 RIDGE = 1e-3
 
 
-def impute(observations: DataFrame, target: str) -> DataFrame:
+def impute(observations: DataFrame, target: str, max_predictors: int = 32) -> DataFrame:
     """The ``actual`` figure of the ``target`` indicator, if any, and an ``estimate`` of it.
 
-    There is a row for each country and year with positive GDP and population.
+    There is a row for each country and year with positive GDP and population. The predictors are
+    found in the data: up to ``max_predictors`` of the indicators that the target's rows also have.
     """
-    predictors = _predictors(target)
-    panel = economies(observations, {**PANEL_METRICS, "actual": target}).select(
-        *COUNTRY_YEAR, "actual", F.array(*predictors).alias("raw")
-    )
+    panel = _economies_with_all_figures(observations).withColumn("actual", _figure(target))
     panel = materialize(in_fixed_layout(panel, *COUNTRY_YEAR))
+    predictors = _predictors(_common_codes(panel, target, max_predictors))
+    panel = panel.withColumn("raw", F.array(*predictors))
     panel = panel.withColumn("fold", _fold(panel))
     fold, actual = F.col("fold"), F.col("actual")
 
@@ -58,12 +59,27 @@ def impute(observations: DataFrame, target: str) -> DataFrame:
     return panel.select(*COUNTRY_YEAR, "actual", estimate.alias("estimate"))
 
 
-def _predictors(target: str) -> list[Column]:
-    """The year and the other indicators, on a scale that is logarithmic for large values."""
-    others = {name for name, code in PANEL_METRICS.items() if code != target}
-    scaled = {name: F.asinh(name) for name in sorted(others)}
-    if {"gdp_usd", "population"} <= others:
-        scaled["gdp_usd"] -= scaled["population"]
+def _figure(code: str) -> Column:
+    return F.try_element_at("figures", F.lit(code))
+
+
+def _economies_with_all_figures(observations: DataFrame) -> DataFrame:
+    return sparse_panel(observations).where((_figure(GDP) > 0) & (_figure(POPULATION) > 0))
+
+
+def _common_codes(panel: DataFrame, target: str, most: int) -> list[str]:
+    """The other indicators that most often come with the target, and often enough to learn from."""
+    known = panel.where(F.col("actual").isNotNull())
+    codes = known.select(F.explode(F.map_keys("figures")).alias("code")).groupBy("code").count()
+    commonest = codes.orderBy(F.desc("count"), F.col("code") != target, "code").take(most + 1)
+    return [code for code, rows in commonest[1:] if rows >= MIN_COVERAGE * commonest[0][1]]
+
+
+def _predictors(codes: Sequence[str]) -> list[Column]:
+    """The year and those indicators, on a scale that is logarithmic for large values."""
+    scaled = {code: F.asinh(_figure(code)) for code in sorted(codes)}
+    if {GDP, POPULATION} <= scaled.keys():
+        scaled[GDP] -= scaled[POPULATION]
     return [F.col("year") / 10, *scaled.values()]
 
 

@@ -108,23 +108,18 @@ def test_mart_omits_absent_metrics_and_needs_facts(spark, lake):
     assert_rows(stable.read(), [("NAM", "Namibia", 2021, 50.0, 8.0, None, None)])
 
 
-def test_full_panel_has_a_column_for_every_code_or_fails(spark, configure):
-    sent = [
-        ("A", "a.b", 1.0),
-        ("A", "A.B", 2.0),
-        ("A", "A.B", 3.0),
-        ("B", "`", 0.0),
-        ("B", "none", None),
-    ]
-    records = observations(
-        spark, [observation(country, code, 2020, v) for country, code, v in sent]
-    )
-    panel = mart.full_panel(records)
+def test_the_wide_panel_has_a_column_for_every_code(spark, lake):
+    sent = [("A", "a.b", 1.0), ("A", "A.B", 2.0), ("A", "A.B", 3.0), ("B", '`"', 0.0)]
+    rows = [observation(country, code, 2020, v) for country, code, v in [*sent, ("B", "no", None)]]
+    panel = mart.widen_panel(mart.publish_sparse_panel(lake, observations(spark, rows)).read())
     assert panel.columns == ["country_code", "year", "a_b", "code", "a_b_2"]
     assert_rows(panel, [("A", 2020, 3.0, None, 1.0), ("B", 2020, None, 0.0, None)])
-    configure("spark.sql.pivotMaxValues", 2)
-    with pytest.raises(ValueError, match="pivotMaxValues"):
-        mart.full_panel(records)
+
+
+def test_the_wide_panel_has_no_limit_on_its_codes(spark, lake):
+    rows = observations(spark, [observation("A", f"C{n:05d}", 2020, n / 7) for n in range(10_001)])
+    panel = mart.widen_panel(mart.publish_sparse_panel(lake, rows).read())
+    assert panel.collect() == [("A", 2020, *(n / 7 for n in range(10_001)))]
 
 
 def test_history_run_by_run_with_a_replay(spark, lake):
