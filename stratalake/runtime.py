@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
+# How many blocks rely on each default setting of each session just now.
+_setting_users = Counter()
+_settings_lock = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on one machine."""
@@ -49,17 +55,35 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def stage(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each later use reads only its own columns."""
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "stage")
+    rows.write.options(**options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those settings that the session leaves open."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+    """Apply, for the duration of the block, those settings that the session leaves open.
+
+    Where blocks overlap, in one thread or several, the first sets a value and the last removes it.
+    """
+    with _settings_lock:
+        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in open_keys:
+            spark.conf.set(key, settings[key])
+        used = [(spark, key) for key in settings if key in open_keys or _setting_users[spark, key]]
+        _setting_users.update(used)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        with _settings_lock:
+            _setting_users.subtract(used)
+            for _, key in used:
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

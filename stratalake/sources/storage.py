@@ -15,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_path = self._hadoop("fs.Path")
         self._location = self._as_path(f"{self.path}/")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._location.getFileSystem(settings)
@@ -41,7 +41,10 @@ class Folder:
         """The sorted names of the files and folders directly inside."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The paths are joined inside the JVM, to avoid several calls into it for each file.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def size(self) -> int:
         """The bytes of all files under the folder."""
@@ -77,6 +80,9 @@ class Folder:
         yield workspace
         self._files.delete(workspace._location, True)
 
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
     def _rename(self, source, target) -> None:
         if self._files.exists(target):
             raise FileExistsError(target.toString())

@@ -210,6 +210,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark, configure):
     configure("test.chosen", "mine")
+    first = runtime.default_settings(spark, {"test.open": "default"})
+    first.__enter__()
     with runtime.default_settings(spark, {"test.chosen": "default", "test.open": "default"}):
+        first.__exit__(None, None, None)
         assert (spark.conf.get("test.chosen"), spark.conf.get("test.open")) == ("mine", "default")
     assert (spark.conf.get("test.chosen"), spark.conf.get("test.open", None)) == ("mine", None)
