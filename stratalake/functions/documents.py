@@ -10,7 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EVENT_DATASET = "earthquake"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# By default, Spark's JSON parser refuses a string of over 20 million characters.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_STRING_LENGTH}
 
 
 def is_valid_json(body: Column) -> Column:
@@ -26,15 +29,17 @@ def is_valid_json(body: Column) -> Column:
 
 def feature_records(body: Column, record_type: str) -> Column:
     """The records of an event document as ``record_type``; null without a features array."""
-    return F.from_json(body, f"features array<{record_type}>")["features"]
+    return F.from_json(body, f"features array<{record_type}>", ANY_STRING_LENGTH)["features"]
 
 
 def envelope_records(body: Column, record_type: str) -> Column:
     """The records of an envelope as ``record_type``; null unless its item 1 is an array.
 
-    An array of a header and an array has no static type, so the envelope is read as a variant.
+    An array of a header and an array has no static type, so item 1 is first cut out as text. Under
+    a wildcard, a string keeps its quotes and cannot pass for the array that it spells.
     """
-    return F.try_variant_get(F.try_parse_json(body), "$[1]", f"array<{record_type}>")
+    item = F.get_json_object(F.concat(F.lit("["), body, F.lit("]")), "$[*][1]")
+    return feature_records(F.concat(F.lit('{"features":'), item, F.lit("}")), record_type)
 
 
 def document_records(record_type: str) -> Column:

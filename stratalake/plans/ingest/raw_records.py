@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratalake.functions.documents import document_records
 from stratalake.functions.text import map_values
 from stratalake.operators.reshape import flatten_structs
-from stratalake.runtime import materialize
+from stratalake.runtime import default_settings, materialize
 from stratalake.sources import schemas
 from stratalake.sources.bronze import DOCUMENT_KEY, landed_documents
 from stratalake.sources.inputs import read_input
@@ -19,6 +19,9 @@ from stratalake.sources.tables import Table
 
 RECORD_LINES = {**schemas.DOCUMENT_KEY, "pos": "int", "record": "variant"}
 
+# As in most parsers, the last value of a repeated key counts.
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # JSON's names for the types of a variant; all remaining ones are numbers.
 JSON_TYPES = {
     "OBJECT": "object",
@@ -30,15 +33,26 @@ JSON_TYPES = {
 
 
 def raw_records(documents: DataFrame) -> DataFrame:
-    """One row per record, whole and untyped in the variant column ``record``."""
-    records = F.posexplode(document_records("variant")).alias("pos", "record")
-    return documents.select(*DOCUMENT_KEY, records)
+    """One row per record, whole and untyped in the variant column ``record``.
+
+    Each record is parsed by itself, so the size limit of a variant does not apply to a document.
+    """
+    records = F.posexplode_outer(document_records("string")).alias("pos", "record")
+    texts = documents.select(*DOCUMENT_KEY, records).dropna(subset="pos")
+    is_object = F.col("record").startswith("{")
+    return texts.withColumn(
+        "record",
+        F.when(is_object, F.parse_json("record")).otherwise(
+            F.coalesce(F.try_parse_json("record"), F.col("record").cast("variant"))
+        ),
+    )
 
 
 def export_records(lake: Lake, documents: DataFrame) -> Table:
     """Rewrite documents as splittable files of one JSON record per line, by dataset and run."""
     lines = lake.table("bronze/records", RECORD_LINES, "dataset", "run_date", format="json")
-    lines.replace_partitions(raw_records(documents))
+    with default_settings(lake.spark, REPEATED_KEYS):
+        lines.replace_partitions(raw_records(documents))
     return lines
 
 
@@ -49,12 +63,14 @@ def record_schemas(documents: DataFrame) -> DataFrame:
     of nesting at a time.
     """
     record = ["dataset", "run_date", "shape", "records"]
-    objects = (
-        raw_records(documents)
-        .groupBy("dataset", "run_date", F.sha2(F.schema_of_variant("record"), 256).alias("shape"))
-        .agg(F.count("*").alias("records"), F.any_value("record").alias("value"))
-        .withColumn("path", F.lit(None).cast("string"))
-    )
+    shape = F.sha2(F.schema_of_variant("record"), 256).alias("shape")
+    with default_settings(documents.sparkSession, REPEATED_KEYS):
+        objects = materialize(
+            raw_records(documents)
+            .groupBy("dataset", "run_date", shape)
+            .agg(F.count("*").alias("records"), F.any_value("record").alias("value"))
+            .withColumn("path", F.lit(None).cast("string"))
+        )
     variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     levels = []
     while not levels or not objects.isEmpty():
