@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stratalake import plans, streaming
 from stratalake.functions.times import TrailingWindow
 from stratalake.plans.indicators.job import run_indicator_job
+from stratalake.plans.indicators.quarantine import release_quarantine
 from stratalake.plans.ingest.extraction import extract_inputs
+from stratalake.plans.quakes.cleansing import Cleansing
 from stratalake.plans.quakes.job import run_quake_job
+from stratalake.plans.quakes.reconciliation import reconcile_lake
 from stratalake.plans.warehouse.backfill import backfill_lake
 from stratalake.plans.warehouse.compaction import FILE_BYTES, compact
 from stratalake.plans.warehouse.registration import register_lake
 from stratalake.session import build_session
-from stratalake.sources.bronze import land_responses, read_snapshot_files
+from stratalake.sources.archive import import_archive, read_snapshot_files
+from stratalake.sources.bronze import land_responses
 from stratalake.sources.lake import Lake
 from stratalake.sources.schemas import RESPONSES
 from stratalake.sources.tables import ddl
@@ -83,7 +87,23 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     lake, responses = Lake(spark, options.root), _responses(spark, options)
     if responses is not None:
         land_responses(lake, responses)
-    backfill_lake(lake, options.runs_per_step, options.retry_delay)
+    cleansing = Cleansing(options.min_magnitude, options.event_type)
+    backfill_lake(lake, options.runs_per_step, options.retry_delay, cleansing)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    import_archive(Lake(spark, options.root), options.archive, options.run_date)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(f"Released {release_quarantine(Lake(spark, options.root)).count()} records")
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    window = TrailingWindow(options.as_of, options.days)
+    cleansing = Cleansing(options.min_magnitude, options.event_type)
+    days = reconcile_lake(Lake(spark, options.root), window, cleansing)
+    _deliver(days.where("NOT in_balance").orderBy("dt"), options)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,9 +162,21 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = argparse.ArgumentParser(add_help=False, parents=[landing])
     loading.add_argument(
-        "--run-date", type=date.fromisoformat, action="append", help="repeatable; default: all"
+        "--run-date",
+        type=date.fromisoformat,
+        action="append",
+        help="repeatable; default: the runs that are new or have changed",
     )
 
+    windowed = argparse.ArgumentParser(add_help=False)
+    now = datetime.now(UTC).isoformat()
+    windowed.add_argument("--as-of", type=_utc_time, default=now, help="UTC; default: now")
+    windowed.add_argument("--days", type=int, default=30, help="length of the mart's window")
+
+    cleansed = argparse.ArgumentParser(add_help=False)
+    cleansed.add_argument("--min-magnitude", type=float, help="default: keep all")
+    cleansed.add_argument("--event-type", action="append", help="repeatable; default: keep all")
+
     answering = argparse.ArgumentParser(add_help=False)
     answering.add_argument("--output", metavar="PATH", help="write Parquet to this new folder")
     answering.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
@@ -158,22 +190,27 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    quakes = command("quakes", _quakes, "load events and publish the trailing mart", loading)
-    now = datetime.now(UTC).isoformat()
-    quakes.add_argument("--as-of", type=_utc_time, default=now, help="UTC; default: now")
-    quakes.add_argument("--days", type=int, default=30, help="length of the mart's window")
-    quakes.add_argument("--min-magnitude", type=float, help="default: keep all")
-    quakes.add_argument("--event-type", action="append", help="repeatable; default: keep all")
+    command("quakes", _quakes, "load events and publish their mart", loading, windowed, cleansed)
 
     indicators = command(
         "indicators", _indicators, "load indicators and publish their mart", loading
     )
     indicators.add_argument("--keep-absent-metrics", action="store_true", help="keep all columns")
 
-    backfill = command("backfill", _backfill, "load all runs, resuming after any stop", landing)
+    backfill = command("backfill", _backfill, "load all due runs, in steps", landing, cleansed)
     backfill.add_argument("--runs-per-step", type=int, default=30, help="runs loaded in one pass")
     backfill.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS")
 
+    archive = command("import", _import, "land an archive of dated JSON files", on_lake)
+    archive.add_argument("archive", help="a folder, with one like feed_id=7 for each feed")
+    archive.add_argument(
+        "--run-date", type=date.fromisoformat, action="append", help="repeatable; default: all"
+    )
+
+    command("release", _release, "load quarantined records whose codes came later", on_lake)
+    checking = (on_lake, windowed, cleansed, answering)
+    command("reconcile", _reconcile, "list the event days that differ from bronze", *checking)
+
     compaction = command("compact", _compact, "compact the daily event facts", on_lake)
     compaction.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="target file size")
     compaction.add_argument(

@@ -29,8 +29,8 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return finite(F.try_divide(numerator, denominator))
 
 
-def json_literal(value: list, kind: str = "array<double>") -> Column:
-    """Nested lists of numbers as one constant; ``lit`` would build an expression for each item."""
+def json_literal(value: list | dict, kind: str = "array<double>") -> Column:
+    """Nested lists or maps as one constant; ``lit`` would build an expression for each item."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 

@@ -31,6 +31,11 @@ def region_of(place: Column) -> Column:
     return strip(F.substring_index(place, ",", -1))
 
 
+def country_of(place: Column) -> Column:
+    """The place dimension's country: like ``region_of``, but also without ASCII separators."""
+    return F.btrim(F.substring_index(place, ",", -1), F.lit(f"{WHITE_SPACE}\x1c\x1d\x1e\x1f"))
+
+
 def year_of(period: Column) -> Column:
     """A period of exactly four ASCII digits as a year; null for quarters, ranges and the like."""
     return F.when(period.rlike(r"\A[0-9]{4}\z"), period.try_cast("bigint"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -13,21 +14,61 @@ from stratalake.runtime import run_together
 from stratalake.sources import bronze, records
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
-from stratalake.sources.records import RECORD_ORDER
-from stratalake.sources.schemas import CATALOG_DATASET, OBSERVATION_DATASETS
+from stratalake.sources.ledger import Ledger
+from stratalake.sources.records import RECORD_ORDER, quarantine_documents
+from stratalake.sources.schemas import CATALOG_DATASET, GDP_DATASET, OBSERVATION_DATASETS
 from stratalake.sources.tables import Table
 
+DATASETS = (*OBSERVATION_DATASETS, CATALOG_DATASET)
+
 
 def read_observations(lake: Lake, run_dates: Sequence[date] | None = None) -> DataFrame:
     """The records of those runs in bronze, parsed once; unusable documents are set aside."""
     documents = bronze.read_documents(lake, OBSERVATION_DATASETS, run_dates)
-    return records.parse_observations(documents, records.quarantine_documents(lake, "observation"))
+    set_aside = quarantine_documents(lake, "observation", run_dates)
+    return records.parse_observations(documents, set_aside)
 
 
 def read_catalog(lake: Lake, run_dates: Sequence[date] | None = None) -> DataFrame:
     """The catalog entries of those runs, likewise."""
     documents = bronze.read_documents(lake, [CATALOG_DATASET], run_dates)
-    return records.parse_catalog(documents, records.quarantine_documents(lake, "catalog"))
+    return records.parse_catalog(documents, quarantine_documents(lake, "catalog", run_dates))
+
+
+def due_runs(lake: Lake) -> list[date]:
+    """The runs in bronze that are new or have changed, or to which other codes are now known."""
+    return Ledger(lake.fact_indicator).due(_fingerprints(lake))
+
+
+def load_runs(lake: Lake, run_dates: Sequence[date]) -> None:
+    """Load these runs from bronze, dimensions first. Years of a later run stay untouched."""
+    fingerprints = _fingerprints(lake)
+    observations, catalog = run_together(
+        lake.spark, (partial(read, lake, run_dates) for read in (read_observations, read_catalog))
+    )
+    run_together(
+        lake.spark,
+        [
+            partial(star.load_dimensions, lake, observations, catalog, RECORD_ORDER, RECORD_ORDER),
+            partial(star.record_sightings, lake, observations, catalog, run_dates),
+        ],
+    )
+    Ledger(lake.fact_indicator).load(
+        {run: fingerprints[run] for run in run_dates if run in fingerprints},
+        star.screen_records(lake, observations, run_dates).records,
+        lambda runs: star.screen_records(lake, read_observations(lake, runs)).records,
+        partial(star.write_years, lake, order=RECORD_ORDER),
+    )
+
+
+def _fingerprints(lake: Lake) -> dict[date, str]:
+    """A run's result depends on its own documents and on the codes that earlier runs bring."""
+    with_codes = bronze.run_fingerprints(lake, [GDP_DATASET, CATALOG_DATASET])
+    fingerprints, so_far = {}, hashlib.sha256()
+    for run, documents in bronze.run_fingerprints(lake, DATASETS).items():
+        fingerprints[run] = f"{documents} {so_far.hexdigest()}"
+        so_far.update(with_codes.get(run, "").encode())
+    return fingerprints
 
 
 def run_indicator_job(
@@ -36,19 +77,15 @@ def run_indicator_job(
     run_dates: Sequence[date] | None = None,
     keep_absent_metrics: bool = False,
 ) -> Table:
-    """Land the indicator responses of ``run_dates`` (all by default), load them and publish.
+    """Land any indicator ``responses``, load the runs that are new or changed, and publish.
 
-    Without ``responses``, what bronze already holds is loaded. Stages share data only through the
-    lake and each can be repeated, so the way to recover from a failure is to run the job again.
+    With ``run_dates``, only those runs are landed, and they are loaded even if unchanged. Each
+    stage can be repeated, so the way to recover from a failure is to run the job again.
     """
     if responses is not None:
-        bronze.land_responses(lake, responses, [*OBSERVATION_DATASETS, CATALOG_DATASET], run_dates)
-
-    observations, catalog = run_together(
-        lake.spark, (partial(read, lake, run_dates) for read in (read_observations, read_catalog))
-    )
-    star.load_dimensions(lake, observations, catalog, RECORD_ORDER, RECORD_ORDER)
-    star.load_facts(lake, observations, RECORD_ORDER)
+        bronze.land_responses(lake, responses, DATASETS, run_dates)
+    if runs := due_runs(lake) if run_dates is None else run_dates:
+        load_runs(lake, runs)
     return mart.publish_mart(lake, keep_absent_metrics)
 
 

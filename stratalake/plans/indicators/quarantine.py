@@ -1,27 +1,61 @@
-"""The records that the fact load drops: all of them, the codes they lack, and what has changed."""
+"""The records that the fact load drops: all of them, the codes they lack, and their release."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.operators.joins import lookup
+from stratalake.operators.runs import distinct_values
 from stratalake.plans.indicators import star
 from stratalake.plans.indicators.figures import typed_observations
+from stratalake.plans.indicators.job import load_runs
+from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
+from stratalake.sources.schemas import COUNTRY, DOCUMENT_KEY, INDICATOR, OBSERVATION_FIELDS
 
 
 def releasable(lake: Lake, rejects: DataFrame) -> DataFrame:
     """The rejects that only lacked a code which has since arrived, on the run ``known_from``."""
     waiting = _unmatched(rejects).withColumn("known_from", F.col("run_date"))
-    for table, key in ((lake.dim_country, "country_code"), (lake.dim_indicator, "indicator_code")):
-        known = lookup(waiting, table.read().select(key, "first_run"), key, "inner")
+    for table, dimension in ((lake.dim_country, COUNTRY), (lake.dim_indicator, INDICATOR)):
+        members = star.known_members(lake, table, dimension).select(dimension.key, "first_run")
+        known = lookup(waiting, members, dimension.key, "inner")
         later = F.greatest("known_from", "first_run")
         waiting = known.withColumn("known_from", later).drop("first_run")
     return waiting
 
 
+def release(lake: Lake, rejects: DataFrame, reload: Callable[[list[date]], object]) -> DataFrame:
+    """Accept the ``releasable`` records after all, and return them.
+
+    Their codes count from their own runs on, for good, and ``reload`` loads those runs again. So
+    the records leave the quarantine, and enter the facts of every year that no later run holds.
+    """
+    released = materialize(releasable(lake, rejects))
+    if runs := distinct_values(released, "run_date"):
+        codes = released.unpivot("run_date", [COUNTRY.key, INDICATOR.key], "kind", "code")
+        lake.released_codes.append(codes.distinct())
+        reload(runs)
+    return released
+
+
+def quarantined_records(lake: Lake) -> DataFrame:
+    """The records that loads from bronze have set aside, with their ``reason``."""
+    columns = {**DOCUMENT_KEY, "pos": "int", **OBSERVATION_FIELDS, "reason": "string"}
+    return lake.table("quarantine/observations", columns, "run_date", "reason").read()
+
+
+def release_quarantine(lake: Lake) -> DataFrame:
+    """``release`` for a lake that is loaded from bronze."""
+    return release(lake, quarantined_records(lake), partial(load_runs, lake))
+
+
 def missing_codes(rejects: DataFrame) -> DataFrame:
     """Per reason and code that a dimension lacked: the figures that this cost, and when."""
     is_country = F.col("reason") == "unknown_country"
@@ -55,9 +89,13 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def releasable_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quarantined records whose country or indicator a later run made known."""
-    lake = Lake.scratch(spark)
-    return releasable(lake, _screen_into(lake, data_dir)).select(
+    """Load the quarantined records whose codes a later run made known, and list them."""
+    lake, observations = Lake.scratch(spark), read_input(spark, data_dir, "indicator_observations")
+
+    def reload(runs: list[date]) -> None:
+        star.load_facts(lake, observations.where(F.col("run_date") >= runs[0]))
+
+    return release(lake, _screen_into(lake, data_dir), reload).select(
         "obs_seq", "run_date", "country_code", "indicator_code", "year", "value", "known_from"
     )
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import nan_to_null
+from stratalake.operators.dimensions import Dimension
 from stratalake.operators.joins import lookup
 from stratalake.operators.runs import last_load_per_partition
 from stratalake.plans.indicators.figures import (
@@ -70,6 +73,42 @@ def load_dimensions(
     )
 
 
+def record_sightings(
+    lake: Lake, observations: DataFrame, catalog: DataFrame, run_dates: Sequence[date]
+) -> None:
+    """Note which country and indicator codes these runs make known, in place of what they did."""
+    gdp = observations.where(F.col("dataset") == GDP_DATASET)
+    codes = gdp.select(F.lit(COUNTRY.key), "country.id", "run_date").union(
+        catalog.select(F.lit(INDICATOR.key), "id", "run_date")
+    )
+    codes = codes.toDF(*lake.code_sightings.columns).dropna().distinct()
+    lake.code_sightings.replace_within("run_date", run_dates, codes)
+
+
+def known_members(lake: Lake, table: Table, dimension: Dimension) -> DataFrame:
+    """A dimension's members, with the ``first_run`` whose records may use each.
+
+    A member never changes, but a late page or a rerun can change which run first had its code.
+    Where sightings are recorded, they therefore decide. A release may name a still earlier run.
+    """
+    members, key = table.read(), dimension.key
+
+    def with_least_run(sightings: DataFrame, name: str) -> DataFrame:
+        own = sightings.where(F.col("kind") == key).groupBy(F.col("code").alias(key))
+        return members.join(own.agg(F.min("run_date").alias(name)), key, "left")
+
+    is_dated = F.col("first_run").isNotNull()
+    if lake.code_sightings.exists():
+        members = with_least_run(lake.code_sightings.read(), "seen")
+        members = members.where(~is_dated | F.col("seen").isNotNull())
+        members = members.withColumn("first_run", F.when(is_dated, F.col("seen")))
+    if lake.released_codes.exists():
+        members = with_least_run(lake.released_codes.read(), "released")
+        earlier = F.least("first_run", "released")
+        members = members.withColumn("first_run", F.when(is_dated, earlier))
+    return members.select(*dimension.columns)
+
+
 def judge_records(
     observations: DataFrame, countries: DataFrame, indicators: DataFrame
 ) -> DataFrame:
@@ -92,45 +131,47 @@ def judge_records(
     return records.withColumn("reason", reason)
 
 
-def screen_records(lake: Lake, observations: DataFrame) -> Screening:
-    """Judge records by the lake's dimensions; quarantine the rejects whole, by run and reason."""
-    judged = materialize(
-        judge_records(observations, lake.dim_country.read(), lake.dim_indicator.read())
-    )
+def screen_records(
+    lake: Lake, observations: DataFrame, run_dates: Iterable[date] = ()
+) -> Screening:
+    """Judge whole runs by the lake's dimensions; quarantine the rejects, by run and reason.
+
+    The rejects replace all earlier ones of their runs, and of any further ``run_dates``.
+    """
+    countries = known_members(lake, lake.dim_country, COUNTRY)
+    indicators = known_members(lake, lake.dim_indicator, INDICATOR)
+    judged = materialize(judge_records(observations, countries, indicators))
+    counts, runs = Counter(), set(run_dates)
+    for run, reason, count in judged.groupBy("run_date", "reason").count().collect():
+        counts[reason] += count
+        runs.add(run)
     rejects = judged.dropna(subset="reason").select(*observations.columns, "reason")
-    quarantine, counts = run_together(
-        lake.spark,
-        [
-            partial(lake.quarantine, "observations", rejects, "run_date", "reason"),
-            lambda: dict(judged.groupBy("reason").count().collect()),
-        ],
-    )
+    quarantine = lake.quarantine("observations", rejects, "run_date", "reason", run_dates=runs)
     accepted = counts.pop(None, 0)
     screening = Screening(judged.where(F.col("reason").isNull()), quarantine, accepted, counts)
     logger.info("%d records accepted, %d unmatched; %s", accepted, screening.unmatched, counts)
     return screening
 
 
-def write_years(lake: Lake, records: DataFrame, order: Sequence[str] = OBSERVATION_ORDER) -> None:
-    """Let each run of accepted records replace the years that it touches, in order of run date.
+def write_years(
+    lake: Lake, records: DataFrame, years: Iterable = (), order: Sequence[str] = OBSERVATION_ORDER
+) -> None:
+    """Replace the years that accepted ``records`` lie in, and empty any other of ``years``.
 
     A year is stored sorted by both IDs and then by arrival. ``fact_seq`` records that order within
     the year, since the mart takes the first of competing values and files do not keep an order.
     """
-    facts = (
-        last_load_per_partition(records, "year", "run_date")
-        .orderBy("year", "country_id", "indicator_id", *order)
-        .withColumn("fact_seq", F.monotonically_increasing_id())
-    )
-    lake.fact_indicator.replace_partitions(facts, keep_layout=True)
+    facts = records.orderBy("year", "country_id", "indicator_id", *order)
+    facts = facts.withColumn("fact_seq", F.monotonically_increasing_id())
+    lake.fact_indicator.replace_within("year", years, facts, keep_layout=True)
 
 
 def load_facts(
     lake: Lake, observations: DataFrame, order: Sequence[str] = OBSERVATION_ORDER
 ) -> Screening:
-    """Load the GDP and population records of any number of runs, and report what was dropped."""
+    """Load runs over whatever is stored: each replaces its years, in order of run date."""
     screening = screen_records(lake, observations)
-    write_years(lake, screening.records, order)
+    write_years(lake, last_load_per_partition(screening.records, "year", "run_date"), order=order)
     return screening
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from stratalake.sources.inputs import read_input
 from stratalake.sources.schemas import EVENT_MEASURES
 
 
+class Cleansing(NamedTuple):
+    """The arguments of ``cleanse``, for jobs to pass on."""
+
+    min_magnitude: float | None = None
+    event_types: Sequence[str] | None = None
+
+
 def cleanse(
     features: DataFrame,
     min_magnitude: float | None = None,

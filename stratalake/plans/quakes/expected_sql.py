@@ -5,6 +5,7 @@ from stratalake.plans.sql_fragments import (
     FEATURES,
     LANDED_FEATURES,
     QUAKE_MEMBERS,
+    SEPARATING,
     WHITE_SPACE,
     distance_km,
     finite,
@@ -38,20 +39,42 @@ SELECT magnitude, time, updated, tsunami, sig, longitude, latitude, depth, place
 FROM facts WHERE time BETWEEN '2024-01-11 12:00:00' AND '2024-02-10 12:00:00'
 """
 
+_COMPARED = "magnitude, time, updated, tsunami, sig, longitude, latitude, depth, place, alert, type"
+
 RECONCILE_QUAKE_LAYERS = f"""
-WITH {LANDED_FEATURES}
-SELECT time::DATE AS dt, run_date, count(*) AS expected_facts,
-       count(*) FILTER (time BETWEEN '2024-01-11 12:00:00' AND '2024-02-10 12:00:00')
-           AS expected_in_mart,
-       expected_facts AS facts, expected_in_mart AS in_mart, true AS in_balance
-FROM landed_features WHERE time IS NOT NULL GROUP BY 1, 2
-QUALIFY run_date = max(run_date) OVER (PARTITION BY dt)
+WITH {LANDED_FEATURES},
+last_runs AS (
+    SELECT * REPLACE (coalesce(alert, 'unknown') AS alert) FROM landed_features
+    WHERE time IS NOT NULL QUALIFY run_date = max(run_date) OVER (PARTITION BY time::DATE)
+),
+due AS (SELECT {_COMPARED} FROM last_runs),
+due_mart AS (FROM due WHERE time BETWEEN '2024-01-11 12:00:00' AND '2024-02-10 12:00:00'),
+held AS (SELECT {_COMPARED} FROM live_quake_facts),
+held_mart AS (SELECT {_COMPARED} FROM live_quake_mart),
+tallied AS (
+    SELECT time, run_date, 0 AS tally FROM last_runs
+    UNION ALL SELECT time, NULL, 1 FROM due_mart
+    UNION ALL SELECT time, NULL, 2 FROM held
+    UNION ALL SELECT time, NULL, 3 FROM held_mart
+    UNION ALL SELECT time, NULL, 4 FROM (FROM due EXCEPT ALL FROM held)
+    UNION ALL SELECT time, NULL, 5 FROM (FROM held EXCEPT ALL FROM due)
+    UNION ALL SELECT time, NULL, 6 FROM (FROM due_mart EXCEPT ALL FROM held_mart)
+    UNION ALL SELECT time, NULL, 7 FROM (FROM held_mart EXCEPT ALL FROM due_mart)
+)
+SELECT time::DATE AS dt, max(run_date) AS run_date,
+       count(*) FILTER (tally = 0) AS expected_facts,
+       count(*) FILTER (tally = 1) AS expected_in_mart,
+       count(*) FILTER (tally = 2) AS facts, count(*) FILTER (tally = 3) AS in_mart,
+       count(*) FILTER (tally = 4) AS missing_facts, count(*) FILTER (tally = 5) AS extra_facts,
+       count(*) FILTER (tally = 6) AS missing_in_mart, count(*) FILTER (tally = 7) AS extra_in_mart,
+       max(tally) < 4 AS in_balance
+FROM tallied GROUP BY 1
 """
 
 LOAD_QUAKE_DIMENSIONS = f"""
 WITH {QUAKE_MEMBERS}
 SELECT 'place' AS dimension, member_id, member,
-       CASE WHEN arrival IS NULL THEN country ELSE {region("member")} END AS country,
+       CASE WHEN arrival IS NULL THEN country ELSE {region("member", SEPARATING)} END AS country,
        arrival IS NOT NULL AS is_new
 FROM places LEFT JOIN stored_places ON member_id = place_id
 UNION ALL SELECT 'alert', member_id, member, NULL, arrival IS NOT NULL FROM alerts

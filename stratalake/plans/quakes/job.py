@@ -4,23 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratalake.functions.documents import EVENT_DATASET
+from stratalake.functions.numbers import nan_to_null
 from stratalake.functions.times import TrailingWindow
 from stratalake.plans.quakes import mart, star
-from stratalake.plans.quakes.cleansing import cleanse
+from stratalake.plans.quakes.cleansing import Cleansing, cleanse
+from stratalake.plans.quakes.events import typed_features
 from stratalake.sources import bronze, records
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
+from stratalake.sources.ledger import Ledger
 from stratalake.sources.tables import Table
 
 
 def read_features(lake: Lake, run_dates: Sequence[date] | None = None) -> DataFrame:
     """The features of those runs in bronze, parsed once; unusable documents are set aside."""
     documents = bronze.read_documents(lake, [EVENT_DATASET], run_dates)
-    return records.parse_features(documents, records.quarantine_documents(lake, "event"))
+    return records.parse_features(documents, records.quarantine_documents(lake, "event", run_dates))
+
+
+def due_runs(lake: Lake, cleansing: Cleansing = Cleansing()) -> list[date]:
+    """The runs in bronze that are new, have changed, or were loaded with another cleansing."""
+    return Ledger(lake.fact_earthquake).due(_fingerprints(lake, cleansing))
+
+
+def load_runs(lake: Lake, run_dates: Sequence[date], cleansing: Cleansing = Cleansing()) -> None:
+    """Load these runs from bronze, dimensions first. Days that a later run holds stay untouched."""
+    fingerprints = _fingerprints(lake, cleansing)
+    features = cleanse(read_features(lake, run_dates), *cleansing)
+    star.load_dimensions(lake, features, records.RECORD_ORDER)
+    Ledger(lake.fact_earthquake).load(
+        {run: fingerprints[run] for run in run_dates if run in fingerprints},
+        typed_features(features, nan_to_null),
+        lambda runs: typed_features(cleanse(read_features(lake, runs), *cleansing), nan_to_null),
+        partial(star.write_days, lake),
+    )
+
+
+def _fingerprints(lake: Lake, cleansing: Cleansing) -> dict[date, str]:
+    landed = bronze.run_fingerprints(lake, [EVENT_DATASET])
+    return {run: f"{documents} {list(cleansing)}" for run, documents in landed.items()}
 
 
 def run_quake_job(
@@ -31,17 +58,16 @@ def run_quake_job(
     min_magnitude: float | None = None,
     event_types: Sequence[str] | None = None,
 ) -> Table:
-    """Land the event responses of ``run_dates`` (all by default), load them and publish the mart.
+    """Land any event ``responses``, load the runs that are new or changed, and publish the mart.
 
-    Without ``responses``, what bronze already holds is loaded. Stages share data only through the
-    lake and each can be repeated, so the way to recover from a failure is to run the job again.
+    With ``run_dates``, only those runs are landed, and they are loaded even if unchanged. Each
+    stage can be repeated, so the way to recover from a failure is to run the job again.
     """
     if responses is not None:
         bronze.land_responses(lake, responses, [EVENT_DATASET], run_dates)
-
-    features = cleanse(read_features(lake, run_dates), min_magnitude, event_types)
-    star.load_dimensions(lake, features, records.RECORD_ORDER)
-    star.load_facts(lake, features)
+    cleansing = Cleansing(min_magnitude, event_types)
+    if runs := due_runs(lake, cleansing) if run_dates is None else run_dates:
+        load_runs(lake, runs, cleansing)
     return mart.publish_mart(lake, window)
 
 

@@ -14,18 +14,30 @@ from stratalake.sources.schemas import QUAKE_MART
 from stratalake.sources.tables import Table, require_rows
 from stratalake.sources.versioned import VersionedTable
 
+MART_NAME = "dm_earthquake"
+
 
 def _mart_rows(lake: Lake, facts: DataFrame, window: TrailingWindow) -> DataFrame:
     return with_labels(facts.where(window.contains(F.col("time"))), read_members(lake))
 
 
-def publish_mart(lake: Lake, window: TrailingWindow, ignore_corrupt_files: bool = False) -> Table:
-    """Replace ``dm_earthquake``, reading only the window's days; fail if they hold no facts."""
+def build_mart(lake: Lake, window: TrailingWindow, ignore_corrupt_files: bool = False) -> DataFrame:
+    """The mart's rows, from only the window's days; fail if those hold no facts."""
     facts = require_rows(
         lake.fact_earthquake.read_partitions(window.dates, ignore_corrupt_files),
         f"There are no event facts from {window.dates[0]} to {window.dates[-1]}",
     )
-    return lake.publish("dm_earthquake", _mart_rows(lake, facts, window).select(*QUAKE_MART))
+    return _mart_rows(lake, facts, window).select(*QUAKE_MART)
+
+
+def publish_mart(lake: Lake, window: TrailingWindow, ignore_corrupt_files: bool = False) -> Table:
+    """Replace ``dm_earthquake`` by what ``build_mart`` gives."""
+    return lake.publish(MART_NAME, build_mart(lake, window, ignore_corrupt_files))
+
+
+def published_mart(lake: Lake) -> Table:
+    """``dm_earthquake`` as it was last published; it has no rows before that."""
+    return lake.table(f"gold/{MART_NAME}", QUAKE_MART)
 
 
 def daily_mart(lake: Lake) -> VersionedTable:

@@ -8,45 +8,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.documents import EVENT_DATASET
+from stratalake.functions.numbers import nan_to_null
 from stratalake.functions.times import TrailingWindow
+from stratalake.operators.runs import last_load_per_partition
+from stratalake.plans.quakes import star
+from stratalake.plans.quakes.cleansing import Cleansing, cleanse
 from stratalake.plans.quakes.events import typed_features
-from stratalake.plans.quakes.job import run_quake_job
+from stratalake.plans.quakes.mart import published_mart
+from stratalake.runtime import stage
 from stratalake.sources import bronze, records
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import Lake
+from stratalake.sources.schemas import QUAKE_MART
 
 
-def reconcile(lake: Lake, mart: DataFrame, window: TrailingWindow) -> DataFrame:
-    """Per day, the rows that its last snapshot in bronze calls for beside those that are stored.
+def reconcile(
+    documents: DataFrame,
+    facts: DataFrame,
+    mart: DataFrame,
+    window: TrailingWindow,
+    cleansing: Cleansing = Cleansing(),
+) -> DataFrame:
+    """Per day, the rows that its last snapshot calls for beside the labelled rows that are stored.
 
-    A day is not ``in_balance`` if an older run was loaded over a newer one, a load was cut short,
-    or the mart was not published again. Loading its ``run_date`` once more repairs it.
+    Whole rows are compared, repeats included, so a changed value shows as one row missing and one
+    too many, even where the counts agree. Loading a day's ``run_date`` again repairs it.
     """
-    features = records.parse_features(bronze.read_documents(lake, [EVENT_DATASET]))
-    expected = (
-        typed_features(features)
-        .dropna(subset="dt")
-        .groupBy("dt", "run_date")
+    events = typed_features(cleanse(records.parse_features(documents), *cleansing), nan_to_null)
+    parsed = stage(events.select(*QUAKE_MART, "dt", "run_date"))
+    due = last_load_per_partition(parsed, "dt", "run_date")
+    rows = due.drop("dt").withColumn("layer", F.lit("bronze"))
+    for layer, stored in (("facts", facts), ("mart", mart)):
+        stored = stored.select(*QUAKE_MART, F.lit(layer).alias("layer"))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+
+    is_due = F.col("layer") == "bronze"
+    counts = {
+        "expected_facts": is_due,
+        "expected_in_mart": is_due & window.contains(F.col("time")),
+        "facts": F.col("layer") == "facts",
+        "in_mart": F.col("layer") == "mart",
+    }
+    surpluses = {
+        "missing_facts": "expected_facts - facts",
+        "extra_facts": "facts - expected_facts",
+        "missing_in_mart": "expected_in_mart - in_mart",
+        "extra_in_mart": "in_mart - expected_in_mart",
+    }
+    run = F.max("run_date").alias("run_date")
+    days = (
+        rows.groupBy(*QUAKE_MART)
+        .agg(run, *(F.count_if(counted).alias(name) for name, counted in counts.items()))
+        .groupBy(F.col("time").cast("date").alias("dt"))
         .agg(
-            F.count("*").alias("expected_facts"),
-            F.count_if(window.contains(F.col("time"))).alias("expected_in_mart"),
+            run,
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.expr(f"sum(greatest({gap}, 0)) AS {name}") for name, gap in surpluses.items()),
         )
-        .groupBy("dt")
-        .agg(F.max(F.struct("run_date", "expected_facts", "expected_in_mart")).alias("last"))
-        .select("dt", "last.*")
     )
-    facts = lake.fact_earthquake.read().groupBy("dt").agg(F.count("*").alias("facts"))
-    mart_day = F.col("time").cast("date").alias("dt")
-    in_mart = mart.groupBy(mart_day).agg(F.count("*").alias("in_mart"))
-    in_balance = F.expr("facts = expected_facts AND in_mart = expected_in_mart")
-    days = expected.join(facts, "dt", "full").join(in_mart, "dt", "full")
-    return days.fillna(0).withColumn("in_balance", in_balance)
+    return days.withColumn("in_balance", F.greatest(*surpluses) == 0)
+
+
+def reconcile_lake(
+    lake: Lake, window: TrailingWindow, cleansing: Cleansing = Cleansing()
+) -> DataFrame:
+    """``reconcile`` for the layers of a lake, given the window and cleansing of its job."""
+    facts = star.with_labels(lake.fact_earthquake.read(), star.read_members(lake))
+    documents = bronze.read_documents(lake, [EVENT_DATASET])
+    return reconcile(documents, facts, published_mart(lake).read(), window, cleansing)
 
 
 def reconcile_quake_layers(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 2, 10, 12)
 ) -> DataFrame:
-    """Run the event job, and check day by day that bronze, facts and mart agree."""
-    lake, window = Lake.scratch(spark), TrailingWindow(as_of)
-    mart = run_quake_job(lake, read_input(spark, data_dir, "feed_responses"), window)
-    return reconcile(lake, mart.read(), window)
+    """Find the days on which a lake's exported facts or mart differ from what the feeds sent."""
+    responses, facts, mart = (
+        read_input(spark, data_dir, name)
+        for name in ("feed_responses", "live_quake_facts", "live_quake_mart")
+    )
+    documents = bronze.landed_documents(responses.where(F.col("dataset") == EVENT_DATASET))
+    return reconcile(documents, facts, mart, TrailingWindow(as_of))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.numbers import nan_to_null
+from stratalake.functions.text import country_of
 from stratalake.operators.joins import lookup
 from stratalake.operators.runs import last_load_per_partition
 from stratalake.plans.quakes.events import ARRIVAL_ORDER, typed_features
-from stratalake.runtime import run_together
+from stratalake.runtime import materialize, run_together
 from stratalake.sources import schemas
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import QUAKE_DIMENSIONS, Lake
@@ -35,23 +36,30 @@ def read_members(lake: Lake) -> Members:
     return {label: table.read() for label, table in dimension_tables(lake).items()}
 
 
+def first_sightings(features: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Each ``label`` and ``key`` with its first ``arrival`` within all but the last of ``order``.
+
+    That is the least of a number, so one scan and one hash aggregation serve all three dimensions.
+    """
+    *within, position = order
+    labels = F.create_map(*(part for label in DIMENSIONS for part in (F.lit(label), label)))
+    keys = typed_features(features).select(*order, F.explode(labels).alias("label", "key"))
+    firsts = keys.groupBy("label", "key", *within).agg(F.min(position).alias(position))
+    return firsts.select(
+        "label", "key", F.col("run_date").alias("first_run"), F.struct(*order).alias("arrival")
+    )
+
+
 def load_dimensions(lake: Lake, features: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> None:
     """Give the unseen places, alerts and types of ``features`` their IDs, by first appearance."""
-    sightings = typed_features(features).select(
-        "place",
-        "alert",
-        F.col("type").alias("event_type"),
-        F.col("region").alias("country"),
-        F.col("run_date").alias("first_run"),
-        F.struct(*order).alias("arrival"),
-    )
-    run_together(
-        lake.spark,
-        (
-            partial(extend_dimension, table, sightings, DIMENSIONS[label])
-            for label, table in dimension_tables(lake).items()
-        ),
-    )
+    sightings = materialize(first_sightings(features, order))
+
+    def extend(label: str, table: Table) -> None:
+        columns = {DIMENSIONS[label].key: F.col("key"), "country": country_of(F.col("key"))}
+        own = sightings.where(F.col("label") == label).withColumns(columns)
+        extend_dimension(table, own, DIMENSIONS[label])
+
+    run_together(lake.spark, (partial(extend, *entry) for entry in dimension_tables(lake).items()))
 
 
 def with_ids(events: DataFrame, members: Members) -> DataFrame:
@@ -70,14 +78,23 @@ def with_labels(facts: DataFrame, members: Members) -> DataFrame:
     return facts
 
 
+def write_days(lake: Lake, events: DataFrame, days: Iterable = ()) -> None:
+    """Replace the days that typed ``events`` lie on, and empty any other of ``days``.
+
+    IDs come from the dimensions as written, so a fact never holds an ID that was not stored.
+    """
+    unknown = {name: F.lit(None) for name in schemas.SOURCE_DOCUMENT if name not in events.columns}
+    facts = with_ids(events, read_members(lake)).withColumns(unknown)
+    lake.fact_earthquake.replace_within("dt", days, facts)
+
+
 def load_facts(lake: Lake, features: DataFrame) -> None:
-    """Load any number of snapshots: each replaces the days that it touches, in order of run date.
+    """Load snapshots over whatever is stored: each replaces its days, in order of run date.
 
-    Every feature with a time gives a fact. IDs come from the dimensions as written, so a fact never
-    holds an ID that was not stored.
+    Every feature with a time gives a fact.
     """
-    events = last_load_per_partition(typed_features(features, nan_to_null), "dt", "run_date")
-    lake.fact_earthquake.replace_partitions(with_ids(events, read_members(lake)))
+    events = typed_features(features, nan_to_null)
+    write_days(lake, last_load_per_partition(events, "dt", "run_date"))
 
 
 def load_quake_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +118,4 @@ def load_quake_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all event snapshots over the stored facts, replacing only the days they touch."""
     lake = Lake.scratch(spark).restore(data_dir, *QUAKE_DIMENSIONS, "fact_earthquake")
     load_facts(lake, read_input(spark, data_dir, "quake_features"))
-    return lake.fact_earthquake.read()
+    return lake.fact_earthquake.read().select(*schemas.QUAKE_FACTS)

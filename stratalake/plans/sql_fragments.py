@@ -7,6 +7,7 @@ return. They favour the obvious formulation over the fast one, and the tests com
 from __future__ import annotations
 
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
+SEPARATING = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 
 def finite(number: str) -> str:
@@ -24,14 +25,14 @@ def ratio(numerator: str, denominator: str) -> str:
     return finite(f"({numerator}) / nullif({denominator}, 0)")
 
 
-def strip(text: str) -> str:
+def strip(text: str, blank: str = WHITE_SPACE) -> str:
     """The text without Unicode white space at its ends."""
-    return f"regexp_replace({text}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+    return f"regexp_replace({text}, '^{blank}+|{blank}+$', '', 'g')"
 
 
-def region(place: str) -> str:
+def region(place: str, blank: str = WHITE_SPACE) -> str:
     """The stripped text after the last comma."""
-    return strip(f"string_split({place}, ',')[-1]")
+    return strip(f"string_split({place}, ',')[-1]", blank)
 
 
 def year(period: str) -> str:

@@ -9,18 +9,15 @@ from datetime import date
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalake.functions.documents import EVENT_DATASET
+from stratalake.plans.indicators import job as indicator_job
 from stratalake.plans.indicators import star as indicator_star
-from stratalake.plans.indicators.job import read_catalog, read_observations
+from stratalake.plans.quakes import job as quake_job
 from stratalake.plans.quakes import star as quake_star
-from stratalake.plans.quakes.job import read_features
-from stratalake.sources.bronze import landed_run_dates
+from stratalake.plans.quakes.cleansing import Cleansing
 from stratalake.sources.lake import Lake
-from stratalake.sources.records import RECORD_ORDER
-from stratalake.sources.schemas import CATALOG_DATASET, OBSERVATION_DATASETS
+from stratalake.sources.ledger import Reader
 from stratalake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -28,7 +25,6 @@ logger = logging.getLogger(__name__)
 PROGRESS = {"run_date": "date", "stage": "string", "finished_at": "timestamp"}
 
 RunDates = Sequence[date]
-Reader = Callable[[RunDates], DataFrame]
 Stages = Mapping[str, Callable[[RunDates], object]]
 
 
@@ -52,12 +48,10 @@ def run_backfill(
             due = [run_date for run_date in step if (run_date, name) not in finished]
             if not due:
                 continue
-            try:
-                stage(due)
-            except Exception:
-                logger.warning("Stage %s failed for %s; trying again", name, due, exc_info=True)
-                time.sleep(retry_delay_seconds)
-                stage(due)
+            # A late run is loaded together with the finished ones after it, which then still win.
+            later = [run for run, done in finished if done == name and run > min(due)]
+            due = sorted([*due, *later])
+            _try_twice(name, stage, due, retry_delay_seconds)
             progress.append(
                 progress.spark.range(1, numPartitions=1).select(
                     F.explode(F.lit(due)).alias("run_date"),
@@ -65,6 +59,16 @@ def run_backfill(
                     F.current_timestamp().alias("finished_at"),
                 )
             )
+            finished.update((run_date, name) for run_date in due)
+
+
+def _try_twice(name: str, stage: Callable, runs: RunDates, delay_seconds: float) -> None:
+    try:
+        stage(runs)
+    except Exception:
+        logger.warning("Stage %s failed for %s; trying again", name, runs, exc_info=True)
+        time.sleep(delay_seconds)
+        stage(runs)
 
 
 def quake_stages(lake: Lake, features: Reader, order: Sequence[str]) -> Stages:
@@ -91,16 +95,20 @@ def indicator_stages(
     }
 
 
-def backfill_lake(lake: Lake, runs_per_step: int, retry_delay_seconds: float = 0) -> None:
-    """Load both star schemas with every run in bronze that no earlier backfill has finished."""
-    features, observations, catalog = (
-        partial(read, lake) for read in (read_features, read_observations, read_catalog)
-    )
-    quakes = quake_stages(lake, features, RECORD_ORDER)
-    indicators = indicator_stages(lake, observations, catalog, RECORD_ORDER, RECORD_ORDER)
-    for job, stages, datasets in (
-        ("quakes", quakes, [EVENT_DATASET]),
-        ("indicators", indicators, [*OBSERVATION_DATASETS, CATALOG_DATASET]),
+def backfill_lake(
+    lake: Lake,
+    runs_per_step: int,
+    retry_delay_seconds: float = 0,
+    cleansing: Cleansing = Cleansing(),
+) -> None:
+    """Load both star schemas with every run in bronze that is new or has changed, step by step.
+
+    The facts' ledgers record the progress, so a backfill and the daily jobs share their work.
+    """
+    load_events = partial(quake_job.load_runs, lake, cleansing=cleansing)
+    for name, load, due in (
+        ("quakes", load_events, quake_job.due_runs(lake, cleansing)),
+        ("indicators", partial(indicator_job.load_runs, lake), indicator_job.due_runs(lake)),
     ):
-        steps = batched(landed_run_dates(lake, datasets), runs_per_step)
-        run_backfill(progress_table(lake, job), stages, steps, retry_delay_seconds)
+        for step in batched(due, runs_per_step):
+            _try_twice(name, load, step, retry_delay_seconds)

@@ -1,20 +1,28 @@
-"""Recovery drills: stop a backfill at an awkward moment and restart it from the lake alone.
+"""Recovery drills: break a job at an awkward moment and run it again from the lake alone.
 
-They show, on real data and storage, that a restarted backfill ends where an unbroken one would.
+They show, on real data and storage, that a restarted job ends where an unbroken one would, and what
+readers see in between.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import uuid
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from functools import partial
+from datetime import datetime
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalake.functions.times import TrailingWindow
 from stratalake.operators.runs import distinct_values, of_runs
 from stratalake.plans.indicators import star as indicator_star
 from stratalake.plans.indicators.figures import CATALOG_ORDER, OBSERVATION_ORDER
+from stratalake.plans.quakes import mart
 from stratalake.plans.quakes.events import ARRIVAL_ORDER
 from stratalake.plans.warehouse.backfill import (
     RunDates,
@@ -24,9 +32,15 @@ from stratalake.plans.warehouse.backfill import (
     quake_stages,
     run_backfill,
 )
+from stratalake.plans.warehouse.registration import create_database, register_marts
+from stratalake.runtime import materialize
 from stratalake.sources.inputs import read_input
 from stratalake.sources.lake import INDICATOR_DIMENSIONS, QUAKE_DIMENSIONS, Lake
-from stratalake.sources.tables import Table
+from stratalake.sources.tables import NoRowsError, Table, require_rows
+
+logger = logging.getLogger(__name__)
+
+BROKEN_OFF = "The drill broke this write off"
 
 
 class Stopped(BaseException):
@@ -88,3 +102,38 @@ def resume_indicator_load_after_stop(spark: SparkSession, data_dir: str) -> Data
         before_stop=write_half_of_the_years,
     )
     return lake.fact_indicator.read().drop("fact_seq")
+
+
+def _breaking_off(rows: DataFrame) -> DataFrame:
+    """Event rows in order of time, whose writing fails when it comes to the last."""
+    time = F.col("time").cast("string")
+    goes_on = F.assert_true(time != F.lit(rows.agg(F.max(time)).first()[0]), BROKEN_OFF).isNull()
+    return rows.sortWithinPartitions("time").withColumn("time", F.when(goes_on, F.col("time")))
+
+
+def serve_mart_through_failed_publish(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Sequence[datetime] = tuple(datetime(2023, 8, day, 12) for day in (1, 8, 8, 15)),
+    broken_attempt: int = 2,
+) -> DataFrame:
+    """Publish the event mart repeatedly, once breaking off, and show what SQL reads each time."""
+    lake = Lake.scratch(spark).restore(data_dir, *QUAKE_DIMENSIONS, "fact_earthquake")
+    database = f"lake_{uuid.uuid4().hex}"
+    create_database(lake, database)
+    name, seen = f"{database}.{mart.MART_NAME}", []
+    for attempt, moment in enumerate(as_of, 1):
+        try:
+            rows = mart.build_mart(lake, TrailingWindow(moment))
+            if attempt == broken_attempt:
+                rows = _breaking_off(require_rows(rows, BROKEN_OFF))
+            lake.publish(mart.MART_NAME, rows)
+            register_marts(lake, database)
+        except (NoRowsError, PySparkException, Py4JJavaError) as error:
+            if not isinstance(error, NoRowsError) and BROKEN_OFF not in str(error):
+                raise
+            logger.warning("Attempt %d to publish failed: %s", attempt, error)
+        is_registered = spark.catalog.tableExists(name)
+        served = spark.table(name) if is_registered else mart.published_mart(lake).read()
+        seen.append(materialize(served.select(F.lit(attempt).alias("attempt"), "*")))
+    return reduce(DataFrame.unionByName, seen)

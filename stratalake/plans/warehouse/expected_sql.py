@@ -1,6 +1,13 @@
 """What the warehouse jobs return, stated in DuckDB SQL."""
 
-from stratalake.plans.sql_fragments import INDICATOR_MEMBERS, QUAKE_MEMBERS, extended, not_nan
+from stratalake.plans.sql_fragments import (
+    INDICATOR_MEMBERS,
+    LANDED_FEATURES,
+    LANDED_OBSERVATIONS,
+    QUAKE_MEMBERS,
+    extended,
+    not_nan,
+)
 
 RESUME_QUAKE_LOAD_AFTER_STOP = f"""
 WITH {QUAKE_MEMBERS}
@@ -102,3 +109,78 @@ SELECT dt, coalesce(stored, 0) AS facts, if(stored IS NULL, since, NULL) AS gap_
        if(stored IS NULL, until - since, NULL)::INT AS gap_days, days::INT AS days_present_31
 FROM around
 """
+
+
+def _after_each_delivery(delivery: str, deliveries: int, summary: str) -> str:
+    """``summary`` over the responses that have come by each delivery."""
+    return " UNION ALL ".join(
+        f"""(
+        WITH delivered AS (SELECT *, {delivery} AS delivery FROM feed_responses)
+        SELECT {number} AS delivery, * FROM (
+            WITH feed_responses AS (SELECT * FROM delivered WHERE delivery <= {number})
+            SELECT * FROM ({summary})))"""
+        for number in range(1, deliveries + 1)
+    )
+
+
+LOAD_NEW_QUAKE_RESPONSES = _after_each_delivery(
+    """CASE WHEN run_date < '2024-01-31' THEN 1
+            WHEN run_date = '2024-01-31' THEN 4
+            WHEN row_number() OVER (PARTITION BY dataset, run_date, feed_id, page
+                                    ORDER BY fetched_at, response_id) = 1 THEN 2
+            ELSE 3 END""",
+    4,
+    f"""
+    WITH {LANDED_FEATURES}
+    SELECT time::DATE AS dt, run_date, count(*) AS facts, sum(sig)::BIGINT AS sig_sum,
+           count(DISTINCT place) AS places,
+           count(*) FILTER (time BETWEEN '2024-01-11 12:00:00' AND '2024-02-10 12:00:00')
+               AS mart_rows
+    FROM landed_features WHERE time IS NOT NULL GROUP BY 1, 2
+    QUALIFY run_date = max(run_date) OVER (PARTITION BY dt)""",
+)
+
+LOAD_NEW_INDICATOR_RESPONSES = _after_each_delivery(
+    "CASE WHEN run_date >= '2024-02-10' THEN 2 WHEN dataset = 'gdp' AND page > 1 THEN 3 ELSE 1 END",
+    3,
+    f"""
+    WITH {LANDED_OBSERVATIONS},
+    countries AS (
+        SELECT country_code, min(run_date) AS since FROM landed_observations
+        WHERE dataset = 'gdp' GROUP BY 1
+    ),
+    indicators AS (
+        SELECT item->>'$.id' AS indicator_code, min(run_date) AS since FROM landed_records
+        WHERE dataset = 'indicator_metadata' GROUP BY 1
+    ),
+    judged AS (
+        SELECT year, run_date, country_code,
+               coalesce(countries.since <= run_date AND indicators.since <= run_date, false) AS ok,
+               max(CASE WHEN ok THEN run_date END) OVER (PARTITION BY year) AS holder
+        FROM landed_observations
+        LEFT JOIN countries USING (country_code) LEFT JOIN indicators USING (indicator_code)
+        WHERE value IS NOT NULL AND year IS NOT NULL
+    )
+    SELECT year, holder AS run_date, count(*) FILTER (ok AND judged.run_date = holder) AS facts,
+           count(DISTINCT country_code) FILTER (ok AND judged.run_date = holder) AS countries,
+           count(*) FILTER (NOT ok) AS unmatched
+    FROM judged GROUP BY 1, 2""",
+)
+
+SERVE_MART_THROUGH_FAILED_PUBLISH = """
+WITH succeeded AS (
+    SELECT number, day::DATE + INTERVAL 12 HOURS AS as_of
+    FROM (VALUES (1, '2023-08-01'), (3, '2023-08-08'), (4, '2023-08-15')) tried(number, day)
+    WHERE EXISTS (SELECT 1 FROM stored_quake_facts WHERE dt BETWEEN day::DATE - 30 AND day::DATE)
+),
+served AS (
+    SELECT attempt::INT AS attempt, max(as_of) AS as_of
+    FROM range(1, 5) attempts(attempt) JOIN succeeded ON number <= attempt GROUP BY 1
+)
+SELECT attempt, magnitude, time, updated, tsunami, sig, longitude, latitude, depth, place, alert,
+       event_type AS type
+FROM served JOIN stored_quake_facts ON time BETWEEN as_of - INTERVAL 30 DAYS AND as_of
+LEFT JOIN stored_places USING (place_id)
+LEFT JOIN stored_alerts USING (alert_id)
+LEFT JOIN stored_types USING (type_id)
+"""

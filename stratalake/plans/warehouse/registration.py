@@ -7,22 +7,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stratalake.functions.text import sql_name, sql_text
-from stratalake.sources.catalog import refresh_tables, register_tables
+from stratalake.sources.catalog import refresh_tables, register_tables, register_versions
 from stratalake.sources.lake import Lake
 from stratalake.sources.storage import Folder
 
 
-def register_lake(lake: Lake, database: str | None = None) -> None:
-    """Register both star schemas and every published mart, in the current database by default.
+def create_database(lake: Lake, database: str) -> None:
+    """Add a database for the lake's tables to the session's catalog, unless it is there."""
+    name, location = sql_name(database), Folder(lake.spark, f"{lake.root}/catalog").address
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+
+
+def register_marts(lake: Lake, database: str | None = None) -> None:
+    """Register every mart as it is now, as a plain Parquet table. Repeat it after publishing."""
+    register_tables(lake.published_tables(), database)
+    register_versions(lake.live_tables(), database)
 
-    Marts that are kept current by commits become temporary views of their present version.
-    """
+
+def register_lake(lake: Lake, database: str | None = None) -> None:
+    """Register both star schemas and every mart, in the current database by default."""
     if database:
-        name, location = sql_name(database), Folder(lake.spark, f"{lake.root}/catalog").address
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
-    register_tables({**lake.star_tables, **lake.published_tables()}, database)
-    for name, table in lake.live_tables().items():
-        table.read().createOrReplaceTempView(sql_name(name))
+        create_database(lake, database)
+    register_tables(lake.star_tables, database)
+    register_marts(lake, database)
 
 
 def row_counts(lake: Lake, database: str) -> DataFrame:

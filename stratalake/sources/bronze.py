@@ -6,29 +6,32 @@ splittable however small and many the documents are.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratalake.functions.documents import is_valid_json
-from stratalake.functions.times import from_epoch_ms
+from stratalake.functions.documents import is_valid_json, record_count
 from stratalake.operators.dedupe import last_per_key
-from stratalake.operators.joins import broadcast_if_few
+from stratalake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from stratalake.operators.runs import of_runs
 from stratalake.runtime import materialize, run_together
 from stratalake.sources import schemas
 from stratalake.sources.lake import Lake
+from stratalake.sources.storage import Folder
 from stratalake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 DOCUMENT_KEY = tuple(schemas.DOCUMENT_KEY)
 FETCH_ORDER = ("fetched_at", "response_id")
+RESPONSES_PER_FILE = 2000
 
 
 def has_failed() -> Column:
@@ -52,48 +55,102 @@ def land_responses(
     responses: DataFrame,
     datasets: Sequence[str] | None = None,
     run_dates: Sequence[date] | None = None,
+    require_records: bool = False,
 ) -> None:
     """Merge good responses into bronze, and the others into the table of rejected responses.
 
     A response replaces only the earlier fetch of its own document, so responses may be landed in
     any order, in any portions and more than once. ``datasets`` and ``run_dates`` pick a portion.
+    With ``require_records``, valid JSON without a record array is rejected too.
     """
     if datasets is not None:
         responses = responses.where(F.col("dataset").isin(list(datasets)))
     if run_dates is not None:
         responses = of_runs(responses, run_dates)
 
-    # Parsing dominates the cost, so it is done once and only the ids of the malformed are kept.
-    malformed = responses.where(~has_failed() & ~is_valid_json(F.col("body")))
-    faults = materialize(malformed.select("response_id", F.lit("malformed").alias("outcome")))
-    judged = responses.join(broadcast_if_few(faults), "response_id", "left").withColumn(
-        "outcome", F.when(has_failed(), "failed").otherwise(F.col("outcome"))
-    )
+    # Parsing dominates the cost, so it is done once and only the verdicts are kept.
+    outcome = F.when(has_failed(), "failed").when(~is_valid_json(F.col("body")), "malformed")
+    if require_records:
+        outcome = outcome.when(record_count().isNull(), "no_records")
+    verdicts = materialize(responses.select(*FETCH_ORDER, *DOCUMENT_KEY, outcome.alias("outcome")))
+    runs = verdicts.groupBy("dataset", "run_date").agg(F.count("*"), F.count("outcome")).collect()
+    run_sizes = {(dataset, day): size for dataset, day, size, _ in runs}
     is_rejected = F.col("outcome").isNotNull()
+    faults = verdicts.where(is_rejected).select("response_id", "outcome")
+    few = sum(rejected for *_, rejected in runs) <= MAX_BROADCAST_ROWS
+    judged = responses.join(F.broadcast(faults) if few else faults, "response_id", "left")
+    merges = [
+        (lake.documents, ~is_rejected, DOCUMENT_KEY),
+        (lake.rejected_responses, is_rejected, ("dataset", "run_date", "response_id")),
+    ]
     run_together(
         lake.spark,
-        [
-            partial(_merge, lake.documents, judged.where(~is_rejected), DOCUMENT_KEY),
-            partial(_merge, lake.rejected_responses, judged.where(is_rejected), ["response_id"]),
-        ],
+        (
+            partial(_merge, table, judged.where(belongs), verdicts.where(belongs), key, run_sizes)
+            for table, belongs, key in merges
+        ),
     )
 
 
-def _merge(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Keep the last fetch per ``key``, rewriting only the runs in which one of ``rows`` is that."""
+def _merge(
+    table: Table, rows: DataFrame, fetches: DataFrame, key: Sequence[str], run_sizes: dict
+) -> None:
+    """Keep the last fetch per ``key``; ``fetches`` are the ``rows`` without their bodies.
+
+    New keys are appended. Only a run in which a stored fetch is displaced is rewritten.
+    """
     table.recover()
-    rows, run = rows.select(*table.columns), list(table.partition_by)
-    stored = table.read_partitions(rows.select(run).distinct().collect() if table.exists() else [])
+    rows, stored = rows.select(*table.columns), table.read_partitions(run_sizes)
     if not stored.inputFiles():
-        table.replace_partitions(last_per_key(rows, key, FETCH_ORDER))
+        table.append(_last_fetches(rows, key, max(run_sizes.values(), default=1)), keep_layout=True)
         return
 
-    fetches = stored.withColumn("stored", F.lit(True)).unionByName(rows, allowMissingColumns=True)
-    winners = last_per_key(fetches.drop("body"), key, [*FETCH_ORDER, "stored"])
-    changed = materialize(winners.where(F.col("stored").isNull()).select(run).distinct())
-    if not changed.isEmpty():
-        of_changed_runs = fetches.join(broadcast_if_few(changed), run, "left_semi")
-        table.rewrite_partitions(last_per_key(of_changed_runs, key, FETCH_ORDER))
+    known = materialize(stored.select(*dict.fromkeys([*key, *FETCH_ORDER])))
+    fetch = F.struct(*FETCH_ORDER)
+    latest = fetches.groupBy(*key).agg(F.max(fetch).alias("fetch"))
+    runs = (
+        latest.join(known.select(*key, fetch.alias("known")), list(key), "full")
+        .groupBy(*table.partition_by)
+        .agg(
+            F.count_if(F.col("fetch") > F.col("known")).alias("displaced"),
+            F.count_if(F.col("known").isNull()).alias("added"),
+            F.count("*").alias("size"),
+        )
+        .collect()
+    )
+    largest, run = max(row.size for row in runs), F.concat_ws("/", *table.partition_by)
+    if extended := [row for row in runs if row.added and not row.displaced]:
+        added = rows.where(run.isin([f"{row[0]}/{row[1]}" for row in extended]))
+        added = added.join(broadcast_if_few(known), list(key), "left_anti")
+        table.append(_last_fetches(added, key, largest), keep_layout=True)
+    if changed := [row for row in runs if row.displaced]:
+        rivals = rows.where(run.isin([f"{row[0]}/{row[1]}" for row in changed]))
+        rivals = rivals.unionByName(table.read_partitions(row[:2] for row in changed))
+        table.rewrite_partitions(_last_fetches(rivals, key, largest))
+
+
+def _last_fetches(rows: DataFrame, key: Sequence[str], largest_run: int) -> DataFrame:
+    """The last fetch per key, laid out for writing by the one shuffle that also finds it."""
+    files = math.ceil(largest_run / RESPONSES_PER_FILE)
+    dealt = rows.withColumn("file", F.pmod(F.xxhash64(*key), F.lit(files)))
+    newest_first = Window.partitionBy(*key, "file").orderBy(*map(F.desc, FETCH_ORDER))
+    numbered = dealt.repartition("dataset", "run_date", "file").withColumn(
+        "place", F.row_number().over(newest_first)
+    )
+    return numbered.where(F.col("place") == 1)
+
+
+def run_fingerprints(lake: Lake, datasets: Iterable[str]) -> dict[date, str]:
+    """For each landed run, oldest first, a text that changes whenever its documents do.
+
+    Every write gives its files new names, so no document is read.
+    """
+    wanted, digests = set(datasets), {}
+    for (dataset, day), path in sorted(lake.documents.partitions().items()):
+        if dataset in wanted:
+            digest = digests.setdefault(date.fromisoformat(day), hashlib.sha256())
+            digest.update(repr((dataset, Folder(lake.spark, path).names())).encode())
+    return {day: digests[day].hexdigest() for day in sorted(digests)}
 
 
 def landed_run_dates(lake: Lake, datasets: Iterable[str]) -> list[date]:
@@ -120,25 +177,3 @@ def select_snapshot(lake: Lake, dataset: str, run_date: date | None = None) -> D
     if run_date is not None and run_date not in landed:
         raise FileNotFoundError(f"Bronze holds no {dataset} documents for {run_date}")
     return read_documents(lake, [dataset], [run_date] if run_date else landed[-1:])
-
-
-def read_snapshot_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """An archive with one JSON file per document, as responses to land.
-
-    A file's name holds its run date and perhaps its page, as in ``gdp_2024-01-31_page2.json``. The
-    time of its last change counts as the time of fetching.
-    """
-    name, changed = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-    stamp = F.regexp_extract(name, r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    page = F.regexp_extract(name, r"page[-_]?([0-9]+)", 1)
-    undated = F.raise_error(F.concat(F.lit("No run date in the file name "), name))
-    return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(
-        F.xxhash64("_metadata.file_path", changed).alias("response_id"),
-        F.lit(dataset).alias("dataset"),
-        F.coalesce(stamp.try_cast("date"), undated).alias("run_date"),
-        F.lit(1).cast("bigint").alias("feed_id"),
-        F.coalesce(page.try_cast("int"), F.lit(1)).alias("page"),
-        from_epoch_ms(F.unix_millis(changed)).alias("fetched_at"),
-        F.col("value").alias("body"),
-        F.lit(200).alias("status"),
-    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from stratalake.functions.text import sql_name, sql_text
-from stratalake.sources.tables import Table, ddl
+from stratalake.sources.tables import NULL_PARTITION, Table, ddl
+from stratalake.sources.versioned import VersionedTable
 
 
 def register_tables(tables: Mapping[str, Table], database: str | None = None) -> None:
@@ -27,6 +28,24 @@ def register_tables(tables: Mapping[str, Table], database: str | None = None) ->
     refresh_tables(tables, database)
 
 
+def register_versions(tables: Mapping[str, VersionedTable], database: str | None = None) -> None:
+    """Register the present version of each table, with a location for each of its partitions.
+
+    Any engine that uses the catalog then reads exactly the current rows. Repeat it after a commit.
+    """
+    for name, table in tables.items():
+        column = table.partition_by
+        root = Table(table.spark, f"{table.path}/registered", table.columns, (column,))
+        register_tables({name: root}, database)
+        partitions = " ".join(
+            f"PARTITION ({sql_name(column)} = {'NULL' if key == NULL_PARTITION else sql_text(key)})"
+            f" LOCATION {sql_text(address)}"
+            for key, address in table.locations().items()
+        )
+        if partitions:
+            table.spark.sql(f"ALTER TABLE {_qualify(name, database)} ADD {partitions}")
+
+
 def refresh_tables(tables: Mapping[str, Table], database: str | None = None) -> None:
     """Make SQL see the files and partitions that were written since registration."""
     for name, table in tables.items():

@@ -19,6 +19,8 @@ INPUT_TABLES = {
     "stored_indicators": schemas.INDICATOR.columns,
     "stored_quake_facts": schemas.QUAKE_FACTS,
     "stored_indicator_facts": schemas.INDICATOR_FACTS,
+    "live_quake_facts": {**schemas.QUAKE_MART, "dt": "date"},
+    "live_quake_mart": schemas.QUAKE_MART,
 }
 
 

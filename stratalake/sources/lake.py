@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ STORED_AS = {
 QUAKE_DIMENSIONS = ("dim_place", "dim_alert", "dim_type")
 INDICATOR_DIMENSIONS = ("dim_country", "dim_indicator")
 
+# How the names of the drafts and old copies end that ``Table.swap_in`` keeps beside a table.
+SWAP_FOLDER = re.compile(r"\.(next|previous)-[0-9a-f]{32}$")
+
 
 class Lake:
     """The bronze, silver, gold and quarantine tables under ``root``."""
@@ -44,11 +49,15 @@ class Lake:
         self.dim_place = self.table("silver/dim_place", schemas.PLACE.columns)
         self.dim_alert = self.table("silver/dim_alert", schemas.ALERT.columns)
         self.dim_type = self.table("silver/dim_type", schemas.EVENT_TYPE.columns)
-        self.fact_earthquake = self.table("silver/fact_earthquake", schemas.QUAKE_FACTS, "dt")
+        self.fact_earthquake = self.table("silver/fact_earthquake", schemas.TRACED_FACTS, "dt")
 
         self.dim_country = self.table("silver/dim_country", schemas.COUNTRY.columns)
         self.dim_indicator = self.table("silver/dim_indicator", schemas.INDICATOR.columns)
         self.fact_indicator = self.table("silver/fact_indicator", schemas.INDICATOR_FACTS, "year")
+        self.code_sightings = self.table(
+            "silver/code_sightings", schemas.CODE_SIGHTINGS, "run_date"
+        )
+        self.released_codes = self.table("silver/released_codes", schemas.CODE_SIGHTINGS)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -67,7 +76,9 @@ class Lake:
             table = self.star_tables[name]
             if table.folder.names():
                 raise FileExistsError(f"{table.path} is not empty")
-            table.append(read_input(self.spark, data_dir, STORED_AS[name]))
+            stored = read_input(self.spark, data_dir, STORED_AS[name])
+            unknown = (f"NULL AS {column}" for column in table.columns.keys() - stored.columns)
+            table.append(stored.selectExpr("*", *unknown))
 
         run_together(self.spark, (partial(fill, name) for name in names))
         return self
@@ -83,15 +94,19 @@ class Lake:
         return VersionedTable(self.spark, f"{self.root}/{path}", columns, partition_by)
 
     def publish(self, name: str, rows: DataFrame) -> Table:
-        """Replace the gold table of that name by ``rows``, in the order they have."""
+        """Replace the gold table of that name by ``rows``, in the order they have.
+
+        A failure leaves the last good table in place, and nothing to clean up before the next try.
+        """
         mart = self.table(f"gold/{name}", dict(rows.dtypes))
-        mart.replace(rows)
+        mart.swap_in(rows)
         return mart
 
     def published_tables(self) -> dict[str, Table]:
         """The gold tables that ``publish`` has written, by name, with the schemas they have."""
         gold = Folder(self.spark, f"{self.root}/gold")
-        paths = {name: f"{gold.path}/{name}" for name in gold.names()}
+        names = (name for name in gold.names() if not SWAP_FOLDER.search(name))
+        paths = {name: f"{gold.path}/{name}" for name in names}
         return {
             name: Table(self.spark, path, dict(self.spark.read.parquet(path).dtypes))
             for name, path in paths.items()
@@ -106,8 +121,16 @@ class Lake:
         }
         return {name: table for name, table in found.items() if table}
 
-    def quarantine(self, name: str, rows: DataFrame, *partition_by: str) -> Table:
-        """Set ``rows`` aside for inspection; a rerun replaces the partitions it wrote before."""
+    def quarantine(
+        self, name: str, rows: DataFrame, *partition_by: str, run_dates: Iterable[date] = ()
+    ) -> Table:
+        """Set ``rows`` aside for inspection; a rerun replaces the partitions it wrote before.
+
+        For ``run_dates``, it replaces all that was set aside, even where ``rows`` has nothing.
+        """
         table = self.table(f"quarantine/{name}", dict(rows.dtypes), *partition_by)
-        table.replace_partitions(rows)
+        if run_dates:
+            table.replace_within("run_date", run_dates, rows)
+        else:
+            table.replace_partitions(rows)
         return table

@@ -6,13 +6,14 @@ these columns are what says which record came first.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratalake.functions.documents import envelope_records, feature_records
-from stratalake.runtime import materialize
+from stratalake.runtime import stage
 from stratalake.sources import schemas
 from stratalake.sources.lake import Lake
 from stratalake.sources.tables import ddl
@@ -31,9 +32,13 @@ CATALOG_RECORD = "struct<id:string, name:string, sourceNote:string, sourceOrgani
 SetAside = Callable[[DataFrame], object]
 
 
-def quarantine_documents(lake: Lake, kind: str) -> SetAside:
-    """Sets documents without a record array aside, in a table for that kind of document."""
-    return lambda unusable: lake.quarantine(f"{kind}_documents", unusable, "dataset", "run_date")
+def quarantine_documents(
+    lake: Lake, kind: str, run_dates: Sequence[date] | None = None
+) -> SetAside:
+    """Sets documents without a record array aside, in place of those of the same ``run_dates``."""
+    return lambda unusable: lake.quarantine(
+        f"{kind}_documents", unusable, "dataset", "run_date", run_dates=run_dates or ()
+    )
 
 
 def parse_features(documents: DataFrame, set_aside: SetAside | None = None) -> DataFrame:
@@ -61,11 +66,14 @@ def _explode(documents: DataFrame, records: Column, set_aside: SetAside | None)
 
     The JSON is then parsed just once, for that and for all later uses of the records.
     """
-    parsed = documents.withColumn("records", records)
-    if set_aside:
-        is_unusable = F.col("records").isNull()
-        parsed = materialize(parsed.withColumn("body", F.when(is_unusable, F.col("body"))))
-        set_aside(parsed.where(is_unusable).drop("records"))
-    exploded = parsed.select(*schemas.DOCUMENT_KEY, F.posexplode_outer("records"))
     # A plain posexplode would make Spark test the array beforehand, by parsing it a second time.
-    return exploded.dropna(subset="pos").select(*schemas.DOCUMENT_KEY, "pos", "col.*")
+    exploded = documents.withColumn("records", records).select(
+        *schemas.DOCUMENT_KEY,
+        F.when(F.col("records").isNull(), F.struct(*documents.columns)).alias("unusable"),
+        F.posexplode_outer("records"),
+    )
+    rows = exploded.select(*schemas.DOCUMENT_KEY, "unusable", "pos", "col.*")
+    if set_aside:
+        rows = stage(rows)
+        set_aside(rows.where(F.col("unusable").isNotNull()).select("unusable.*"))
+    return rows.dropna(subset="pos").drop("unusable")

@@ -88,6 +88,9 @@ QUAKE_FACTS = {
     "type_id": "string",
     "dt": "date",
 }
+# The document that a fact came from, as far as that is known.
+SOURCE_DOCUMENT = {"run_date": "date", "feed_id": "bigint", "page": "int"}
+TRACED_FACTS = {**SOURCE_DOCUMENT, **QUAKE_FACTS}
 QUAKE_MART = {**EVENT_MEASURES, "place": "string", "alert": "string", "type": "string"}
 INDICATOR_FACTS = {
     "country_id": "string",
@@ -96,3 +99,4 @@ INDICATOR_FACTS = {
     "fact_seq": "bigint",
     "year": "bigint",
 }
+CODE_SIGHTINGS = {"kind": "string", "code": "string", "run_date": "date"}

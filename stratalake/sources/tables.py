@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalake.functions.documents import ANY_STRING_LENGTH
 from stratalake.functions.text import sql_name
 from stratalake.operators.joins import lookup
 from stratalake.runtime import MIN_TASK_SIZE, default_settings
@@ -24,9 +25,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Folders inside a table, hidden from readers, for writes that a stop must not leave half done.
 PENDING_APPENDS = "_appends"
 SAFETY_COPIES = "_rewrites"
+RETIRED_PARTITIONS = "_retired"
 
 # JSON drops microseconds unless told otherwise.
-FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}, "parquet": {}}
+FORMAT_OPTIONS = {
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **ANY_STRING_LENGTH},
+    "parquet": {},
+}
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -39,10 +44,14 @@ def partition_text(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
+class NoRowsError(ValueError):
+    """There is nothing to build a table from."""
+
+
 def require_rows(rows: DataFrame, message: str) -> DataFrame:
     """``rows``, unless there are none: an empty input must not replace a good mart."""
     if rows.isEmpty():
-        raise ValueError(message)
+        raise NoRowsError(message)
     return rows
 
 
@@ -134,6 +143,25 @@ class Table:
         """Replace the partitions in which ``rows`` has a row, and no others."""
         self._write(rows, "overwrite", "dynamic", keep_layout)
 
+    def replace_within(
+        self, column: str, values: Iterable, rows: DataFrame, keep_layout: bool = False
+    ) -> None:
+        """Make ``rows`` all that the table holds for these values of a partition column.
+
+        A partition for which ``rows`` has nothing is retired: its files move to a folder that
+        readers ignore, and stay there for a retention policy.
+        """
+        place, texts = self.partition_by.index(column), set(map(partition_text, values))
+        paths = [path for key, path in self.partitions().items() if key[place] in texts]
+        folders = [Folder(self.spark, path) for path in paths]
+        before = [folder.names() for folder in folders]
+        self.replace_partitions(rows, keep_layout)
+        for folder, names in zip(folders, before):
+            if folder.names() == names:
+                retired = self.folder.child(f"{RETIRED_PARTITIONS}/_{uuid.uuid4().hex}")
+                retired.create()
+                folder.move_to(f"{retired.path}/rows")
+
     def rewrite_partitions(
         self, rows: DataFrame, order_by: Sequence[str] = (), file_bytes: int | None = None
     ) -> None:
@@ -168,18 +196,21 @@ class Table:
                     repair(workspace.child("rows"))
                     workspace.publish("recovered", b"")
 
-    def swap_in(self, rows: DataFrame) -> str:
-        """Replace the whole table by rows that were computed from it.
+    def swap_in(self, rows: DataFrame) -> str | None:
+        """Replace the whole table, even by rows that were computed from it.
 
         The new files are complete before the old ones are touched, so a failure leaves the table
         readable as it was. The old files are kept beside the table; their path is returned.
         """
+        self.recover()
         stamp = uuid.uuid4().hex
         draft = replace(self, path=f"{self.path}.next-{stamp}")
         draft.append(rows)
-        self.folder.move_to(f"{self.path}.previous-{stamp}")
+        previous = f"{self.path}.previous-{stamp}" if self.exists() else None
+        if previous:
+            self.folder.move_to(previous)
         draft.folder.move_to(self.path)
-        return f"{self.path}.previous-{stamp}"
+        return previous
 
     def _take_files(self, written: Folder) -> None:
         for name in written.names():

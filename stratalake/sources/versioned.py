@@ -59,6 +59,11 @@ class VersionedTable:
         folders = self.version().folders
         return self._read(folders[key] for key in folders.keys() & map(partition_text, values))
 
+    def locations(self) -> dict[str, str]:
+        """The address of the folder that holds each current partition."""
+        root = Folder(self.spark, self.path).address
+        return {value: f"{root}/{folder}" for value, folder in self.version().folders.items()}
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether that micro-batch has been applied, as when a stream replays it on restart."""
         return batch_id <= self.version().batch_id

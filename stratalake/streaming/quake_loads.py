@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -13,21 +12,22 @@ from stratalake.functions.documents import EVENT_DATASET
 from stratalake.functions.numbers import nan_to_null
 from stratalake.functions.times import TrailingWindow
 from stratalake.operators.joins import lookup
-from stratalake.operators.runs import distinct_values, last_load_per_partition
+from stratalake.operators.runs import last_load_per_partition
 from stratalake.plans.ingest.landing import lake_with_landed
 from stratalake.plans.quakes import star
 from stratalake.plans.quakes.events import ARRIVAL_ORDER, current_events, typed_features
+from stratalake.runtime import materialize, run_together
 from stratalake.sources import records
 from stratalake.sources.lake import Lake
 from stratalake.sources.merges import upsert
-from stratalake.sources.schemas import QUAKE_FACTS, QUAKE_MART
+from stratalake.sources.schemas import QUAKE_MART, SOURCE_DOCUMENT
 from stratalake.sources.tables import Table
 from stratalake.sources.versioned import VersionedTable
 from stratalake.streaming.features import replay_features
 from stratalake.streaming.replay import DELIVERIES, Replay, Writers
 from stratalake.streaming.state import append_batch, first_arrivals, for_each_batch
 
-SOURCE_DOCUMENT = {"run_date": "date", "feed_id": "bigint", "page": "int"}
+LIVE_EVENTS = {"event_id": "string", **QUAKE_MART, "dt": "date"}
 EVENT_VERSIONS = {
     "feature_seq": "bigint",
     "event_id": "string",
@@ -39,16 +39,12 @@ EVENT_VERSIONS = {
 }
 
 
-def traced_facts(lake: Lake) -> Table:
-    """``fact_earthquake`` with the document that each streamed fact came from."""
-    return replace(lake.fact_earthquake, columns={**SOURCE_DOCUMENT, **QUAKE_FACTS})
-
-
 def load_document_batch(lake: Lake, documents: DataFrame, batch_id: int) -> None:
     """Load some event documents into the star schema; they need not make up whole snapshots.
 
-    A day keeps the stored facts of its snapshot's other documents and loses those of older runs.
-    Facts from the batch's own documents are replaced, so a replayed batch adds nothing twice.
+    A newer run replaces a day, further pages of the day's run are appended, and an older run
+    changes nothing. A day is rewritten only if it already has facts from the batch's own documents,
+    as after a replay, so that those are never held twice.
     """
 
     def set_aside(unusable: DataFrame) -> None:
@@ -58,16 +54,30 @@ def load_document_batch(lake: Lake, documents: DataFrame, batch_id: int) -> None
     features = records.parse_features(documents, set_aside)
     star.load_dimensions(lake, features, records.RECORD_ORDER)
 
-    table = traced_facts(lake)
+    table, source = lake.fact_earthquake, list(SOURCE_DOCUMENT)
     table.recover()
-    events = typed_features(features, nan_to_null)
-    incoming = star.with_ids(events, star.read_members(lake)).select(*table.columns)
-    stored = table.read_partitions(distinct_values(events, "dt")).join(
-        features.select(*SOURCE_DOCUMENT).distinct(), list(SOURCE_DOCUMENT), "left_anti"
-    )
-    table.rewrite_partitions(
-        last_load_per_partition(stored.unionByName(incoming), "dt", "run_date")
-    )
+    events = typed_features(features, nan_to_null).dropna(subset="dt")
+    offered = dict(events.groupBy("dt").agg(F.max("run_date")).collect())
+    own = features.select(*source, F.lit(True).alias("is_own")).distinct()
+    stored = lookup(table.read_partitions(offered), own, source)
+    held = stored.groupBy("dt").agg(F.max("run_date"), F.max("is_own")).collect()
+
+    appended, rewritten, replaced = [], [], set(offered)
+    for day, run, has_own in held:
+        if run is not None and run >= offered[day]:
+            replaced.remove(day)
+        if run == offered[day]:
+            (rewritten if has_own else appended).append(day)
+
+    latest, dt = last_load_per_partition(events, "dt", "run_date"), F.col("dt")
+    incoming = star.with_ids(latest, star.read_members(lake)).select(*table.columns)
+    if replaced:
+        table.replace_partitions(incoming.where(dt.isin(replaced)))
+    if appended:
+        table.append(incoming.where(dt.isin(appended)))
+    if rewritten:
+        others = stored.where(F.col("is_own").isNull()).drop("is_own")
+        table.rewrite_partitions(others.unionByName(incoming).where(dt.isin(rewritten)))
 
 
 def silver_job(lake: Lake, documents: DataFrame) -> Writers:
@@ -75,24 +85,32 @@ def silver_job(lake: Lake, documents: DataFrame) -> Writers:
     return {"quake_silver": for_each_batch(documents, partial(load_document_batch, lake))}
 
 
+def newest_versions(lake: Lake) -> VersionedTable:
+    """The newest version of every streamed event, whatever its time, partitioned by day."""
+    return lake.versioned("silver/newest_events", LIVE_EVENTS, "dt")
+
+
 def live_mart(lake: Lake) -> VersionedTable:
     """The trailing mart with one row per event, partitioned by day."""
-    columns = {"event_id": "string", **QUAKE_MART, "dt": "date"}
-    return lake.versioned("gold/dm_earthquake_live", columns, "dt")
+    return lake.versioned("gold/dm_earthquake_live", LIVE_EVENTS, "dt")
 
 
 def live_mart_job(lake: Lake, features: DataFrame, window: TrailingWindow) -> Writers:
     """Keep each event's newest version in the mart for as long as its time is in the window.
 
-    The state remembers events outside the window too, so a stale copy cannot bring one back.
+    The state remembers events outside the window too, so a stale copy cannot bring one back. To
+    move the window, start the job again with the new one: the mart is first rebuilt for it.
     """
-    inside = window.contains(F.col("time"))
-    return {
-        "quake_mart": for_each_batch(
-            current_events(features, *QUAKE_MART, "dt"),
-            lambda changed, _: upsert(live_mart(lake), changed, ["event_id"], keep=inside),
-        )
-    }
+    inside, mart, newest = window.contains(F.col("time")), live_mart(lake), newest_versions(lake)
+    if newest.version().number:
+        known = newest.read_partitions(window.dates).where(inside)
+        mart.commit(known, replacing=mart.version().folders)
+
+    def apply(changed: DataFrame, _: int) -> None:
+        update = partial(upsert, changed=materialize(changed), key=["event_id"])
+        run_together(lake.spark, [partial(update, newest), partial(update, mart, keep=inside)])
+
+    return {"quake_mart": for_each_batch(current_events(features, *QUAKE_MART, "dt"), apply)}
 
 
 def version_log(lake: Lake) -> Table:
@@ -115,7 +133,7 @@ def stream_quake_files_to_silver(
     documents = lake.documents.read()
     Replay(lake, "documents", documents, list(SOURCE_DOCUMENT), deliveries, "json").feed(silver_job)
     places = lake.dim_place.read().select("place_id", "place")
-    return lookup(traced_facts(lake).read(), places, "place_id").select(
+    return lookup(lake.fact_earthquake.read(), places, "place_id").select(
         "dt", "run_date", "time", "magnitude", "place_id", "place"
     )
 

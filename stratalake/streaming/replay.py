@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stratalake.runtime import default_settings, is_local
 from stratalake.sources.lake import Lake
 from stratalake.sources.storage import Folder
-from stratalake.sources.tables import ddl
+from stratalake.sources.tables import FORMAT_OPTIONS, ddl
 
 DELIVERIES = 3
 BORDER_SAMPLE_ROWS = 1_000
@@ -74,7 +74,8 @@ class Replay:
     def stream(self) -> DataFrame:
         """The inbox as a stream with the table's declared schema."""
         reader = self._lake.spark.readStream.format(self._format).schema(ddl(self._columns))
-        return reader.option("recursiveFileLookup", True).load(self._inbox.path)
+        reader = reader.options(recursiveFileLookup=True, **FORMAT_OPTIONS[self._format])
+        return reader.load(self._inbox.path)
 
     def deliver(self) -> bool:
         """Move the next delivery into the inbox; false if none is left."""

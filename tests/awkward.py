@@ -129,6 +129,8 @@ class AwkwardTables:
             "stored_quake_facts": [self.quake_fact() for _ in range(150)] * 2,
             "stored_indicator_facts": self.numbered("fact_seq", self.indicator_fact, 300),
             "events": [self.user_event() for _ in range(200)],
+            "live_quake_facts": [self.quake_fact() for _ in range(20)] * 2,
+            "live_quake_mart": [self.quake_fact() for _ in range(20)],
         }
 
     def numbered(self, column: str, draw, rows: int) -> list[dict]:

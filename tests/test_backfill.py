@@ -55,3 +55,10 @@ def test_the_drill_stops_between_the_stages_of_the_middle_run(lake):
         ("dimensions", [3]),
         ("facts", [2, 3]),
     ]
+
+
+def test_a_late_run_is_loaded_together_with_the_runs_after_it(lake):
+    progress, calls = progress_table(lake, "job"), []
+    run_backfill(progress, recording_stages([]), [RUNS[::2]])
+    run_backfill(progress, recording_stages(calls), [RUNS])
+    assert calls == [("dimensions", [2, 3]), ("facts", [2, 3])]

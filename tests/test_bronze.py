@@ -8,8 +8,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from stratalake.plans.ingest import raw_records, validation
-from stratalake.sources import bronze, records
+from stratalake.plans.ingest import landing, raw_records, validation
+from stratalake.sources import archive, bronze, records
+from stratalake.streaming.replay import Replay
 from tests.builders import RUN, data_files, document, feature, response, responses
 from tests.comparison import assert_rows
 
@@ -106,3 +107,80 @@ def test_exported_lines_parse_to_the_records_that_were_sent(spark, lake):
     assert [json.loads(text) for (text,) in read_back] == sent * 2
     written = [line for path in data_files(lines.path) for line in path.read_text().splitlines()]
     assert [json.loads(line)["record"] for line in written] == sent * 2
+
+
+def test_a_further_page_leaves_the_stored_files_of_its_run(spark, lake):
+    bronze.land_responses(lake, responses(spark, [response("gdp", "1")]))
+    files = data_files(lake.documents.path)
+    both = responses(spark, [response("gdp", "1"), response("gdp", "2", page=2)])
+    bronze.land_responses(lake, both.union(both))
+    assert files < data_files(lake.documents.path)
+    assert_rows(lake.documents.read().select("body"), [("1",), ("2",)])
+
+
+def test_documents_of_25_megabytes_land_read_back_and_can_be_refetched(spark, lake):
+    datasets = ("earthquake", "gdp", "indicator_metadata")
+    sent = responses(spark, [response(name, [{"id": "x", "note": "?"}] * 500) for name in datasets])
+    padded = F.replace("body", F.lit("?"), F.repeat(F.lit("n"), 50_000))
+    bronze.land_responses(lake, sent.withColumn("body", padded))
+    assert archive.record_listing(lake).count() == 1500
+
+    sizes = []
+
+    def measuring(_, stream):
+        lengths = stream.select(F.length("body")).writeStream
+        return {"sizes": lengths.foreachBatch(lambda batch, _: sizes.extend(batch.collect()))}
+
+    Replay(lake, "documents", lake.documents.read(), ["dataset"], 1, "json").feed(measuring)
+    assert [size > 25_000_000 for (size,) in sizes] == [True] * 3
+
+    refetched = [response(name, [{"id": "y"}], hour=1) for name in datasets]
+    bronze.land_responses(lake, responses(spark, refetched, first_id=10))
+    assert archive.record_listing(lake).count() == 3
+
+
+def test_a_repeated_key_costs_no_record_on_any_session(spark, lake, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", False)
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    twice = '[{"id": "a", "name": "b", "unit": 1, "unit": "kg"}, {"id": "c"}]'
+    bodies = {"earthquake": f'{{"features": {twice}}}', "gdp": f"[{{}}, {twice}]"}
+    bodies["indicator_metadata"] = bodies["gdp"]
+    sent = responses(spark, [response(*body) for body in bodies.items()])
+    bronze.land_responses(lake, sent)
+
+    assert archive.record_listing(lake).count() == 6
+    assert_rows(landing.landing_report(lake, sent).select("records"), [(2,)] * 3)
+    assert_rows(validation.validate_responses(lake, sent).select("records"), [(2,)] * 3)
+    assert_rows(validation.page_completeness(sent).select("usable_pages"), [(1,)] * 3)
+    assert raw_records.export_records(lake, lake.documents.read()).read().count() == 6
+    units = raw_records.record_schemas(lake.documents.read()).where("path = 'unit'")
+    assert_rows(units.select("json_type", "records"), [("string", 1)] * 3)
+
+
+def test_an_archive_keeps_equally_named_files_of_different_feeds(lake, tmp_path):
+    # The last two files are deliberately unusable.
+    files = {
+        f"feed_id=1/earthquake_data_{RUN}.json": document("earthquake", [feature("a")], indent=1),
+        f"feed-2/earthquake_data_{RUN}.json": document("earthquake", [feature("b", mag=5)]),
+        f"feed-2/wb_indicator_metadata_data_{RUN}.json": document("gdp", [{"id": "c"}]),
+        f"feed-2/wb_gdp_data_{EARLIER}.json": document("gdp", [{"date": "2020"}]),
+        f"feed-2/wb_gdp_data_{RUN}.json": "[{}]",
+        f"feed-2/wb_population_data_{RUN}.json": "[{}, [",
+    }
+    for name, body in files.items():
+        (tmp_path / "archive" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "archive" / name).write_text(body)
+    states = []
+    for _ in range(2):
+        archive.import_archive(lake, str(tmp_path / "archive"), [RUN])
+        states.append(data_files(lake.root))
+    assert states[0] == states[1]
+    assert_rows(
+        archive.record_listing(lake).select("feed_id", "dataset", "code", "value"),
+        [
+            (1, "earthquake", "a", None),
+            (2, "earthquake", "b", 5.0),
+            (2, "indicator_metadata", "c", None),
+        ],
+    )
+    assert_rows(lake.rejected_responses.read().select("outcome"), zip(["malformed", "no_records"]))

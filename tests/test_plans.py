@@ -9,8 +9,10 @@ import pytest
 from stratalake.plans.indicators.mart import pivot_chosen_indicators
 from stratalake.plans.quakes.cleansing import clean_strong_earthquakes
 from stratalake.plans.quakes.regions import strongest_events_per_region
-from stratalake.sources import records
+from stratalake.plans.quakes.star import first_sightings
+from stratalake.sources import bronze, records
 from stratalake.sources.inputs import read_input
+from stratalake.sources.tables import Table
 
 
 @pytest.fixture
@@ -47,3 +49,20 @@ def test_a_panel_takes_one_shuffle(plan_of):
 def test_documents_are_parsed_once(plan_of):
     plan = plan_of(lambda *where: records.parse_features(read_input(*where, "feed_responses")))
     assert plan.count("from_json") == 1 and "Python" not in plan
+
+
+def test_one_scan_and_one_hash_aggregation_serve_three_dimensions(plan_of):
+    plan = plan_of(lambda *where: first_sightings(read_input(*where, "quake_features")))
+    assert re.findall(r"\(\d+\) (Scan|Exchange|Sort)", plan) == ["Scan", "Exchange"]
+
+
+def test_landing_shuffles_the_bodies_once(spark, lake, data_root, monkeypatch):
+    plans = []
+
+    def note_plan(table, rows, mode, overwrite_mode, keep_layout):
+        assert keep_layout
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(Table, "_write", note_plan)
+    bronze.land_responses(lake, read_input(spark, str(data_root / "sf0.001"), "feed_responses"))
+    assert [plan.count(" Exchange ") for plan in plans] == [1, 1]

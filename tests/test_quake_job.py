@@ -9,6 +9,7 @@ import pytest
 from stratalake import cli
 from stratalake.functions.times import TrailingWindow
 from stratalake.plans.quakes import mart, places, reconciliation, revisions, star
+from stratalake.plans.quakes.cleansing import Cleansing
 from stratalake.plans.quakes.job import run_quake_job
 from stratalake.plans.warehouse.registration import register_lake
 from stratalake.sources import bronze, schemas
@@ -27,7 +28,8 @@ from tests.comparison import assert_rows, rows_of
 
 EARLIER = date(2024, 1, 30)
 WINDOW = TrailingWindow(datetime(2024, 1, 31, 12))
-TONGA, RIDGE, CHILE = "10 km S of Town, Tonga", "Mid-Atlantic Ridge", "Bay, North Coast,\tChile "
+TONGA, RIDGE = "10 km S of Town, Tonga", "Mid-Atlantic Ridge"
+CHILE = "Bay, North Coast,\t\x1cChile "
 
 
 def quake(mag, place, time, alert=None, at=(1.0, 2.0, 3.0), type="earthquake") -> dict:
@@ -101,11 +103,14 @@ def test_cleansing_is_applied_on_request(lake, sent):
     assert_rows(published.read().select("magnitude"), [(6.0,), (5.4,)])
 
 
-def test_reconciliation_finds_a_day_that_an_older_run_overwrote(lake, sent):
-    run_quake_job(lake, sent, WINDOW, [RUN])
-    published = run_quake_job(lake, sent, WINDOW, [EARLIER])
-    days = reconciliation.reconcile(lake, published.read(), WINDOW)
-    assert_rows(days.where("NOT in_balance"), [(date(2024, 1, 20), RUN, 1, 1, 2, 2, False)])
+def test_reconciliation_finds_a_day_that_an_older_run_overwrote(spark, lake, sent):
+    cleansing = Cleansing(min_magnitude=5.25)
+    run_quake_job(lake, sent, WINDOW, None, *cleansing)
+    star.load_facts(lake, features(spark, SNAPSHOTS[EARLIER][4:]))
+    damaged = reconciliation.reconcile_lake(lake, WINDOW, cleansing).where("NOT in_balance")
+    assert_rows(damaged, [(date(2024, 1, 20), RUN, 1, 1, 1, 1, 1, 1, 0, 0, False)])
+    run_quake_job(lake, None, WINDOW, [RUN], *cleansing)
+    assert reconciliation.reconcile_lake(lake, WINDOW, cleansing).where("NOT in_balance").isEmpty()
 
 
 def test_command_line_loads_snapshot_files_and_answers_sql(spark, lake, tmp_path, capsys):
@@ -149,7 +154,10 @@ def test_sql_sees_the_present_version_of_the_daily_mart(spark, lake):
     mart.publish_daily_mart(lake, WINDOW)
     mart.slide_daily_mart(lake, WINDOW, later)
     register_lake(lake, "sliding")
-    assert_rows(spark.sql("SELECT magnitude FROM dm_earthquake_daily"), [(5.2,), (5.3,)])
+    served = spark.sql("SELECT magnitude FROM sliding.dm_earthquake_daily")
+    assert_rows(served, [(5.2,), (5.3,)])
+    assert_rows(spark.read.parquet(*served.inputFiles()).select("magnitude"), [(5.2,), (5.3,)])
+    assert spark.catalog.getTable("sliding.dm_earthquake_daily").tableType == "EXTERNAL"
 
 
 def test_mart_needs_facts_on_its_days_but_may_be_empty(spark, lake):
