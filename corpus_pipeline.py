@@ -22,8 +22,9 @@ from stratalake.sources.inputs import read_input
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is identified, and write it into ``lang``.
 
-    The given ``lang`` labels train the text model and count as declarations; ``source`` is the host.
-    Texts without letters go, null ones too. If no row has a label, no language is known and all go.
+    The given ``lang`` labels train the text model and count as declarations; ``source`` is the
+    host. Texts without letters go, null ones too. If no row has a label, no language is known and
+    all go.
     """
     name = free_name(docs, "language")
     model = TextModel.fit(docs, F.col("lang"))

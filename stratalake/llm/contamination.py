@@ -1,8 +1,8 @@
 """Finding benchmark passages in training texts, by winnowing.
 
 Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) keeps the least k-gram hash of every window.
-Two texts that share a window therefore share a fingerprint at the same place in it. Fingerprints are
-joined, and each hit is extended over the actual words, so no hash decides a result.
+Two texts that share a window therefore share a fingerprint at the same place in it. Fingerprints
+are joined, and each hit is extended over the actual words, so no hash decides a result.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.llm.arrays import bounds_of, list_column, owners_of, ranges, sliding_min
-from stratalake.llm.corpus import one_per_id, store, texts_by_id
+from stratalake.llm.corpus import one_per_id, store, texts_by_id, without_ids
 from stratalake.llm.tasks import map_texts
 from stratalake.llm.texts import Texts, byte_classes, gram_hashes
-from stratalake.operators.joins import broadcast_if_few, salted_join
+from stratalake.operators.joins import salted_join
 from stratalake.sources.inputs import read_input
 
 WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -40,9 +40,9 @@ def find_contamination(
     The result has ``doc_id``, ``n_words``, the positions of the ``hit_words``, the ``item_ids`` as
     sorted strings, and whether it is ``contaminated``: hit in ``percent`` of its words or more.
 
-    A null or empty text has no words, and a long one is searched whole. Items may repeat; one without
-    an id hits words but is not listed. Documents are read as ``one_per_id`` gives them, and other
-    columns of both tables are ignored.
+    A null or empty text has no words, and a long one is searched whole. Items may repeat; one
+    without an id hits words but is not listed. Documents are read as ``one_per_id`` gives them, and
+    other columns of both tables are ignored.
     """
     if not 0 < gram <= window:
         raise ValueError("A gram needs from one word to as many as a window")
@@ -83,7 +83,8 @@ def find_contamination(
     rows = marked.drop("fingerprints").join(hits, "doc_id", "left")
     rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in hits.columns[1:]})
     n_hit = F.size("hit_words").cast("long")
-    return rows.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words")))
+    contaminated = (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))
+    return rows.withColumn("contaminated", contaminated)
 
 
 def _fingerprint(
@@ -117,7 +118,8 @@ def _fingerprint(
             cell, bit = np.divmod(values[at] % np.uint64(SIEVE_BITS), np.uint64(64))
             at = at[sieve[cell] >> bit & np.uint64(1) > 0]
         columns.append([at, np.full(len(at), length), values[at].view(np.int64)])
-    at, lengths, fingerprints = (table := np.hstack(columns))[:, np.argsort(table[0], kind="stable")]
+    table = np.hstack(columns)
+    at, lengths, fingerprints = table[:, np.argsort(table[0], kind="stable")]
     position = at - words.bounds[owners[at]]
 
     def spelled(first: np.ndarray, counts: np.ndarray, direction: int = 1) -> pa.Array:
@@ -131,7 +133,8 @@ def _fingerprint(
         "before": spelled(at - 1, np.minimum(position, window - gram), -1),
         "after": spelled(at + lengths, np.minimum(remaining[at] - lengths, window - gram)),
     }
-    lists = list_column(pa.record_batch(fields).to_struct_array(), np.searchsorted(at, words.bounds))
+    structs = pa.record_batch(fields).to_struct_array()
+    lists = list_column(structs, np.searchsorted(at, words.bounds))
     return pa.record_batch([piece[0], sizes, lists], ["id", "n_words", "fingerprints"])
 
 
@@ -163,12 +166,11 @@ def _shared_words(side: str) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``one_per_id(docs)`` that are not contaminated, with all their columns."""
-    contaminated = store(find_contamination(docs, items).where("contaminated").select("doc_id"))
-    return one_per_id(docs).join(broadcast_if_few(contaminated), "doc_id", "anti")
+    return without_ids(one_per_id(docs), find_contamination(docs, items).where("contaminated"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows, of which benchmark items."""
     docs, items = (read_input(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).select(
         "doc_id",

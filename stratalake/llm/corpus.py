@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratalake.operators import joins
-from stratalake.runtime import default_settings, scratch_folder
+from stratalake.runtime import default_settings, stage
 
 # Once a result is stored, nothing reads the shuffles that led to it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -21,11 +21,8 @@ SCRATCH_FORMAT = {
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back."""
-    spark = rows.sparkSession
-    path = path or scratch_folder(spark, "corpus")
-    with default_settings(spark, RELEASE_SHUFFLES):
-        rows.write.options(**SCRATCH_FORMAT).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        return stage(rows, path, **SCRATCH_FORMAT)
 
 
 def whole_text() -> Column:
@@ -52,10 +49,16 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     repeated = joins.broadcast_if_few(repeated)
-    best = F.max(F.struct("text", F.struct("*").alias("row"))).alias("best")
+    best = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string"))).alias("best")
     resolved = docs.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(best)
     others = docs.join(repeated, "doc_id", "anti")
-    return docs.limit(0).unionByName(others).unionByName(resolved.select("best.row.*"))
+    return docs.limit(0).unionByName(others).unionByName(resolved.select("best.*"))
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not among ``unwanted``; if those are few, no text moves."""
+    ids = store(unwanted.select("doc_id"))
+    return docs.join(joins.broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], "anti")
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -76,18 +79,23 @@ def split_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = store(texts.select("doc_id", digest, F.octet_length("text").alias("n_bytes")))
-    repeated = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    repeated = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
     groups = join_stored(digests, store(repeated.where("n > 1").drop("n")), "digest", "doc_id")
     copies = store(groups.where("doc_id != original").drop("digest"))
     originals = texts.join(joins.broadcast_if_few(copies.select("doc_id")), "doc_id", "anti")
     return originals, copies, digests.agg(F.sum("n_bytes")).first()[0] or 0
 
 
-def join_stored(rows: DataFrame, entries: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_stored(
+    rows: DataFrame, entries: DataFrame, key: str, spread_by: str, weight: int = 1
+) -> DataFrame:
     """An inner join with short, stored ``entries``, in which one key may hold most of the rows.
 
     The entries are broadcast if a count shows them to be few; otherwise crowded keys are salted.
+    Each counts ``weight`` times, for entries that are longer than a few numbers.
     """
-    if entries.count() <= joins.MAX_BROADCAST_ROWS:
+    if weight * entries.count() <= joins.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(entries), key)
     return joins.salted_join(rows, entries, [key], F.lit(True), spread_by)

@@ -20,11 +20,19 @@ from stratalake.llm.tasks import Layout, bucket_count, map_texts, reduce_buckets
 from stratalake.llm.vocabulary import Vocabulary
 from stratalake.operators.joins import broadcast_if_few
 from stratalake.sources.inputs import read_input
+from stratalake.sources.tables import ddl
 
 TEXT_BYTES_PER_BUCKET = 12 << 20
 PIECE_BYTES = 8 << 20
 # Losses are summed as integers in these units of a bit, so that their order does not matter.
 LOSS_UNITS = 1 << 20
+SCORES = {
+    "doc_id": "long",
+    "n_tokens": "long",
+    "target_loss": "double",
+    "background_loss": "double",
+    "score": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -65,13 +73,15 @@ class ModelPair:
     ) -> ModelPair:
         """Count every bigram of the ``text`` of both corpora, with a boundary around each text.
 
-        A null text is empty, a repeated row counts again, and an empty corpus gives a uniform model.
-        A bigram is hot if it makes up one in ``max_hot_bigrams`` of all, which bounds their number.
+        A null text is empty, a repeated row counts again, and an empty corpus gives a uniform
+        model. A bigram is hot if it makes up one in ``max_hot_bigrams`` of all, which bounds their
+        number.
         """
         vocabulary = Vocabulary.count(target, max_vocabulary)
         shared = target.sparkSession.sparkContext.broadcast(vocabulary)
         size = len(vocabulary) + 1
-        texts = target.select("text", F.lit(0).alias("model")).union(background.select("text", F.lit(1)))
+        texts = target.select("text", F.lit(0).alias("model"))
+        texts = texts.union(background.select("text", F.lit(1)))
         buckets = bucket_count(text_bytes(texts), TEXT_BYTES_PER_BUCKET)
         layout = Layout(entry=width_of(2 * size * size), n=4)
 
@@ -151,18 +161,14 @@ class ModelPair:
         def finish(_, rows):
             doc_ids, (n_tokens, *losses) = _sum_by(*summed.unpack(rows))
             target, background = (loss / (n_tokens * LOSS_UNITS) for loss in losses)
-            names = ["doc_id", "n_tokens", "target_loss", "background_loss", "score"]
-            return pa.record_batch([doc_ids, n_tokens, target, background, target - background], names)
+            columns = [doc_ids, n_tokens, target, background, target - background]
+            return pa.record_batch(columns, list(SCORES))
 
         both_schemas = asked.schema + summed.schema.removeprefix("bucket long")
         questions = map_texts(texts, read, both_schemas, PIECE_BYTES).groupBy("bucket")
         known = self.counts.mapInArrow(lambda batches: map(deal_entries, batches), entries.schema)
         answers = questions.cogroup(known.groupBy("bucket")).applyInArrow(answer, summed.schema)
-        return reduce_buckets(
-            answers,
-            finish,
-            "doc_id long, n_tokens long, target_loss double, background_loss double, score double",
-        )
+        return reduce_buckets(answers, finish, ddl(SCORES))
 
 
 def _smoothing(counts: DataFrame, size: int) -> _Smoothing:
@@ -202,7 +208,7 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents, with those labelled as good for the target and all for the background."""
+    """Score all documents, with the good ones by label as target and all as background."""
     docs = read_input(spark, data_dir, "documents")
     good = read_input(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     target = docs.join(broadcast_if_few(good), "doc_id", "semi")

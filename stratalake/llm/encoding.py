@@ -57,7 +57,8 @@ class Encoder:
             and not splitter["add_prefix_space"]
             and not parts["normalizer"]
             and parts["model"].get("type") == "BPE"
-            and not any(map(parts["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+            and not parts["model"].get("continuing_subword_prefix")
+            and not parts["model"].get("end_of_word_suffix")
         )
         self._forget()
 
@@ -91,7 +92,7 @@ class Encoder:
         return np.flatnonzero(cuts)
 
     def _recall(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each of these distinct words start in ``_ids``, and how many they are."""
+        """For each of these distinct words, its ids' start in ``_ids`` and their number."""
         if len(self._ids) > MAX_REMEMBERED_IDS:
             self._forget()
         hashes = Texts.of(words).hashes()
@@ -131,7 +132,8 @@ class Encoder:
 
         starts, counts = np.empty((2, len(words)), np.int64)
         starts[plain], counts[plain] = strung_bounds[:-1], np.diff(strung_bounds)
-        starts[~plain], counts[~plain] = len(strung_ids) + single_bounds[:-1], np.diff(single_bounds)
+        starts[~plain] = len(strung_ids) + single_bounds[:-1]
+        counts[~plain] = np.diff(single_bounds)
         return np.concatenate([strung_ids, single_ids]), starts, counts
 
     def _call(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,14 @@ from stratalake.llm.arrays import (
     runs_of,
     sort_lists,
 )
-from stratalake.llm.corpus import join_stored, one_per_id, split_copies, store, texts_by_id
+from stratalake.llm.corpus import (
+    join_stored,
+    one_per_id,
+    split_copies,
+    store,
+    texts_by_id,
+    without_ids,
+)
 from stratalake.llm.postings import Postings, recurring_postings
 from stratalake.llm.tasks import map_batches
 from stratalake.llm.texts import Texts, byte_classes, gram_hashes
@@ -92,9 +99,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the least id it reaches.
 
-        A pair needs no verifying once its texts are connected. So the texts of a signature are first
-        verified against one pivot, which joins a group of near copies in linear time. What remains
-        are pairs across components, and all of those are verified.
+        A pair needs no verifying once its texts are connected. So the texts of a signature are
+        first verified against one pivot, which joins a group of near copies in linear time. What
+        remains are pairs across components, and all of those are verified.
         """
         members = self._signatures.withColumn("component", F.col("doc_id"))
         components = self._merge(self._pivot_pairs(members, members), None)
@@ -131,7 +138,7 @@ class JaccardJoin:
         return salted_join(rows, others, ["signature"], where & self._can_reach(), "doc_id")
 
     def _pivot_pairs(self, members: DataFrame, eligible: DataFrame) -> DataFrame:
-        """Pair each member with its signature's most typical text: that with the fewest rarities."""
+        """Pair each member with its signature's most typical text, by fewest rarities."""
         rarities = (F.col("size") - F.col("reach")).alias("rarities")
         pivots = eligible.groupBy("signature").agg(
             F.min(F.struct(rarities, "doc_id", "size", "reach", "component")).alias("pivot"),
@@ -166,7 +173,10 @@ class JaccardJoin:
         return store(members.where(hopeful).drop("least_size"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are links. A pivot's many pairs carry their sets, so a skew split sees them."""
+        """The pairs that are links.
+
+        The pivots' side is joined last, when the pairs are heavy enough for a skew split to notice.
+        """
         sets = self._linkable.select("doc_id", "size", "tokens")
         pairs = lookup(pairs.select("doc_id", "other_id").distinct(), sets, "doc_id", "inner")
         pairs = lookup(pairs, _as_others(sets), "other_id", "inner")
@@ -245,10 +255,9 @@ def _sign(percent: int, batches):
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Of ``one_per_id(docs)``, the row with the least id of each component, with all its columns."""
+    """Of ``one_per_id(docs)``, the row with the least id of each component, all columns."""
     components = JaccardJoin(docs, shingle_words, percent).components()
-    later = store(components.where("doc_id != component_id").select("doc_id"))
-    return one_per_id(docs).join(broadcast_if_few(later), "doc_id", "anti")
+    return without_ids(one_per_id(docs), components.where("doc_id != component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The posterior is the product of three terms: the likelihood of the text's byte trigrams; the chance
 of the declared language, given how often declarations agree with texts; and a prior for the host.
-That prior is the host's own language mix, smoothed toward its domain's, which is smoothed toward its
-address suffix's, and that toward the corpus's. A long text speaks for itself; a short one is decided
-by its surroundings.
+That prior is the host's own language mix, smoothed toward its domain's, which is smoothed toward
+its address suffix's, and that toward the corpus's. A long text speaks for itself; a short one is
+decided by its surroundings.
 """
 
 from __future__ import annotations
@@ -136,8 +136,9 @@ def identify_language(
     claim_weight = np.log(reliability * max(size - 1, 1) / (1 - reliability))
 
     claim_name, key_name, prior_name = (free_name(docs, base) for base in ("claim", "key", "prior"))
-    priors = store(_host_priors(hosts, size).select(F.xxhash64("host"), "prior").toDF(key_name, prior_name))
+    priors = _host_priors(hosts, size).select(F.xxhash64("host"), "prior")
     keyed = docs.withColumns({claim_name: claim, key_name: F.xxhash64(host)})
+    rows = join_stored(keyed, store(priors.toDF(key_name, prior_name)), key_name, "text", size)
     kept = docs.drop(name).schema
 
     def decide(piece):
@@ -156,15 +157,15 @@ def identify_language(
 
     added = StructType.fromDDL("code string, confidence double, accepted boolean")
     schema = StructType(list(kept)).add(name, added)
-    return map_texts(join_stored(keyed, priors, key_name, "text"), decide, schema)
+    return map_texts(rows, decide, schema)
 
 
 def _host_priors(hosts: DataFrame, size: int) -> DataFrame:
-    """Each host's ``prior``, from the summed language ``shares`` of its texts and its ancestors'."""
+    """Each host's ``prior``, from its own and its ancestors' summed language ``shares``."""
 
     def smoothed(parent: Column) -> Column:
         total = F.aggregate("shares", F.lit(PRIOR_STRENGTH), lambda so_far, share: so_far + share)
-        return F.zip_with("shares", parent, lambda own, prior: (own + PRIOR_STRENGTH * prior) / total)
+        return F.zip_with("shares", parent, lambda own, up: (own + PRIOR_STRENGTH * up) / total)
 
     hosts = hosts.select(
         "shares",
@@ -179,7 +180,8 @@ def _host_priors(hosts: DataFrame, size: int) -> DataFrame:
     for parent, level in (("suffix", "domain"), ("domain", "host")):
         own = hosts.groupBy(parent, level).agg(_summed("shares", size))
         # A name without a further label is its own parent, and must not count twice.
-        prior = F.when(F.col(level) == F.col(parent), F.col("prior")).otherwise(smoothed(F.col("prior")))
+        inherited = F.col("prior")
+        prior = F.when(F.col(level) == F.col(parent), inherited).otherwise(smoothed(inherited))
         priors = join_stored(own, store(priors), parent, level).select(level, prior.alias("prior"))
     return priors
 
@@ -203,7 +205,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace("html", unread, " "), r"<[^<>]*+>|&#?\w++;", " ")
     declared = F.regexp_extract("html", r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([\w-]+)""", 1)
     host = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    return pages.select("page_id", host.alias("host"), declared.alias("declared"), text.alias("text"))
+    return pages.select("page_id", host, declared, text).toDF("page_id", "host", "declared", "text")
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,4 +213,5 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = TextModel.fit(read_input(spark, data_dir, "documents"), F.col("lang"))
     pages = page_evidence(read_input(spark, data_dir, "pages"))
     judged = identify_language(pages, model, F.col("declared"), F.col("host"))
-    return judged.select("page_id", "host", "declared", "language.*").withColumnRenamed("code", "lang")
+    verdicts = judged.select("page_id", "host", "declared", "language.*")
+    return verdicts.withColumnRenamed("code", "lang")

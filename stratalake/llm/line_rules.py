@@ -20,7 +20,7 @@ SEPARATOR = r"[|»›•·]"
 SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*+(?:\s|$)|[。！？।؟]"""
 # Whole lines that are the labels of links and buttons.
 NAVIGATION = (
-    r"(?i)^\W*+(?:home|menu|search|log ?in|log ?out|sign (?:in|up)|next(?: page)?|previous(?: page)?"
+    r"(?i)^\W*+(?:home|menu|search|log ?in|log ?out|sign (?:in|up)|(?:next|previous)(?: page)?"
     r"|back to top|skip to (?:main )?content|read more|share this|contact us|about us)\W*+$"
 )
 # Phrases of legal and technical notices, in lower case.
@@ -38,7 +38,7 @@ def line_fault(line: Column) -> Column:
 
     ``navigation``: a menu label, or a separator for every 30 bytes and at least two.
     ``boilerplate``: a short legal or technical notice.
-    ``punctuation``: no sentence ends in it, or it has a noise mark for every 8 bytes and over three.
+    ``punctuation``: no end of a sentence, or a noise mark for every 8 bytes and at least four.
     """
     size = F.octet_length(line)
 
@@ -59,8 +59,8 @@ def clean_lines(
 
     The clean text lacks blank lines, lines with a ``line_fault`` and repeats of earlier lines. A
     text has ``base_failed`` with under ``min_words`` words, or with over ``max_repeat_percent`` of
-    them in repeated windows. Otherwise it is kept unless cleaning takes over ``max_lost_percent`` of
-    the characters of its lines; a value at a limit passes.
+    them in repeated windows. Otherwise it is kept unless cleaning takes over ``max_lost_percent``
+    of the characters of its lines; a value at a limit passes.
 
     A null or empty text has no words and fails, and a long one is measured whole. Null and repeated
     ids pass through, and columns other than ``doc_id`` and ``text`` are ignored.
@@ -125,10 +125,9 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, like_neighbour)["start"])
 
     def covered(found: Column) -> Column:
-        fresh = F.transform(
-            found, lambda start, number: F.least(F.lit(REPEAT_WINDOW), start - F.get(found, number - 1))
-        )
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(found, lambda start, number: start - F.get(found, number - 1))
+        whole = F.lit(REPEAT_WINDOW)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, whole))
 
     count = _once(_once(F.sort_array(F.transform(starts, window)), repeated), covered)
     unrepeated = F.when(F.size(words) <= REPEAT_WINDOW, 0).when(all_differ, 0)

@@ -56,7 +56,8 @@ class Network:
     def calibrated(self, inputs: np.ndarray, labels: np.ndarray) -> Network:
         """The network with the temperature of least log loss on rows that it was not fitted to.
 
-        As in Platt scaling, targets stop short of 0 and 1, so a few easy rows cannot make it certain.
+        As in Platt scaling, targets stop short of 0 and 1, so a few easy rows cannot make it
+        certain.
         """
         if not len(labels):
             return self

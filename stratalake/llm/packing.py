@@ -41,8 +41,9 @@ def pack_documents(
 
     Documents are dealt by id into buckets of about ``bucket_bytes`` of text, which are packed
     separately, so the result depends neither on partitioning nor on retries. Ties go to the lesser
-    id. A null or empty text is ``end_id`` alone, and a long one fills sequences of its own. Rows are
-    read as ``one_per_id`` gives them, and columns other than ``doc_id`` and ``text`` are ignored.
+    id. A null or empty text is ``end_id`` alone, and a long one fills sequences of its own. Rows
+    are read as ``one_per_id`` gives them, and columns other than ``doc_id`` and ``text`` are
+    ignored.
     """
     texts = texts_by_id(docs)
     buckets = bucket_count(text_bytes(texts), bucket_bytes)

@@ -32,7 +32,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Every row with all its columns, and a tag in ``text`` for each span. A null text stays null."""
+    """Every row and column, with a tag in ``text`` for each span. A null text stays null."""
 
     def mask(piece):
         texts = [text and mask_spans(text, find_spans(text)) for text in piece["text"].to_pylist()]

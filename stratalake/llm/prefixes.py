@@ -24,7 +24,7 @@ SIGNATURES = "signature long, doc_id long, size long, reach long"
 
 
 def signatures(sets: pa.RecordBatch, percent: int) -> Iterator[pa.RecordBatch]:
-    """The signatures of sets, given as their ``size`` and their recurring ``tokens`` and ``counts``.
+    """The signatures of sets, given by ``size`` and their recurring ``tokens`` and ``counts``.
 
     Two sets of at least ``percent`` similarity share a signature. At the first that they share,
     neither's ``reach`` is less than their overlap.

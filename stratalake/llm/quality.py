@@ -36,7 +36,9 @@ class WordVectors:
     vectors: np.ndarray
 
     @classmethod
-    def learn(cls, docs: DataFrame, dimensions: int = 64, max_vocabulary: int = 50_000) -> WordVectors:
+    def learn(
+        cls, docs: DataFrame, dimensions: int = 64, max_vocabulary: int = 50_000
+    ) -> WordVectors:
         """Sum over all of ``text``. Left and right neighbours have different index vectors."""
         vocabulary = Vocabulary.count(docs, max_vocabulary)
         size, names = len(vocabulary), [f"d{number}" for number in range(dimensions)]
@@ -141,7 +143,7 @@ class QualityModel:
 
         table = map_texts(examples, describe, "draw long, label long, inputs array<double>")
         table = table.toArrow().sort_by("draw")
-        # The whole mean vector weighs as much as one likeness, so that few labels do not overfit it.
+        # The whole mean vector weighs as much as one likeness, so few labels do not overfit it.
         dimensions = words.vectors.shape[1]
         emphasis = np.array([dimensions**-0.5] * dimensions + [1.0] * len(DISTANCES))
         inputs = lists_of(table["inputs"].combine_chunks())[0].reshape(-1, len(emphasis))

@@ -1,8 +1,8 @@
 """Removing every passage that has occurred before, by a suffix array over the corpus.
 
 Sorting suffixes moves tens of bytes for each one. So two exact steps first narrow down what needs
-sorting: a copy of a whole text is a repeat from end to end, and a window whose minimizer occurs only
-once in the corpus cannot occur twice. The suffix array decides about all other windows.
+sorting: a copy of a whole text is a repeat from end to end, and a window whose minimizer occurs
+only once in the corpus cannot occur twice. The suffix array decides about all other windows.
 """
 
 from __future__ import annotations
@@ -42,10 +42,10 @@ WINDOWS_PER_STEP = 1 << 15
 def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     """Remove each byte under a string of ``window`` bytes that also starts earlier in the corpus.
 
-    Earlier means in a document with a lesser id, or further left in the same one. Strings are judged
-    on the input, may overlap, and never cross documents. The result has ``doc_id``, ``n_bytes``, the
-    maximal removed ``spans`` with ``start`` and exclusive ``end``, and the ``kept`` bytes, which may
-    end or resume inside a character.
+    Earlier means in a document with a lesser id, or further left in the same one. Strings are
+    judged on the input, may overlap, and never cross documents. The result has ``doc_id``,
+    ``n_bytes``, the maximal removed ``spans`` with ``start`` and exclusive ``end``, and the
+    ``kept`` bytes, which may end or resume inside a character.
 
     A null text is empty, a text shorter than the window stays whole, and a long one is judged
     throughout. Rows are read as ``one_per_id`` gives them, and other columns are ignored.

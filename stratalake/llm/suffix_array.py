@@ -130,7 +130,7 @@ class _SuffixSorter:
         previous.close()
 
     def repeats(self, depth: int) -> DataFrame:
-        """Merge all suffixes; of neighbours with equal prefixes, all but the earliest are repeats."""
+        """Merge all suffixes; of neighbours with equal prefixes, all but the earliest repeat."""
         greatest, longest = self.blocks.agg(
             F.max(F.array_max("numbers")), F.max(F.array_max("lengths"))
         ).first()
@@ -214,7 +214,8 @@ class _SuffixSorter:
             # Sorted, the names line up with the block's own distinct records.
             names = np.sort(replies.unpack(rows)[0])
             own = order.rank(order.records(block, order.positions(block)))
-            return {**{key: [block[key]] for key in kept.names}, column: [narrow(names[own], width)]}
+            block[column] = narrow(names[own], width)
+            return {key: [block[key]] for key in [*kept.names, column]}
 
         named = self._sort(order, splitters, name, replies)
         self.advance(_deliver(self.blocks, named, attach, f"{kept.toDDL()}, {column} binary"))
@@ -279,7 +280,9 @@ def _layout(order: Order, **further: int) -> Layout:
     return Layout(**{f"field_{n}": width for n, width in enumerate(order.widths)}, **further)
 
 
-def _map_blocks(blocks: DataFrame, work: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+def _map_blocks(
+    blocks: DataFrame, work: Callable[[Block], pa.RecordBatch], schema: str
+) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in range(len(batch)):

@@ -53,8 +53,8 @@ class TokenStore:
         """Store each document's ids and ``end_id``. The store must not exist yet.
 
         A null or empty text is ``end_id`` alone, and a long one is stored whole. No documents give
-        an empty store. Rows are read as ``one_per_id`` gives them, and columns other than ``doc_id``
-        and ``text`` are ignored.
+        an empty store. Rows are read as ``one_per_id`` gives them, and columns other than
+        ``doc_id`` and ``text`` are ignored.
         """
         options = {
             "parquet.writer.version": "PARQUET_2_0",
@@ -102,7 +102,7 @@ class TokenStore:
         return self._positioned(self._shards())
 
     def token_range(self, start: int, end: int) -> DataFrame:
-        """The tokens from ``start`` to before ``end``, as rows of ``documents`` cut to that range."""
+        """The tokens from ``start`` to before ``end``, as cut rows of ``documents``."""
         first = F.col("first_token")
         touched = self.manifest().where((first < end) & (first + F.col("n_tokens") > start))
         low, high = touched.agg(F.min("shard"), F.max("shard")).first()

@@ -25,7 +25,7 @@ COUNTED_PIECE_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Numbers the frequent tokens. Any other token gets a number for its first and last character."""
+    """Numbers the frequent tokens. Any other is numbered by its first and last character."""
 
     hashes: np.ndarray
 

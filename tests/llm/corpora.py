@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 SYLLABLES = "ka lo mi ne ru sa ti vo zé ür".split()
 
 # Names that the operators use for their own columns.
-CLASHING = "bucket count size start end spans ids parts score host claim key prior language row best"
+CLASHING = "bucket count size start spans ids parts score host claim key prior language row best"
 
 
 def prose(seed: int, length: int, syllables: list[str] = SYLLABLES) -> str:
@@ -46,7 +46,8 @@ def frame(spark: SparkSession, rows: list[tuple], key: str = "doc_id") -> DataFr
     """Rows of an id and a text, with further columns whose names invite a clash."""
     schema = pa.schema({key: pa.int64(), "text": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    extra = {name: F.lit("extra") for name in CLASHING.split()}
+    extra = {name: F.lit("extra") for name in [*CLASHING.split(), "with.dot"]}
+    extra["words"] = F.create_map(F.lit("cannot be sorted"), F.lit(1))
     return spark.createDataFrame(table).repartition(2).withColumns(extra)
 
 

@@ -20,7 +20,7 @@ def assert_like_brute_force(spark, rows, items, window=13, gram=8):
 
 def test_every_shared_window_is_found(spark, as_if_large):
     draw = random.Random(0)
-    items = [(number, prose(number, length)) for number, length in enumerate([*range(2, 16), 60, 90])]
+    items = [(n, prose(n, length)) for n, length in enumerate([*range(2, 16), 60, 90])]
     items += [items[-1], (10, prose(50, 20)), (None, prose(51, 20)), (30, "la " * 20), (31, "One")]
     rows = []
     for doc_id in range(300):
@@ -35,7 +35,8 @@ def test_every_shared_window_is_found(spark, as_if_large):
 def test_texts_of_two_words_with_many_ties(spark, window, gram):
     draw = random.Random(gram)
     texts = [" ".join(draw.choices("ab", k=draw.randrange(6, 40))) for _ in range(90)]
-    assert_like_brute_force(spark, list(enumerate(texts[10:])), list(enumerate(texts[:10])), window, gram)
+    rows = list(enumerate(texts))
+    assert_like_brute_force(spark, rows[10:], rows[:10], window, gram)
 
 
 def test_exactly_a_twentieth_is_contaminated(spark):

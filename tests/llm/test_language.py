@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratalake.llm.language import TextModel, identify_language, page_evidence, page_languages
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, prose
 
 # Two made-up languages that mirror each other, so the word "mu" is equally likely in both.
@@ -37,7 +37,7 @@ def verdicts(spark, model, rows) -> dict[int, str]:
 def test_surroundings_decide_only_what_the_text_leaves_open(spark, model, as_if_large):
     sites = [("aa", "www.big.one", 60), ("bb", "a.shop.one", 25), ("aa", "b.shop.one", 9)]
     sites.append(("bb", "www.far.two", 20))
-    known = [(0, text_in(tag, 100 + n), tag, host) for tag, host, size in sites for n in range(size)]
+    known = [(0, text_in(tag, 50 + n), tag, host) for tag, host, size in sites for n in range(size)]
     cases = [
         ("mu", None, "a.shop.one", "bb"),
         ("mu", None, "B.shop.one", "aa"),
@@ -58,7 +58,7 @@ def test_surroundings_decide_only_what_the_text_leaves_open(spark, model, as_if_
 def test_odd_rows_keep_their_columns(spark, model):
     docs = frame(spark, odd_rows())
     judged = identify_language(docs, model, F.col("claim"), F.col("host"), "verdict")
-    assert_rows(judged.drop("verdict"), docs.collect())
+    assert_rows(judged.drop("verdict"), rows_of(docs))
     blank = judged.where("doc_id BETWEEN 9000 AND 9003").select("verdict.*")
     assert_rows(blank, [("und", 1.0, False)] * 4)
 
@@ -70,7 +70,8 @@ def test_empty_tables(spark, model):
 
 
 def test_page_evidence(spark):
-    html = "<HTML dir=ltr LANG='de-AT'><script>a='</p>'</script><nav>menu</nav><p>Wort&amp;<!-- x -->"
+    html = "<HTML dir=ltr LANG='de-AT'><script>a='</p>'</script><nav>menu</nav>"
+    html += "<p>Wort&amp;<!-- x -->"
     pages = [(1, "https://who@Sub.Example.org:8080/a?b", html), (2, "no address", None)]
     rows = page_evidence(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert_rows(

@@ -71,5 +71,6 @@ def test_run_equals_the_stages_in_plain_python(spark, data_dir, given):
     docs = given()
     docs = {key: docs[key] for key, _, group in brute_force.components(docs) if key == group}
     verdicts = brute_force.contamination(docs, list(given("benchmark", "item_id").items()))
-    docs = {key: mask_spans(docs[key], find_spans(docs[key])) for key, *_, bad in verdicts if not bad}
+    docs = {key: docs[key] for key, *_, contaminated in verdicts if not contaminated}
+    docs = {key: mask_spans(text, find_spans(text)) for key, text in docs.items()}
     assert unpacked(run(spark, data_dir)) == brute_force.token_ids(docs)

@@ -48,7 +48,8 @@ def test_network_learns_a_nonlinear_rule_and_temperature_undoes_overconfidence()
 def test_odd_rows_and_labels(spark):
     # Every third text is garbled on purpose.
     rows = [(n, prose(n, 60).replace(" ", " " if n % 3 else "### ")) for n in range(90)]
-    labels = [(n, int(n % 3 > 0), "x") for n in [*range(60), 5, 777]] + [(None, 1, ""), (61, None, "")]
+    labels = [(n, int(n % 3 > 0), "x") for n in [*range(60), 5, 777]]
+    labels += [(None, 1, ""), (61, None, "")]
     docs = frame(spark, rows + odd_rows())
     scores = QualityModel.fit(docs, spark.createDataFrame(labels, LABELS), 50).score(docs).collect()
     assert len(scores) == len(rows + odd_rows()) and all(0 <= row.score <= 1 for row in scores)

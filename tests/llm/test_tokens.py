@@ -89,7 +89,7 @@ def test_store_round_trip_and_layout(spark, tmp_path, many_tasks, chosen, stored
     store.write(frame(spark, ROWS), encoding=chosen, row_group_bytes=8000, page_documents=2)
     expected = brute_force.token_ids(by_id(ROWS))
     starts = accumulate(map(len, expected.values()), initial=0)
-    rows = [(doc_id, start, len(ids), ids) for (doc_id, ids), start in zip(expected.items(), starts)]
+    rows = [(key, start, len(ids), ids) for (key, ids), start in zip(expected.items(), starts)]
     assert_rows(store.documents(), rows)
 
     stream = [token for ids in expected.values() for token in ids]
