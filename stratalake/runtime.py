@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stratalake.sources.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -20,6 +26,9 @@ MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _setting_users = Counter()
 _settings_lock = threading.Lock()
 
+_contexts_with_package = WeakSet()
+_shipping_lock = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on one machine."""
@@ -47,6 +56,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package even where it is not installed."""
+    package, context = Path(__file__).resolve().parent, spark.sparkContext
+    with _shipping_lock:
+        if context in _contexts_with_package or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.publish("stratalake-tasks.zip", content.getvalue())
+        context.addPyFile(f"{folder.address}/stratalake-tasks.zip")
+        _contexts_with_package.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
