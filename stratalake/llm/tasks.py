@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratalake.llm.arrays import binary_column, runs_of, unaligned_words
 from stratalake.llm.texts import LOW_BYTES, Texts
-from stratalake.runtime import scratch_folder
-from stratalake.sources.storage import Folder
+from stratalake.runtime import ship_package
 
 PIECE_BYTES = 1 << 20
 
-_contexts_with_package = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: object
 ) -> DataFrame:
     """``mapInArrow`` for work that imports this package."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -57,7 +50,7 @@ def reduce_buckets(
     rows: DataFrame, work: Callable[[int, pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the number and the rows of each ``bucket``."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.groupBy("bucket").applyInArrow(
         lambda key, table: pa.table(work(key[0].as_py(), table)), schema
     )
@@ -108,18 +101,3 @@ def narrow(values: np.ndarray, width: int) -> bytes:
 def widen(data: bytes, width: int) -> np.ndarray:
     """The integers that ``narrow`` wrote."""
     return (unaligned_words(data)[:-1:width] & LOW_BYTES[width]).view(np.int64)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Let executors import this package even where it is not installed."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _contexts_with_package or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.publish("stratalake-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.address}/stratalake-tasks.zip")
-    _contexts_with_package.add(spark.sparkContext)
