@@ -13,7 +13,9 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stratalake.functions.geo import (
@@ -27,7 +29,9 @@ from stratalake.functions.geo import (
 )
 from stratalake.operators.dedupe import top_per_group
 from stratalake.operators.joins import lookup, salted_join
-from stratalake.runtime import materialize
+from stratalake.operators.ordered import scan_groups
+from stratalake.operators.range_totals import range_totals
+from stratalake.runtime import materialize, ship_package
 
 SPACE_TIME = (*AXES, "time_ms")
 
@@ -35,8 +39,10 @@ SPACE_TIME = (*AXES, "time_ms")
 COVER_MARGIN_KM = 0.001
 SHORTLIST_SIZE = 256
 PARTS_PER_AXIS = 3
-MIN_EVENTS_PER_BOX = 8
 SHOCKS_PER_SALT = 1000
+EVENTS_PER_TILE = 50_000
+SHOCKS_PER_PORTION = 10_000
+FOLLOWER_TOTALS = "shock_key long, followers long, max_magnitude double, first_ms long"
 
 
 def index_events(events: DataFrame) -> DataFrame:
@@ -162,7 +168,7 @@ def strongest_trigger(
 
         pending = pending.join(undecided, "key", "left_semi")
         extents = pending.groupBy("bucket").agg(*_extent())
-        part = F.xxhash64("bucket", *_position(F.lit(PARTS_PER_AXIS))).alias("part")
+        part = F.xxhash64("bucket", *_position()).alias("part")
         split = materialize(lookup(pending, extents, "bucket").select(*pending.columns, part))
         weakest = F.min("magnitude").alias("magnitude")
         parts = split.groupBy("bucket", "part").agg(weakest, *_extent())
@@ -177,52 +183,77 @@ def strongest_trigger(
 def count_followers(events: DataFrame, shocks: DataFrame, grid: Grid) -> DataFrame:
     """Per ``shock_key`` that has any: ``followers``, their ``max_magnitude`` and ``first_ms``.
 
-    Each bucket's events are totalled in boxes, the finer the more events it has. A box wholly
-    within a shock's reach counts by its totals and one wholly outside is skipped, so only the
-    events of boxes on the edge of the reach are compared one by one.
+    A crowded bucket is cut into tiles of bounded size, and a tile's shocks into portions. Many such
+    pieces of work share a task, in which ``range_totals`` answers all their shocks together.
     """
-    placed, spread, box = grid.place(events), materialize(grid.spread(shocks)), ["bucket", "box"]
-    steps = F.pow(F.count("*") / MIN_EVENTS_PER_BOX, 0.25).alias("steps")
-    reached = placed.groupBy("bucket").agg(steps, *_extent()).join(spread, "bucket", "left_semi")
-    position = _position(F.col("steps"))
-    boxed = materialize(
-        lookup(placed, reached, "bucket", "inner").select(
-            "bucket", F.xxhash64(*position).alias("box"), *SPACE_TIME, "magnitude"
-        )
+    spread = materialize(grid.spread(shocks))
+    reached = grid.place(events).join(spread, "bucket", "left_semi")
+    numbered = scan_groups(
+        reached.select("bucket", *SPACE_TIME, "magnitude"), ["bucket"], AXES, {"place": F.lit(1)}
+    )
+    tiled = materialize(numbered.withColumn("tile", F.ceil(F.col("place") / EVENTS_PER_TILE)))
+    tile = ["bucket", "tile"]
+    extents = tiled.groupBy(*tile).agg(F.count("*").alias("events"), *_extent())
+    asking = materialize(salted_join(spread, extents, ["bucket"], _touches_box(), "shock_key"))
+    portions = F.ceil(F.count("*") / SHOCKS_PER_PORTION)
+    loads = asking.groupBy(*tile).agg(
+        portions.alias("portions"), (portions * F.max("events") + F.count("*")).alias("rows")
+    )
+    tasks = math.ceil((loads.agg(F.sum("rows")).first()[0] or 1) / EVENTS_PER_TILE)
+
+    def dealt(rows: DataFrame, portion: Column, *columns: str) -> GroupedData:
+        pieces = lookup(rows, loads, tile, "inner").withColumn("portion", portion)
+        pieces = pieces.select(F.xxhash64(*tile, "portion").alias("piece"), *columns)
+        return pieces.withColumn("task", F.pmod("piece", F.lit(tasks))).groupBy("task")
+
+    every_portion = F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
+    shock_columns = (f"shock_{name}" for name in ("key", "reach_ms", *SPACE_TIME))
+    ship_package(events.sparkSession)
+    totals = (
+        dealt(asking, F.pmod(F.xxhash64("shock_key"), "portions"), "reach_chord", *shock_columns)
+        .cogroup(dealt(tiled, every_portion, *SPACE_TIME, "magnitude"))
+        .applyInArrow(_total_followers, FOLLOWER_TOTALS)
     )
-    totals = [F.count("*").alias("followers"), F.max("magnitude").alias("max_magnitude")]
-    merged = [
+    return totals.groupBy("shock_key").agg(
         F.sum("followers").alias("followers"),
         F.max("max_magnitude").alias("max_magnitude"),
         F.min("first_ms").alias("first_ms"),
-    ]
-    boxes = boxed.groupBy(*box).agg(*totals, F.min("time_ms").alias("first_ms"), *_extent())
-
-    # A shock's boxes within reach fall into one row with a null box; those on the edge keep theirs.
-    touched = materialize(
-        salted_join(spread, boxes, ["bucket"], _touches_box(), "shock_key", SHOCKS_PER_SALT)
-        .groupBy("shock_key", "bucket", F.when(~_contains_box(), F.col("box")).alias("box"))
-        .agg(*merged)
     )
-    on_edge = touched.where(F.col("box").isNotNull()).join(spread, ["shock_key", "bucket"])
-    compared = (
-        salted_join(on_edge, boxed, box, _follows(), "shock_key", SHOCKS_PER_SALT)
-        .groupBy("shock_key")
-        .agg(*totals, F.min("time_ms").alias("first_ms"))
+
+
+def _total_followers(shocks: pa.Table, events: pa.Table) -> pa.Table:
+    shock, event = (
+        {name: rows[name].to_numpy() for name in rows.schema.names} for rows in (shocks, events)
+    )
+    pieces, numbers = np.unique(event["piece"], return_inverse=True)
+    after = shock["shock_time_ms"]
+    ranges = (
+        np.searchsorted(pieces, shock["piece"]),
+        np.stack([shock[f"shock_{axis}"] for axis in AXES]),
+        shock["reach_chord"],
+        after,
+        after + np.floor(shock["shock_reach_ms"]).astype(np.int64),
     )
-    within = touched.where(F.col("box").isNull()).drop(*box)
-    return within.unionByName(compared).groupBy("shock_key").agg(*merged)
+    points, times = np.stack([event[axis] for axis in AXES]), event["time_ms"]
+    counts, strongest, first = range_totals(numbers, points, times, event["magnitude"], ranges)
+    totals = {
+        "shock_key": shock["shock_key"],
+        "followers": counts,
+        "max_magnitude": pa.array(strongest, mask=np.isnan(strongest)),
+        "first_ms": first,
+    }
+    return pa.table(totals).filter(counts > 0)
 
 
 def _point(prefix: str = "") -> Point:
     return {axis: F.col(prefix + axis) for axis in SPACE_TIME}
 
 
-def _position(steps: Column) -> list[Column]:
-    """On each axis, in which of that many steps across the row's box the row's event lies."""
+def _position() -> list[Column]:
+    """On each axis, in which part of the row's box the row's event lies."""
     event, low, high = _point(), _point("low_"), _point("high_")
     shares = (F.try_divide(event[axis] - low[axis], high[axis] - low[axis]) for axis in SPACE_TIME)
-    return [F.least(F.floor(share * steps), F.ceil(steps) - 1) for share in shares]
+    return [F.least(F.floor(share * PARTS_PER_AXIS), F.lit(PARTS_PER_AXIS - 1)) for share in shares]
 
 
 def _within_reach(point: Point) -> Column:
@@ -248,15 +279,3 @@ def _touches_box() -> Column:
     shock, low, high = _point("shock_"), _point("low_"), _point("high_")
     nearest = {axis: F.least(F.greatest(shock[axis], low[axis]), high[axis]) for axis in AXES}
     return (high["time_ms"] > shock["time_ms"]) & _within_reach({**low, **nearest})
-
-
-def _contains_box() -> Column:
-    """Whether every event in the row's box follows the row's shock."""
-    shock, low, high = _point("shock_"), _point("low_"), _point("high_")
-
-    def farther_side(axis: str) -> Column:
-        is_low = shock[axis] - low[axis] > high[axis] - shock[axis]
-        return F.when(is_low, low[axis]).otherwise(high[axis])
-
-    farthest = {axis: farther_side(axis) for axis in AXES}
-    return (low["time_ms"] > shock["time_ms"]) & _within_reach({**high, **farthest})

@@ -6,10 +6,12 @@ import math
 import random
 from collections import namedtuple
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stratalake.operators import proximity
+from stratalake.operators.range_totals import range_totals
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -106,7 +108,10 @@ def test_triggers_are_exact_beyond_the_shortlists(events, shocks, keys, monkeypa
     assert_rows(found, [(keys[e.event_id], keys[trigger(e)]) for e in EVENTS if trigger(e)])
 
 
-def test_count_followers(events, shocks, keys):
+@pytest.mark.parametrize("tile", [30, 1000])
+def test_count_followers(events, shocks, keys, monkeypatch, tile):
+    monkeypatch.setattr(proximity, "EVENTS_PER_TILE", tile)
+    monkeypatch.setattr(proximity, "SHOCKS_PER_PORTION", tile)
     expected = []
     for shock in SHOCKS:
         if followers := [event for event in EVENTS if follows(event, shock)]:
@@ -116,3 +121,19 @@ def test_count_followers(events, shocks, keys):
             first = min(event.time_ms for event in followers)
             expected.append((keys[shock.event_id], len(followers), strongest, first))
     assert_rows(proximity.count_followers(events, shocks, GRID), expected)
+
+
+def test_range_totals_in_dense_tiles_with_many_ties():
+    draw = np.random.default_rng(0)
+    tiles, times = draw.integers(3, size=6000), draw.integers(-50, 50, 6000)
+    points, values = draw.integers(20, size=(2, 6000)) / 4, draw.choice([np.nan, *range(900)], 6000)
+    radii, after = draw.integers(9, size=400), times[:400]
+    ranges = (tiles[:400], points[:, :400], radii, after, after + 60)
+    for number, totals in enumerate(zip(*range_totals(tiles, points, times, values, ranges))):
+        near = ((points.T - points[:, number]) ** 2).sum(axis=1) <= radii[number]
+        gap = times - after[number]
+        inside = (tiles == tiles[number]) & near & (gap > 0) & (gap <= 60)
+        assert totals[0] == inside.sum()
+        if inside.any():
+            expected = np.fmax.reduce(values[inside]), times[inside].min()
+            np.testing.assert_equal(totals[1:], expected)
