@@ -118,7 +118,9 @@ def serve_mart_through_failed_publish(
     broken_attempt: int = 2,
 ) -> DataFrame:
     """Publish the event mart repeatedly, once breaking off, and show what SQL reads each time."""
-    lake = Lake.scratch(spark).restore(data_dir, *QUAKE_DIMENSIONS, "fact_earthquake")
+    lake = Lake.scratch(spark).restore(data_dir, *QUAKE_DIMENSIONS)
+    facts = read_input(spark, data_dir, "stored_quake_facts")
+    lake.fact_earthquake.fill(facts.withColumn("dt", F.col("time").cast("date")))
     database = f"lake_{uuid.uuid4().hex}"
     create_database(lake, database)
     name, seen = f"{database}.{mart.MART_NAME}", []

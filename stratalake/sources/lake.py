@@ -73,12 +73,7 @@ class Lake:
         """Fill empty silver tables with their stored contents from a folder of input tables."""
 
         def fill(name: str) -> None:
-            table = self.star_tables[name]
-            if table.folder.names():
-                raise FileExistsError(f"{table.path} is not empty")
-            stored = read_input(self.spark, data_dir, STORED_AS[name])
-            unknown = (f"NULL AS {column}" for column in table.columns.keys() - stored.columns)
-            table.append(stored.selectExpr("*", *unknown))
+            self.star_tables[name].fill(read_input(self.spark, data_dir, STORED_AS[name]))
 
         run_together(self.spark, (partial(fill, name) for name in names))
         return self

@@ -128,6 +128,12 @@ class Table:
         """Add rows and leave all stored files as they are."""
         self._write(rows, "append", "static", keep_layout)
 
+    def fill(self, rows: DataFrame) -> None:
+        """Give an empty table its first rows, with nulls for the columns that they lack."""
+        if self.folder.names():
+            raise FileExistsError(f"{self.path} is not empty")
+        self.append(self.read_folders([]).unionByName(rows, allowMissingColumns=True))
+
     def append_whole(self, rows: DataFrame) -> None:
         """Append to an unpartitioned table so that, after ``recover``, it has all rows or none."""
         with self.folder.child(PENDING_APPENDS).workspace() as workspace:
