@@ -28,12 +28,15 @@ from stratalake.llm.arrays import (
 from stratalake.llm.corpus import split_copies, store, texts_by_id
 from stratalake.llm.postings import Postings, recurring_postings
 from stratalake.llm.suffix_array import repeated_prefixes
-from stratalake.llm.tasks import map_texts, width_of
+from stratalake.llm.tasks import bucket_count, map_texts, width_of
 from stratalake.llm.texts import LOW_BYTES, Texts
 from stratalake.operators import joins
 from stratalake.operators.ordered import number_rows
+from stratalake.runtime import scratch_folder
 from stratalake.sources.inputs import read_input
+from stratalake.sources.tables import Table
 
+TEXT_BYTES_PER_SHARD = 64 << 30
 WINDOWS_PER_REGION = 4000
 # Hashing works on this many windows at a time, so that its arrays stay in the processor's cache.
 WINDOWS_PER_STEP = 1 << 15
@@ -52,16 +55,16 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     """
     texts = texts_by_id(docs)
     originals, copies, total_bytes = split_copies(texts)
-    regions = store(
-        number_rows(_regions(originals, total_bytes, window), ["doc_id", "start"], "number", -1)
-    )
+    shards = bucket_count(total_bytes, TEXT_BYTES_PER_SHARD)
+    regions = _regions(originals, total_bytes, window, shards)
+    regions = store(number_rows(regions, ["doc_id", "start"], "number", after=-1))
     region = F.struct("start", "length", "number", "affinity")
     strings = map_texts(
         _with_lists(texts, regions, region, "inner"),
         _cut_regions,
         "number long, affinity long, data binary",
     )
-    found = repeated_prefixes(strings, window).join(regions, "number").select(
+    found = _sort_by_shard(strings, window, shards).join(regions, "number").select(
         "doc_id",
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("last") + window).alias("end"),
@@ -74,6 +77,24 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     )
 
 
+def _sort_by_shard(strings: DataFrame, window: int, shards: int) -> DataFrame:
+    """``repeated_prefixes`` of each shard in turn, every time with the whole cluster.
+
+    Equal windows have equal minimizers and so lie in one shard. Sharding bounds the splitters that
+    a sort collects and the disk that it needs, whatever the size of the corpus.
+    """
+    if shards == 1:
+        return repeated_prefixes(strings, window)
+    spark = strings.sparkSession
+    folder = scratch_folder(spark, "shards")
+    pending = Table(spark, f"{folder}/strings", dict(strings.dtypes, shard="long"), ("shard",))
+    pending.append(strings.withColumn("shard", F.pmod("affinity", F.lit(shards))))
+    runs = Table(spark, f"{folder}/runs", dict.fromkeys(("number", "first", "last"), "long"))
+    for path in pending.partitions().values():
+        runs.append(repeated_prefixes(pending.read_folders([path]), window))
+    return runs.read()
+
+
 def _with_lists(texts: DataFrame, parts: DataFrame, part: Column, how: str) -> DataFrame:
     """Give each text the sorted list of its stored ``parts``. A text has fewer parts than bytes."""
     lists = parts.groupBy("doc_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
@@ -81,10 +102,11 @@ def _with_lists(texts: DataFrame, parts: DataFrame, part: Column, how: str) -> D
     return texts.join(F.broadcast(lists) if few else lists, "doc_id", how)
 
 
-def _regions(originals: DataFrame, total_bytes: int, window: int) -> DataFrame:
+def _regions(originals: DataFrame, total_bytes: int, window: int, shards: int) -> DataFrame:
     """Stretches of text that hold all windows with a recurring minimizer, each window once.
 
-    The ``affinity`` of a region is its least minimizer, which its near copies tend to share.
+    The ``affinity`` of a region is its least minimizer, which its near copies tend to share. All
+    its minimizers leave the same remainder by ``shards``.
     """
     # A chance collision only adds to the work; a spare byte keeps collisions rare.
     key_bytes = min(width_of(total_bytes) + 1, 8)
@@ -94,7 +116,7 @@ def _regions(originals: DataFrame, total_bytes: int, window: int) -> DataFrame:
             total_bytes,
             partial(_minimizer_postings, window, key_bytes),
             {"minimizer": key_bytes, "start": 4, "windows": width_of(window)},
-            partial(_join_runs, window),
+            partial(_join_runs, window, shards),
             "doc_id long, start int, length int, affinity long",
         )
     )
@@ -149,10 +171,11 @@ def _byte_gram_hashes(data: bytes, gram: int) -> np.ndarray:
     return hashes
 
 
-def _join_runs(window: int, _, doc_ids, minimizers, starts, windows) -> pa.RecordBatch:
+def _join_runs(window: int, shards: int, _, doc_ids, minimizers, starts, windows) -> pa.RecordBatch:
     order = np.lexsort((starts, doc_ids))
     doc_ids, starts, ends = doc_ids[order], starts[order], (starts + windows)[order]
-    begins = changes(doc_ids, starts // WINDOWS_PER_REGION) | (starts != np.roll(ends, 1))
+    begins = changes(doc_ids, starts // WINDOWS_PER_REGION, minimizers[order] % shards)
+    begins |= starts != np.roll(ends, 1)
     lengths = ends[np.roll(begins, -1)] - starts[begins] + window - 1
     return pa.record_batch(
         {

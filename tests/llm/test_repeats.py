@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from stratalake.llm import suffix_array
+from stratalake.llm import repeats, suffix_array
 from stratalake.llm.repeats import remove_repeats, repeated_passage_report
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -40,7 +40,8 @@ def test_removal_equals_brute_force(spark, as_if_large, monkeypatch):
     assert_rows(remove_repeats(frame(spark, rows)), brute_force.without_repeats(by_id(rows)))
 
 
-def test_short_window(spark):
+def test_a_short_window_in_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TEXT_BYTES_PER_SHARD", 8000)
     rows = repetitive_corpus()[:30]
     assert_rows(remove_repeats(frame(spark, rows), 7), brute_force.without_repeats(by_id(rows), 7))
 
