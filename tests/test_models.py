@@ -180,6 +180,16 @@ def test_imputed_figures_beat_the_median(spark, data_dir):
     assert len(known) >= 300 and (known.estimate - known.actual).abs().median() <= 0.75 * spread
 
 
+def test_imputation_finds_its_predictors_in_the_data(spark):
+    rows = [
+        observation(f"C{n}", code, 2020, value)
+        for n in range(40)
+        for code, value in {GDP: 5, POPULATION: 5, "ANY.CODE": np.sinh(n / 9), LIFE: 50 + n}.items()
+    ]
+    imputed = imputation.impute(observations(spark, rows), LIFE).toPandas()
+    assert (imputed.estimate - imputed.actual).abs().max() < 0.1
+
+
 def test_no_estimate_sees_its_own_country(spark):
     def estimates(targets: dict[str, float]) -> dict:
         rows = [observation(c, code, 2020, 5.0) for c in "ABC" for code in (GDP, POPULATION)]

@@ -135,6 +135,15 @@ def test_salted_join_spreads_a_hot_key_and_loses_no_pair(grouped):
     assert tasks.select("task").distinct().count() > 4
 
 
+def test_joins_beyond_their_broadcast_bounds_give_the_same_rows(grouped, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    partners, matches = grouped.toDF("g", "other", "w"), F.col("v") == F.col("w")
+    assert joins.broadcast_if_few(partners) is partners
+    salted = joins.salted_join(grouped, partners, ["g"], matches, "position", rows_per_salt=1)
+    assert_rows(salted, rows_of(grouped.join(partners, "g").where(matches)))
+
+
 @pytest.mark.parametrize("edges_per_chunk", [10**6, 1])
 def test_components_of_chains_hubs_and_loners(spark, configure, draw, edges_per_chunk):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
