@@ -217,8 +217,10 @@ class _SuffixSorter:
             block[column] = narrow(names[own], width)
             return {key: [block[key]] for key in [*kept.names, column]}
 
-        named = self._sort(order, splitters, name, replies)
-        self.advance(_deliver(self.blocks, named, attach, f"{kept.toDDL()}, {column} binary"))
+        # The names are stored first, so that the records' shuffle is gone before the blocks move.
+        with self._folder.workspace() as workspace:
+            named = store(self._sort(order, splitters, name, replies), f"{workspace.path}/names")
+            self.advance(_deliver(self.blocks, named, attach, f"{kept.toDDL()}, {column} binary"))
         return lambda block: widen(block[column], width), width
 
     def _splitters(self, order: Order) -> tuple[Records, int]:
