@@ -24,7 +24,6 @@ from stratalake.operators.runs import of_runs
 from stratalake.runtime import materialize, run_together
 from stratalake.sources import schemas
 from stratalake.sources.lake import Lake
-from stratalake.sources.storage import Folder
 from stratalake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -146,10 +145,10 @@ def run_fingerprints(lake: Lake, datasets: Iterable[str]) -> dict[date, str]:
     Every write gives its files new names, so no document is read.
     """
     wanted, digests = set(datasets), {}
-    for (dataset, day), path in sorted(lake.documents.partitions().items()):
+    for (dataset, day), folder in sorted(lake.documents.partition_folders().items()):
         if dataset in wanted:
             digest = digests.setdefault(date.fromisoformat(day), hashlib.sha256())
-            digest.update(repr((dataset, Folder(lake.spark, path).names())).encode())
+            digest.update(repr((dataset, folder.names())).encode())
     return {day: digests[day].hexdigest() for day in sorted(digests)}
 
 

@@ -5,17 +5,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
 class Folder:
     """A folder on shared storage. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._as_path = self._hadoop("fs.Path")
+        self._as_path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._as_path(f"{self.path}/")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._location.getFileSystem(settings)
@@ -27,7 +34,10 @@ class Folder:
 
     def child(self, name: str) -> Folder:
         """The folder of that name inside this one."""
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._location = self._as_path(child.path)
+        return child
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -42,8 +52,9 @@ class Folder:
         if not self.exists():
             return []
         # The paths are joined inside the JVM, to avoid several calls into it for each file.
-        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
-        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        jvm, entries = self.spark._jvm, self._files.listStatus(self._location)
+        paths = _java_class(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = _java_class(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def size(self) -> int:
@@ -80,9 +91,6 @@ class Folder:
         yield workspace
         self._files.delete(workspace._location, True)
 
-    def _hadoop(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
-
     def _rename(self, source, target) -> None:
         if self._files.exists(target):
             raise FileExistsError(target.toString())

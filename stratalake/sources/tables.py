@@ -9,6 +9,7 @@ import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
 
-    @property
+    @cached_property
     def folder(self) -> Folder:
         """The table's folder."""
         return Folder(self.spark, self.path)
@@ -87,13 +88,17 @@ class Table:
         return previous.read(ignore_corrupt_files) if previous else self.read_folders([])
 
     def partitions(self) -> dict[tuple[str, ...], str]:
-        """The folder of every partition, by the partition's values as text."""
-        found = {(): self.path}
+        """The path of every partition, by the partition's values as text."""
+        return {values: folder.path for values, folder in self.partition_folders().items()}
+
+    def partition_folders(self) -> dict[tuple[str, ...], Folder]:
+        """Like ``partitions``, as folders that can be listed."""
+        found = {(): self.folder}
         for column in self.partition_by:
             found = {
-                (*values, unquote(name.partition("=")[2])): f"{path}/{name}"
-                for values, path in found.items()
-                for name in Folder(self.spark, path).names()
+                (*values, unquote(name.partition("=")[2])): folder.child(name)
+                for values, folder in found.items()
+                for name in folder.names()
                 if name.startswith(f"{column}=")
             }
         return found
@@ -158,8 +163,8 @@ class Table:
         readers ignore, and stay there for a retention policy.
         """
         place, texts = self.partition_by.index(column), set(map(partition_text, values))
-        paths = [path for key, path in self.partitions().items() if key[place] in texts]
-        folders = [Folder(self.spark, path) for path in paths]
+        stored = self.partition_folders() if texts else {}
+        folders = [folder for key, folder in stored.items() if key[place] in texts]
         before = [folder.names() for folder in folders]
         self.replace_partitions(rows, keep_layout)
         for folder, names in zip(folders, before):
