@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import cached_property
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from stratalake.sources.storage import Folder
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_REMEMBERED_IDS = 8_000_000
 WORDS_PER_CALL = 64
+TEXTS_PER_BATCH = 64
 
 # Beyond ASCII, white space begins with one of the bytes C2, E1, E2 and E3. Those and the bytes
 # inside a character have no class, and no cut relies on them.
@@ -67,6 +69,8 @@ class Encoder:
         texts = Texts.of(column)
         edges = self._word_edges(texts, column)
         words = pc.dictionary_encode(binary_column(texts.data, edges))
+        # Arrow would keep the memory of its hash table, which numpy cannot use for the ids.
+        pa.default_memory_pool().release_unused()
         starts, counts = self._recall(words.dictionary)
         # The end id is the first that is remembered; it follows each text like one more word.
         ends = np.searchsorted(edges, texts.bounds)
@@ -137,9 +141,13 @@ class Encoder:
         return np.concatenate([strung_ids, single_ids]), starts, counts
 
     def _call(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(lists), np.int32), bounds_of(list(map(len, lists)))
+        """An encoding takes about a hundred bytes per id, so only a few are held at a time."""
+        ids, bounds = array("i"), [0]
+        for some in batched(texts.to_pylist(), TEXTS_PER_BATCH):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return np.asarray(ids, np.int32), np.array(bounds)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
