@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from stratalake.llm.arrays import list_column, lists_of, sum_lists
 from stratalake.llm.corpus import free_name, join_stored, store
-from stratalake.llm.tasks import map_batches, map_texts, text_pieces
+from stratalake.llm.tasks import map_batches, map_texts, text_pieces, with_computed
 from stratalake.llm.texts import Texts
 from stratalake.sources.inputs import read_input
 
@@ -139,7 +139,6 @@ def identify_language(
     priors = _host_priors(hosts, size).select(F.xxhash64("host"), "prior")
     keyed = docs.withColumns({claim_name: claim, key_name: F.xxhash64(host)})
     rows = join_stored(keyed, store(priors.toDF(key_name, prior_name)), key_name, "text", size)
-    kept = docs.drop(name).schema
 
     def decide(piece):
         likelihoods = shared.value.log_likelihoods(piece["text"])
@@ -149,15 +148,14 @@ def identify_language(
         posterior[~likelihoods.any(axis=1)] = np.arange(size) == size - 1
         best, confidence = posterior.argmax(axis=1), posterior.max(axis=1)
         accepted = (best < size - 1) & (confidence >= min_confidence)
-        verdict = pa.StructArray.from_arrays(
+        return pa.StructArray.from_arrays(
             [pa.array(shared.value.languages).take(best), confidence, accepted],
             ["code", "confidence", "accepted"],
         )
-        return piece.select(kept.names).append_column(name, verdict)
 
     added = StructType.fromDDL("code string, confidence double, accepted boolean")
-    schema = StructType(list(kept)).add(name, added)
-    return map_texts(rows, decide, schema)
+    judged = with_computed(rows, StructField(name, added), decide, ["text", claim_name, prior_name])
+    return judged.drop(claim_name, key_name, prior_name)
 
 
 def _host_priors(hosts: DataFrame, size: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratalake.llm.anchors import find_spans, mask_spans
 from stratalake.llm.corpus import whole_text
-from stratalake.llm.tasks import map_texts
+from stratalake.llm.tasks import map_texts, with_computed
 from stratalake.sources.inputs import read_input
 
 # The kinds that their form alone identifies; the others depend on a cue or a rarer notation.
@@ -36,10 +36,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     def mask(piece):
         texts = [text and mask_spans(text, find_spans(text)) for text in piece["text"].to_pylist()]
-        place = piece.schema.get_field_index("text")
-        return piece.set_column(place, piece.field(place), pa.array(texts, piece["text"].type))
+        return pa.array(texts, piece["text"].type)
 
-    return map_texts(docs, mask, docs.schema)
+    return with_computed(docs, docs.schema["text"], mask)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

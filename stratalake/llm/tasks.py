@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from stratalake.llm.arrays import binary_column, runs_of, unaligned_words
 from stratalake.llm.texts import LOW_BYTES, Texts
@@ -35,6 +36,30 @@ def map_texts(
     return map_batches(rows, lambda batches: map(work, text_pieces(batches, piece_bytes)), schema)
 
 
+def with_computed(
+    rows: DataFrame,
+    field: StructField,
+    compute: Callable[[pa.RecordBatch], pa.Array],
+    reads: Sequence[str] = ("text",),
+) -> DataFrame:
+    """Add or replace a column by one computed for each piece, from the columns it ``reads``.
+
+    All other columns travel under numbers, because ``mapInArrow`` cannot take every name.
+    """
+    names = list(dict.fromkeys([*rows.columns, field.name]))
+    place = names.index(field.name)
+    plain = rows.toDF(*(name if name in reads else str(n) for n, name in enumerate(rows.columns)))
+    fields = list(plain.schema)
+    fields[place : place + 1] = [StructField(str(place), field.dataType)]
+
+    def work(piece):
+        columns = piece.columns
+        columns[place : place + 1] = [compute(piece)]
+        return pa.record_batch(columns, [field.name for field in fields])
+
+    return map_texts(plain, work, StructType(fields)).toDF(*names)
+
+
 def text_pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
