@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from stratalake import cli
 from stratalake.plans.ingest import landing, raw_records, validation
 from stratalake.sources import archive, bronze, records
 from stratalake.streaming.replay import Replay
@@ -172,7 +173,7 @@ def test_an_archive_keeps_equally_named_files_of_different_feeds(lake, tmp_path)
         (tmp_path / "archive" / name).write_text(body)
     states = []
     for _ in range(2):
-        archive.import_archive(lake, str(tmp_path / "archive"), [RUN])
+        cli.main(["import", lake.root, str(tmp_path / "archive"), "--run-date", str(RUN)])
         states.append(data_files(lake.root))
     assert states[0] == states[1]
     assert_rows(

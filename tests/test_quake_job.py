@@ -120,6 +120,8 @@ def test_command_line_loads_snapshot_files_and_answers_sql(spark, lake, tmp_path
     cli.main(["quakes", lake.root, *source, "--as-of", "2024-01-31T13:00+01:00"])
     assert "Published 4 rows" in capsys.readouterr().out
     cli.main(["compact", lake.root, "--day", "2024-01-20"])
+    cli.main(["reconcile", lake.root, "--as-of", "2024-01-31T12:00", "--output", f"{tmp_path}/off"])
+    assert spark.read.parquet(f"{tmp_path}/off").isEmpty()
     statement = "SELECT (SELECT count(*) FROM fact_earthquake), max(magnitude) FROM dm_earthquake"
     cli.main(["sql", lake.root, statement, "--database", "default", "--output", f"{tmp_path}/out"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(6, 7.0)])
