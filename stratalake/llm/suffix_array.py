@@ -22,12 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalake.llm.arrays import bounds_of, changes, ranges
+from stratalake.llm.arrays import binary_column, bounds_of, changes, ranges
 from stratalake.llm.corpus import store
+from stratalake.llm.sorting import dense_ranks, sort_records
 from stratalake.llm.tasks import Layout, map_batches, narrow, reduce_buckets, widen, width_of
 from stratalake.runtime import scratch_folder
 from stratalake.sources.storage import Folder
@@ -144,13 +146,12 @@ class _SuffixSorter:
 
         def wanted(block):
             lengths = np.array(block["lengths"])
-            mask = np.zeros(lengths.sum(), bool)
-            mask[ranges(bounds_of(lengths)[:-1], lengths - depth + 1)] = True
-            return mask
+            counts = np.column_stack([lengths - depth + 1, np.full_like(lengths, depth - 1)])
+            return np.repeat(np.tile([True, False], len(lengths)), counts.ravel())
 
-        def earliest(_, ranks, senders, found):
-            first = found == _least_per_rank(ranks, found)[ranks]
-            return replies.pack(senders[first], found[first])
+        def earliest(_, ranks, bounds, found):
+            first = np.flatnonzero(found == _least_per_rank(ranks, found)[ranks])
+            return found[first], np.searchsorted(first, bounds)
 
         def later(block, rows):
             own = np.sort(origins(block))
@@ -179,7 +180,7 @@ class _SuffixSorter:
             spent, width = [], 3
 
             def names(block):
-                return _words(triples.records(block, triples.positions(block)), triples.widths)[0]
+                return _byte_triples(level.symbols(block).astype(np.uint8).tobytes())
 
         else:
             spent = [f"names_{level.depth}"]
@@ -205,10 +206,10 @@ class _SuffixSorter:
         replies = Layout(name=width)
         kept = self.blocks.drop(*spent).schema
 
-        def name(number, ranks, senders):
+        def name(number, ranks, bounds):
             if ranks.max() >= room:
                 raise OverflowError(f"Range {number} of a sort has over {room} distinct records")
-            return replies.pack(senders, number * room + ranks)
+            return number * room + ranks, bounds
 
         def attach(block, rows):
             # Sorted, the names line up with the block's own distinct records.
@@ -241,17 +242,19 @@ class _SuffixSorter:
         self,
         order: Order,
         splitters: Records,
-        answer: Callable[..., pa.RecordBatch],
+        answer: Callable[..., tuple[np.ndarray, np.ndarray]],
         replies: Layout,
         origins: Callable[[Block], np.ndarray] | None = None,
         origin_width: int = 0,
     ) -> DataFrame:
         """Send each block's distinct records to their ranges, rank them there, and ``answer``.
 
-        It gets the range's number, and for each record its rank and its block. With ``origins``, it
-        also gets the least origin that the record has in that block.
+        It gets the range's number, each record's rank, and the bounds between the records of
+        different blocks. With ``origins``, it also gets each record's least origin in its block. It
+        returns the values of the one field of ``replies``, with their bounds by block.
         """
-        layout = _layout(order, sender=8, **({"origin": origin_width} if origins else {}))
+        layout = _layout(order, **({"origin": origin_width} if origins else {}))
+        ((reply, reply_width),) = replies.widths.items()
         shared = self.blocks.sparkSession.sparkContext.broadcast(splitters)
 
         def deal(block):
@@ -265,16 +268,21 @@ class _SuffixSorter:
             holder[ranks] = np.arange(len(ranks))
             distinct = np.flatnonzero(holder >= 0)
             holder = holder[distinct]
-            fields = [*(field[holder] for field in records), np.full(len(holder), block["bucket"])]
+            fields = [field.take(holder) for field in records]
             if origins:
                 fields.append(_least_per_rank(ranks, origins(block))[distinct])
-            return layout.pack(np.searchsorted(borders, distinct), *fields)
+            rows = layout.pack(np.searchsorted(borders, distinct), *fields)
+            return rows.append_column("sender", pa.array([block["bucket"]] * len(rows)))
 
         def rank_range(number, rows):
-            fields, count = layout.unpack(rows), len(order.widths)
-            return answer(number, order.rank(fields[:count]), *fields[count:])
-
-        dealt = _map_blocks(self.blocks, deal, layout.schema)
+            fields = layout.unpack(rows)
+            ranks = order.rank(list(map(_compact, fields, order.widths)))
+            bounds = bounds_of(pc.binary_length(rows["field_0"]).to_numpy() // order.widths[0])
+            values, bounds = answer(number, ranks, bounds, *fields[len(order.widths) :])
+            packed = binary_column(narrow(values, reply_width), bounds * reply_width)
+            return pa.record_batch({"bucket": rows["sender"].to_numpy(), reply: packed})
+
+        dealt = _map_blocks(self.blocks, deal, f"{layout.schema}, sender long")
         return reduce_buckets(dealt, rank_range, replies.schema)
 
 
@@ -322,21 +330,25 @@ def _wanted_positions(level: Level) -> Callable[[Block], np.ndarray]:
     return lambda block: np.flatnonzero(level.wanted(block))
 
 
+def _byte_triples(data: bytes) -> np.ndarray:
+    """The three bytes from each sample position, as a big-endian number."""
+    words = np.ndarray(len(data), ">u4", data + bytes(3), strides=(1,))
+    return np.concatenate([words[1::3], words[2::3]]) >> 8
+
+
+def _compact(values: np.ndarray, width: int) -> np.ndarray:
+    """Values of ``width`` bytes in the least type that holds them, which is quicker to permute."""
+    return values.astype(np.min_scalar_type((1 << 8 * width) - 1), copy=False)
+
+
 def _prefix_order(level: Level, length: int, positions: Callable[[Block], np.ndarray]) -> Order:
     """The lexicographic order of ``length`` symbols from each position."""
-    widths = [level.width] * length
 
     def records(block, at):
-        symbols = np.pad(level.symbols(block), (0, length))
-        return [symbols[step:][at] for step in range(length)]
-
-    def rank(fields):
-        order, begins = _sort_words(_words(fields, widths))
-        ranks = np.empty(len(order), np.int64)
-        ranks[order] = np.cumsum(begins) - 1
-        return ranks
+        symbols = np.pad(_compact(level.symbols(block), level.width), (0, length))
+        return [symbols[step:].take(at) for step in range(length)]
 
-    return Order(widths, positions, records, rank)
+    return Order([level.width] * length, positions, records, dense_ranks)
 
 
 def _merge_order(
@@ -350,68 +362,52 @@ def _merge_order(
     widths = [1, *[level.width] * 2, *[rank_width] * 2, *[level.width] * len(trailing)]
 
     def records(block, at):
-        symbols, residues = level.symbols(block), at % 3
-        ranks = np.zeros(len(symbols), np.int64)
-        ranks[_sample(len(symbols))[_wanted_sample(level.wanted(block))]] = sample_ranks(block)
+        symbols = _compact(level.symbols(block), level.width)
+        known = _compact(sample_ranks(block), rank_width)
+        is_known = _wanted_sample(level.wanted(block))
+        reduced, ranks = np.zeros(len(is_known), known.dtype), np.zeros(len(symbols), known.dtype)
+        reduced[is_known] = known
+        ranks[1::3], ranks[2::3] = np.split(reduced, [len(ranks[1::3])])
+        residues = (at - at // 3 * 3).astype(np.uint8)
         return [
-            residues.astype(np.uint8),
-            *(symbols[step:][at] for step in (0, 1)),
-            *(ranks[at + steps[residues]] for steps in SAMPLE_STEPS.T),
-            *(symbols[step:][at] for step in trailing),
+            residues,
+            *(symbols[step:].take(at) for step in (0, 1)),
+            *(ranks.take(at + steps.take(residues)) for steps in SAMPLE_STEPS.T),
+            *(symbols[step:].take(at) for step in trailing),
         ]
 
-    def rank(fields):
-        residues, leads, (near, far), tail = fields[0], fields[1:3], fields[3:5], fields[5:]
-        residues = residues.astype(np.uint8)
-        # Each step compares two residues. A suffix meets its own residue twice and each other once,
-        # so counting the others double gives twice the number of lesser suffixes.
-        lesser = np.zeros(len(residues), np.int64)
-        for step, reached in enumerate([near, np.where(residues == 0, near, far), far]):
-            one, other = np.flatnonzero((SAMPLE_STEPS == step).any(axis=1))
-            members = np.flatnonzero((residues == one) | (residues == other))
-            key_widths = [*[level.width] * step, rank_width, *[level.width] * len(tail[step:])]
-            words = _words([*leads[:step], reached, *tail[step:]], key_widths)
-            order, begins = _sort_words([word[members] for word in words])
-            members = members[order]
-            is_one = residues[members] == one
-            before = np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))
-            ones_before = bounds_of(is_one)[before]
-            lesser[members] += before + np.where(is_one, before - ones_before, ones_before)
-        lesser >>= 1
-        occurs = np.zeros(len(lesser), bool)
-        occurs[lesser] = True
-        return bounds_of(occurs)[lesser]
-
-    return Order(widths, _wanted_positions(level), records, rank)
-
-
-def _words(fields: Records, widths: Sequence[int]) -> Records:
-    """Keys of several fields as fewer 64-bit words that compare alike."""
-    words, free = [], 0
-    for field, width in zip(fields, widths, strict=True):
-        if width <= free:
-            words[-1] <<= np.uint64(8 * width)
-            words[-1] |= field.astype(np.uint64)
-            free -= width
-        else:
-            words.append(field.astype(np.uint64))
-            free = 8 - width
-    return words
+    return Order(widths, _wanted_positions(level), records, _merged_ranks)
 
 
-def _sort_words(words: Records) -> tuple[np.ndarray, np.ndarray]:
-    """The sorting permutation, and whether each key in that order differs from its predecessor.
+def _merged_ranks(fields: Records) -> np.ndarray:
+    """Dense ranks of the records of ``_merge_order``.
 
-    Later words are sorted only within those runs of ties in which they differ.
+    Each step compares the two residues that it takes to sample positions. A suffix meets its own
+    residue twice and each other once, so counting the others double gives twice the number of
+    lesser suffixes.
     """
-    order = np.argsort(words[0])
-    begins = changes(words[0][order])
-    for word in words[1:]:
-        word, run = word[order], np.cumsum(begins) - 1
-        mixed = np.zeros(len(run), bool)
-        mixed[run[changes(word) & ~begins]] = True
-        tied = np.flatnonzero(mixed[run])
-        moved = tied[np.lexsort((word[tied], run[tied]))]
-        order[tied], word[tied] = order[moved], word[moved]
-        begins |= changes(word)
-    return order, begins
+    rows = [np.flatnonzero(fields[0] == residue) for residue in range(3)]
+    parts = [[field.take(own) for field in fields[1:]] for own in rows]
+    doubled = [np.zeros(len(own), np.int64) for own in rows]
+
+    def key(residue, step):
+        leads, reached, tail = parts[residue][:2], parts[residue][2:4], parts[residue][4:]
+        return [*leads[:step], reached[SAMPLE_STEPS[residue].tolist().index(step)], *tail[step:]]
+
+    for step in range(3):
+        one, other = np.flatnonzero((SAMPLE_STEPS == step).any(axis=1))
+        order, begins = sort_records([*map(np.concatenate, zip(key(one, step), key(other, step)))])
+        is_one = order < len(rows[one])
+        before = np.flatnonzero(begins)
+        ones_before = np.cumsum(is_one).take(before) - is_one.take(before)
+        runs = np.empty(len(order), np.int64)
+        runs[order] = np.cumsum(begins) - 1
+        doubled[one] += (2 * before - ones_before).take(runs[: len(rows[one])])
+        doubled[other] += (before + ones_before).take(runs[len(rows[one]) :])
+
+    lesser = np.empty(len(fields[0]), np.int64)
+    for own, counts in zip(rows, doubled):
+        lesser[own] = counts >> 1
+    occurs = np.zeros(len(lesser), bool)
+    occurs[lesser] = True
+    return np.cumsum(occurs).take(lesser) - 1

@@ -16,6 +16,7 @@ from stratalake.llm.texts import LOW_BYTES, Texts
 from stratalake.runtime import ship_package
 
 PIECE_BYTES = 1 << 20
+NATIVE_WIDTHS = (1, 2, 4, 8)
 
 
 def map_batches(
@@ -100,12 +101,14 @@ class Layout:
 
     def pack(self, buckets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
         """One row for each bucket, with its records in their given order."""
-        narrowest = np.min_scalar_type(buckets.max(initial=0))
-        order = np.argsort(buckets.astype(narrowest), kind="stable")
-        bounds = runs_of(buckets[order])
-        columns = {"bucket": buckets[order[bounds[:-1]]].astype(np.int64)}
+        if (buckets[1:] < buckets[:-1]).any():
+            narrowest = np.min_scalar_type(buckets.max())
+            order = np.argsort(buckets.astype(narrowest), kind="stable")
+            buckets, fields = buckets.take(order), (field.take(order) for field in fields)
+        bounds = runs_of(buckets)
+        columns = {"bucket": buckets[bounds[:-1]].astype(np.int64)}
         for (name, width), field in zip(self.widths.items(), fields, strict=True):
-            columns[name] = binary_column(narrow(field[order], width), bounds * width)
+            columns[name] = binary_column(narrow(field, width), bounds * width)
         return pa.record_batch(columns)
 
     def unpack(self, rows: pa.Table) -> list[np.ndarray]:
@@ -120,9 +123,13 @@ def width_of(greatest: int) -> int:
 
 def narrow(values: np.ndarray, width: int) -> bytes:
     """The lowest ``width`` bytes of each integer."""
+    if width in NATIVE_WIDTHS:
+        return values.astype(f"<u{width}", copy=False).tobytes()
     return np.ndarray(len(values), f"V{width}", values.astype("<i8"), strides=(8,)).copy().tobytes()
 
 
 def widen(data: bytes, width: int) -> np.ndarray:
     """The integers that ``narrow`` wrote."""
+    if width in NATIVE_WIDTHS:
+        return np.frombuffer(data, f"<u{width}").astype(np.int64)
     return (unaligned_words(data)[:-1:width] & LOW_BYTES[width]).view(np.int64)
