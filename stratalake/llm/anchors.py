@@ -25,6 +25,15 @@ USER_INFO = ALPHANUMERIC | set("._~%!$&*+=:-")
 SECRET = ALPHANUMERIC | set("._~+/=!@#$%^&*-")
 AFTER_CUE = frozenset(" \t:=#.\"'")
 MAX_CUE_GAP = 6
+URL = ALPHANUMERIC | set("._~%!$&*+,;=:@/?#-")
+
+# Path segments and query keys after which a web address names a person or a session.
+PROFILE_FOLDERS = frozenset(["user", "users", "member", "members", "profile", "profiles"])
+PERSONAL_KEYS = frozenset(["email", "phone", "user", "username", "user_id", "uid", "session"])
+# The words that end the name of a street.
+STREET_TYPES = ("Street", "St.", "Road", "Rd.", "Avenue", "Ave.", "Boulevard", "Blvd.", "Lane")
+MAX_STREET_WORDS = 3
+MAX_STREET_CHARS = 80
 
 Reading = tuple[int, int, bool] | None
 
@@ -135,6 +144,39 @@ def _login(text: str, start: int, end: int, floor: int) -> Reading:
     return end, reached, reached > end and text.startswith("@", reached)
 
 
+def _personal_url(text: str, start: int, end: int, floor: int) -> Reading:
+    first, reached = _backward(text, start, ALPHANUMERIC, floor), _forward(text, end, URL)
+    address = text[end:reached].rstrip(".,;:!?")
+    path, _, query = address.partition("#")[0].partition("?")
+    host, *segments = path.lower().rstrip("/").split("/")
+    arguments = (argument.partition("=") for argument in query.lower().split("&"))
+    personal = (
+        any(len(segment) > 1 and segment[0] in "~@" for segment in segments[:1])
+        or not PROFILE_FOLDERS.isdisjoint(segments[:-1])
+        or any(value and key in PERSONAL_KEYS for key, _, value in arguments)
+    )
+    if personal and host and first < start:
+        return first, end + len(address), True
+    return first, reached, False
+
+
+def _street(text: str, start: int, end: int, floor: int) -> Reading:
+    """Back from a street's type over its capitalized or ordinal name, to a house number."""
+    if text[end : end + 1].isalnum():
+        return None
+    *words, last = text[max(floor, start - MAX_STREET_CHARS) : start].split(" ")
+    for word in reversed(words[-MAX_STREET_WORDS:]):
+        is_ordinal = last[:-2].isdigit() and last.lower().endswith(("st", "nd", "rd", "th"))
+        if not (is_ordinal or (last.isalpha() and last[0].isupper())):
+            return None
+        start -= len(last) + 1
+        first = _backward(text, start, DIGITS, start - len(word))
+        if 0 < start - first <= 5 and not text[first - 1 : first].isalnum():
+            return first, end, True
+        last = word
+    return None
+
+
 def _iban(text: str, start: int, end: int, floor: int) -> Reading:
     value = _value_start(text, start, end)
     groups = [] if value is None else _groups(text, value, ALPHANUMERIC, " ", most=9)
@@ -175,6 +217,8 @@ KINDS = {
     "spelled_email": (_email, _cues("[at]", "(at)", " [at] ", " (at) ")),
     "ipv6": (_ipv6, [f":{digit}" for digit in string.hexdigits]),
     "login": (_login, ["://"]),
+    "personal_url": (_personal_url, ["://"]),
+    "street": (_street, [f" {form(word)}" for word in STREET_TYPES for form in (str, str.upper)]),
     "local_phone": (_local_phone, _cues("tel", "telephone", "phone", "mobile", "fax")),
     "iban": (_iban, _cues("iban")),
     "account": (_account, _cues("account", "account no", "account number", "acct", "ssn")),

@@ -42,6 +42,12 @@ def test_base_spans_equal_the_regular_expressions():
         ("from 2001:db8::8a2e:370.", "from <IPV6>."),
         ("ftp://ann:pw@localhost/x", "ftp://<LOGIN>@localhost/x"),
         ("https://ann:pw@example.org/x", "https://<LOGIN>/x"),
+        ("see https://example.org/~ann/cv.html.", "see <PERSONAL_URL>."),
+        ("(http://example.org/Users/ann), too", "(<PERSONAL_URL>), too"),
+        ("https://example.org/stop?list=7&email=ann%40example.org", "<PERSONAL_URL>"),
+        ("at 12 Old Example Road, upstairs", "at <STREET>, upstairs"),
+        ("Ann\n350 5th Ave. and (7 Lane Street)", "Ann\n<STREET> and (<STREET>)"),
+        ("1 EXAMPLE LANE", "<STREET>"),
         ("Tel: (030) 555-0100, daily", "Tel: <LOCAL_PHONE>, daily"),
         ("IBAN GB82 WEST 1234 5698 7654 32 please", "IBAN <IBAN> please"),
         ("Account number: 12-345-678", "Account number: <ACCOUNT>"),
@@ -57,6 +63,9 @@ def test_added_kinds(text, masked):
     [
         "hotel 12345678 at 12:30:45, see https://example.org/a and std::cafe",
         "a token of thanks; the password: forgotten; account 12; IBAN GB00 WEST 1234 5698 7654 32",
+        "https://example.org/users/ https://example.org/?user= ://example.org/~ann file:///~ann",
+        "12 stalls on Example Street, 3 Red Roadsters, X12 Old Road, 1234567 Old Road, 5 Road",
+        pytest.param("a://" * 50_000 + " Old Road" * 50_000, id="many anchors"),
         pytest.param("9" * 200_000 + ".1.1.1" + "@a" * 50_000 + "+1(" * 50_000, id="very long"),
     ],
 )
