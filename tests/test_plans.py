@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratalake.plans.indicators.mart import pivot_chosen_indicators
 from stratalake.plans.quakes.cleansing import clean_strong_earthquakes
 from stratalake.plans.quakes.regions import strongest_events_per_region
-from stratalake.plans.quakes.star import first_sightings
+from stratalake.plans.quakes.star import DIMENSIONS, first_sightings, with_ids, with_labels
 from stratalake.sources import bronze, records
 from stratalake.sources.inputs import read_input
 from stratalake.sources.tables import Table
@@ -66,3 +67,29 @@ def test_landing_shuffles_the_bodies_once(spark, lake, data_root, monkeypatch):
     monkeypatch.setattr(Table, "_write", note_plan)
     bronze.land_responses(lake, read_input(spark, str(data_root / "sf0.001"), "feed_responses"))
     assert [plan.count(" Exchange ") for plan in plans] == [1, 1]
+
+
+@pytest.mark.parametrize("swap", [with_ids, with_labels])
+def test_star_joins_spread_a_hot_and_a_missing_place(spark, configure, swap):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    number = F.col("id").cast("string")
+    # A third of the rows share one place and a third have none. Only places are too many to
+    # broadcast. Each member's ID equals its label, so the same rows serve in both directions.
+    place = F.when(F.col("id") % 3 == 0, "0").when(F.col("id") % 3 == 1, number)
+    members, rows = {}, spark.range(90_000, numPartitions=16).withColumn("v", F.md5(number))
+    for label, dimension in DIMENSIONS.items():
+        columns = {dimension.key: number, dimension.id_column: number}
+        members[label] = spark.range(90_000 if label == "place" else 3).withColumns(columns)
+        given = label if swap is with_ids else dimension.id_column
+        rows = rows.withColumn(given, place if label == "place" else F.lit("0"))
+
+    found = DIMENSIONS["place"].id_column if swap is with_ids else "place"
+    by_task = swap(rows, members).groupBy(F.spark_partition_id())
+    _, sizes, matched, _ = zip(*by_task.agg(F.count("*"), F.count(found), F.max("v")).collect())
+    assert (sum(sizes), sum(matched)) == (90_000, 60_000)
+    assert max(sizes) < 90_000 / 20
