@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 
 from stratalake.llm.arrays import mix, owners_of, runs_of, sort_lists, sum_lists
 from stratalake.llm.corpus import store, text_bytes, texts_by_id
-from stratalake.llm.tasks import Layout, bucket_count, map_texts, reduce_buckets, width_of
-from stratalake.llm.vocabulary import Vocabulary
+from stratalake.llm.tasks import Layout, bucket_count, map_batches, reduce_buckets, width_of
+from stratalake.llm.word_table import (
+    MAX_HOT_WORDS,
+    PARTIAL_SUMS,
+    Entries,
+    TextGroup,
+    WordTable,
+    spread_of,
+)
 from stratalake.operators.joins import broadcast_if_few
 from stratalake.sources.inputs import read_input
 from stratalake.sources.tables import ddl
 
 TEXT_BYTES_PER_BUCKET = 12 << 20
-PIECE_BYTES = 8 << 20
 # Losses are summed as integers in these units of a bit, so that their order does not matter.
 LOSS_UNITS = 1 << 20
+MODELS = ("target", "background")
 SCORES = {
     "doc_id": "long",
     "n_tokens": "long",
@@ -47,7 +54,13 @@ class _Smoothing:
     context: np.ndarray
     discounted: np.ndarray
 
-    def losses(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    @classmethod
+    def of(cls, entries: Entries, totals: np.ndarray) -> _Smoothing:
+        context, followers = np.split(entries.sums.T.astype(np.float64, order="C"), 2)
+        unigram = (context + 1) / totals[:, None]
+        return cls(unigram, np.maximum(context, 1), np.maximum(followers, 1))
+
+    def losses(self, bigrams: np.ndarray, counts: np.ndarray | int = 0) -> np.ndarray:
         previous, token = np.divmod(bigrams, self.unigram.shape[1])
         weight = np.maximum(counts - 1, 0) + self.discounted[:, previous] * self.unigram[:, token]
         return np.rint(np.log2(self.context[:, previous] / weight) * LOSS_UNITS).astype(np.int64)
@@ -55,12 +68,16 @@ class _Smoothing:
 
 @dataclass(frozen=True)
 class ModelPair:
-    """A target and a background model. Their bigram counts are a stored table, however large."""
+    """A target and a background model. Their words and bigrams are stored tables, however large.
+
+    ``totals`` divides each model's unigram counts. ``savings`` says how much less each repeated
+    bigram loses than it would if it had never been seen.
+    """
 
-    vocabulary: Vocabulary
-    smoothing: _Smoothing
-    counts: DataFrame
-    hot_counts: pa.Table
+    vocabulary: WordTable
+    totals: np.ndarray
+    savings: DataFrame
+    hot_savings: pa.Table
     least_buckets: int
 
     @classmethod
@@ -68,26 +85,27 @@ class ModelPair:
         cls,
         target: DataFrame,
         background: DataFrame,
-        max_vocabulary: int = 250_000,
+        max_hot_words: int = MAX_HOT_WORDS,
         max_hot_bigrams: int = 1_000_000,
     ) -> ModelPair:
         """Count every bigram of the ``text`` of both corpora, with a boundary around each text.
 
         A null text is empty, a repeated row counts again, and an empty corpus gives a uniform
         model. A bigram is hot if it makes up one in ``max_hot_bigrams`` of all, which bounds their
-        number.
+        number. Every word that the target repeats is in the vocabulary; ``max_hot_words`` only
+        bounds how many of them are broadcast.
         """
-        vocabulary = Vocabulary.count(target, max_vocabulary)
-        shared = target.sparkSession.sparkContext.broadcast(vocabulary)
+        vocabulary = WordTable.count(target, max_hot_words)
         size = len(vocabulary) + 1
-        texts = target.select("text", F.lit(0).alias("model"))
-        texts = texts.union(background.select("text", F.lit(1)))
+        texts = target.select("text", spread_of(target), F.lit(0).cast("long").alias("model"))
+        texts = texts.union(background.select("text", spread_of(background), F.lit(1)))
         buckets = bucket_count(text_bytes(texts), TEXT_BYTES_PER_BUCKET)
         layout = Layout(entry=width_of(2 * size * size), n=4)
 
-        def count_piece(piece):
-            bigrams, bounds = _bigrams(shared.value, piece["text"])
-            models = np.repeat(piece["model"].to_numpy(), np.diff(bounds))
+        def count_group(group):
+            (bigrams, bounds), numbers = _bigrams(group), group.entries.numbers
+            bigrams = _renumber(bigrams, numbers, size)
+            models = np.repeat(group.columns["model"].to_numpy(), np.diff(bounds))
             entries, counts = np.unique(2 * bigrams + models, return_counts=True)
             return layout.pack(_bucket(entries // 2, buckets), entries, counts)
 
@@ -97,13 +115,14 @@ class ModelPair:
             bigrams, totals = _sum_by(entries // 2, counts * (1 - model), counts * model)
             return pa.record_batch([bigrams, *totals], ["bigram", "target", "background"])
 
-        counted = map_texts(texts, count_piece, layout.schema, PIECE_BYTES)
+        counted = vocabulary.map_texts(texts, count_group, layout.schema)
         counts = store(reduce_buckets(counted, add_up, "bigram long, target long, background long"))
-        smoothing = _smoothing(counts, size)
-        together = F.col("target") + F.col("background")
-        hot = counts.where(together >= max(2, float(smoothing.context.sum()) / max_hot_bigrams))
-        repeated = counts.where(F.greatest("target", "background") > 1)
-        return cls(vocabulary, smoothing, repeated, hot.toArrow().combine_chunks(), buckets)
+        seen = np.array([total or 0 for total in counts.agg(*map(F.sum, MODELS)).first()])
+        vocabulary, totals = _with_contexts(vocabulary, counts), seen + size
+        repeated = counts.where(F.greatest(*MODELS) > 1)
+        savings = store(_savings(repeated, vocabulary, totals, buckets))
+        hot = savings.where(F.col("n") >= float(seen.sum()) / max_hot_bigrams).drop("n")
+        return cls(vocabulary, totals, savings.drop("n"), hot.toArrow().combine_chunks(), buckets)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, each model's loss in bits per token, and their difference.
@@ -112,38 +131,37 @@ class ModelPair:
         token, so a null or empty text has one; a long text counts whole. Rows are read as
         ``one_per_id`` gives them, and columns other than ``doc_id`` and ``text`` are ignored.
 
-        Hot bigrams are scored where they are read. The others travel to the bucket that holds their
-        counts, and come back as partial sums.
+        Every bigram is first scored as if unseen, which needs only the counts of its two words. Hot
+        bigrams get their savings on the spot. The others travel to the bucket that holds theirs,
+        and come back as partial sums.
         """
         texts = texts_by_id(docs)
         buckets = max(self.least_buckets, bucket_count(text_bytes(texts), TEXT_BYTES_PER_BUCKET))
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (self.vocabulary, self.smoothing, self.hot_counts)
-        )
-        bigram_width = width_of((len(self.vocabulary) + 1) ** 2)
+        shared = docs.sparkSession.sparkContext.broadcast(self.hot_savings)
+        size, totals = len(self.vocabulary) + 1, self.totals
+        bigram_width = width_of(size * size)
         entries = Layout(bigram=bigram_width, target=8, background=8)
         asked = Layout(asker=8, bigram=bigram_width, times=4)
         summed = Layout(doc_id=8, n_tokens=4, target=8, background=8)
 
-        def partial_sums(doc_ids, times, losses):
-            doc_ids, sums = _sum_by(doc_ids, times, *(times * losses))
+        def partial_sums(doc_ids, n_tokens, losses):
+            doc_ids, sums = _sum_by(doc_ids, n_tokens, *losses)
             return summed.pack(_bucket(doc_ids, buckets), doc_ids, *sums)
 
-        def read(piece):
-            vocabulary, smoothing, hot = shared.value
-            bigrams, bounds = _bigrams(vocabulary, piece["text"])
+        def read(group):
+            bigrams, bounds = _bigrams(group)
             sort_lists(bigrams, bounds)
-            doc_ids = piece["doc_id"].to_numpy()[owners_of(bounds)]
+            doc_ids = group.columns["doc_id"].to_numpy()[owners_of(bounds)]
             runs = runs_of(doc_ids, bigrams)
             doc_ids, bigrams, times = doc_ids[runs[:-1]], bigrams[runs[:-1]], np.diff(runs)
-            counts = _look_up(bigrams, *(column.to_numpy() for column in hot.columns))
-            is_hot = counts.any(axis=0)
-            here, away = np.flatnonzero(is_hot), np.flatnonzero(~is_hot)
-            losses = smoothing.losses(bigrams[here], counts[:, here])
+            losses = _Smoothing.of(group.entries, totals).losses(bigrams)
+            bigrams = _renumber(bigrams, group.entries.numbers, size)
+            saved = _look_up(bigrams, *(column.to_numpy() for column in shared.value.columns))
+            away = np.flatnonzero(~saved.any(axis=0))
             questions = doc_ids[away], bigrams[away], times[away]
             parts = [
                 asked.pack(_bucket(questions[1], buckets), *questions),
-                partial_sums(doc_ids[here], times[here], losses),
+                partial_sums(doc_ids, times, times * (losses - saved)),
             ]
             both = pa.concat_tables(map(pa.table, parts), promote_options="default")
             return both.combine_chunks().to_batches()[0]
@@ -154,9 +172,11 @@ class ModelPair:
 
         def answer(rows, known):
             doc_ids, bigrams, times = asked.unpack(rows)
-            losses = shared.value[1].losses(bigrams, _look_up(bigrams, *entries.unpack(known)))
+            saved = times * _look_up(bigrams, *entries.unpack(known))
+            found = np.flatnonzero(saved.any(axis=0))
+            sums = partial_sums(doc_ids[found], np.zeros_like(found), -saved[:, found])
             passing = rows.filter(rows["doc_id"].is_valid()).select(["bucket", *summed.widths])
-            return pa.concat_tables([pa.table(partial_sums(doc_ids, times, losses)), passing])
+            return pa.concat_tables([pa.table(sums), passing])
 
         def finish(_, rows):
             doc_ids, (n_tokens, *losses) = _sum_by(*summed.unpack(rows))
@@ -165,31 +185,65 @@ class ModelPair:
             return pa.record_batch(columns, list(SCORES))
 
         both_schemas = asked.schema + summed.schema.removeprefix("bucket long")
-        questions = map_texts(texts, read, both_schemas, PIECE_BYTES).groupBy("bucket")
-        known = self.counts.mapInArrow(lambda batches: map(deal_entries, batches), entries.schema)
+        questions = self.vocabulary.map_texts(texts, read, both_schemas).groupBy("bucket")
+        known = self.savings.mapInArrow(lambda batches: map(deal_entries, batches), entries.schema)
         answers = questions.cogroup(known.groupBy("bucket")).applyInArrow(answer, summed.schema)
         return reduce_buckets(answers, finish, ddl(SCORES))
 
 
-def _smoothing(counts: DataFrame, size: int) -> _Smoothing:
-    """Sum the bigrams by their first token, which gives at most one row per vocabulary entry."""
-    models = ("target", "background")
-    sums = counts.groupBy(F.expr(f"bigram DIV {size}")).agg(
-        *map(F.sum, models), *(F.count_if(F.col(model) > 0) for model in models)
+def _with_contexts(vocabulary: WordTable, counts: DataFrame) -> WordTable:
+    """Give each word its count in both models, and then its number of distinct followers."""
+    directory = vocabulary.directory
+    sums = counts.groupBy(F.expr(f"bigram DIV {len(vocabulary) + 1}").alias("number")).agg(
+        *(F.sum(model).alias(model) for model in MODELS),
+        *(F.count_if(F.col(model) > 0).alias(f"{model}_followers") for model in MODELS),
     )
-    tokens, *columns = (column.to_numpy() for column in sums.toArrow().columns)
-    table = np.zeros((4, size))
-    table[:, tokens] = columns
-    context, followers = table[:2], table[2:]
-    unigram = (context + 1) / (context + 1).sum(axis=1, keepdims=True)
-    return _Smoothing(unigram, np.maximum(context, 1), np.maximum(followers, 1))
-
-
-def _bigrams(vocabulary: Vocabulary, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of neighbouring tokens as one number. The boundary is one more token."""
-    (tokens, bounds), boundary = vocabulary.encode(column), len(vocabulary)
-    closed = np.insert(tokens, bounds[1:], boundary)
-    return np.roll(closed, 1) * (boundary + 1) + closed, bounds + np.arange(len(bounds))
+
+    def deal(batch):
+        numbers, *columns = (column.to_numpy() for column in batch.columns)
+        return directory.value.deal(numbers, np.column_stack(columns))
+
+    dealt = map_batches(sums, lambda batches: map(deal, batches), PARTIAL_SUMS)
+    return vocabulary.with_sums(dealt, 2 * len(MODELS))
+
+
+def _savings(
+    counts: DataFrame, vocabulary: WordTable, totals: np.ndarray, buckets: int
+) -> DataFrame:
+    """Each ``bigram``, the loss that its count saves in each model, and ``n``, both its counts."""
+    size = len(vocabulary) + 1
+    layout = Layout(bigram=width_of(size * size), target=8, background=8)
+
+    def deal(batch):
+        fields = [column.to_numpy() for column in batch.columns]
+        return layout.pack(_bucket(fields[0], buckets), *fields)
+
+    def words_of(rows):
+        return np.concatenate(np.divmod(layout.unpack(rows)[0], size))
+
+    def compare(rows, entries):
+        (bigrams, *seen), smoothing = layout.unpack(rows), _Smoothing.of(entries, totals)
+        previous, token = np.split(entries.places, 2)
+        pairs = previous * len(entries.numbers) + token
+        saved = smoothing.losses(pairs) - smoothing.losses(pairs, np.stack(seen))
+        return pa.record_batch([bigrams, *saved, sum(seen)], ["bigram", *MODELS, "n"])
+
+    dealt = map_batches(counts, lambda batches: map(deal, batches), layout.schema)
+    schema = "bigram long, target long, background long, n long"
+    return vocabulary.map_numbers(dealt, buckets, words_of, compare, schema)
+
+
+def _bigrams(group: TextGroup) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each two neighbouring tokens as one number. The boundary is one more token."""
+    bounds, size = group.bounds, len(group.entries.numbers)
+    closed = np.insert(group.entries.places, bounds[1:], size - 1)
+    return np.roll(closed, 1) * size + closed, bounds + np.arange(len(bounds))
+
+
+def _renumber(bigrams: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+    """Turn pairs of places in one group into pairs of ``numbers``, which all groups share."""
+    previous, token = np.divmod(bigrams, len(numbers))
+    return numbers[previous] * size + numbers[token]
 
 
 def _look_up(bigrams: np.ndarray, known: np.ndarray, *counts: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratalake.llm.corpus import store
 from stratalake.llm.tasks import map_texts, text_pieces
-from stratalake.llm.texts import Texts, byte_classes
+from stratalake.llm.texts import Texts, Words, byte_classes
 
 # A token is a run of letters and digits, or a run of ASCII punctuation.
 TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[!-~]")
@@ -32,8 +32,7 @@ class Vocabulary:
     @classmethod
     def count(cls, docs: DataFrame, max_size: int) -> Vocabulary:
         """The tokens that occur twice or more, and at least once per ``max_size`` tokens."""
-        counted = map_texts(docs.select("text"), _count, "token long, n long", COUNTED_PIECE_BYTES)
-        counts = store(counted.groupBy("token").agg(F.sum("n").alias("n")))
+        counts = store(token_counts(docs))
         total = counts.agg(F.sum("n")).first()[0] or 0
         frequent = counts.where(F.col("n") >= max(2, total / max_size)).select("token")
         return cls(np.sort(frequent.toArrow()["token"].to_numpy().view(np.uint64)))
@@ -51,12 +50,24 @@ class Vocabulary:
         hashes = words.hashes()
         known = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
         numbers = known.astype(np.int64) + SHAPES
-        rare, data = np.flatnonzero(known < 0), np.frombuffer(words.data, np.uint8)
-        first, last = (SHAPE_OF_BYTE[data[at]] for at in (words.starts[rare], words.ends[rare] - 1))
-        numbers[rare] = first * (len(SHAPE_PATTERNS) + 1) + last
+        rare = np.flatnonzero(known < 0)
+        numbers[rare] = shapes_of(words, rare)
         return numbers, words.bounds, hashes
 
 
+def token_counts(docs: DataFrame) -> DataFrame:
+    """The hash of each ``token`` in ``text``, and the number ``n`` of its occurrences."""
+    counted = map_texts(docs.select("text"), _count, "token long, n long", COUNTED_PIECE_BYTES)
+    return counted.groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def shapes_of(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """A number below ``SHAPES`` for each chosen word, by its first and last character."""
+    data = np.frombuffer(words.data, np.uint8)
+    first, last = (SHAPE_OF_BYTE[data[at]] for at in (words.starts[chosen], words.ends[chosen] - 1))
+    return first * (len(SHAPE_PATTERNS) + 1) + last
+
+
 def _count(piece: pa.RecordBatch) -> pa.RecordBatch:
     hashes = [Texts.of(part["text"]).words(TOKEN_BYTES).hashes() for part in text_pieces([piece])]
     tokens, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)

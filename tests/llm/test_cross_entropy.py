@@ -10,7 +10,7 @@ from statistics import mean
 
 import pytest
 
-from stratalake.llm import cross_entropy
+from stratalake.llm import cross_entropy, word_table
 from stratalake.llm.cross_entropy import ModelPair, cross_entropy_scores
 from tests.llm.corpora import by_id, frame, odd_rows, prose
 
@@ -60,6 +60,31 @@ def test_losses_equal_brute_force(spark, monkeypatch, target, hot):
         assert scores[doc_id] == pytest.approx(expected, abs=1e-5)
 
 
+def assert_brute_force_losses(spark, models, target, rows):
+    scores = {row.doc_id: row[2:4] for row in models.score(frame(spark, rows)).collect()}
+    losses = [loss_function(target, corpus) for corpus in (target, BACKGROUND)]
+    assert scores.keys() == by_id(rows).keys()
+    for doc_id, text in by_id(rows).items():
+        assert scores[doc_id] == pytest.approx([mean(loss(text)) for loss in losses], abs=1e-5)
+
+
+def test_a_word_seen_twice_stays_a_word_in_a_large_target(spark):
+    target = [*TARGET, (21, "filler " * 600_000), (22, "seldom seen, seldom seen")]
+    models = ModelPair.fit(frame(spark, target), frame(spark, BACKGROUND))
+    assert_brute_force_losses(spark, models, target, [(1, "seldom seen"), *BACKGROUND[5:15]])
+
+
+@pytest.mark.parametrize(("hot", "words_per_bucket"), [(0, 100), (40, 10**6)])
+def test_losses_do_not_depend_on_which_words_are_hot(spark, monkeypatch, hot, words_per_bucket):
+    monkeypatch.setattr(cross_entropy, "TEXT_BYTES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(word_table, "TEXT_BYTES_PER_GROUP", 10_000)
+    monkeypatch.setattr(word_table, "WORDS_PER_BUCKET", words_per_bucket)
+    corpora = frame(spark, TARGET), frame(spark, BACKGROUND)
+    models = ModelPair.fit(*corpora, max_hot_words=hot, max_hot_bigrams=300)
+    assert len(models.vocabulary.directory.value.hashes) <= hot
+    assert_brute_force_losses(spark, models, TARGET, [*BACKGROUND[5:15], *odd_rows()])
+
+
 def test_unseen_texts_like_the_target_score_lower(spark):
     models = ModelPair.fit(frame(spark, TARGET), frame(spark, BACKGROUND))
     unseen = frame(spark, [(1, prose(90, 200)), (2, prose(91, 200, OTHER_SYLLABLES))])
