@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.llm.arrays import GOLDEN, list_column, lists_of, mix
+from stratalake.llm.corpus import store
 from stratalake.llm.network import Network
-from stratalake.llm.tasks import map_batches, map_texts, text_pieces
-from stratalake.llm.vocabulary import Vocabulary
+from stratalake.llm.word_table import MAX_HOT_WORDS, PARTIAL_SUMS, TextGroup, WordTable, spread_of
 from stratalake.sources.inputs import read_input
 
 # An index vector has this many entries of +1 and as many of -1.
@@ -30,70 +30,100 @@ KEEP_FROM = 0.3
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A context vector of unit length for each entry of a vocabulary."""
+    """A context vector for each repeated word, and one for each shape of the other words."""
 
-    vocabulary: Vocabulary
-    vectors: np.ndarray
+    vocabulary: WordTable
+    dimensions: int
 
     @classmethod
     def learn(
-        cls, docs: DataFrame, dimensions: int = 64, max_vocabulary: int = 50_000
+        cls, docs: DataFrame, dimensions: int = 64, max_hot_words: int = MAX_HOT_WORDS
     ) -> WordVectors:
-        """Sum over all of ``text``. Left and right neighbours have different index vectors."""
-        vocabulary = Vocabulary.count(docs, max_vocabulary)
-        size, names = len(vocabulary), [f"d{number}" for number in range(dimensions)]
-
-        def accumulate(batches):
-            slots, sums = _index_slots(size, dimensions), np.zeros(size * dimensions, np.int64)
-            for piece in text_pieces(batches):
-                tokens, bounds = vocabulary.encode(piece["text"])
-                inner = np.flatnonzero(~_opens_text(bounds))
-                left, right = tokens[inner - 1], tokens[inner]
-                for side, token, neighbour in zip(slots, (right, left), (left, right)):
-                    row = token * dimensions
-                    for number, slot in enumerate(side):
-                        np.add.at(sums, row + slot[neighbour], (-1) ** number)
-            yield pa.record_batch([np.arange(size), *sums.reshape(size, -1).T], ["token", *names])
-
-        schema = ", ".join(f"{name} long" for name in ["token", *names])
-        partial_sums = map_batches(docs.select("text"), accumulate, schema)
-        used = partial_sums.where(F.greatest(*map(F.abs, names)) > 0)
-        tokens, *columns = used.groupBy("token").sum(*names).toArrow().columns
-        vectors = np.zeros((size, dimensions))
-        vectors[tokens.to_numpy()] = np.column_stack(columns)
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-        return cls(vocabulary, vectors.astype(np.float32))
+        """Sum over all of ``text``. Left and right neighbours have different index vectors.
 
-    def pool(self, column: pa.Array) -> np.ndarray:
-        """For each text, its mean context vector and how alike its tokens are at short distances.
-
-        For likeness, each token's own index vector is added. So rare tokens, which share their
-        contexts, still differ, and a text that repeats itself stands out. An empty one gives zeros.
+        The vectors are a stored table; ``max_hot_words`` only bounds how many are broadcast.
         """
-        tokens, bounds, hashes = self.vocabulary.encode_with_hashes(column)
-        dimensions, own = self.vectors.shape[1], (hashes % np.uint64(OWN_VECTORS)).astype(np.int64)
-        own_vectors = np.zeros((OWN_VECTORS, dimensions), np.float32)
-        for number, slot in enumerate(_index_slots(OWN_VECTORS, dimensions)[0]):
-            own_vectors[np.arange(OWN_VECTORS), slot] += (-1) ** number / np.sqrt(2 * INDEX_PAIRS)
-
-        pooled = np.zeros((len(column), dimensions + len(DISTANCES)))
-        for row, start, end in zip(pooled, bounds[:-1].tolist(), bounds[1:].tolist()):
-            for first in range(start, end, TOKENS_PER_STEP):
-                part = slice(first, min(first + TOKENS_PER_STEP + max(DISTANCES), end))
-                vectors = self.vectors.take(tokens[part], 0)
-                row[:dimensions] += vectors[:TOKENS_PER_STEP].sum(axis=0)
-                vectors += own_vectors.take(own[part], 0)
-                for place, distance in enumerate(DISTANCES, dimensions):
-                    later = vectors[distance : TOKENS_PER_STEP + distance]
-                    row[place] += np.vdot(vectors[: len(later)], later)
-        terms = np.diff(bounds)[:, None] - np.array([0] * dimensions + list(DISTANCES))
-        return pooled / np.maximum(terms, 1)
-
-
-def _index_slots(size: int, dimensions: int) -> np.ndarray:
+        vocabulary = WordTable.count(docs, max_hot_words)
+        size, directory = len(vocabulary), vocabulary.directory
+
+        def accumulate(group):
+            tokens, numbers = group.entries.places, group.entries.numbers
+            slots = _index_slots(numbers, size, dimensions)
+            sums = np.zeros(len(numbers) * dimensions, np.int64)
+            inner = np.flatnonzero(~_opens_text(group.bounds))
+            left, right = tokens[inner - 1], tokens[inner]
+            for side, token, neighbour in zip(slots, (right, left), (left, right)):
+                row = token * dimensions
+                for number, slot in enumerate(side):
+                    np.add.at(sums, row + slot[neighbour], (-1) ** number)
+            return directory.value.deal(numbers, sums.reshape(-1, dimensions))
+
+        texts = docs.select("text", spread_of(docs))
+        partial_sums = vocabulary.map_texts(texts, accumulate, PARTIAL_SUMS)
+        return cls(vocabulary.with_sums(partial_sums, dimensions), dimensions)
+
+    @property
+    def vectors(self) -> np.ndarray:
+        """All context vectors at unit length, to inspect a vocabulary that fits into memory."""
+        return _unit(self.vocabulary.collect_sums()[:-1])
+
+    def pool(self, column: pa.Array) -> np.ndarray:
+        """The network's inputs for a few texts held in memory."""
+        table = pa.table({"place": np.arange(len(column)), "text": column.cast(pa.string())})
+        return self.pool_rows(self.vocabulary.rows.sparkSession.createDataFrame(table))[1]
+
+    def pool_rows(self, rows: DataFrame) -> tuple[pa.Table, np.ndarray]:
+        """The long columns of a few ``rows``, sorted by the first, and the inputs of each text."""
+        names = [name for name in rows.columns if name != "text"]
+        width = self.dimensions + len(DISTANCES)
+
+        def describe(group):
+            inputs = list_column(_pool(group).ravel(), np.arange(len(group.bounds)) * width)
+            return pa.record_batch({**group.columns, "inputs": inputs})
+
+        schema = ", ".join([*(f"{name} long" for name in names), "inputs array<double>"])
+        table = self.vocabulary.map_texts(rows, describe, schema).toArrow().sort_by(names[0])
+        return table.select(names), lists_of(table["inputs"].combine_chunks())[0].reshape(-1, width)
+
+
+def _pool(group: TextGroup) -> np.ndarray:
+    """For each text, its mean context vector and how alike its tokens are at short distances.
+
+    For likeness, each token's own index vector is added. So tokens that share the context of their
+    shape still differ, and a text that repeats itself stands out. An empty one gives zeros.
+    """
+    tokens, bounds, contexts = group.entries.places, group.bounds, _unit(group.entries.sums)
+    dimensions, own = contexts.shape[1], (group.hashes % np.uint64(OWN_VECTORS)).astype(np.int64)
+    own_numbers = np.arange(OWN_VECTORS)
+    own_vectors = np.zeros((OWN_VECTORS, dimensions), np.float32)
+    for number, slot in enumerate(_index_slots(own_numbers, OWN_VECTORS, dimensions)[0]):
+        own_vectors[own_numbers, slot] += (-1) ** number / np.sqrt(2 * INDEX_PAIRS)
+
+    pooled = np.zeros((len(bounds) - 1, dimensions + len(DISTANCES)))
+    for row, start, end in zip(pooled, bounds[:-1].tolist(), bounds[1:].tolist()):
+        for first in range(start, end, TOKENS_PER_STEP):
+            part = slice(first, min(first + TOKENS_PER_STEP + max(DISTANCES), end))
+            vectors = contexts.take(tokens[part], 0)
+            row[:dimensions] += vectors[:TOKENS_PER_STEP].sum(axis=0)
+            vectors += own_vectors.take(own[part], 0)
+            for place, distance in enumerate(DISTANCES, dimensions):
+                later = vectors[distance : TOKENS_PER_STEP + distance]
+                row[place] += np.vdot(vectors[: len(later)], later)
+    terms = np.diff(bounds)[:, None] - np.array([0] * dimensions + list(DISTANCES))
+    return pooled / np.maximum(terms, 1)
+
+
+def _unit(sums: np.ndarray) -> np.ndarray:
+    """Rows scaled to unit length, without a copy of them all in double precision."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums, dtype=np.float64))
+    return np.divide(sums, np.maximum(lengths, 1)[:, None], out=np.empty(sums.shape, np.float32))
+
+
+def _index_slots(numbers: np.ndarray, size: int, dimensions: int) -> np.ndarray:
     """Where index vectors are not zero: by side, by entry, with alternating signs, and by token."""
-    draws = mix(np.arange(1, 4 * INDEX_PAIRS * size + 1, dtype=np.uint64) * GOLDEN)
-    return (draws % np.uint64(dimensions)).astype(np.int64).reshape(2, -1, size)
+    seeds = 1 + size * np.arange(4 * INDEX_PAIRS)[:, None] + numbers
+    draws = mix(seeds.astype(np.uint64) * GOLDEN)
+    return (draws % np.uint64(dimensions)).astype(np.int64).reshape(2, -1, len(numbers))
 
 
 def _opens_text(bounds: np.ndarray) -> np.ndarray:
@@ -125,7 +155,6 @@ class QualityModel:
         label, every score is a half.
         """
         words = WordVectors.learn(docs)
-        shared = docs.sparkSession.sparkContext.broadcast(words)
         known = labels.where("quality IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id")
         chosen = known.groupBy("doc_id").agg(F.min("quality").cast("long").alias("label"))
         chosen = chosen.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw")
@@ -135,18 +164,10 @@ class QualityModel:
             .groupBy("draw", "label")
             .agg(F.max("text").alias("text"))
         )
-
-        def describe(piece):
-            pooled = shared.value.pool(piece["text"])
-            inputs = list_column(pooled.ravel(), np.arange(len(piece) + 1) * pooled.shape[1])
-            return piece.drop_columns("text").append_column("inputs", inputs)
-
-        table = map_texts(examples, describe, "draw long, label long, inputs array<double>")
-        table = table.toArrow().sort_by("draw")
+        table, inputs = words.pool_rows(store(examples))
         # The whole mean vector weighs as much as one likeness, so few labels do not overfit it.
-        dimensions = words.vectors.shape[1]
+        dimensions = words.dimensions
         emphasis = np.array([dimensions**-0.5] * dimensions + [1.0] * len(DISTANCES))
-        inputs = lists_of(table["inputs"].combine_chunks())[0].reshape(-1, len(emphasis))
         targets, aside = table["label"].to_numpy(), int(CALIBRATION_SHARE * len(table))
         network = Network.fit(inputs[aside:], targets[aside:], hidden_units, emphasis)
         return cls(words, network.calibrated(inputs[:aside], targets[:aside]))
@@ -157,14 +178,13 @@ class QualityModel:
         Nothing but the text counts, and all of it does. Null and empty texts share one score. Null
         and repeated ids pass through, and other columns are ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        network = self.network
 
-        def judge(piece):
-            scores = shared.value.network.probabilities(shared.value.words.pool(piece["text"]))
-            return pa.record_batch({"doc_id": piece["doc_id"], "score": scores})
+        def judge(group):
+            return pa.record_batch({**group.columns, "score": network.probabilities(_pool(group))})
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        return map_texts(texts, judge, "doc_id long, score double")
+        return self.words.vocabulary.map_texts(texts, judge, "doc_id long, score double")
 
 
 def is_held_out() -> Column:

@@ -1,16 +1,12 @@
-"""A word vocabulary of bounded size, counted over a whole corpus."""
+"""The tokens of a corpus: how they are cut, counted and told apart by shape."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalake.llm.corpus import store
 from stratalake.llm.tasks import map_texts, text_pieces
 from stratalake.llm.texts import Texts, Words, byte_classes
 
@@ -23,38 +19,6 @@ SHAPES = (len(SHAPE_PATTERNS) + 1) ** 2
 COUNTED_PIECE_BYTES = 16 << 20
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers the frequent tokens. Any other is numbered by its first and last character."""
-
-    hashes: np.ndarray
-
-    @classmethod
-    def count(cls, docs: DataFrame, max_size: int) -> Vocabulary:
-        """The tokens that occur twice or more, and at least once per ``max_size`` tokens."""
-        counts = store(token_counts(docs))
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        frequent = counts.where(F.col("n") >= max(2, total / max_size)).select("token")
-        return cls(np.sort(frequent.toArrow()["token"].to_numpy().view(np.uint64)))
-
-    def __len__(self) -> int:
-        return SHAPES + len(self.hashes)
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the tokens of all texts, and their bounds."""
-        return self.encode_with_hashes(column)[:2]
-
-    def encode_with_hashes(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Like ``encode``, and each token's hash, which tells rare tokens apart too."""
-        words = Texts.of(column).words(TOKEN_BYTES)
-        hashes = words.hashes()
-        known = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        numbers = known.astype(np.int64) + SHAPES
-        rare = np.flatnonzero(known < 0)
-        numbers[rare] = shapes_of(words, rare)
-        return numbers, words.bounds, hashes
-
-
 def token_counts(docs: DataFrame) -> DataFrame:
     """The hash of each ``token`` in ``text``, and the number ``n`` of its occurrences."""
     counted = map_texts(docs.select("text"), _count, "token long, n long", COUNTED_PIECE_BYTES)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stratalake.llm import word_table
 from stratalake.llm.network import Network
 from stratalake.llm.quality import QualityModel, WordVectors, quality_scores
 from tests.comparison import assert_rows
@@ -32,6 +33,24 @@ def test_words_used_alike_get_similar_vectors_on_any_partitioning(spark):
     assert long[:-2] == pytest.approx((cat + tax)[:-2] / 2, abs=1e-3)
 
 
+def test_words_seen_twice_keep_their_own_vectors_in_a_large_corpus(spark):
+    phrases = ["the cat sleeps", "the dog sleeps", "pay tax now"] * 2
+    docs = frame(spark, list(enumerate([*phrases, "filler " * 150_000])))
+    cat, dog, tax = WordVectors.learn(docs).pool(pa.array(["cat", "dog", "tax"]))
+    assert cat @ dog > 0.99 and cat @ tax < 0.5
+
+
+def test_pooled_values_do_not_depend_on_which_words_are_hot(spark, monkeypatch):
+    docs = frame(spark, [(number, prose(number, 200)) for number in range(20)])
+    texts = pa.array([prose(3, 200), prose(99, 200), None, "Unseen 42"])
+    all_hot = WordVectors.learn(docs).pool(texts)
+    monkeypatch.setattr(word_table, "TEXT_BYTES_PER_GROUP", 5_000)
+    monkeypatch.setattr(word_table, "WORDS_PER_BUCKET", 100)
+    words = WordVectors.learn(docs, max_hot_words=20)
+    assert len(words.vocabulary.directory.value.hashes) <= 20
+    assert np.array_equal(words.pool(texts), all_hot)
+
+
 def test_network_learns_a_nonlinear_rule_and_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     inputs = draw.normal(size=(9000, 2))
