@@ -2,7 +2,8 @@
 
 1. Exact copies are set aside, and every shingle of the remaining texts is counted.
 2. Each text is signed with a prefix of its rarest shingles, frequent ones in combination.
-3. Texts that share a signature are verified on all their recurring shingles.
+3. Texts that share a signature are verified on all their recurring shingles: pair by pair, or in
+   tiles where most texts of a crowd meet each other.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalake.llm import prefixes
+from stratalake.llm import prefixes, tiles
 from stratalake.llm.arrays import (
     bounds_of,
     changes,
@@ -46,6 +47,9 @@ SIZE_KEYS = 1 << 31
 TOKENS_PER_PIECE = 500_000
 # Up to this many comparisons per open signature row, another pivot pass costs more than it saves.
 COMPARISONS_PER_ROW = 50
+# Tiles pay for a crowd of this many pairs, if those are not many more than its comparisons.
+MIN_TILED_PAIRS = 1_000
+TILED_PAIRS_PER_COMPARISON = 8
 
 
 class JaccardJoin:
@@ -104,7 +108,7 @@ class JaccardJoin:
         remains are pairs across components, and all of those are verified.
         """
         members = self._signatures.withColumn("component", F.col("doc_id"))
-        components = self._merge(self._pivot_pairs(members, members), None)
+        components = _merge(self._verify(self._pivot_pairs(members, members)), None)
         most_comparisons = None
         while True:
             members = self._open_members(components)
@@ -116,10 +120,9 @@ class JaccardJoin:
                 break
             stalled = most_comparisons is not None and comparisons > most_comparisons
             if stalled or comparisons <= COMPARISONS_PER_ROW * rows:
-                apart = F.expr("other_component = home OR other_component < component")
-                components = self._merge(self._candidates(outsiders, members, apart), components)
+                components = _merge(self._remaining_links(members), components)
                 break
-            components = self._merge(self._pivot_pairs(members, outsiders), components)
+            components = _merge(self._verify(self._pivot_pairs(members, outsiders)), components)
             most_comparisons = comparisons // 2
 
         placed = lookup(self.membership(), components.toDF("original", "component"), "original")
@@ -161,8 +164,9 @@ class JaccardJoin:
         parts = members.groupBy("signature", "component").agg(
             F.count("*").alias("n"), F.min(smaller_size).alias("least_size")
         )
+        # A hash breaks ties, so that the signatures of one crowd agree on a home.
         split = parts.groupBy("signature").agg(
-            F.max_by("component", "n").alias("home"),
+            F.max_by("component", F.shiftleft("n", 32) + F.hash("component")).alias("home"),
             F.sum("n").alias("crowd"),
             F.min("least_size").alias("least_size"),
             F.count("*").alias("parts"),
@@ -172,6 +176,35 @@ class JaccardJoin:
         hopeful = self._can_link(F.col("reach"), "size", "least_size")
         return store(members.where(hopeful).drop("least_size"))
 
+    def _remaining_links(self, members: DataFrame) -> DataFrame:
+        """Links that join all that is still to be joined among ``_open_members``.
+
+        In a large group of near copies even the edits recur, and no signature then keeps the copies
+        that just miss the threshold from meeting all others. Such a crowd is compared in tiles.
+        """
+        outside, weight = F.expr("component != home"), F.col("size") + tiles.SET_TOKENS
+        seats = members.groupBy("home", "doc_id", "component", "size").agg(
+            F.sum("crowd").alias("comparisons")
+        )
+        crowds = seats.groupBy("home").agg(
+            F.sum(weight).alias("weight"),
+            F.sum(F.when(outside, weight)).alias("outside_weight"),
+            (F.count("*") * F.count_if(outside)).alias("pairs"),
+            F.sum(F.when(outside, F.col("comparisons"))).alias("comparisons"),
+        )
+        most_pairs = TILED_PAIRS_PER_COMPARISON * F.col("comparisons")
+        crowds = crowds.where(F.col("pairs").between(MIN_TILED_PAIRS, most_pairs))
+        crowds = store(crowds.drop("pairs", "comparisons"))
+
+        scattered = lookup(members, broadcast_if_few(crowds.select("home")), "home", "left_anti")
+        apart = F.expr("other_component = home OR other_component < component")
+        links = self._verify(self._candidates(scattered.where(outside), scattered, apart))
+        if crowds.isEmpty():
+            return links
+        seats = join_stored(seats.drop("comparisons"), crowds, "home", "doc_id")
+        sets = lookup(seats, self._linkable.select("doc_id", "tokens"), "doc_id", "inner")
+        return links.drop("similarity").union(tiles.tiled_links(sets, self.percent))
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are links.
 
@@ -186,14 +219,15 @@ class JaccardJoin:
             "doc_id", "other_id", similarity.alias("similarity")
         )
 
-    def _merge(self, pairs: DataFrame, components: DataFrame | None) -> DataFrame:
-        """``doc_id`` and ``component`` of all linked texts, after the links among ``pairs``."""
-        links = store(self._verify(pairs).select("doc_id", "other_id"))
-        if components is not None:
-            if links.isEmpty():
-                return components
-            links = links.union(components)
-        return connected_components(links).toDF("doc_id", "component")
+
+def _merge(links: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``doc_id`` and ``component`` of all linked texts, after further ``links``."""
+    links = store(links.select("doc_id", "other_id"))
+    if components is not None:
+        if links.isEmpty():
+            return components
+        links = links.union(components)
+    return connected_components(links).toDF("doc_id", "component")
 
 
 def _as_others(rows: DataFrame) -> DataFrame:

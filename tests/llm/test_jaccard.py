@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from stratalake.llm import jaccard
+from stratalake.llm import jaccard, tiles
+from stratalake.llm.arrays import bounds_of
 from stratalake.llm.jaccard import JaccardJoin, near_duplicate_groups
 from stratalake.llm.prefixes import signatures
 from tests.comparison import assert_rows
@@ -50,6 +53,58 @@ def test_other_parameters(spark):
     assert_rows(join.components(), brute_force.components(by_id(rows), 2, 45))
 
 
+def copies_with_recurring_edits(count: int) -> list[tuple]:
+    """Copies of one text that draw on the same few edits; most of them just miss the threshold."""
+    draw, words = random.Random(0), prose(1, 200).split(" ")
+    edits = [draw.sample(range(5, 195, 5), draw.choice([2, 5, 6, 6, 7])) for _ in range(count)]
+    texts = (" ".join("new" if n in at else word for n, word in enumerate(words)) for at in edits)
+    return list(enumerate(texts))
+
+
+def test_a_crowd_of_near_misses_is_not_verified_pair_by_pair(spark, monkeypatch):
+    verified, verify = [], JaccardJoin._verify
+
+    def counted(join, pairs):
+        verified.append(pairs.select("doc_id", "other_id").distinct().count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counted)
+    rows = copies_with_recurring_edits(600)
+    assert_rows(JaccardJoin(frame(spark, rows)).components(), brute_force.components(by_id(rows)))
+    assert sum(verified) < 100 * len(rows)
+
+
+def test_a_crowd_of_many_tiles_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TOKENS_PER_BLOCK", 10)
+    draw = random.Random(0)
+    sets = {n: set(draw.sample(range(14), draw.randint(8, 10))) for n in range(60)}
+    component = {n: 0 if n < 20 else n for n in sets}
+    crowd = spark.createDataFrame(
+        [(n, component[n], len(held), list(held), 0, 70, 40) for n, held in sets.items()],
+        "doc_id long, component long, size long, tokens array<long>, home long, weight long, "
+        "outside_weight long",
+    )
+    expected = {
+        (component[a], component[b])
+        for a, b in combinations(sets, 2)
+        if component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    assert expected
+    assert_rows(tiles.tiled_links(crowd, 80).distinct(), list(expected))
+
+
+def test_overlaps_of_common_and_rare_tokens_in_several_steps(monkeypatch):
+    monkeypatch.setattr(tiles, "COLUMNS_PER_STEP", 7)
+    monkeypatch.setattr(tiles, "MEETINGS_PER_STEP", 50)
+    draw = random.Random(0)
+    sets = [{*draw.sample(range(30), n % 25), *draw.sample(range(900), n % 9)} for n in range(300)]
+    tokens = np.array([token for held in sets for token in held])
+    bounds = bounds_of([len(held) for held in sets])
+    found = tiles.overlaps(tokens, bounds, np.arange(300) % 2 == 0)
+    assert found.tolist() == [[len(row & column) for column in sets[1::2]] for row in sets[::2]]
+    assert tiles.overlaps(tokens, bounds, np.ones(300, bool)).shape == (300, 0)
+
+
 def signed(tokens: set[int], counts: dict[int, int], percent: int) -> dict[int, int]:
     recurring = sorted((counts[token], token) for token in tokens if counts[token] > 1)
     row = {
