@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratalake.llm.arrays import GOLDEN, list_column, lists_of, mix
 from stratalake.llm.corpus import store
 from stratalake.llm.network import Network
-from stratalake.llm.word_table import MAX_HOT_WORDS, PARTIAL_SUMS, TextGroup, WordTable, spread_of
+from stratalake.llm.word_table import MAX_HOT_WORDS, TextGroup, WordTable, spread_of
 from stratalake.sources.inputs import read_input
 
 # An index vector has this many entries of +1 and as many of -1.
@@ -59,8 +59,7 @@ class WordVectors:
             return directory.value.deal(numbers, sums.reshape(-1, dimensions))
 
         texts = docs.select("text", spread_of(docs))
-        partial_sums = vocabulary.map_texts(texts, accumulate, PARTIAL_SUMS)
-        return cls(vocabulary.with_sums(partial_sums, dimensions), dimensions)
+        return cls(vocabulary.with_sums_over(texts, accumulate, dimensions), dimensions)
 
     @property
     def vectors(self) -> np.ndarray:
@@ -82,7 +81,7 @@ class WordVectors:
             return pa.record_batch({**group.columns, "inputs": inputs})
 
         schema = ", ".join([*(f"{name} long" for name in names), "inputs array<double>"])
-        table = self.vocabulary.map_texts(rows, describe, schema).toArrow().sort_by(names[0])
+        table = self.vocabulary.map_in_passes(rows, describe, schema).toArrow().sort_by(names[0])
         return table.select(names), lists_of(table["inputs"].combine_chunks())[0].reshape(-1, width)
 
 
@@ -184,7 +183,7 @@ class QualityModel:
             return pa.record_batch({**group.columns, "score": network.probabilities(_pool(group))})
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        return self.words.vocabulary.map_texts(texts, judge, "doc_id long, score double")
+        return self.words.vocabulary.map_in_passes(texts, judge, "doc_id long, score double")
 
 
 def is_held_out() -> Column:

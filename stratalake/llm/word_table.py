@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,10 @@ TEXT_BYTES_PER_GROUP = 8 << 20
 ROW_BYTES = 128
 TOKENS_PER_BUCKET = 2 << 20
 WORDS_PER_BUCKET = 50_000
+# Each further pass reads the texts and shuffles the table again, to have fewer texts on disk.
+MAX_PASSES = 4
+GROUPS_PER_PASS = 6
+PACKED_PARTS = 32
 
 PARTIAL_SUMS = "bucket long, numbers binary, sums binary"
 _ANSWERS = "bucket long, source long, numbers binary, sums binary"
@@ -72,6 +77,18 @@ class Directory:
     numbers: np.ndarray
     sums: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Every executor keeps a broadcast on disk, so the sums travel packed."""
+        parts = np.array_split(self.sums, PACKED_PARTS)
+        return {**vars(self), "sums": (self.sums.shape, self.sums.dtype, _squeeze(parts))}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, dtype, packed = state["sums"]
+        sums = np.empty(shape, dtype)
+        for part, values in zip(np.array_split(sums, len(packed)), _expand(packed)):
+            part[:] = values.reshape(part.shape)
+        vars(self).update(state, sums=sums)
+
     def bucket_of(self, numbers: np.ndarray) -> np.ndarray:
         """The bucket that holds each number."""
         return np.searchsorted(self.offsets, numbers, "right") - 1
@@ -85,6 +102,14 @@ class Directory:
         packed = (_squeeze(values[part] for part in parts) for values in (numbers, sums))
         return pa.record_batch([buckets[runs[:-1]], *packed], ["bucket", "numbers", "sums"])
 
+    def totals(self, bucket: int, rows: pa.Table, width: int) -> np.ndarray:
+        """For each number of a bucket, the total of what ``deal`` put into its ``rows``."""
+        first, end = self.offsets[bucket : bucket + 2]
+        totals = np.zeros((end - first, width), np.int64)
+        for numbers, sums in zip(_expand(rows["numbers"]), _expand(rows["sums"])):
+            totals[numbers.astype(np.int64) - first] += sums.reshape(-1, width)
+        return totals
+
     def entries(
         self, codes: np.ndarray, cold: np.ndarray, keys: np.ndarray, answers: pa.Table
     ) -> Entries:
@@ -167,9 +192,7 @@ class WordTable:
 
         def add_up(bucket, rows):
             hot, (first, end) = shared.value.numbers, shared.value.offsets[bucket : bucket + 2]
-            totals = np.zeros((end - first, width), np.int64)
-            for numbers, sums in zip(_expand(rows["numbers"]), _expand(rows["sums"])):
-                totals[numbers.astype(np.int64) - first] += sums.reshape(-1, width)
+            totals = shared.value.totals(bucket, rows, width)
             hot = np.sort(hot[(first <= hot) & (hot < end)]) - first
             columns = [[bucket], _squeeze([totals]), _squeeze([totals[hot]])]
             return pa.record_batch(columns, ["bucket", "sums", "hot"])
@@ -185,6 +208,22 @@ class WordTable:
         directory = replace(directory, sums=sums)
         return WordTable(rows.sparkSession.sparkContext.broadcast(directory), rows)
 
+    def with_sums_over(
+        self, rows: DataFrame, work: Callable[[TextGroup], pa.RecordBatch], width: int
+    ) -> WordTable:
+        """``with_sums`` of what ``work`` deals for ``rows``, which are taken in passes."""
+        shared = self.directory
+
+        def add_up(bucket, partial_sums):
+            totals = shared.value.totals(bucket, partial_sums, width)
+            used = np.flatnonzero(totals.any(axis=1))
+            return shared.value.deal(shared.value.offsets[bucket] + used, totals[used])
+
+        def subtotals(partial_sums):
+            return reduce_buckets(partial_sums, add_up, PARTIAL_SUMS)
+
+        return self.with_sums(self.map_in_passes(rows, work, PARTIAL_SUMS, subtotals), width)
+
     def collect_sums(self) -> np.ndarray:
         """The sums of all numbers, of a table that fits into memory."""
         directory, rows = self.directory.value, self.rows.where("sums IS NOT NULL").toArrow()
@@ -197,9 +236,29 @@ class WordTable:
         self, rows: DataFrame, work: Callable[[TextGroup], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """Apply ``work`` to groups of ``rows``, which have ``text`` and otherwise long columns."""
-        shared, others = self.directory, [name for name in rows.columns if name != "text"]
-        size = rows.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
-        count = bucket_count(size, TEXT_BYTES_PER_GROUP)
+        return self._map_groups(*_in_groups(rows), work, schema)
+
+    def map_in_passes(
+        self,
+        rows: DataFrame,
+        work: Callable[[TextGroup], pa.RecordBatch],
+        schema: str,
+        condense: Callable[[DataFrame], DataFrame] = lambda results: results,
+    ) -> DataFrame:
+        """Like ``map_texts``, for results that are small, at least after ``condense``.
+
+        Each pass takes a share of the groups and stores its results, which frees its shuffles.
+        """
+        rows, count = _in_groups(rows)
+        passes, results = min(bucket_count(count, GROUPS_PER_PASS), MAX_PASSES), []
+        for first, end in pairwise(count * n // passes for n in range(passes + 1)):
+            share = rows.where(F.col("bucket").between(first, end - 1))
+            results.append(store(condense(self._map_groups(share, end - first, work, schema))))
+        return reduce(DataFrame.union, results)
+
+    def _map_groups(self, rows: DataFrame, count: int, work: Callable, schema: str) -> DataFrame:
+        shared = self.directory
+        others = [name for name in rows.columns if name not in ("text", "bucket")]
 
         def encode(piece):
             piece = piece.sort_by("bucket")
@@ -227,8 +286,6 @@ class WordTable:
             entries = shared.value.entries(codes, cold, keys, answers)
             return work(TextGroup(columns, bounds, hashes, entries))
 
-        # A row's group depends on its values alone, so a repeated task deals it alike.
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(count)))
         lists = ", ".join(f"{name} array<long>" for name in ["lengths", *others])
         encoded = f"bucket long, codes binary, hashes binary, {lists}"
         groups = map_texts(rows, encode, encoded, TEXT_BYTES_PER_GROUP)
@@ -299,6 +356,14 @@ def spread_of(docs: DataFrame) -> Column:
     return F.xxhash64("doc_id" if "doc_id" in docs.columns else F.lit(0)).alias("spread")
 
 
+def _in_groups(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their group as ``bucket``, and the number of groups."""
+    size = rows.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
+    count = bucket_count(size, TEXT_BYTES_PER_GROUP)
+    # A row's group depends on its values alone, so a repeated task deals it alike.
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(count))), count
+
+
 def _with_answers(groups: DataFrame, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
     both = groups.toDF(*groups.columns).groupBy("bucket").cogroup(answers.groupBy("bucket"))
     return both.applyInArrow(lambda group, found: pa.table(work(group, found)), schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import zlib
 from dataclasses import replace
@@ -51,6 +52,35 @@ def test_pooled_values_do_not_depend_on_which_words_are_hot(spark, monkeypatch):
     assert np.array_equal(words.pool(texts), all_hot)
 
 
+def test_texts_go_in_passes_that_change_no_vector_and_no_score(spark, monkeypatch):
+    docs = frame(spark, [(number, prose(number, 200)) for number in range(40)])
+    labels = spark.createDataFrame([(number, number % 2, "") for number in range(5)], LABELS)
+    whole = QualityModel.fit(docs, labels)
+    expected, stored, store = dict(whole.score(docs).collect()), [], word_table.store
+    monkeypatch.setattr(word_table, "TEXT_BYTES_PER_GROUP", 5_000)
+    words = WordVectors.learn(docs, max_hot_words=20)
+    assert np.array_equal(words.vectors, whole.words.vectors)
+
+    def recorded(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(word_table, "store", recorded)
+    scores = replace(whole, words=words).score(docs).collect()
+    assert len(scores) == 40 and dict(scores) == pytest.approx(expected, abs=1e-12)
+    assert len(stored) == 2 and all(0 < share.count() < 40 for share in stored)
+
+
+def test_the_sums_of_hot_words_are_broadcast_packed():
+    numbers = np.arange(5_000)
+    sums = np.random.default_rng(0).integers(-3, 4, (len(numbers), 64), np.int32)
+    sums[0, :2] = np.iinfo(np.int32).min, np.iinfo(np.int32).max
+    sent = pickle.dumps(word_table.Directory(numbers[:3], numbers.view(np.uint64), numbers, sums))
+    assert len(sent) < sums.nbytes / 4
+    received = pickle.loads(sent).sums
+    assert received.dtype == sums.dtype and np.array_equal(received, sums)
+
+
 def test_network_learns_a_nonlinear_rule_and_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     inputs = draw.normal(size=(9000, 2))
