@@ -6,6 +6,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stratalake.plans.indicators import mart, revisions, star
 from stratalake.plans.indicators.figures import GDP, POPULATION
@@ -122,6 +123,16 @@ def test_the_wide_panel_has_no_limit_on_its_codes(spark, lake):
     assert panel.collect() == [("A", 2020, *(n / 7 for n in range(10_001)))]
 
 
+def test_a_small_sparse_panel_is_widened_in_tasks_sized_by_cells(spark, lake, monkeypatch):
+    monkeypatch.setattr(mart, "CELLS_PER_TASK", 1000, raising=False)
+    sent = [observation(f"A{n}", f"C{n % 40:02d}", 2020, float(n)) for n in range(600)]
+    panel = mart.widen_panel(mart.publish_sparse_panel(lake, observations(spark, sent)).read())
+    tasks = panel.groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in tasks) * 40 <= 1000
+    figures = [[float(n) if n % 40 == code else None for code in range(40)] for n in range(600)]
+    assert_rows(panel, [(f"A{n}", 2020, *row) for n, row in enumerate(figures)])
+
+
 def test_history_run_by_run_with_a_replay(spark, lake):
     names = dict(zip(RUNS, ["Old", "Old", "New", "Old"]))
     for run in [*RUNS, RUNS[2]]:
